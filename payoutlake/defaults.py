@@ -4,3 +4,6 @@ from datetime import date
 
 # The day that a report is drawn up for unless it is given another. A fixed day keeps reruns comparable.
 REPORT_DATE = date(2026, 1, 1)
+
+# The last calendar year that is complete on that day.
+REPORT_YEAR = REPORT_DATE.year - 1

@@ -20,6 +20,9 @@ FREQUENCIES = {
     "Annual": Rhythm(days=365, per_year=1),
 }
 
+# What a payer is taken to be when nothing better is known.
+USUAL_FREQUENCY = "Quarterly"
+
 
 def by_frequency(frequency: Column, value: Callable[[Rhythm], Column], fallback: str | None = None) -> Column:
     """`value` of each row's rhythm. Other labels count as `fallback`, or give null without one."""

@@ -1,17 +1,18 @@
 """Growth rates, and the look-backs over a payment series that they compare with."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from payoutlake.functions.dates import DAYS_PER_YEAR
-from payoutlake.functions.frequency import by_frequency
+from payoutlake.functions.frequency import USUAL_FREQUENCY, by_frequency
+from payoutlake.functions.trailing import so_far
 
 GROWTH = "decimal(22,4)"
 
 
 def percent_of(part: Column, whole: Column) -> Column:
     """The decimal `part` in percent of `whole`, rounded half-up to four places; null unless `whole` is positive."""
-    return F.when(whole > 0, (part * 100 / whole).cast(GROWTH))
+    return F.when(whole > 0, ((part / whole).cast("decimal(24,6)") * 100).cast(GROWTH))
 
 
 def growth_pct(current: Column, earlier: Column) -> Column:
@@ -31,12 +32,12 @@ def years_back(value: Column, frequency: Column, series: WindowSpec, years: int)
 
     Rows are counted, not days, so a gap or a change of frequency shifts the comparison.
     """
-    return by_frequency(frequency, lambda rhythm: F.lag(value, rhythm.per_year * years).over(series), "Quarterly")
+    return by_frequency(frequency, lambda rhythm: F.lag(value, rhythm.per_year * years).over(series), USUAL_FREQUENCY)
 
 
 def cumulative_raises(current: Column, previous: Column, series: WindowSpec) -> Column:
     """The raises in the series up to and including this row. A cut doesn't reset the count."""
-    return F.count_if(current > previous).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.count_if(current > previous).over(so_far(series))
 
 
 def consistent_grower(cagr: Column, raises: Column, min_raises: int = 20) -> Column:

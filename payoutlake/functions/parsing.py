@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from payoutlake.functions.frequency import FREQUENCIES
 
 AMOUNT = "decimal(12,6)"
+TOTAL = "decimal(22,6)"
 RATIO = "decimal(18,10)"
 PERCENT = "decimal(19,6)"
 
@@ -23,29 +24,28 @@ def normalise_frequency(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """A real day written exactly yyyy-MM-dd.
 
-    Parsing by pattern raises and catches an exception for each of the feed's many empty dates. A cast is several
-    times faster but also accepts '2024-1-5' or an appended time, so the shape is checked first.
+    Parsing by pattern raises and catches an exception for each of the feed's many empty dates. A cast doesn't, but
+    it also accepts '2024-1-5' or an appended time, so the shape is checked first.
     """
-    well_shaped = (
-        (F.octet_length(text) == 10)
-        & (F.instr(text, "-") == 5)
-        & (F.locate("-", text, 6) == 8)
-        & F.contains(F.lit("0123456789"), F.substring(text, 10, 1))
-        & ~text.startswith("0000")
-    )
-    return F.when(well_shaped, text.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def parse_amount(text: Column) -> Column:
     """An amount per share. A sign, padding and an exponent are allowed; surplus places round half-up."""
-    return text.try_cast(AMOUNT)
+    return _parse_decimal(text, AMOUNT)
 
 
 def ratio_to_pct(text: Column) -> Column:
     """A ratio such as '0.0042955326' as a percentage with six places, 0.429553."""
-    return (text.try_cast(RATIO) * 100).cast(PERCENT)
+    return (_parse_decimal(text, RATIO) * 100).cast(PERCENT)
 
 
 def is_unreadable(text: Column, parsed: Column) -> Column:
     """Whether something was written in `text` and yet nothing could be read from it. Never null."""
     return text.isNotNull() & parsed.isNull() & (F.trim(text) != "")
+
+
+def _parse_decimal(text: Column, decimal_type: str) -> Column:
+    # Even a try_cast fails the job on '1e-999999999'. A shorter exponent rounds to the same zero.
+    tamed = F.when(text.contains("-"), F.regexp_replace(text, r"[eE]-0*[1-9]\d{3,}", "e-999")).otherwise(text)
+    return tamed.try_cast(decimal_type)

@@ -17,6 +17,16 @@ def so_far(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(series: WindowSpec) -> WindowSpec:
+    """The frame from the start of the series up to, but without, the current row."""
+    return series.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def whole(series: WindowSpec) -> WindowSpec:
+    """The frame of the entire series."""
+    return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def last_rows(series: WindowSpec, rows: int) -> WindowSpec:
     """The frame of `rows` rows that ends with the current one."""
     return series.rowsBetween(1 - rows, Window.currentRow)

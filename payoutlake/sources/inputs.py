@@ -48,6 +48,9 @@ SCHEMAS = {
     "market_holidays": "exchange string, holiday_date date",
 }
 
+# Keeps a backlog from becoming one huge micro-batch.
+FILES_PER_BATCH = 10_000
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies in a data folder."""
@@ -62,3 +65,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_landing(spark: SparkSession, *paths: str) -> DataFrame:
     """The landing rows under one or more paths, read with the declared twelve columns."""
     return reduce(DataFrame.unionByName, (spark.read.schema(LANDING_SCHEMA).parquet(path) for path in paths))
+
+
+def read_stream(
+    spark: SparkSession, path: str, schema: str = LANDING_SCHEMA, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The rows of a folder, as a stream of the files that are in it or arrive later."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream, read with its declared schema."""
+    # A stream can't be pointed at a single file, but it can be given a pattern that matches only that file.
+    return read_stream(spark, input_path(data_dir, "{" + name + "}"), SCHEMAS[name])

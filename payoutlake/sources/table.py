@@ -51,8 +51,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class Table:
     """A table at `path`, optionally partitioned by one integer or date column.
 
-    Every write brings the table to the columns of the rows written and returns those rows as stored. Rows are
-    shuffled into evenly sized files per partition unless `arrives_clustered` says that they come grouped already.
+    Every write brings the table to the columns of the rows written. Rows are shuffled into evenly sized files per
+    partition unless `arrives_clustered` says that they come grouped already.
     """
 
     spark: SparkSession
@@ -80,18 +80,23 @@ class Table:
             writes = _narrow(writes, lambda folder: folder in wanted)
         return self._load(writes, commit["columns"])
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write put into the table."""
+        commit = self._last_commit()
+        return self._load([write for write in commit["writes"] if write["name"] == commit["name"]], commit["columns"])
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` and leave the stored rows alone."""
-        return self._write(rows, lambda folder: True, progress)
+        self._write(rows, lambda folder: True, progress)
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table with `rows`."""
-        return self._write(rows, lambda folder: False, progress)
+        self._write(rows, lambda folder: False, progress)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None) -> None:
         """Replace the partitions with the given values by `rows`. One that gets no rows is empty afterwards."""
         replaced = self._folder_names(partitions)
-        return self._write(rows, lambda folder: folder not in replaced, progress)
+        self._write(rows, lambda folder: folder not in replaced, progress)
 
     def live_folders(self) -> list[str]:
         """The folders whose files make up the table, for readers other than this library."""
@@ -109,7 +114,7 @@ class Table:
                 stale.append(f"{self.path}/{name}")
         return stale
 
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool], progress: Progress | None) -> DataFrame:
+    def _write(self, rows: DataFrame, keep: Callable[[str], bool], progress: Progress | None) -> None:
         before = self._last_commit()
         name = f"write={uuid.uuid4()}"
         self._save(rows, f"{self.path}/{name}")
@@ -123,12 +128,12 @@ class Table:
         ]
         commit = {
             "version": before["version"] + 1,
+            "name": name,
             "columns": columns,
             "writes": [*kept, added] if added["folders"] else kept,
             "streams": before["streams"] | ({progress.stream: progress.batch} if progress else {}),
         }
         self._commits().publish_text(f"{commit['version']:010d}.json", json.dumps(commit))
-        return self._load([added], columns)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         if self.partition_by and not self.arrives_clustered:
