@@ -1,6 +1,7 @@
 """Silver: one typed, enriched and quality-flagged record per symbol and ex-date."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,59 +70,17 @@ RANKING = (
 EARLIEST_WATERMARK = date(1900, 1, 1)
 
 
-def best_first() -> list[Column]:
-    """The sort order that puts the winning record of a key first."""
-    return [F.desc_nulls_last(name) for name in RANKING]
-
-
 def clean_and_cast(landed: DataFrame, strict: bool = False) -> DataFrame:
     """Every landed row under silver's names and types.
 
     An unreadable date or number becomes null or, if `strict`, fails the job with the field and its text.
     """
-
-    def read(field: str) -> Column:
-        name, parse = PARSED_FIELDS[field]
-        text = F.col(field)
-        value = parse(text)
-        if strict:
-            failure = F.raise_error(F.concat(F.lit(f"unreadable {field}: "), text))
-            value = F.when(is_unreadable(text, value), failure).otherwise(value)
-        return value.alias(name)
-
-    return landed.select(
-        normalise_symbol(F.col("symbol")).alias("symbol"),
-        *map(read, PARSED_FIELDS),
-        normalise_frequency(F.col("frequency")).alias("frequency"),
-        "_ingested_at",
-        "_source",
-        "_batch_id",
-    )
-
-
-def unreadable_fields() -> dict[str, Column]:
-    """For each date and number of a landed row, whether it holds text that `clean_and_cast` can't read."""
-    return {field: is_unreadable(F.col(field), parse(F.col(field))) for field, (_, parse) in PARSED_FIELDS.items()}
-
-
-def payment_lags() -> dict[str, Column]:
-    """The days between a record's ex-date and its other dates."""
-    return {
-        "days_to_payment": F.datediff("payment_date", "ex_date"),
-        "declaration_to_ex_lag": F.datediff("ex_date", "declaration_date"),
-        "ex_to_record_lag": F.datediff("record_date", "ex_date"),
-    }
+    return landed.select(*_typed_columns(strict))
 
 
 def enrich(typed: DataFrame) -> DataFrame:
-    """Typed rows with the derived columns and the quality flag, in silver's layout."""
-    derived = {
-        "ex_year": F.year("ex_date"),
-        "frequency_days": frequency_days(F.col("frequency")),
-        **payment_lags(),
-        "dq_flag": quality_flag(),
-    }
-    return typed.withColumns(derived).select(*COLUMNS)
+    """Typed rows with the year, the expected interval, the lags and the quality flag, in silver's layout."""
+    return typed.select(*_silver_columns())
 
 
 def build_silver(landed: DataFrame, strict: bool = False) -> DataFrame:
@@ -133,10 +92,21 @@ def build_silver(landed: DataFrame, strict: bool = False) -> DataFrame:
     return enrich(best_per_key(clean_and_cast(landed, strict), KEY, best_first()))
 
 
-def high_watermark(silver: DataFrame) -> Column:
-    """The greatest ingest time in `silver`, as a literal that scans can prune by."""
-    newest = F.coalesce(F.max("_ingested_at"), utc_midnight(F.lit(EARLIEST_WATERMARK)))
-    return F.timestamp_micros(F.lit(silver.agg(F.unix_micros(newest)).first()[0]))
+@cache
+def best_first() -> tuple[Column, ...]:
+    """The sort order that puts the winning record of a key first."""
+    return tuple(F.desc_nulls_last(name) for name in RANKING)
+
+
+def unreadable_fields() -> dict[str, Column]:
+    """For each date and number of a landed row, whether it holds text that `clean_and_cast` can't read."""
+    return {field: is_unreadable(F.col(field), parse(F.col(field))) for field, (_, parse) in PARSED_FIELDS.items()}
+
+
+def high_watermark(rows: DataFrame, time: str = "_ingested_at") -> Column:
+    """The greatest `time` in `rows`, as a literal that scans can prune by."""
+    newest = F.coalesce(F.max(time), utc_midnight(F.lit(EARLIEST_WATERMARK)))
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(newest)).first()[0]))
 
 
 def changed_since_watermark(bronze: DataFrame, watermark: Column) -> DataFrame:
@@ -146,9 +116,42 @@ def changed_since_watermark(bronze: DataFrame, watermark: Column) -> DataFrame:
 
 def unflagged(silver: DataFrame) -> DataFrame:
     """The rows that the quality flag lets through."""
-    return silver.where(~F.col("dq_flag"))
+    return silver.where("not dq_flag")
 
 
 def payments(silver: DataFrame) -> DataFrame:
     """The unflagged rows that have a symbol, an ex-date and an amount. The amount is then positive."""
     return unflagged(silver).dropna(subset=[*KEY, "dividend_adj"])
+
+
+# Nearly every job starts with these expressions, and building them takes a thousand calls into the JVM.
+@cache
+def _typed_columns(strict: bool) -> tuple[Column, ...]:
+    def read(field: str) -> Column:
+        name, parse = PARSED_FIELDS[field]
+        text = F.col(field)
+        value = parse(text)
+        if strict:
+            failure = F.raise_error(F.concat(F.lit(f"unreadable {field}: "), text))
+            value = F.when(is_unreadable(text, value), failure).otherwise(value)
+        return value.alias(name)
+
+    return (
+        normalise_symbol(F.col("symbol")).alias("symbol"),
+        *map(read, PARSED_FIELDS),
+        normalise_frequency(F.col("frequency")).alias("frequency"),
+        *map(F.col, ("_ingested_at", "_source", "_batch_id")),
+    )
+
+
+@cache
+def _silver_columns() -> tuple[Column, ...]:
+    derived = {
+        "ex_year": F.year("ex_date"),
+        "frequency_days": frequency_days(F.col("frequency")),
+        "days_to_payment": F.datediff("payment_date", "ex_date"),
+        "declaration_to_ex_lag": F.datediff("ex_date", "declaration_date"),
+        "ex_to_record_lag": F.datediff("record_date", "ex_date"),
+        "dq_flag": quality_flag(),
+    }
+    return tuple(derived[name].alias(name) if name in derived else F.col(name) for name in COLUMNS)
