@@ -9,6 +9,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payoutlake.functions.dates import skip_weekend
 from payoutlake.functions.frequency import USUAL_FREQUENCY
 from payoutlake.functions.numbers import lower_median
 from payoutlake.functions.trailing import last_rows, so_far, whole
@@ -55,7 +56,7 @@ def imputed_frequencies(payments: DataFrame, held_out_from: int) -> DataFrame:
 
 
 def imputed_payment_dates(payments: DataFrame, held_out_from: int) -> DataFrame:
-    """The days from ex-date to payment, as the median of the payer's most recent known lags.
+    """The days from ex-date to payment, as the median of the payer's most recent known lags, skipping weekends.
 
     A payment before the payer's first known lag takes that one, and a payer without any takes the market's median.
     """
@@ -68,7 +69,7 @@ def imputed_payment_dates(payments: DataFrame, held_out_from: int) -> DataFrame:
     )
     estimates = habits.select(*KEY, "days_to_payment", "known", own.alias("own"))
     estimates, market = materialise_measured(estimates, median=F.median("known"))
-    days = F.coalesce("own", F.lit(int(market["median"] or 0)))
+    due = skip_weekend(F.date_add("ex_date", F.coalesce("own", F.lit(int(market["median"] or 0)))))
     return estimates.where("known is null").select(
-        *KEY, "days_to_payment", days.alias("predicted_days"), F.date_add("ex_date", days).alias("predicted_payment_date")
+        *KEY, "days_to_payment", F.datediff(due, "ex_date").alias("predicted_days"), due.alias("predicted_payment_date")
     )

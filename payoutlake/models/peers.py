@@ -1,5 +1,6 @@
 """Which payers are alike."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.ml.clustering import KMeans
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.functions.numbers import clamp, log_ratio
 from payoutlake.operators.neighbours import nearest_neighbours
+from payoutlake.parallel import side_by_side
 from payoutlake.sources.scratch import materialise_measured
 
 PROFILE = ("log_yield", "growth", "log_payments")
@@ -50,8 +52,11 @@ def payer_profiles(payments: DataFrame, last_year: int, years: int = 5) -> DataF
     return profiles.dropna().withColumn("growth", clamp(F.col("growth"), -0.5, 0.5))
 
 
-def segments(profiles: DataFrame, count: int = 6, seed: int = 7) -> DataFrame:
-    """`profiles` with a `segment` from 0 to `count` - 1, by k-means over the standardised figures."""
+def segments(profiles: DataFrame, count: int = 6, starts: int = 4) -> DataFrame:
+    """`profiles` with a `segment` from 0 to `count` - 1, by k-means over the standardised figures.
+
+    K-means can get stuck in a poor grouping, so the best of several seeded `starts` is taken.
+    """
     means = {f"mean_{name}": F.avg(name) for name in PROFILE}
     deviations = {f"deviation_{name}": F.round(F.stddev_pop(name), 12) for name in PROFILE}
     profiles, seen = materialise_measured(profiles, payers=F.count("*"), **means, **deviations)
@@ -61,8 +66,10 @@ def segments(profiles: DataFrame, count: int = 6, seed: int = 7) -> DataFrame:
     # The first centres are drawn per partition, so a rerun needs the same rows in the same places.
     settled = profiles.repartition(seen["payers"] // _PROFILES_PER_TASK + 1, "symbol").sortWithinPartitions("symbol")
     points = settled.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    attempts = (KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(starts))
+    models = side_by_side(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / seen["payers"], 9))
+    return best.transform(points).drop("features")
 
 
 def _in(year: int, value: str) -> Column:

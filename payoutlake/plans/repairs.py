@@ -82,9 +82,3 @@ def refresh_symbols(warehouse: Warehouse, name: str, symbols: DataFrame) -> None
     kept = join_null_safe(table.read(), changed, ["symbol"], "left_anti")
     rebuilt = gold_rows(name, join_null_safe(warehouse.silver.read(), changed, ["symbol"], "left_semi"))
     table.overwrite(kept.unionByName(rebuilt).sortWithinPartitions(*KEY))
-
-
-def compact(table: Table) -> None:
-    """Rewrite a table that many small writes have scattered, such as the target of a stream, into few files."""
-    rows = table.read()
-    table.overwrite(rows if table.partition_by else rows.hint("rebalance"))

@@ -9,15 +9,19 @@ class Folder:
     """A folder, addressed like any Spark path and opened with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it doesn't exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        # Fetched as one text, since going through a Java array takes several calls per entry.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -38,12 +42,23 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 
-    def create_for_session(self) -> None:
+    def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the Spark application ends."""
         if self._files.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._made_here = True
+
+    def release(self) -> None:
+        """Remove the folder now rather than at the end. Only one that this object created can be removed."""
+        if not self._made_here:
+            raise PermissionError(f"{self._path.toString()} was not created here")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def _child(self, name: str):
-        return self._hadoop.fs.Path(self._path, name)
+        return self._java("org.apache.hadoop.fs.Path")(self._path, name)
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

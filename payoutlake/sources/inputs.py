@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The fields of one record of the data vendor's API. They all land as text.
 RECORD_FIELDS = (
@@ -20,6 +21,7 @@ RECORD_FIELDS = (
 LANDING = "raw_dividends"
 NEXT_DELIVERY = "raw_dividends_next"
 LEGACY_LANDING = "raw_dividends_legacy"
+MESSAGES = "feed_messages"
 
 _PROVENANCE = "_ingested_at timestamp, _source string, _batch_id string"
 LANDING_SCHEMA = ", ".join([*(f"{field} string" for field in RECORD_FIELDS), _PROVENANCE])
@@ -31,7 +33,7 @@ SCHEMAS = {
         "symbol string, date string, label string, recordDate string, paymentDate string, declarationDate string, "
         f"adjDividend string, dividend string, {_PROVENANCE}"
     ),
-    "feed_messages": (
+    MESSAGES: (
         "message_id bigint, published_at timestamp, headers struct<source: string, batch_id: string>, payload string"
     ),
     "securities": (
@@ -67,6 +69,11 @@ def read_landing(spark: SparkSession, *paths: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (spark.read.schema(LANDING_SCHEMA).parquet(path) for path in paths))
 
 
+def read_landing_table(spark: SparkSession, name: str) -> DataFrame:
+    """The declared twelve columns of a landing table in the session's catalog, whatever its format."""
+    return spark.table(name).to(StructType.fromDDL(LANDING_SCHEMA))
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: str = LANDING_SCHEMA, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

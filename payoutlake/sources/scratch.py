@@ -2,20 +2,40 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from payoutlake.sources.folder import Folder
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the Spark application."""
     path = f"{_shared_root(spark).rstrip('/')}/payoutlake-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_session()
+    folder = Folder(spark, path)
+    folder.create_temporary()
+    _made_in_scope.get([]).append(folder)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. A job that runs for ever needs this."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.release()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a written table.
 
@@ -23,12 +43,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     is under the session's threshold, and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(spark)
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialise_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialise`, with aggregates of the rows taken in the same pass."""
     observation = Observation()
     written = materialise(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))

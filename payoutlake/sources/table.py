@@ -1,7 +1,8 @@
 """A stored table whose writes count whole or not at all.
 
-Spark writes the rows of each change to a fresh folder. Only then does a small commit file name the folders that now
-make up the table:
+Spark moves the files of a write into place one by one, so a job that is stopped then leaves half a batch behind,
+which the next run would take for done. Here Spark writes each change to a fresh folder, and only afterwards does a
+small commit file name the folders that now make up the table:
 
     silver_dividends/write=3fa9.../ex_year=2024/part-....parquet
     silver_dividends/write=c07e.../ex_year=2025/part-....parquet
@@ -14,15 +15,15 @@ one writer at a time.
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from payoutlake.sources.folder import Folder
 
@@ -36,13 +37,27 @@ class Progress(NamedTuple):
     batch: int
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The state of a table. `folders` lists its folders under the schema that they are to be read with."""
+
+    version: int = 0
+    write: str = ""
+    schema: str = ""
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    streams: dict[str, int] = field(default_factory=dict)
+
+    def all_folders(self) -> list[str]:
+        return [folder for folders in self.folders.values() for folder in folders]
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` in the layout `schema`, matched by name: missing columns are null and others are dropped."""
-    types = {field.name: field.dataType for field in rows.schema}
+    types = {column.name: column.dataType for column in rows.schema}
     adapted = {
-        field.name: (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
-        for field in schema
-        if types.get(field.name) != field.dataType
+        column.name: (F.col(column.name) if column.name in types else F.lit(None)).cast(column.dataType)
+        for column in schema
+        if types.get(column.name) != column.dataType
     }
     return (rows.withColumns(adapted) if adapted else rows).select(*schema.names)
 
@@ -51,136 +66,129 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class Table:
     """A table at `path`, optionally partitioned by one integer or date column.
 
-    Every write brings the table to the columns of the rows written. Rows are shuffled into evenly sized files per
-    partition unless `arrives_clustered` says that they come grouped already.
+    Every write brings the table to the columns and types of the rows written.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
-    arrives_clustered: bool = False
     file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._last_commit()["version"] > 0
+        return self._last_commit().version > 0
 
     def has_seen(self, progress: Progress) -> bool:
         """Whether the table already reflects this micro-batch."""
-        return self._last_commit()["streams"].get(progress.stream, -1) >= progress.batch
+        return self._last_commit().streams.get(progress.stream, -1) >= progress.batch
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now, from all partitions or from those with the given values. Later writes don't show."""
-        commit = self._last_commit()
-        if not commit["version"]:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        writes = commit["writes"]
-        if partitions is not None:
-            wanted = self._folder_names(partitions)
-            writes = _narrow(writes, lambda folder: folder in wanted)
-        return self._load(writes, commit["columns"])
+        return self._load(self._last_commit(), _always if partitions is None else self._in_partitions(partitions))
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write put into the table."""
         commit = self._last_commit()
-        return self._load([write for write in commit["writes"] if write["name"] == commit["name"]], commit["columns"])
+        return self._load(commit, lambda folder: folder.startswith(commit.write))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` and leave the stored rows alone."""
-        self._write(rows, lambda folder: True, progress)
+        self._write(rows, lambda folder: False, progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table with `rows`."""
-        self._write(rows, lambda folder: False, progress)
+        self._write(rows, _always, progress)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None) -> None:
         """Replace the partitions with the given values by `rows`. One that gets no rows is empty afterwards."""
-        replaced = self._folder_names(partitions)
-        self._write(rows, lambda folder: folder not in replaced, progress)
+        self._write(rows, self._in_partitions(partitions), progress)
+
+    def compact(self) -> None:
+        """Rewrite into few files the partitions that appends have scattered over several folders."""
+        if not self.partition_by:
+            self.overwrite(self.read().hint("rebalance"))
+            return
+        folder_counts = Counter(map(_partition_of, self._last_commit().all_folders()))
+        scattered = [partition for partition, count in folder_counts.items() if count > 1]
+        self.replace_partitions(self.read(scattered), scattered)
 
     def live_folders(self) -> list[str]:
         """The folders whose files make up the table, for readers other than this library."""
-        return [path for write in self._last_commit()["writes"] for path in self._paths(write)]
+        return [f"{self.path}/{folder}" for folder in self._last_commit().all_folders()]
 
     def stale_folders(self) -> list[str]:
         """The folders of replaced rows and unfinished writes. They may go once no job is using the table."""
-        live = {write["name"]: write["folders"] for write in self._last_commit()["writes"]}
-        stale = []
-        for name in Folder(self.spark, self.path).names():
-            if name in live:
-                replaced = [folder for folder in self._written_folders(name) if folder not in live[name]]
-                stale += self._paths({"name": name, "folders": replaced})
-            elif name.startswith("write="):
-                stale.append(f"{self.path}/{name}")
-        return stale
-
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool], progress: Progress | None) -> None:
-        before = self._last_commit()
-        name = f"write={uuid.uuid4()}"
-        self._save(rows, f"{self.path}/{name}")
-
-        columns = [{**field, "metadata": {}} for field in rows.schema.toNullable().jsonValue()["fields"]]
-        added = {"name": name, "columns": columns, "folders": self._written_folders(name)}
-        # A retired column is struck from the earlier writes, so its old values stay away should the name return.
-        kept = [
-            {**write, "columns": [column for column in write["columns"] if column["name"] in rows.columns]}
-            for write in _narrow(before["writes"], keep)
-        ]
-        commit = {
-            "version": before["version"] + 1,
-            "name": name,
-            "columns": columns,
-            "writes": [*kept, added] if added["folders"] else kept,
-            "streams": before["streams"] | ({progress.stream: progress.batch} if progress else {}),
-        }
-        self._commits().publish_text(f"{commit['version']:010d}.json", json.dumps(commit))
+        live, stale = set(self._last_commit().all_folders()), []
+        for write in Folder(self.spark, self.path).names():
+            if write.startswith("write="):
+                folders = set(self._folders_of(write))
+                stale += sorted(folders - live) if folders & live else [write]
+        return [f"{self.path}/{folder}" for folder in stale]
+
+    def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], progress: Progress | None) -> None:
+        before, write = self._last_commit(), f"write={uuid.uuid4()}"
+        self._save(rows, f"{self.path}/{write}")
+
+        folders = defaultdict(list)
+        for layout, earlier in before.folders.items():
+            # A retired column is struck from the earlier layouts, so its old values stay away should the name return.
+            remaining = _to_json(column for column in _from_json(layout) if column.name in rows.columns)
+            folders[remaining] += [folder for folder in earlier if not is_replaced(folder)]
+        schema = _to_json(rows.schema.toNullable())
+        folders[schema] += self._folders_of(write)
+
+        streams = before.streams | ({progress.stream: progress.batch} if progress else {})
+        commit = _Commit(before.version + 1, write, schema, {key: kept for key, kept in folders.items() if kept}, streams)
+        self._commits().publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by and not self.arrives_clustered:
-            # Unlike a repartition, a rebalance splits a partition value that holds too many rows for one task.
+        if self.partition_by:
+            # Gives each partition few files. Unlike a repartition, it splits one that is too large for a task.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(path, format=self.file_format, partitionBy=self.partition_by)
-
-    def _load(self, writes: list[dict], columns: list[dict]) -> DataFrame:
-        schema = _schema(columns)
-        paths_by_layout = defaultdict(list)
-        for write in writes:
-            paths_by_layout[_schema(write["columns"])] += self._paths(write)
-        parts = [
-            self.spark.read.load(paths, format=self.file_format, schema=layout, basePath=self.path)
-            for layout, paths in paths_by_layout.items()
-            if paths
-        ]
-        nothing = self.spark.range(0).select().limit(0)
-        return reduce(DataFrame.unionByName, (conform(part, schema) for part in parts or [nothing]))
+        rows.write.save(path, format=self.file_format, partitionBy=self.partition_by, ignoreNullFields=False)
+
+    def _load(self, commit: _Commit, is_wanted: Callable[[str], bool]) -> DataFrame:
+        if not commit.version:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        parts = []
+        for layout, folders in commit.folders.items():
+            if paths := [f"{self.path}/{folder}" for folder in folders if is_wanted(folder)]:
+                parts.append(self.spark.read.load(paths, self.file_format, _from_json(layout), basePath=self.path))
+        parts = parts or [self.spark.range(0).select().limit(0)]
+        return reduce(DataFrame.unionByName, (conform(part, _from_json(commit.schema)) for part in parts))
 
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
-    def _last_commit(self) -> dict:
+    def _last_commit(self) -> _Commit:
         commits = self._commits()
         names = [name for name in commits.names() if name.endswith(".json")]
-        return json.loads(commits.read_text(names[-1])) if names else {"version": 0, "writes": [], "streams": {}}
+        return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
 
-    def _written_folders(self, write_name: str) -> list[str]:
+    def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
-            return [""]
-        names = Folder(self.spark, f"{self.path}/{write_name}").names()
-        return [name for name in names if name.startswith(f"{self.partition_by}=")]
+            return [write]
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _folder_names(self, partitions: Iterable) -> set[str]:
+    def _in_partitions(self, partitions: Iterable) -> Callable[[str], bool]:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        return {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return lambda folder: _partition_of(folder) in wanted
+
+
+def _always(folder: str) -> bool:
+    return True
+
 
-    def _paths(self, write: dict) -> list[str]:
-        return [f"{self.path}/{write['name']}/{folder}".rstrip("/") for folder in write["folders"]]
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
-def _narrow(writes: list[dict], keep: Callable[[str], bool]) -> list[dict]:
-    narrowed = ({**write, "folders": list(filter(keep, write["folders"]))} for write in writes)
-    return [write for write in narrowed if write["folders"]]
+def _to_json(columns: Iterable[StructField]) -> str:
+    return StructType([StructField(column.name, column.dataType) for column in columns]).json()
 
 
-def _schema(columns: list[dict]) -> StructType:
-    return StructType.fromJson({"fields": columns})
+def _from_json(schema: str) -> StructType:
+    return StructType.fromJson(json.loads(schema))

@@ -8,7 +8,7 @@ from payoutlake.defaults import REPORT_DATE
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.silver import KEY
 from payoutlake.sources import warehouse as tables
-from payoutlake.sources.inputs import LANDING, NEXT_DELIVERY, stream_input
+from payoutlake.sources.inputs import LANDING, MESSAGES, NEXT_DELIVERY, stream_input
 from payoutlake.sources.scratch import materialise
 from payoutlake.sources.warehouse import Warehouse
 from payoutlake.streaming import ingest, monitors, notices
@@ -18,7 +18,7 @@ from payoutlake.streaming.sinks import catch_up
 def stream_land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing rows that the queue's usable messages become."""
     warehouse = Warehouse.temporary(spark)
-    catch_up(ingest.land_messages(stream_input(spark, data_dir, "feed_messages"), warehouse))
+    catch_up(ingest.land_messages(stream_input(spark, data_dir, MESSAGES), warehouse))
     return warehouse.table(tables.LANDED_MESSAGES).read()
 
 

@@ -1,10 +1,12 @@
 """Writing a stream to a table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from payoutlake.sources.scratch import scratch_scope
 from payoutlake.sources.table import Progress, Table
 
 
@@ -22,7 +24,8 @@ def into_table(
         if table.has_seen(progress):
             # The stream's own state only moves on when the batch is read.
             batch.write.save(format="noop", mode="append")
-        else:
+            return
+        with scratch_scope(), _adaptive_execution(batch.sparkSession):
             write(batch, progress)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(process)
@@ -32,3 +35,15 @@ def into_table(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived since the stream last ran, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+@contextmanager
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    # A stream with state has it switched off in its own copy of the session, but the writes of a sink count on it.
+    setting = "spark.sql.adaptive.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
