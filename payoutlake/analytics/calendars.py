@@ -84,6 +84,6 @@ def _reopenings(holidays: DataFrame) -> DataFrame:
     # Along an unbroken closure the number of the weekday and the number of the holiday rise in step.
     day = F.col("holiday_date")
     closure = weekday_number(day) - F.row_number().over(Window.partitionBy("exchange").orderBy(day))
-    closed = holidays.where(skip_weekend(day) == day).withColumn("closure", closure)
+    closed = holidays.where(skip_weekend(day) == day).distinct().withColumn("closure", closure)
     ends = closed.withColumn("last_closed", F.max(day).over(Window.partitionBy("exchange", "closure")))
     return ends.select("exchange", day.alias("weekday"), skip_weekend(F.date_add("last_closed", 1)).alias("reopens_on"))

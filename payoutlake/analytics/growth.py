@@ -1,5 +1,6 @@
 """A payer's record of raises and cuts, by the calendar rather than by counting rows."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -129,6 +130,27 @@ def cuts(payments: DataFrame, remaining: Decimal = Decimal("0.8")) -> DataFrame:
     )
 
 
+def lifecycle_events(payments: DataFrame, today: date, silent_intervals: int = 3) -> DataFrame:
+    """When each payer 'initiated', 'suspended' or 'resumed' its regular dividend, or 'changed_frequency'.
+
+    A silence of more than `silent_intervals` is a suspension, dated to when the first missing payment was due.
+    Payments after `today` don't count.
+    """
+    series = Window.partitionBy("symbol").orderBy("ex_date")
+    silence = F.datediff(F.coalesce(F.lead("ex_date").over(series), F.lit(today)), "ex_date")
+    regular = payments.where(F.col("frequency_days").isNotNull() & (F.col("ex_date") <= today))
+    marked = regular.withColumn("breaks_off", silence > F.col("frequency_days") * silent_intervals)
+    opening = (
+        F.when(F.lag("ex_date").over(series).isNull(), "initiated")
+        .when(F.lag("breaks_off").over(series), "resumed")
+        .when(F.lag("frequency").over(series) != F.col("frequency"), "changed_frequency")
+    )
+    closing, was_due = F.when(F.col("breaks_off"), "suspended"), F.date_add("ex_date", "frequency_days")
+    events = F.stack(F.lit(2), "opening", "ex_date", closing, was_due).alias("event", "event_date")
+    both = marked.withColumn("opening", opening).select("symbol", events, "frequency", "dividend_adj")
+    return both.where("event is not null")
+
+
 def _recovery(cut: Column, years: Column) -> Column:
     cut_on, level = cut["ex_date"], cut["prev_dividend_adj"]
     reaching = F.filter(years, lambda year: (year["ex_year"] >= F.year(cut_on)) & (year["peak"] >= level))

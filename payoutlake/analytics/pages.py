@@ -26,9 +26,8 @@ def symbol_pages(
         )
     )
     growth_figures = ("cagr_5y_pct", "is_consistent_grower")
-    latest_growth = (
-        growth.where(is_dated).groupBy("symbol").agg(*(F.max_by(name, "ex_date").alias(name) for name in growth_figures))
-    )
+    latest = (F.max_by(name, "ex_date").alias(name) for name in growth_figures)
+    latest_growth = growth.where(is_dated).groupBy("symbol").agg(*latest)
     upcoming = calendar.where(F.col("symbol").isNotNull() & (F.col("payment_date") >= today))
     next_payments = best_per_key(upcoming, ["symbol"], ["payment_date", "is_projected", "ex_date"])
     parts = histories.join(latest_growth, "symbol").join(next_payments, "symbol", "left")

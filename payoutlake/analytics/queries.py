@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payoutlake.analytics import calendars, growth, identity, market, pages, yields
+from payoutlake.analytics import calendars, growth, identity, market, pages, splits, yields
 from payoutlake.defaults import REPORT_DATE, REPORT_YEAR
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.gold import dividend_growth, payout_calendar, yield_history
@@ -38,6 +38,11 @@ def cuts_and_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.cuts(Dataset(spark, data_dir).payments())
 
 
+def payer_lifecycle_events(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """The initiations, suspensions, resumptions and changes of frequency of regular dividends."""
+    return growth.lifecycle_events(Dataset(spark, data_dir).payments(), today)
+
+
 def compounder_screen(spark: SparkSession, data_dir: str, today: date = REPORT_DATE, count: int = 100) -> DataFrame:
     """The fastest consistent growers that still pay and still grow."""
     data = Dataset(spark, data_dir)
@@ -92,7 +97,12 @@ def monthly_yield_trend(spark: SparkSession, data_dir: str, last_day: date = YEA
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividends adjusted by the recorded splits, including the history that the quality flag removes."""
     data = Dataset(spark, data_dir)
-    return yields.split_adjusted(data.silver(), data.table("share_splits"))
+    return splits.split_adjusted(data.silver(), data.table("share_splits"))
+
+
+def split_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits that the feed reflects and the corporate actions lack, and the reverse."""
+    return splits.mismatched_splits(split_adjusted_history(spark, data_dir))
 
 
 def twelve_month_projection(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:

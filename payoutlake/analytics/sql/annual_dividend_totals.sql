@@ -1,5 +1,7 @@
 WITH paying AS $paying_years,
-grid AS (SELECT symbol, unnest(generate_series(min(ex_year), max(ex_year)))::INTEGER AS ex_year FROM paying GROUP BY symbol),
+grid AS (
+    SELECT symbol, unnest(generate_series(min(ex_year), max(ex_year)))::INTEGER AS ex_year FROM paying GROUP BY symbol
+),
 filled AS (
     SELECT symbol, ex_year, coalesce(payment_count, 0) AS payment_count, coalesce(total, 0)::DECIMAL(22, 6) AS total
     FROM grid LEFT JOIN paying USING (symbol, ex_year)

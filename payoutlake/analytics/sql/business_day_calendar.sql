@@ -11,6 +11,7 @@ tried AS (
 settled AS (SELECT venue, due_on, max(day) AS settle_date FROM tried GROUP BY ALL)
 SELECT
     symbol, ex_date, is_projected, exchange, payment_date, settle_date, expected_amount,
-    CASE WHEN is_projected THEN 'projected' WHEN declaration_date IS NULL THEN 'undeclared' ELSE 'declared' END AS status
+    CASE WHEN is_projected THEN 'projected' WHEN declaration_date IS NULL THEN 'undeclared' ELSE 'declared' END
+        AS status
 FROM due
 JOIN settled ON venue IS NOT DISTINCT FROM exchange AND due_on = payment_date

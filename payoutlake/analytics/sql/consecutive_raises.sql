@@ -7,13 +7,18 @@ WITH moves AS (
     FROM $payments
 ),
 phases AS (
-    SELECT *, count(*) FILTER (direction <> 'raise') OVER series AS pauses, count(*) FILTER (direction = 'cut') OVER series AS cuts
+    SELECT
+        *,
+        count(*) FILTER (direction <> 'raise') OVER series AS pauses,
+        count(*) FILTER (direction = 'cut') OVER series AS cuts
     FROM moves
     WINDOW series AS (PARTITION BY symbol ORDER BY ex_date)
 )
 SELECT
     symbol, ex_date, dividend_adj, direction,
-    count(*) FILTER (direction = 'raise') OVER (PARTITION BY symbol, pauses ORDER BY ex_date)::INTEGER AS consecutive_raises,
-    count(*) FILTER (direction = 'raise') OVER (PARTITION BY symbol, cuts ORDER BY ex_date)::INTEGER AS raises_since_cut,
+    count(*) FILTER (direction = 'raise') OVER (PARTITION BY symbol, pauses ORDER BY ex_date)::INTEGER
+        AS consecutive_raises,
+    count(*) FILTER (direction = 'raise') OVER (PARTITION BY symbol, cuts ORDER BY ex_date)::INTEGER
+        AS raises_since_cut,
     max(ex_date) FILTER (direction = 'raise') OVER (PARTITION BY symbol ORDER BY ex_date) AS last_raise_date
 FROM phases

@@ -6,7 +6,8 @@ WITH steps AS (
 cuts AS (
     SELECT
         symbol, ex_date, frequency, prev_dividend_adj, dividend_adj,
-        round((100 * (prev_dividend_adj - dividend_adj) / prev_dividend_adj)::DECIMAL(38, 10), 4)::DECIMAL(22, 4) AS cut_pct,
+        round((100 * (prev_dividend_adj - dividend_adj) / prev_dividend_adj)::DECIMAL(38, 10), 4)::DECIMAL(22, 4)
+            AS cut_pct,
         (
             SELECT min(later.ex_date) FROM steps AS later
             WHERE later.symbol = cut.symbol AND later.frequency = cut.frequency

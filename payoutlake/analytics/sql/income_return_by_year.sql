@@ -10,7 +10,8 @@ years AS (
         coalesce(sum(dividend_adj), 0)::DECIMAL(22, 6) AS dividends
     FROM ends AS this
     JOIN ends AS prior ON prior.symbol = this.symbol AND year(prior.price_date) = year(this.price_date) - 1
-    LEFT JOIN $payments AS paid ON paid.symbol = this.symbol AND ex_date > prior.price_date AND ex_date <= this.price_date
+    LEFT JOIN $payments AS paid
+        ON paid.symbol = this.symbol AND ex_date > prior.price_date AND ex_date <= this.price_date
     GROUP BY ALL
 )
 SELECT

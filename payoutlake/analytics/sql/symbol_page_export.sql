@@ -1,6 +1,8 @@
 WITH yields AS (FROM $gold_yield_history WHERE symbol IS NOT NULL AND ex_date IS NOT NULL),
 histories AS (
-    SELECT symbol, max(ex_date) AS ex_date, list(struct_pack(ex_date, dividend_adj, yield_ma_4q) ORDER BY ex_date) AS history
+    SELECT
+        symbol, max(ex_date) AS ex_date,
+        list(struct_pack(ex_date, dividend_adj, yield_ma_4q) ORDER BY ex_date) AS history
     FROM yields
     GROUP BY symbol
 ),

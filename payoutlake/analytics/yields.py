@@ -36,7 +36,9 @@ def trailing_yields(payments: DataFrame, closes: DataFrame, days: int = 365) ->
     )
 
 
-def top_yielders(payments: DataFrame, closes: DataFrame, securities: DataFrame, day: date, count: int = 10) -> DataFrame:
+def top_yielders(
+    payments: DataFrame, closes: DataFrame, securities: DataFrame, day: date, count: int = 10
+) -> DataFrame:
     """The `count` highest trailing yields of each stock index, at the last close of the month up to `day`."""
     latest = last_closes(closes.where(F.col("price_date").between(day.replace(day=1), day)), "symbol")
     exact_yield = (F.col("ttm_dividend") * 100 / F.col("close_price")).cast("decimal(24,6)")
@@ -96,27 +98,6 @@ def month_end_yields(yield_history: DataFrame, last_day: date, max_age: int = 40
     )
 
 
-def split_adjusted(silver: DataFrame, splits: DataFrame, tolerance: float = 0.000005) -> DataFrame:
-    """Every declared amount, flagged or not, divided by all later splits and compared with the feed's own figure."""
-    real = splits.where("new_shares > 0 and old_shares > 0").distinct()
-    ratios = real.select(
-        "symbol", F.col("split_date").alias("ex_date"), (F.col("new_shares") / F.col("old_shares")).alias("ratio")
-    )
-    declared = silver.dropna(subset=[*KEY, "dividend_raw"]).select(*KEY, "dividend_raw", "dividend_adj")
-    figures = {"splits": F.count("ratio"), "factor": F.product("ratio")}
-    factor = F.coalesce("factor", F.lit(1.0))
-    recomputed = F.try_divide("dividend_raw", factor)
-    # The margin keeps the error of floating point from deciding a difference that equals the tolerance.
-    agrees = F.abs(recomputed - F.col("dividend_adj")) <= F.abs(recomputed) * 1e-14 + tolerance
-    return as_of(declared, ratios, ["symbol"], "ex_date", figures, ahead=True).select(
-        *declared.columns,
-        F.col("splits").cast("int").alias("split_count"),
-        factor.alias("split_factor"),
-        recomputed.alias("recomputed_adj"),
-        agrees.alias("feed_agrees"),
-    )
-
-
 def last_closes(closes: DataFrame, *key: str) -> DataFrame:
     """The latest `price_date` of each key, with its `close_price`."""
     return closes.groupBy(*key).agg(

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from payoutlake.functions.dates import utc_midnight
 from payoutlake.functions.parsing import normalise_symbol
 from payoutlake.layers.bronze import DECLARED_KEY, batch_ids, new_batches, same_batches
-from payoutlake.layers.silver import KEY
+from payoutlake.layers.silver import KEY, STATED
 from payoutlake.operators.joins import join_null_safe
 from payoutlake.sources.inputs import RECORD_FIELDS
 
-# The columns of silver that a source states, as opposed to the key, the derived columns and the provenance.
-STATED = ("record_date", "payment_date", "declaration_date", "dividend_adj", "dividend_raw", "yield_pct", "frequency")
-
 
 def key_violations(bronze: DataFrame) -> DataFrame:
     """The declared keys that several rows share, and whether those rows differ in what they say."""

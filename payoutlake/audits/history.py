@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.functions.dates import utc_midnight
 from payoutlake.functions.quality import quality_flag
-from payoutlake.layers.silver import KEY, RANKING, best_first, clean_and_cast
+from payoutlake.layers.silver import KEY, RANKING, STATED, best_first, build_silver, clean_and_cast
 from payoutlake.operators.ranking import best_per_key
 from payoutlake.operators.sequences import collapse_runs
 from payoutlake.operators.skew import find_hot_keys
@@ -45,8 +45,8 @@ def as_known_at(bronze: DataFrame, days: Collection[date]) -> DataFrame:
 def record_versions(bronze: DataFrame) -> DataFrame:
     """The successive versions of each dividend, with the time for which each held and how often it was delivered."""
     typed = clean_and_cast(bronze)
-    deliveries = best_per_key(typed, [*KEY, "_ingested_at"], best_first()).dropna(subset=[*KEY, "_ingested_at"])
-    return collapse_runs(deliveries, KEY, "_ingested_at", VERSIONED, find_hot_keys(typed, KEY)).select(
+    deliveries = typed.dropna(subset=[*KEY, "_ingested_at"])
+    return collapse_runs(deliveries, KEY, "_ingested_at", VERSIONED, best_first(), find_hot_keys(typed, KEY)).select(
         *KEY,
         F.col("run").cast("int").alias("version"),
         *VERSIONED,
@@ -69,3 +69,52 @@ def disagreements(bronze: DataFrame) -> DataFrame:
         F.max(F.struct(*RANKING))["_source"].alias("winning_source"),
     )
     return compared.where("min_amount < max_amount or min_payment_date < max_payment_date")
+
+
+def source_scores(bronze: DataFrame) -> DataFrame:
+    """Per source: the dividends it delivered, and how many of them it had alone, had first, restated or got wrong.
+
+    A source is `overruled` where its latest declared amount differs from the one that silver ends up with.
+    """
+    reports = (
+        clean_and_cast(bronze)
+        .dropna(subset=KEY)
+        .groupBy(*KEY, "_source")
+        .agg(
+            F.min("_ingested_at").alias("first_at"),
+            (F.min("dividend_raw") < F.max("dividend_raw")).alias("is_restated"),
+            F.max(F.struct(*RANKING)).alias("latest"),
+        )
+    )
+    dividend = Window.partitionBy(*KEY)
+    verdicts = {
+        "alone": F.count("*").over(dividend) == 1,
+        "earliest": (F.count("*").over(dividend) > 1) & (F.col("first_at") == F.min("first_at").over(dividend)),
+        "restated": F.col("is_restated"),
+        "overruled": F.col("latest.dividend_raw") != F.max("latest").over(dividend)["dividend_raw"],
+    }
+    counts = (F.count_if(name).alias(name) for name in verdicts)
+    return reports.withColumns(verdicts).groupBy("_source").agg(F.count("*").alias("dividends"), *counts)
+
+
+def drift(silver: DataFrame, landed: DataFrame) -> DataFrame:
+    """The keys on which an incrementally kept `silver` has come to differ from a full rebuild out of `landed`.
+
+    The `finding` is 'missing', 'doubled', 'orphaned' (no landed row backs it) or 'outdated' (it says something else).
+    """
+    content = F.struct(*STATED)
+    stored = silver.select(*KEY, content.alias("stored"))
+    rebuilt = build_silver(landed).select(*KEY, content.alias("rebuilt"))
+    sides = stored.unionByName(rebuilt, allowMissingColumns=True)
+    paired = sides.groupBy(*KEY).agg(
+        F.count("stored").alias("stored_rows"), F.max("stored").alias("stored"), F.max("rebuilt").alias("rebuilt")
+    )
+    finding = (
+        F.when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("stored_rows") > 1, "doubled")
+        .when(F.col("rebuilt").isNull(), "orphaned")
+        .when(F.col("stored") != F.col("rebuilt"), "outdated")
+    )
+    return paired.where(finding.isNotNull()).select(
+        *KEY, finding.alias("finding"), "stored_rows", F.col("rebuilt.dividend_adj").alias("rebuilt_dividend_adj")
+    )

@@ -10,6 +10,7 @@ from payoutlake.defaults import REPORT_DATE
 from payoutlake.layers.bronze import build_bronze, new_batches
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.silver import build_silver, changed_since_watermark, high_watermark
+from payoutlake.plans.queries import silver_incremental_merge
 from payoutlake.sources.warehouse import Warehouse
 
 QUARTER_STARTS = (date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1))
@@ -75,6 +76,16 @@ def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.disagreements(Dataset(spark, data_dir).landed())
 
 
+def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete, early and reliable each source is."""
+    return history.source_scores(Dataset(spark, data_dir).landed())
+
+
+def silver_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where silver differs from a full rebuild once the next delivery has been merged incrementally."""
+    return history.drift(silver_incremental_merge(spark, data_dir), Dataset(spark, data_dir).landed_with_delivery())
+
+
 def quality_flag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons behind the quality flag, counted per year and source."""
     return records.flag_reason_counts(Dataset(spark, data_dir).silver())

@@ -88,6 +88,13 @@ def _status(options: argparse.Namespace) -> None:
     totals.orderBy(*totals.columns).show(options.rows, truncate=False)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Show the result of a SQL statement over the tables of the warehouse."""
+    warehouse = _warehouse(options)
+    warehouse.create_views()
+    warehouse.spark.sql(options.statement).show(options.rows)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the scattered partitions of a table into few files."""
     _warehouse(options).table(options.table).compact()
@@ -185,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command("export-pages", _export_pages, target, today)
     added.add_argument("--data", required=True, help="the data folder that holds the securities")
     command("status", _status, target, rows).add_argument("--partitions", action="store_true")
+    command("sql", _sql, target, rows).add_argument("statement")
     command("compact", _compact, table, target)
     command("folders", _folders, table, target).add_argument("--stale", action="store_true")
 

@@ -15,6 +15,8 @@ from payoutlake.functions.growth import cagr_pct, consistent_grower, cumulative_
 from payoutlake.functions.trailing import so_far, trailing_band, trailing_mean, trailing_sum, whole
 from payoutlake.layers.silver import KEY, unflagged
 
+ROLLING_YIELD = "decimal(20,6)"
+
 
 def payment_series() -> WindowSpec:
     """A symbol's rows by ex-date, null first. Only null keys can repeat; their ingest times then decide."""
@@ -88,14 +90,15 @@ def with_growth_figures(rows: DataFrame) -> DataFrame:
 
 @cache
 def _yield_figures() -> dict[str, Column]:
-    series, yield_pct = payment_series(), F.col("yield_pct")
+    # Every yield fits into 18 digits, up to which Spark keeps a decimal in a machine word.
+    series, yield_pct = payment_series(), F.col("yield_pct").cast("decimal(18,6)")
     band = trailing_band(yield_pct, series)
     return {
         "ttm_dividend_adj": trailing_sum(F.col("dividend_adj"), series),
-        "yield_ma_4q": trailing_mean(yield_pct, series),
-        "yield_ma_8q": band.mean,
-        "yield_min_8q": band.low.cast("decimal(20,6)"),
-        "yield_max_8q": band.high.cast("decimal(20,6)"),
+        "yield_ma_4q": trailing_mean(yield_pct, series).cast(ROLLING_YIELD),
+        "yield_ma_8q": band.mean.cast(ROLLING_YIELD),
+        "yield_min_8q": band.low.cast(ROLLING_YIELD),
+        "yield_max_8q": band.high.cast(ROLLING_YIELD),
     }
 
 

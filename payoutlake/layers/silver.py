@@ -41,6 +41,9 @@ COLUMNS = (
     "_batch_id",
 )
 
+# The columns that a source states, as opposed to the key, the derived columns and the provenance.
+STATED = ("record_date", "payment_date", "declaration_date", "dividend_adj", "dividend_raw", "yield_pct", "frequency")
+
 # Each landed date or number, with its name in silver and the way to read it.
 PARSED_FIELDS = {
     "date": ("ex_date", parse_date),

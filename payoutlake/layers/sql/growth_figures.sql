@@ -13,8 +13,9 @@ compared AS (
             AS qoq_growth_pct,
         round((100 * (this.dividend_adj - one.dividend_adj) / one.dividend_adj)::DECIMAL(38, 10), 4)::DECIMAL(22, 4)
             AS yoy_growth_pct,
-        round(100 * (pow(this.dividend_adj / five.dividend_adj, 1 / round((this.ex_date - five.ex_date) / 365.25, 6)) - 1), 4)
-            AS cagr_5y_pct,
+        round(100 * (
+            pow(this.dividend_adj / five.dividend_adj, 1 / round((this.ex_date - five.ex_date) / 365.25, 6)) - 1
+        ), 4) AS cagr_5y_pct,
         count(*) FILTER (this.dividend_adj > step.dividend_adj) OVER (PARTITION BY this.symbol ORDER BY this.nth)
             AS cumulative_increases
     FROM series AS this

@@ -49,7 +49,8 @@ def imputed_frequencies(payments: DataFrame, held_out_from: int) -> DataFrame:
     answered, predicted = examples.where("known is null"), F.lit(USUAL_FREQUENCY)
     if seen["frequencies"]:
         classes = F.lit(sorted(seen["frequencies"]))
-        training = examples.where("known is not null").withColumn("label", F.array_position(classes, F.col("known")) - 1)
+        label = F.array_position(classes, F.col("known")) - 1
+        training = examples.where("known is not null").withColumn("label", label)
         answered = NaiveBayes(smoothing=0.01).fit(training).transform(answered)
         predicted = classes[F.col("prediction").cast("int")]
     return answered.select(*KEY, "frequency", "held_out", predicted.alias("predicted_frequency"))

@@ -15,6 +15,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def split_by_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs in `others`, null matching null, and the rest."""
+    keys = others.select(*key)
+    return join_null_safe(rows, keys, key, "left_semi"), join_null_safe(rows, keys, key, "left_anti")
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, key: Sequence[str], hot: HotKeys | None, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -4,13 +4,14 @@ Ordinary keys go through a plain window. The rows of hot keys are cut into slice
 goes through the same window, and one summary row per slice carries the state over the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payoutlake.functions.trailing import before, so_far, whole
-from payoutlake.operators.joins import join_null_safe
+from payoutlake.operators.joins import join_null_safe, split_by_match
+from payoutlake.operators.ranking import best_per_key
 from payoutlake.operators.skew import HotKeys
 from payoutlake.sources.scratch import materialise
 
@@ -24,94 +25,101 @@ def running_totals(
 
     `order` must tell all rows of a key apart, and the amounts must not be null.
     """
-
-    def add_up(part: DataFrame, group: Sequence[str]) -> DataFrame:
-        series = Window.partitionBy(*group).orderBy(*order)
-        sums = {f"{name}_so_far": F.sum(name).over(so_far(series)) for name in amounts}
-        return part.withColumns(sums | {f"{name}_total": F.sum(name).over(whole(series)) for name in amounts})
-
-    def carry_over(sliced: DataFrame) -> DataFrame:
-        slices = Window.partitionBy(*key).orderBy(_SLICE)
-        carried = sliced.groupBy(*key, _SLICE).agg(
-            *(F.sum(F.sum(name)).over(before(slices)).alias(f"_{name}_before") for name in amounts),
-            *(F.sum(F.sum(name)).over(whole(slices)).alias(f"{name}_total") for name in amounts),
-        )
-        local = add_up(sliced, [*key, _SLICE]).drop(*(f"{name}_total" for name in amounts))
-        sums = {f"{name}_so_far": F.col(f"{name}_so_far") + F.zeroifnull(f"_{name}_before") for name in amounts}
-        return _with_summary(local, carried, key).withColumns(sums)
-
-    return _by_size(rows, key, order, hot, add_up, carry_over)
+    if hot is None:
+        return _add_up(rows, key, order, amounts)
+    oversized, others = split_by_match(rows, hot.rows, hot.key)
+    ordinary = _add_up(others, key, order, amounts)
+    carried = _add_up_slices(_cut_into_slices(oversized, key, order), key, order, amounts)
+    return ordinary.unionByName(carried.select(*ordinary.columns))
 
 
 def collapse_runs(
-    rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str], hot: HotKeys | None
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    values: Sequence[str],
+    ties: Sequence[Column | str],
+    hot: HotKeys | None,
 ) -> DataFrame:
-    """One row per run of consecutive rows of a key with equal `values`, null being equal to null.
+    """One row per run of consecutive times at which a key has equal `values`, null being equal to null.
 
-    Returns the key, the values, `run` (1, 2, ... per key), `since` (the run's first time), `until` (the next run's
-    first time) and `length` (its rows). `time` must tell all rows of a key apart.
+    Of several rows at one time, the first in the order `ties` counts. Returns the key, the values, `run` (1, 2, ...
+    per key), `since` (the run's first time), `until` (the next run's first time) and `length` (its times).
     """
 
-    def collapse(part: DataFrame, group: Sequence[str]) -> DataFrame:
-        series = Window.partitionBy(*group).orderBy(time)
-        marks = {
-            "_opens": ~F.col("_state").eqNullSafe(F.lag("_state").over(series)),
-            "_at": F.row_number().over(series),
-            "_end": F.count("*").over(whole(series)) + 1,
-        }
-        openings = part.withColumns(marks).where("_opens")
-        return openings.select(
-            *group,
-            "_state",
-            F.row_number().over(series).cast("long").alias("run"),
-            F.col(time).alias("since"),
-            F.lead(time).over(series).alias("until"),
-            (F.coalesce(F.lead("_at").over(series), "_end") - F.col("_at")).alias("length"),
-        )
-
-    def stitch(sliced: DataFrame) -> DataFrame:
-        runs = collapse(sliced, [*key, _SLICE])
-        ends = runs.groupBy(*key, _SLICE).agg(
-            F.min_by("_state", "run").alias("first"),
-            F.max_by("_state", "run").alias("last"),
-            F.min("since").alias("start"),
-            F.max("run").alias("runs"),
-        )
-        slices = Window.partitionBy(*key).orderBy(_SLICE)
-        continued = F.col("first").eqNullSafe(F.lag("last").over(slices)).cast("int")
-        carried = ends.withColumn("opened", F.col("runs") - continued).select(
-            *key,
-            _SLICE,
-            (F.sum("opened").over(so_far(slices)) - F.col("runs")).alias("_offset"),
-            F.lead("start").over(slices).alias("_next_start"),
-        )
-        renumbered = _with_summary(runs, carried, key).withColumn("run", F.col("run") + F.col("_offset"))
-        return renumbered.groupBy(*key, "_state", "run").agg(
-            F.min("since").alias("since"),
-            F.max_by(F.coalesce("until", "_next_start"), "since").alias("until"),
-            F.sum("length").alias("length"),
-        )
-
-    states = rows.select(*key, time, F.struct(*values).alias("_state"))
-    runs = _by_size(states, key, [time], hot, collapse, stitch)
+    def states(part: DataFrame) -> DataFrame:
+        return best_per_key(part, [*key, time], ties).select(*key, time, F.struct(*values).alias("_state"))
+
+    oversized, others = split_by_match(rows, hot.rows, hot.key) if hot else (None, rows)
+    runs = _collapse(states(others.repartition(*key)), key, time)
+    if hot:
+        sliced = _cut_into_slices(states(oversized), key, [time])
+        runs = runs.unionByName(_stitch(_collapse(sliced, [*key, _SLICE], time), key))
     return runs.select(*key, "_state.*", "run", "since", "until", "length")
 
 
-def _by_size(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    hot: HotKeys | None,
-    per_group: Callable[[DataFrame, Sequence[str]], DataFrame],
-    across_slices: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    if hot is None:
-        return per_group(rows, key)
-    ordinary = per_group(join_null_safe(rows, hot.rows, hot.key, "left_anti"), key)
-    oversized = join_null_safe(rows, hot.rows, hot.key, "left_semi")
+def _add_up(rows: DataFrame, key: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    series = Window.partitionBy(*key).orderBy(*order)
+    sums = {f"{name}_so_far": F.sum(name).over(so_far(series)) for name in amounts}
+    return rows.withColumns(sums | {f"{name}_total": F.sum(name).over(whole(series)) for name in amounts})
+
+
+def _add_up_slices(sliced: DataFrame, key: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    slices = Window.partitionBy(*key).orderBy(_SLICE)
+    summary = sliced.groupBy(*key, _SLICE).agg(
+        *(F.sum(F.sum(name)).over(before(slices)).alias(f"_{name}_before") for name in amounts),
+        *(F.sum(F.sum(name)).over(whole(slices)).alias(f"{name}_total") for name in amounts),
+    )
+    local = _add_up(sliced, [*key, _SLICE], order, amounts).drop(*(f"{name}_total" for name in amounts))
+    sums = {f"{name}_so_far": F.col(f"{name}_so_far") + F.zeroifnull(f"_{name}_before") for name in amounts}
+    return _with_summary(local, summary, key).withColumns(sums)
+
+
+def _collapse(states: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    series = Window.partitionBy(*key).orderBy(time)
+    marks = {
+        "_opens": ~F.col("_state").eqNullSafe(F.lag("_state").over(series)),
+        "_at": F.row_number().over(series),
+        "_end": F.count("*").over(whole(series)) + 1,
+    }
+    openings = states.withColumns(marks).where("_opens")
+    return openings.select(
+        *key,
+        "_state",
+        F.row_number().over(series).cast("long").alias("run"),
+        F.col(time).alias("since"),
+        F.lead(time).over(series).alias("until"),
+        (F.coalesce(F.lead("_at").over(series), "_end") - F.col("_at")).alias("length"),
+    )
+
+
+def _stitch(runs: DataFrame, key: Sequence[str]) -> DataFrame:
+    ends = runs.groupBy(*key, _SLICE).agg(
+        F.min_by("_state", "run").alias("first"),
+        F.max_by("_state", "run").alias("last"),
+        F.min("since").alias("start"),
+        F.max("run").alias("runs"),
+    )
+    slices = Window.partitionBy(*key).orderBy(_SLICE)
+    continued = F.col("first").eqNullSafe(F.lag("last").over(slices)).cast("int")
+    summary = ends.withColumn("opened", F.col("runs") - continued).select(
+        *key,
+        _SLICE,
+        (F.sum("opened").over(so_far(slices)) - F.col("runs")).alias("_offset"),
+        F.lead("start").over(slices).alias("_next_start"),
+    )
+    # A run that goes on over a cut now has the same number on both sides.
+    renumbered = _with_summary(runs, summary, key).withColumn("run", F.col("run") + F.col("_offset"))
+    return renumbered.groupBy(*key, "_state", "run").agg(
+        F.min("since").alias("since"),
+        F.max_by(F.coalesce("until", "_next_start"), "since").alias("until"),
+        F.sum("length").alias("length"),
+    )
+
+
+def _cut_into_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     # The cuts come from a sample, so they are written down before anything relies on them.
-    sliced = materialise(oversized.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id()))
-    return ordinary.unionByName(across_slices(sliced).select(*ordinary.columns))
+    return materialise(rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:

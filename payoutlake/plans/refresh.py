@@ -73,7 +73,8 @@ def report_bronze_tests(bronze: DataFrame) -> list[Row]:
     """Run and log the not-null tests. Returns one row per test."""
     results = check_not_null(bronze, REQUIRED).collect()
     for name, rows, failures, passed in results:
-        log.log(logging.INFO if passed else logging.WARNING, "bronze: %s is null in %d of %d rows", name, failures, rows)
+        level = logging.INFO if passed else logging.WARNING
+        log.log(level, "bronze: %s is null in %d of %d rows", name, failures, rows)
     return results
 
 

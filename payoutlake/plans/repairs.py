@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.layers.bronze import build_bronze, missing_rows
 from payoutlake.layers.silver import KEY, best_first, build_silver, clean_and_cast, enrich, high_watermark
-from payoutlake.operators.joins import join_null_safe
+from payoutlake.operators.joins import join_null_safe, split_by_match
 from payoutlake.operators.ranking import best_per_key
 from payoutlake.plans.refresh import gold_rows, stamped
 from payoutlake.sources.merge import merge_into, stage
@@ -28,7 +28,8 @@ def merge_late_rows(delivery: DataFrame, silver: Table, progress: Progress | Non
     """
 
     def compete(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return best_per_key(stored.unionByName(delivered), KEY, [*best_first(), SILVER_STAMP])
+        challenged, others = split_by_match(stored, delivered, KEY)
+        return best_per_key(challenged.unionByName(delivered), KEY, [*best_first(), SILVER_STAMP]).unionByName(others)
 
     merge_into(silver, stamped(build_silver(delivery), SILVER_STAMP), compete, progress)
 
@@ -47,7 +48,8 @@ def retract_source(bronze: DataFrame, silver: Table, source: str) -> DataFrame:
     Returns one row per withdrawn record, whose `action` is 'restored' or 'deleted'. Bronze stays as it is.
     """
     is_faulty = F.col("_source").eqNullSafe(source)
-    withdrawn, years = stage(silver, silver.read().where(is_faulty).select(*KEY, "ex_year", "dividend_adj", "_batch_id"))
+    faulty = silver.read().where(is_faulty)
+    withdrawn, years = stage(silver, faulty.select(*KEY, "ex_year", "dividend_adj", "_batch_id"))
     rivals = join_null_safe(clean_and_cast(bronze.where(~is_faulty)), withdrawn.select(*KEY), KEY, "left_semi")
     successors = materialise(stamped(enrich(best_per_key(rivals, KEY, best_first())), SILVER_STAMP))
     silver.replace_partitions(silver.read(years).where(~is_faulty).unionByName(successors), years)

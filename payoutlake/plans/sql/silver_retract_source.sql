@@ -7,5 +7,6 @@ SELECT
     old.dividend_adj AS old_dividend_adj, old._batch_id AS old_batch_id,
     new.dividend_adj AS new_dividend_adj, new._source AS new_source, new._batch_id AS new_batch_id
 FROM $silver_full_refresh AS old
-LEFT JOIN remaining AS new ON new.symbol IS NOT DISTINCT FROM old.symbol AND new.ex_date IS NOT DISTINCT FROM old.ex_date
+LEFT JOIN remaining AS new
+    ON new.symbol IS NOT DISTINCT FROM old.symbol AND new.ex_date IS NOT DISTINCT FROM old.ex_date
 WHERE old._source = 'backup_api'

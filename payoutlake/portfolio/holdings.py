@@ -65,9 +65,9 @@ def open_positions(trades: DataFrame) -> DataFrame:
     The cost is null if a lot that is still open has no price.
     """
     shares, nothing = F.col("shares"), F.lit(0)
-    signed = trades.distinct().withColumns({"bought": F.greatest(shares, nothing), "sold": F.greatest(-shares, nothing)})
-    hot = find_hot_keys(trades, POSITION)
-    summed = running_totals(signed, POSITION, ["trade_date", "trade_id"], ["bought", "sold"], hot)
+    sides = {"bought": F.greatest(shares, nothing), "sold": F.greatest(-shares, nothing)}
+    booked = trades.distinct().withColumns(sides)
+    summed = running_totals(booked, POSITION, ["trade_date", "trade_id"], list(sides), find_hot_keys(trades, POSITION))
     left = F.least("bought", F.col("bought_so_far") - F.col("sold_total")).cast("decimal(14,4)")
     lots = summed.withColumn("left", left).where("left > 0")
     cost = F.when(F.count("trade_price") == F.count("*"), F.sum(F.col("left") * F.col("trade_price")))

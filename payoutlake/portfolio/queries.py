@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payoutlake.analytics.growth import yearly_totals
 from payoutlake.defaults import REPORT_DATE
 from payoutlake.layers.dataset import Dataset
-from payoutlake.portfolio import income, returns
+from payoutlake.models.outlook import cut_risks
+from payoutlake.portfolio import exposure, income, returns
+from payoutlake.sources.scratch import materialise
 
 
 def portfolio_income_received(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
@@ -27,6 +30,15 @@ def portfolio_yield_on_cost(spark: SparkSession, data_dir: str, today: date = RE
     return income.yield_on_cost(data.payments(), data.trades(), today)
 
 
+def portfolio_income_exposure(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """How concentrated each portfolio's income is at last year's rates, and how much of it risks a cut."""
+    data, last_year = Dataset(spark, data_dir), today.year - 1
+    payments = materialise(data.payments().select("symbol", "ex_date", "ex_year", "dividend_adj", "yield_pct"))
+    totals = yearly_totals(payments.where(payments.ex_year == last_year))
+    payers = totals.join(cut_risks(payments, last_year).select("symbol", "cut_probability"), "symbol", "left")
+    return exposure.income_exposure(payers, data.trades(), today)
+
+
 def dividend_reinvestment(spark: SparkSession, data_dir: str, stake: int = 10_000) -> DataFrame:
     """What a stake in each symbol grew to with its dividends reinvested."""
     data = Dataset(spark, data_dir)

@@ -63,11 +63,8 @@ def purchase_returns(payments: DataFrame, closes: DataFrame, trades: DataFrame,
     Each symbol's payments are packed into one row, newest first, and a purchase takes as many from the front as
     came after it. So the shuffle carries one row per purchase rather than one per purchase and payment.
     """
-    ends = last_closes(closes, "symbol").toDF("symbol", "end_date", "end_close")
-    schedules = ends.join(_newest_first(payments.join(ends, "symbol").where("ex_date <= end_date")), "symbol", "left")
-    schedules = schedules.withColumns({name: F.coalesce(name, F.array()) for name in ("dates", "amounts")})
-
     purchases = trades.where("shares > 0 and trade_price > 0")
+    schedules = _schedules(payments, closes, purchases)
     met = salted_join(purchases.distinct(), schedules, ["symbol"], find_hot_keys(purchases, ["symbol"]), "trade_id")
     bought_on, count = F.col("trade_date"), F.col("payment_count")
     held = met.where(F.datediff("end_date", bought_on) >= min_days).withColumn(
@@ -92,11 +89,18 @@ def _buy(shares: Column, cash: Column, price: Column) -> Column:
     return F.struct(total.alias("shares"), change.cast("decimal(16,6)").alias("cash"))
 
 
-def _newest_first(payments: DataFrame) -> DataFrame:
+def _schedules(payments: DataFrame, closes: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per symbol, its last close and the payments from then back to its first purchase, with their running `sums`."""
+    ends = last_closes(closes, "symbol").toDF("symbol", "end_date", "end_close")
+    periods = ends.join(purchases.groupBy("symbol").agg(F.min("trade_date").alias("first_bought")), "symbol")
+    is_within = (F.col("ex_date") > F.col("first_bought")) & (F.col("ex_date") <= F.col("end_date"))
+    paid = payments.select(F.col("symbol").alias("payer"), "ex_date", "dividend_adj")
+    received = periods.join(paid, (F.col("payer") == F.col("symbol")) & is_within, "left")
+
     backwards = so_far(Window.partitionBy("symbol").orderBy(F.desc("ex_date")))
-    summed = payments.withColumn("since", F.sum("dividend_adj").over(backwards))
-    packed = F.sort_array(F.collect_list(F.struct("ex_date", "dividend_adj", "since")), asc=False)
-    return summed.groupBy("symbol").agg(
+    summed = received.withColumn("since", F.sum("dividend_adj").over(backwards))
+    packed = F.sort_array(F.collect_list(F.when(is_within, F.struct("ex_date", "dividend_adj", "since"))), asc=False)
+    return summed.groupBy(*ends.columns).agg(
         packed["ex_date"].alias("dates"),
         packed["dividend_adj"].cast("array<double>").alias("amounts"),
         packed["since"].alias("sums"),

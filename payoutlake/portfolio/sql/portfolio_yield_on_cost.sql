@@ -1,6 +1,9 @@
 WITH booked AS (FROM $trades WHERE trade_date < DATE '2026-01-01'),
 positions AS (
-    SELECT portfolio_id, symbol, sum(shares)::DECIMAL(24, 4) AS shares_held FROM booked GROUP BY ALL HAVING shares_held > 0
+    SELECT portfolio_id, symbol, sum(shares)::DECIMAL(24, 4) AS shares_held
+    FROM booked
+    GROUP BY ALL
+    HAVING shares_held > 0
 ),
 -- The shares still held are the newest ones bought.
 lots AS (

@@ -137,8 +137,9 @@ class Table:
         schema = _to_json(rows.schema.toNullable())
         folders[schema] += self._folders_of(write)
 
+        in_use = {layout: kept for layout, kept in folders.items() if kept}
         streams = before.streams | ({progress.stream: progress.batch} if progress else {})
-        commit = _Commit(before.version + 1, write, schema, {key: kept for key, kept in folders.items() if kept}, streams)
+        commit = _Commit(before.version + 1, write, schema, in_use, streams)
         self._commits().publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
 
     def _save(self, rows: DataFrame, path: str) -> None:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from payoutlake.sources.folder import Folder
 from payoutlake.sources.scratch import scratch_folder
 from payoutlake.sources.table import Table
 
@@ -67,3 +68,9 @@ class Warehouse:
         """The table `name`, whether or not it has been written yet."""
         file_format = "json" if name == SYMBOL_PAGES else "parquet"
         return Table(self.spark, f"{self.root}/{name}", PARTITION_COLUMNS.get(name), file_format=file_format)
+
+    def create_views(self, prefix: str = "") -> None:
+        """Make every table, as it is now, available to the session's SQL under `prefix` and its name."""
+        for name in Folder(self.spark, self.root).names():
+            if (table := self.table(name)).exists():
+                table.read().createOrReplaceTempView(prefix + name)

@@ -1,6 +1,7 @@
 """The session and the data folders that all tests share."""
 
 import os
+import sys
 
 import pytest
 
@@ -10,6 +11,14 @@ from payoutlake.sources.warehouse import Warehouse
 from tests.odd_feed import write_odd_feed
 from tests.rows import session_settings
 
+# Tests run many short queries and write many small files, which favours the quick compiler and cheap subprocesses.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +28,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.memory": "4g",
-        # Tests run many short queries, for which the quick compiler alone is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -29,11 +29,12 @@ PAYERS = {
 SYMBOLS = [symbol for symbol in PAYERS if symbol is not None] + ["UP1", "UP2", "TW1", "TW2", "IDLE"]
 
 BAD_DATES = [None, "", "  ", "2024-1-5", "2023-02-30", "2024-01-05 00:00:00", " 2024-01-05", "0000-00-00", "1970-01-01"]
-BAD_NUMBERS = [None, "", " ", "0", "-0.1", "0,24", "$1", "NaN", "-", "987654321.5", " 0.3 ", "2.5E-1", "0.2500005", "25"]
+BAD_NUMBERS = [None, "", " ", "0,24", "$1", "NaN", "-", "987654321.5"]
+ODD_NUMBERS = ["0", "-0.1", " 0.3 ", "2.5E-1", "0.2500005", "25"]
 BAD_FREQUENCIES = [None, "", "Semi Annual", "Special", "échéance libre", "Annual"]
 FAULTS = {
     **dict.fromkeys(["date", "recordDate", "paymentDate", "declarationDate"], BAD_DATES),
-    **dict.fromkeys(["adjDividend", "dividend", "yield"], BAD_NUMBERS),
+    **dict.fromkeys(["adjDividend", "dividend", "yield"], BAD_NUMBERS + ODD_NUMBERS),
     "frequency": BAD_FREQUENCIES,
     "_ingested_at": [None],
     "_source": [None, "Backup_api"],
@@ -81,14 +82,15 @@ def _dividends(chance: random.Random) -> list[dict]:
         ex_date, amount = date(2018, 1, 1), Decimal("0.5")
         while ex_date < date(2026, 2, 1):
             amount = round(amount * Decimal(chance.choice(["1", "1", "1.05", "1.25", "0.8"])), 4)
-            dates = {
+            fields = {
+                "frequency": frequency,
                 "paymentDate": str(ex_date + timedelta(days=chance.choice([0, 7, 10, 30]))),
                 "recordDate": str(ex_date + timedelta(days=chance.choice([-1, 1, 2]))),
                 "declarationDate": chance.choice([None, str(ex_date - timedelta(days=20))]),
             }
             for moved in chance.choice([[0]] * 15 + [[], [0, 5], [0, 2, 6]]):
                 ratio = chance.choice(["0.01", "0.011", "0.01200001", "0.013000005"])
-                rows.append(record(symbol, ex_date + timedelta(moved), amount, frequency=frequency, ratio=ratio, **dates))
+                rows.append(record(symbol, ex_date + timedelta(moved), amount, ratio=ratio, **fields))
             ex_date += timedelta(days=chance.choice([step] * 30 + [step * 3 // 2, step * 4]))
     return rows
 
@@ -183,4 +185,5 @@ def _trades(chance: random.Random, ex_dates: list[date]) -> list[tuple]:
 
 def _holidays(chance: random.Random) -> list[tuple]:
     days = [date(2023, 1, 1) + timedelta(days=number) for number in range(1100)]
-    return [(exchange, when) for exchange in ("EAST", "WEST") for when in days if chance.random() < 0.7]
+    rows = [(exchange, when) for exchange in ("EAST", "WEST") for when in days if chance.random() < 0.7]
+    return rows + rows[::5]

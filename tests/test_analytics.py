@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
-from payoutlake.analytics import calendars, growth, market, yields
+from payoutlake.analytics import calendars, growth, market, splits, yields
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.gold import payout_calendar
 from payoutlake.layers.silver import unflagged
@@ -26,7 +26,8 @@ def test_twenty_five_rising_years_make_an_aristocrat_and_a_silent_year_ends_a_st
 
 def test_the_base_of_a_year_ago_is_the_nearest_and_then_the_earlier(spark):
     latest, days_back = day("2024-06-01"), {"A": [370, 360], "B": [371, 360], "C": [410], "D": [411, 319], "E": [320]}
-    rows = [record(symbol, latest - timedelta(back), back or 1) for symbol in days_back for back in [0, *days_back[symbol]]]
+    rows = [record(symbol, latest - timedelta(back), back) for symbol in days_back for back in days_back[symbol]]
+    rows += [record(symbol, latest, 1) for symbol in days_back]
     matched = growth.date_matched_growth(typed(spark, *rows)).where("dividend_adj = 1")
     assert column(matched, "base_dividend_adj", "symbol") == [370, 360, 410, None, 320]
 
@@ -52,13 +53,26 @@ def test_a_payer_lapses_after_two_intervals_and_steps_keep_their_numbers(spark):
 
 
 def test_settlement_waits_out_holidays_on_both_sides_of_a_weekend(spark):
-    silver = typed(spark, *(record(symbol, "2024-12-01", paymentDate="2024-12-26") for symbol in ("LISTED", "UNLISTED")))
+    silver = typed(spark, *(record(symbol, paymentDate="2024-12-26") for symbol in ("LISTED", "UNLISTED")))
     securities = frame(spark, SCHEMAS["securities"], [{"symbol": "LISTED", "exchange": "EAST"}])
     holidays = frame(spark, SCHEMAS["market_holidays"], [("EAST", day(f"2024-12-{n}")) for n in (26, 27, 28, 30)])
     settled = calendars.settlement_calendar(payout_calendar(silver, day("2026-01-01")), securities, holidays)
     assert column(settled, "settle_date", "symbol") == [day("2024-12-31"), day("2024-12-26")]
 
 
+def test_a_split_known_to_one_side_is_found_and_a_faulty_amount_is_not(spark):
+    declared = {"AGREED": "222111", "FAULTY": "112111", "UNRECORDED": "222111", "UNADJUSTED": "111111"}
+    rows = [
+        {**row, "dividend": amount}
+        for symbol, amounts in declared.items()
+        for row, amount in zip(series([1] * 6, symbol), amounts, strict=True)
+    ]
+    recorded = [(symbol, day("2015-08-01"), 2, 1) for symbol in ("AGREED", "UNADJUSTED")]
+    adjusted = splits.split_adjusted(typed(spark, *rows), frame(spark, SCHEMAS["share_splits"], recorded))
+    found = bag(splits.mismatched_splits(adjusted), "symbol", "feed_ratio", "recorded_ratio", "finding")
+    assert set(found) == {("UNRECORDED", 2, 1, "unrecorded"), ("UNADJUSTED", 1, 2, "unadjusted")}
+
+
 def test_yield_quantiles_are_real_values_of_about_the_right_rank(spark, medium_dir):
     silver, groups = Dataset(spark, medium_dir).silver(), defaultdict(list)
     for row in dicts(unflagged(silver).dropna(subset=["ex_date", "yield_pct"])):

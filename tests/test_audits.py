@@ -4,9 +4,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from payoutlake.audits import gates, records, sketches
+from payoutlake.audits import gates, history, records, sketches
 from payoutlake.layers.dataset import Dataset
-from payoutlake.layers.silver import clean_and_cast
+from payoutlake.layers.silver import KEY, clean_and_cast
 from tests.rows import bag, dicts, landed, record, series, typed
 
 # The unreadable values are made up for the tests.
@@ -18,7 +18,7 @@ GARBLED = [record(date="2024-1-5", amount="0,25", _batch_id="garbled")] * 2
 @pytest.fixture(scope="module")
 def feed(spark, medium_dir):
     rows = Dataset(spark, medium_dir).landed().repartition(5)
-    return rows, dicts(clean_and_cast(rows).select("symbol", "ex_date", "_ingested_at").dropna(subset=["symbol", "ex_date"]))
+    return rows, dicts(clean_and_cast(rows).select(*KEY, "_ingested_at").dropna(subset=KEY))
 
 
 def test_every_row_is_either_quarantined_unchanged_or_accepted_typed(spark, warehouse):
@@ -36,6 +36,11 @@ def test_one_faulty_row_keeps_its_whole_batch_out(spark, warehouse):
     assert bag(accepted.read()) == bag(clean_and_cast(landed(spark, *CLEAN)))
 
 
+def test_a_stored_row_that_nothing_landed_backs_is_drift(spark):
+    drifted = history.drift(typed(spark, record(), record("GONE")), landed(spark, record(_batch_id="again")))
+    assert list(bag(drifted, "symbol", "finding")) == [("GONE", "orphaned")]
+
+
 def test_a_sample_has_its_size_per_stratum_and_depends_on_the_seed_alone(spark, odd_dir):
     silver = Dataset(spark, odd_dir).silver()
     sizes, keys = bag(silver, "ex_year", "dq_flag"), bag(silver, "symbol", "ex_date", "dividend_adj")

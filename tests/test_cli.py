@@ -1,6 +1,7 @@
 """The command line, from a first run to repairs and reports."""
 
 import json
+import shlex
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,14 +9,14 @@ import pytest
 
 from payoutlake.cli import main
 from payoutlake.reports import REPORTS
-from payoutlake.sources.warehouse import BATCH_SESSIONS, DIVIDEND_GROWTH
+from payoutlake.sources.warehouse import BATCH_SESSIONS
 from tests.rows import bag, landed, record, series
 
 
 @pytest.fixture
 def run(spark, capsys):
     def command(text):
-        main(text.split())
+        main(shlex.split(text))
         return capsys.readouterr().out
 
     return command
@@ -30,7 +31,7 @@ def test_a_warehouse_is_built_mended_and_exported(spark, warehouse, tmp_path, od
     assert run(f"append-missing --source {late} {target}") == "1 rows appended\n"
     run(f"merge-late --source {late} {target}")
     run(f"refresh-changed {target}")
-    assert bag(warehouse.table(DIVIDEND_GROWTH).read(), "symbol")["LATE",] == 1
+    assert "LATE" in run(f"sql 'select symbol from gold_dividend_growth' {target}")
     assert "deleted" in run(f"retract backup_api {target}")
     run(f"replay 2024 2024 {target}")
     assert "|silver_dividends|2024           |4 " in run(f"status --partitions {target}")
@@ -40,7 +41,8 @@ def test_a_warehouse_is_built_mended_and_exported(spark, warehouse, tmp_path, od
 
     export = Path(run(f"export-pages --data {odd_dir} --today 2024-05-01 {target}").strip())
     pages = [json.loads(line) for part in export.glob("*.json") for line in part.read_text("utf-8").splitlines()]
-    assert {page["symbol"]: page["next_payment_date"] for page in pages} == {"AAA": "2024-07-11", "BAD": None, "LATE": None}
+    next_payments = {page["symbol"]: page["next_payment_date"] for page in pages}
+    assert next_payments == {"AAA": "2024-07-11", "BAD": None, "LATE": None}
 
 
 def test_the_landing_table_may_be_in_the_catalog(spark, warehouse, run):

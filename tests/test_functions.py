@@ -38,7 +38,8 @@ def either_ansi_mode(spark, request):
 
 
 def test_symbols_lose_only_outer_spaces(spark):
-    assert_maps(spark, normalise_symbol, {" aaa ": "AAA", "é": "É", "a\t": "A\t", "a\xa0": "A\xa0", " ": "", None: None})
+    cases = {" aaa ": "AAA", "é": "É", "a\t": "A\t", "a\xa0": "A\xa0", " ": "", None: None}
+    assert_maps(spark, normalise_symbol, cases)
 
 
 def test_frequencies_are_capitalised_after_spaces_only(spark):

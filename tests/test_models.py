@@ -43,7 +43,8 @@ def test_forecasts_beat_the_flat_assumption_without_seeing_the_year(payments):
     forecasts = dicts(outlook.total_forecasts(payments, 2024))
 
     def typical_error(name):
-        return median(abs(math.log(float(row[name]) / float(row["next_total"]))) for row in forecasts if row["next_total"])
+        ratios = [float(row[name]) / float(row["next_total"]) for row in forecasts if row["next_total"]]
+        return median(abs(math.log(ratio)) for ratio in ratios)
 
     assert typical_error("forecast") < 0.5 * typical_error("total")
     blind = dicts(outlook.total_forecasts(changed_from_2025(payments, "dividend_adj", Decimal(7)), 2024))
@@ -69,7 +70,8 @@ def test_payment_dates_beat_the_market_median_without_seeing_them(payments):
     assert len(imputed) == payments.where("payment_date is null or ex_year >= 2025").count()
     assert all(row["predicted_payment_date"] == row["ex_date"] + timedelta(row["predicted_days"]) for row in imputed)
     usual = payments.where("ex_year < 2025").agg(F.median("days_to_payment")).first()[0]
-    held_out = [(row["days_to_payment"], row["predicted_days"]) for row in imputed if row["days_to_payment"] is not None]
+    pairs = [(row["days_to_payment"], row["predicted_days"]) for row in imputed]
+    held_out = [(real, said) for real, said in pairs if real is not None]
     assert median(abs(real - said) for real, said in held_out) < 0.3 * median(abs(real - usual) for real, _ in held_out)
     blind = dicts(imputation.imputed_payment_dates(changed_from_2025(payments, "days_to_payment", 99), 2025))
     assert answers(blind, "predicted_days") == answers(imputed, "predicted_days")

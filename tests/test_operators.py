@@ -91,7 +91,9 @@ def test_runs_are_stitched_across_slices(spark, values):
         for number, run in enumerate(runs, 1):
             until = runs[number][0][1] if number < len(runs) else None
             expected[key, run[0][2], number, run[0][1], until, len(run)] += 1
-    assert bag(collapse_runs(rows, ["key"], "time", ["value"], find_hot_keys(rows, ["key"]))) == expected
+    outranked = frame(spark, EVENTS, [(key, time, 9) for key, time, _ in events[::5]])
+    for hot in (None, find_hot_keys(rows, ["key"])):
+        assert bag(collapse_runs(rows.union(outranked), ["key"], "time", ["value"], ["value"], hot)) == expected
 
 
 @pytest.mark.parametrize(("ahead", "sums"), [(False, [None, 1, 1, 11]), (True, [11, 10, 10, None])])

@@ -6,8 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from payoutlake.layers.dataset import Dataset
-from payoutlake.portfolio import holdings, income, queries, returns
+from payoutlake.portfolio import exposure, holdings, income, queries, returns
 from payoutlake.sources.inputs import SCHEMAS
 from payoutlake.sqltext import statement
 from tests.compare import run_sql
@@ -45,6 +44,18 @@ def test_sales_use_up_the_oldest_shares_even_if_booked_before_them(spark):
     assert list(bag(holdings.open_positions(booked))) == [(1, "AAA", 4, 2, 3 * 2 + 7)]
 
 
+def test_exposure_weights_each_open_holding_by_its_income(spark):
+    bought = [("A", "2025-01-01", 30), ("B", "2025-01-01", 5), ("C", "2025-01-01", -5), ("C", "2026-01-01", 99)]
+    booked = [(number, 1, symbol, day(when), shares, None) for number, (symbol, when, shares) in enumerate(bought)]
+    payers = [("A", 1, 0.5), ("B", 2, None), ("C", 1, 1.0)]
+    exposures = exposure.income_exposure(
+        frame(spark, "symbol string, total decimal(22,6), cut_probability double", payers),
+        frame(spark, SCHEMAS["portfolio_trades"], booked * 2),
+        day("2026-01-01"),
+    )
+    assert list(bag(exposures)) == [(1, 2, 40, "A", 0.75, 1.6, 15, 1)]
+
+
 def test_reinvestment_matches_a_step_by_step_account(spark, market):
     folder, payments, closes = market
     expected = {}
@@ -61,7 +72,8 @@ def test_reinvestment_matches_a_step_by_step_account(spark, market):
 
 
 def test_a_stake_that_outgrows_its_type_is_null(spark):
-    closes = frame(spark, SCHEMAS["close_prices"], [("AAA", day(f"{year}-01-01"), Decimal("0.0001")) for year in (2015, 2017)])
+    prices = [("AAA", day(f"{year}-01-01"), Decimal("0.0001")) for year in (2015, 2017)]
+    closes = frame(spark, SCHEMAS["close_prices"], prices)
     stakes = returns.reinvested_stakes(typed(spark, *series([999_999] * 4)), closes)
     assert list(bag(stakes, "payment_count", "shares", "cash", "final_value")) == [(4, None, None, None)]
 
@@ -72,13 +84,17 @@ def test_purchase_returns_discount_the_receipts_to_the_price(spark, market):
     found = {row["trade_id"]: row for row in dicts(queries.purchase_annual_return(spark, folder))}
     assert found
     for trade in run_sql(statement("trades"), folder).to_pylist():
-        bought_on, prices = trade["trade_date"], closes[trade["symbol"]]
-        if trade["shares"] > 0 and trade["trade_price"] and prices and (prices[-1][0] - bought_on).days >= 365:
-            row = found.pop(trade["trade_id"])
-            received = [(when, amount) for when, amount in payments[trade["symbol"]] if bought_on < when <= prices[-1][0]]
-            assert (row["end_date"], row["payment_count"]) == (prices[-1][0], len(received))
-            assert row["dividends"] == sum(amount for _, amount in received)
-            discounts = [row["annual_factor"] ** ((bought_on - when).days / 365.25) for when, _ in [*received, prices[-1]]]
-            worth = sum(amount * discount for (_, amount), discount in zip([*received, prices[-1]], discounts, strict=True))
-            assert worth == pytest.approx(float(trade["trade_price"]), rel=1e-10)
+        bought_on, symbol = trade["trade_date"], trade["symbol"]
+        end, last_price = max(closes[symbol], default=(bought_on, None))
+        if trade["shares"] <= 0 or not trade["trade_price"] or (end - bought_on).days < 365:
+            continue
+        row = found.pop(trade["trade_id"])
+        received = [(when, amount) for when, amount in payments[symbol] if bought_on < when <= end]
+        assert (row["end_date"], row["payment_count"]) == (end, len(received))
+        assert row["dividends"] == sum(amount for _, amount in received)
+        worth = sum(
+            amount / row["annual_factor"] ** ((when - bought_on).days / 365.25)
+            for when, amount in [*received, (end, last_price)]
+        )
+        assert worth == pytest.approx(float(trade["trade_price"]), rel=1e-10)
     assert not found

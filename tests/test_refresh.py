@@ -103,7 +103,8 @@ def test_unknown_layers_are_refused(spark, warehouse):
 @pytest.mark.usefixtures("as_if_large")
 def test_gold_files_are_in_order_and_the_calendar_starts_at_the_run_date(spark, warehouse):
     start = str(run_date() - timedelta(days=400))
-    load_silver(landed(spark, *(row for name in "QWERTYUIOP" for row in series([1] * 5, name, start))), warehouse.silver)
+    rows = [row for symbol in "QWERTYUIOP" for row in series([1] * 5, symbol, start)]
+    load_silver(landed(spark, *rows), warehouse.silver)
     load_gold(warehouse, tables=[PAYOUT_CALENDAR])
     entries = dicts(warehouse.table(PAYOUT_CALENDAR).read().withColumn("file", F.input_file_name()))
     keys = [(entry["symbol"], entry["ex_date"]) for entry in sorted(entries, key=lambda entry: entry["file"])]
@@ -160,8 +161,9 @@ def test_only_changed_symbols_are_recomputed(spark, warehouse):
     load_silver(landed(spark, *FIRST), warehouse.silver)
     load_gold(warehouse, tables=[DIVIDEND_GROWTH])
     before = stamps(growth, GOLD_STAMP)
-    delivery = [{**FIRST[0], **LATER, "adjDividend": "2", "dividend": "2"}, record("CCC", amount="0", **LATER), FIRST[3]]
-    repairs.merge_late_rows(landed(spark, *delivery), warehouse.silver)
+    restated = {**FIRST[0], **LATER, "adjDividend": "2", "dividend": "2"}
+    flagged, resent = record("CCC", amount="0", **LATER), FIRST[3]
+    repairs.merge_late_rows(landed(spark, restated, flagged, resent), warehouse.silver)
     repairs.refresh_changed_symbols(warehouse, DIVIDEND_GROWTH)
     after = stamps(growth, GOLD_STAMP)
     assert {symbol for symbol in before if before[symbol] != after.get(symbol)} == {"AAA", "CCC"}

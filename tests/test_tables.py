@@ -4,7 +4,6 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from payoutlake.sources.folder import Folder
 from payoutlake.sources.merge import append_unseen, upsert
@@ -54,9 +53,9 @@ def test_a_replaced_partition_without_new_rows_is_empty(table, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.overwrite(spark.range(3))
-    failing = spark.range(0, 80, 1, 8).select(F.when(F.col("id") < 79, F.col("id")).otherwise(F.raise_error(F.lit("stop"))))
+    failing = spark.range(0, 80, 1, 8).selectExpr("if(id < 79, id, raise_error('stop')) as id")
     with pytest.raises(Exception, match="stop"):
-        table.overwrite(failing.toDF("id"), Progress("stream", 0))
+        table.overwrite(failing, Progress("stream", 0))
     assert table.read().count() == 3 and not table.has_seen(Progress("stream", 0))
 
 
