@@ -51,12 +51,11 @@ def heavy_keys(bronze: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGERS)
         .agg(F.call_function("approx_top_k_accumulate", "key", counters).alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # Without a grouping, a task that has no sketch would still have to pass one on, which Spark fails to do.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("rows").alias("total_rows")
     )
-    estimates = merged.where("total_rows > 0").select(
-        F.inline(F.call_function("approx_top_k_estimate", "sketch", most_keys)), "total_rows"
-    )
+    estimates = merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", most_keys)), "total_rows")
     return estimates.where(F.col("count") >= F.col("total_rows") * (share * 3 / 4)).select(
         F.substr("item", F.lit(_DATE_LENGTH + 1)).alias("symbol"),
         F.substring("item", 1, _DATE_LENGTH).cast("date").alias("ex_date"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from payoutlake.analytics.pages import symbol_pages
 from payoutlake.functions.dates import run_date
+from payoutlake.layers.bronze import without_sources
 from payoutlake.layers.dataset import Dataset
 from payoutlake.plans import repairs
 from payoutlake.plans.refresh import LAYERS, refresh
@@ -18,7 +19,6 @@ from payoutlake.session import build_session
 from payoutlake.sources import inputs
 from payoutlake.sources.warehouse import DIVIDEND_GROWTH, GOLD_TABLES, SYMBOL_PAGES, YIELD_HISTORY, Warehouse
 from payoutlake.streaming import ingest, monitors, notices
-from payoutlake.streaming.sinks import catch_up
 
 STREAMS = {
     "messages": ingest.land_messages,
@@ -43,7 +43,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Bring bronze, silver and gold up to date with the landing table."""
-    refresh(_landed(options), _warehouse(options), options.today, options.layers, options.full_refresh, options.strict)
+    refresh(
+        _landed(options),
+        _warehouse(options),
+        options.today,
+        options.layers,
+        options.full_refresh,
+        options.strict,
+        options.exclude_source,
+    )
 
 
 def _append_missing(options: argparse.Namespace) -> None:
@@ -59,7 +67,8 @@ def _merge_late(options: argparse.Namespace) -> None:
 def _replay(options: argparse.Namespace) -> None:
     """Rebuild a range of silver's years from bronze."""
     warehouse = _warehouse(options)
-    repairs.replay_years(warehouse.bronze.read(), warehouse.silver, options.first_year, options.last_year)
+    bronze = without_sources(warehouse.bronze.read(), options.exclude_source)
+    repairs.replay_years(bronze, warehouse.silver, options.first_year, options.last_year)
 
 
 def _retract(options: argparse.Namespace) -> None:
@@ -116,11 +125,11 @@ def _stream(options: argparse.Namespace) -> None:
         fixed_inputs = (Dataset(warehouse.spark, options.data or options.target).trades(), options.today)
     schema = inputs.SCHEMAS[inputs.MESSAGES if options.job == "messages" else inputs.LANDING]
     rows = inputs.read_stream(warehouse.spark, options.source, schema, options.files_per_batch)
-    writer = STREAMS[options.job](rows, warehouse, *fixed_inputs)
+    stream = STREAMS[options.job](rows, warehouse, *fixed_inputs)
     if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+        stream.keep_running(options.every).awaitTermination()
     else:
-        catch_up(writer)
+        stream.catch_up()
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -167,23 +176,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    target, source, today, table, rows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    target, source, excluded, today, table, rows = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     target.add_argument("--target", required=True, help="the folder of the warehouse")
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", nargs="+", help="Parquet files or folders of landed rows")
     either.add_argument("--source-table", help="a catalog table of landed rows")
+    excluded.add_argument("--exclude-source", action="append", default=[], help="a _source to keep out of silver")
     today.add_argument("--today", type=date.fromisoformat, default=run_date(), help="by default the run date in UTC")
     table.add_argument("table", help="the name of a table of the warehouse")
     rows.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
-    added = command("refresh", _refresh, source, target, today)
+    added = command("refresh", _refresh, source, target, excluded, today)
     added.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     added.add_argument("--full-refresh", action="store_true", help="rebuild bronze and silver from the landing table")
     added.add_argument("--strict", action="store_true", help="fail on a date or number that can't be read")
 
     command("append-missing", _append_missing, source, target)
     command("merge-late", _merge_late, source, target)
-    added = command("replay", _replay, target)
+    added = command("replay", _replay, target, excluded)
     added.add_argument("first_year", type=int)
     added.add_argument("last_year", type=int)
     command("retract", _retract, target).add_argument("name", help="the value of _source to withdraw")

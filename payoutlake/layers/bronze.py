@@ -1,6 +1,7 @@
 """Bronze: every landed row exactly as it came, so that everything downstream can be replayed."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ def same_batches(bronze: DataFrame, delivery: DataFrame) -> DataFrame:
     return join_null_safe(bronze, materialise(batch_ids(delivery)), ["_batch_id"], "left_semi")
 
 
+def without_sources(bronze: DataFrame, sources: Collection[str]) -> DataFrame:
+    """The rows of all other sources, including those that name none."""
+    return bronze.where(F.col("_source").isNull() | ~F.col("_source").isin(*sources)) if sources else bronze
+
+
 def batch_ids(rows: DataFrame) -> DataFrame:
     """The batches that occur in `rows`, null included."""
     return rows.select("_batch_id").distinct()

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from payoutlake.layers.bronze import REQUIRED, build_bronze, new_batches
+from payoutlake.layers.bronze import REQUIRED, build_bronze, new_batches, without_sources
 from payoutlake.layers.gold import dividend_growth, payout_calendar, yield_history
 from payoutlake.layers.silver import KEY, build_silver, changed_since_watermark, high_watermark
 from payoutlake.operators.checks import check_not_null
@@ -41,21 +41,25 @@ def refresh(
     layers: Collection[str] = LAYERS,
     full_refresh: bool = False,
     strict: bool = False,
+    excluded_sources: Collection[str] = (),
 ) -> list[Row]:
     """Bring the chosen layers of `target` up to date with the landing table `source`.
 
     `today` is the day from which the calendar projects, by default the run date. `full_refresh` rebuilds bronze and
-    silver instead of adding to them, and `strict` fails on a value that can't be read. Returns the results of
-    bronze's not-null tests, which are also logged; a failed test doesn't stop the run.
+    silver instead of adding to them, and `strict` fails on a value that can't be read. Rows of `excluded_sources`
+    land in bronze but go no further. Returns the results of bronze's not-null tests, which are also logged; a failed
+    test doesn't stop the run.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
     results = []
     if "bronze" in layers:
         load_bronze(source, target.bronze, full_refresh)
-        results = report_bronze_tests(target.bronze.read())
-    if "silver" in layers:
-        load_silver(target.bronze.read(), target.silver, full_refresh, strict)
+    if "bronze" in layers or "silver" in layers:
+        bronze = target.bronze.read()
+        results = report_bronze_tests(bronze)
+        if "silver" in layers:
+            load_silver(without_sources(bronze, excluded_sources), target.silver, full_refresh, strict)
     if "gold" in layers:
         load_gold(target, today)
     return results

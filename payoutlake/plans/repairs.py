@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payoutlake.layers.bronze import build_bronze, missing_rows
+from payoutlake.layers.bronze import build_bronze, missing_rows, without_sources
 from payoutlake.layers.silver import KEY, best_first, build_silver, clean_and_cast, enrich, high_watermark
 from payoutlake.operators.joins import join_null_safe, split_by_match
 from payoutlake.operators.ranking import best_per_key
@@ -45,14 +45,14 @@ def replay_years(bronze: DataFrame, silver: Table, first_year: int, last_year: i
 def retract_source(bronze: DataFrame, silver: Table, source: str) -> DataFrame:
     """Take the records of `source` out of silver. The best record of the other sources, if any, replaces each.
 
-    Returns one row per withdrawn record, whose `action` is 'restored' or 'deleted'. Bronze stays as it is.
+    Returns one row per withdrawn record, whose `action` is 'restored' or 'deleted'. Bronze stays as it is, so
+    later runs should exclude the source if its records are not to come back.
     """
-    is_faulty = F.col("_source").eqNullSafe(source)
-    faulty = silver.read().where(is_faulty)
+    faulty = silver.read().where(F.col("_source") == source)
     withdrawn, years = stage(silver, faulty.select(*KEY, "ex_year", "dividend_adj", "_batch_id"))
-    rivals = join_null_safe(clean_and_cast(bronze.where(~is_faulty)), withdrawn.select(*KEY), KEY, "left_semi")
+    rivals = join_null_safe(clean_and_cast(without_sources(bronze, [source])), withdrawn.select(*KEY), KEY, "left_semi")
     successors = materialise(stamped(enrich(best_per_key(rivals, KEY, best_first())), SILVER_STAMP))
-    silver.replace_partitions(silver.read(years).where(~is_faulty).unionByName(successors), years)
+    silver.replace_partitions(without_sources(silver.read(years), [source]).unionByName(successors), years)
 
     replacements = successors.select(*KEY, F.struct("dividend_adj", "_source", "_batch_id").alias("new"))
     return join_null_safe(withdrawn, replacements, KEY, "left").select(

@@ -1,5 +1,5 @@
 """Jobs that keep tables current as rows arrive.
 
 None of them drops a row for being late, so their results don't depend on how a stream is cut or ordered. Each returns
-a configured writer: give it a trigger and start it, or hand it to `sinks.catch_up`.
+a `TableStream`, which can catch up once or keep running.
 """

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from payoutlake.functions.payloads import json_fields
 from payoutlake.layers.bronze import build_bronze
@@ -11,10 +10,10 @@ from payoutlake.sources.inputs import RECORD_FIELDS
 from payoutlake.sources.scratch import materialise_measured
 from payoutlake.sources.table import Progress, Table
 from payoutlake.sources.warehouse import DEAD_LETTERS, LANDED_MESSAGES, Warehouse
-from payoutlake.streaming.sinks import into_table
+from payoutlake.streaming.sinks import TableStream
 
 
-def land_messages(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def land_messages(messages: DataFrame, warehouse: Warehouse) -> TableStream:
     """Append each message once: as a landing row if its payload holds a record, else unchanged as a dead letter.
 
     The two tables are the memory of what has been seen, so a repeat is recognised however late it comes. Only the
@@ -44,15 +43,15 @@ def land_messages(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         append_unseen(warehouse.table(DEAD_LETTERS), opened.where(~is_usable).drop("fields"))
         append_unseen(landing, records)
 
-    return into_table(messages, landing, write)
+    return TableStream(messages, landing, write)
 
 
-def append_to_bronze(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def append_to_bronze(landed: DataFrame, warehouse: Warehouse) -> TableStream:
     """Append every landed row once. The stream knows which files it has read, so no batch has to be filtered out."""
-    return into_table(build_bronze(landed), warehouse.bronze, warehouse.bronze.append)
+    return TableStream(build_bronze(landed), warehouse.bronze, warehouse.bronze.append)
 
 
-def upsert_into_silver(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def upsert_into_silver(landed: DataFrame, warehouse: Warehouse) -> TableStream:
     """Keep the best record of each dividend, as a full rebuild would choose it."""
     silver = warehouse.silver
-    return into_table(landed, silver, lambda batch, progress: merge_late_rows(batch, silver, progress))
+    return TableStream(landed, silver, lambda batch, progress: merge_late_rows(batch, silver, progress))

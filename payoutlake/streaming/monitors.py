@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from payoutlake.functions.dates import time_slot, utc_date
 from payoutlake.layers.silver import KEY, clean_and_cast, enrich
@@ -12,13 +11,13 @@ from payoutlake.operators.timeline import merge_spans
 from payoutlake.sources.merge import merge_into, upsert
 from payoutlake.sources.table import Progress
 from payoutlake.sources.warehouse import BATCH_SESSIONS, INGEST_WINDOWS, SOURCE_CONFIRMATIONS, Warehouse
-from payoutlake.streaming.sinks import into_table
+from payoutlake.streaming.sinks import TableStream
 
 # The sessions of a batch are always found in the same one of this many partitions.
 _SESSION_SHARDS = 16
 
 
-def count_by_hour(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def count_by_hour(landed: DataFrame, warehouse: Warehouse) -> TableStream:
     """Keep the rows, flagged rows and broken keys of each source and hour. Only hours that change are written."""
     table, records = warehouse.table(INGEST_WINDOWS), enrich(clean_and_cast(landed))
     hours = records.groupBy("_source", F.window("_ingested_at", "1 hour")["start"].alias("window_start")).agg(
@@ -32,12 +31,12 @@ def count_by_hour(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         filed = changed.withColumn(table.partition_by, F.trunc(utc_date(F.col("window_start")), "month"))
         upsert(table, filed, ["_source", "window_start"], nulls_match=True, progress=progress)
 
-    return into_table(hours, table, write, "update")
+    return TableStream(hours, table, write, "update")
 
 
 def track_batch_sessions(
     landed: DataFrame, warehouse: Warehouse, gap: timedelta = timedelta(minutes=10)
-) -> DataStreamWriter:
+) -> TableStream:
     """Keep each batch's bursts of writes, a pause of more than `gap` ending a burst. Several bursts mean a retry.
 
     Rows in the same slot of the length of `gap` belong together in any case. So they are counted per slot before the
@@ -58,7 +57,7 @@ def track_batch_sessions(
         )
         merge_into(table, chained(slots), lambda stored, new: chained(stored.unionByName(new)), progress)
 
-    return into_table(landed.select("_batch_id", "_ingested_at").dropna(), table, write)
+    return TableStream(landed.select("_batch_id", "_ingested_at").dropna(), table, write)
 
 
 def confirm_across_sources(
@@ -66,7 +65,7 @@ def confirm_across_sources(
     warehouse: Warehouse,
     sources: tuple[str, str] = ("primary_api", "backup_api"),
     within: timedelta = timedelta(hours=24),
-) -> DataStreamWriter:
+) -> TableStream:
     """Keep the earliest time at which both `sources` had reported a dividend's amount at most `within` apart.
 
     Joining the two streams would pair every redelivery with every other. Instead time is cut into slots of the
@@ -98,4 +97,4 @@ def confirm_across_sources(
     def write(changed: DataFrame, progress: Progress) -> None:
         merge_into(table, first_matches(changed), lambda stored, new: first_matches(stored.unionByName(new)), progress)
 
-    return into_table(matches, table, write, "update")
+    return TableStream(matches, table, write, "update")

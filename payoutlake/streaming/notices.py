@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from payoutlake.analytics.calendars import latest_payments
 from payoutlake.functions.growth import growth_pct
@@ -15,10 +14,10 @@ from payoutlake.sources.merge import append_unseen
 from payoutlake.sources.scratch import materialise
 from payoutlake.sources.table import Progress
 from payoutlake.sources.warehouse import HOLDER_NOTICES, NEXT_PAYMENTS, RESTATEMENT_ALERTS, Warehouse
-from payoutlake.streaming.sinks import into_table
+from payoutlake.streaming.sinks import TableStream
 
 
-def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataFrame) -> DataStreamWriter:
+def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataFrame) -> TableStream:
     """Append one alert for each new declared amount of a dividend that `silver` holds from an earlier delivery.
 
     `silver` stays fixed and is read for every micro-batch, so it should be a stored table.
@@ -34,10 +33,10 @@ def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataF
         append_unseen(table, restated.select(*alert, "old_amount", change, "ex_year"), alert, progress)
 
     stated = clean_and_cast(landed).select(*KEY, F.col("dividend_raw").alias("new_amount"), "_ingested_at")
-    return into_table(stated, table, write)
+    return TableStream(stated, table, write)
 
 
-def notify_holders(landed: DataFrame, warehouse: Warehouse, trades: DataFrame, today: date) -> DataStreamWriter:
+def notify_holders(landed: DataFrame, warehouse: Warehouse, trades: DataFrame, today: date) -> TableStream:
     """Append one notice per holder of each dividend with an ex-date from `today` on. A new amount is a new notice."""
     table, announcement = warehouse.table(HOLDER_NOTICES), [*KEY, "dividend_adj"]
     holdings = holdings_of(trades)
@@ -50,10 +49,10 @@ def notify_holders(landed: DataFrame, warehouse: Warehouse, trades: DataFrame, t
         append_unseen(table, notices, ["portfolio_id", *announcement], progress)
 
     upcoming = payments(enrich(clean_and_cast(landed))).where(F.col("ex_date") >= today)
-    return into_table(upcoming.select(*announcement), table, write)
+    return TableStream(upcoming.select(*announcement), table, write)
 
 
-def track_next_payments(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_next_payments(landed: DataFrame, warehouse: Warehouse) -> TableStream:
     """Keep silver current, and with it each symbol's latest payment and the one projected to follow.
 
     A correction can disqualify the latest payment, so the symbols of a micro-batch are looked up afresh in silver.
@@ -71,7 +70,7 @@ def track_next_payments(landed: DataFrame, warehouse: Warehouse) -> DataStreamWr
         else:
             table.overwrite(next_payments(silver), progress)
 
-    return into_table(landed, table, write)
+    return TableStream(landed, table, write)
 
 
 def next_payments(silver: DataFrame) -> DataFrame:

@@ -7,64 +7,53 @@ from pyspark.sql import DataFrame, SparkSession
 from payoutlake.defaults import REPORT_DATE
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.silver import KEY
-from payoutlake.sources import warehouse as tables
 from payoutlake.sources.inputs import LANDING, MESSAGES, NEXT_DELIVERY, stream_input
 from payoutlake.sources.scratch import materialise
 from payoutlake.sources.warehouse import Warehouse
 from payoutlake.streaming import ingest, monitors, notices
-from payoutlake.streaming.sinks import catch_up
+from payoutlake.streaming.sinks import TableStream
 
 
 def stream_land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing rows that the queue's usable messages become."""
-    warehouse = Warehouse.temporary(spark)
-    catch_up(ingest.land_messages(stream_input(spark, data_dir, MESSAGES), warehouse))
-    return warehouse.table(tables.LANDED_MESSAGES).read()
+    return _outcome(ingest.land_messages(stream_input(spark, data_dir, MESSAGES), Warehouse.temporary(spark)))
 
 
 def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, flagged rows and broken keys of each source and hour."""
-    warehouse = Warehouse.temporary(spark)
-    catch_up(monitors.count_by_hour(stream_input(spark, data_dir, LANDING), warehouse))
-    return _result(warehouse, tables.INGEST_WINDOWS)
+    return _outcome(monitors.count_by_hour(stream_input(spark, data_dir, LANDING), Warehouse.temporary(spark)))
 
 
 def stream_batch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's bursts of activity, which show stalls and retries."""
-    warehouse = Warehouse.temporary(spark)
-    catch_up(monitors.track_batch_sessions(stream_input(spark, data_dir, LANDING), warehouse))
-    return _result(warehouse, tables.BATCH_SESSIONS)
+    return _outcome(monitors.track_batch_sessions(stream_input(spark, data_dir, LANDING), Warehouse.temporary(spark)))
 
 
 def stream_source_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dividends whose amount the primary and the backup source both reported within a day."""
-    warehouse = Warehouse.temporary(spark)
-    catch_up(monitors.confirm_across_sources(stream_input(spark, data_dir, LANDING), warehouse))
-    return _result(warehouse, tables.SOURCE_CONFIRMATIONS)
+    return _outcome(monitors.confirm_across_sources(stream_input(spark, data_dir, LANDING), Warehouse.temporary(spark)))
 
 
 def stream_next_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest payment and projected next one."""
-    warehouse = Warehouse.temporary(spark)
-    catch_up(notices.track_next_payments(stream_input(spark, data_dir, LANDING), warehouse))
-    return warehouse.table(tables.NEXT_PAYMENTS).read()
+    return _outcome(notices.track_next_payments(stream_input(spark, data_dir, LANDING), Warehouse.temporary(spark)))
 
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on the declared amounts that the next delivery changes."""
-    warehouse = Warehouse.temporary(spark)
+    delivery = stream_input(spark, data_dir, NEXT_DELIVERY)
     silver = materialise(Dataset(spark, data_dir).silver().select(*KEY, "ex_year", "dividend_raw", "_ingested_at"))
-    catch_up(notices.alert_on_restatements(stream_input(spark, data_dir, NEXT_DELIVERY), warehouse, silver))
-    return _result(warehouse, tables.RESTATEMENT_ALERTS)
+    return _outcome(notices.alert_on_restatements(delivery, Warehouse.temporary(spark), silver))
 
 
 def stream_holder_notices(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """The notices to portfolios about the dividends that the next delivery announces."""
-    warehouse, trades = Warehouse.temporary(spark), Dataset(spark, data_dir).trades()
-    catch_up(notices.notify_holders(stream_input(spark, data_dir, NEXT_DELIVERY), warehouse, trades, today))
-    return _result(warehouse, tables.HOLDER_NOTICES)
+    delivery, trades = stream_input(spark, data_dir, NEXT_DELIVERY), Dataset(spark, data_dir).trades()
+    return _outcome(notices.notify_holders(delivery, Warehouse.temporary(spark), trades, today))
 
 
-def _result(warehouse: Warehouse, name: str) -> DataFrame:
-    table = warehouse.table(name)
-    return table.read().drop(table.partition_by)
+def _outcome(stream: TableStream) -> DataFrame:
+    """The rows of the stream's table once it has caught up, without the column that only serves to partition it."""
+    stream.catch_up()
+    rows = stream.table.read()
+    return rows.drop(stream.table.partition_by) if stream.table.partition_by else rows

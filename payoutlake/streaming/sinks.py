@@ -1,49 +1,59 @@
 """Writing a stream to a table exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from payoutlake.session import session_settings
 from payoutlake.sources.scratch import scratch_scope
 from payoutlake.sources.table import Progress, Table
 
+# No row is ever too late, so state is never dropped and belongs on disk. The session's own choices take precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def into_table(
-    rows: DataFrame, table: Table, write: Callable[[DataFrame, Progress], None], output_mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands each micro-batch to `write`, whose last act must be to write `table` with that progress.
+
+@dataclass(frozen=True)
+class TableStream:
+    """A stream whose micro-batches go to `write`, whose last act must be to write `table` with the given progress.
 
     Spark repeats the last micro-batch after a stop. The table stores the progress together with the rows, so it can
     tell whether that one is already in. The stream's offsets and state lie in the table's folder and last as long.
     """
 
-    def process(batch: DataFrame, number: int) -> None:
-        progress = Progress(table.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        if table.has_seen(progress):
+    rows: DataFrame
+    table: Table
+    write: Callable[[DataFrame, Progress], None]
+    output_mode: str = "append"
+
+    def catch_up(self) -> None:
+        """Process all that has arrived since the stream last ran, and stop."""
+        self._start(availableNow=True).awaitTermination()
+
+    def keep_running(self, every: str) -> StreamingQuery:
+        """Start looking for new rows at an interval such as '1 minute'."""
+        return self._start(processingTime=every)
+
+    def _start(self, **trigger: object) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._process).trigger(**trigger)
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
+            return writer.start(checkpointLocation=f"{self.table.path}/_stream")
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        progress = Progress(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        if self.table.has_seen(progress):
             # The stream's own state only moves on when the batch is read.
             batch.write.save(format="noop", mode="append")
             return
-        with scratch_scope(), _adaptive_execution(batch.sparkSession):
-            write(batch, progress)
-
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(process)
-    return writer.option("checkpointLocation", f"{table.path}/_stream")
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the stream last ran, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    # A stream with state has it switched off in its own copy of the session, but the writes of a sink count on it.
-    setting = "spark.sql.adaptive.enabled"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, earlier)
+        # A stream with state runs without adaptive execution, but the writes count on it.
+        with scratch_scope(), session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            self.write(batch, progress)

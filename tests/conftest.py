@@ -6,10 +6,9 @@ import sys
 import pytest
 
 from payoutlake.operators.skew import ROWS_PER_TASK
-from payoutlake.session import build_session
+from payoutlake.session import build_session, session_settings
 from payoutlake.sources.warehouse import Warehouse
 from tests.odd_feed import write_odd_feed
-from tests.rows import session_settings
 
 # Tests run many short queries and write many small files, which favours the quick compiler and cheap subprocesses.
 JVM_OPTIONS = (

@@ -86,6 +86,8 @@ def test_heavy_keys_are_all_found_and_light_ones_are_not(feed, share):
         assert row["rows_estimate"] == pytest.approx(exact[key], abs=threshold / 4)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_heavy_keys_ignore_spelling_and_broken_keys(spark):
     rows = landed(spark, record(" é"), record("É "), record(""), record(None), record(date="N/A"))
     assert set(bag(sketches.heavy_keys(rows), "symbol", "rows_estimate", "total_rows")) == {("É", 2, 3), ("", 1, 3)}
+    assert not bag(sketches.heavy_keys(landed(spark, record(None))))

@@ -17,7 +17,8 @@ from payoutlake.functions.numbers import lower_median
 from payoutlake.functions.parsing import normalise_frequency, normalise_symbol, parse_amount, parse_date, ratio_to_pct
 from payoutlake.functions.payloads import read_fields
 from payoutlake.functions.rates import solve_factors
-from tests.rows import at, day, frame, session_settings
+from payoutlake.session import session_settings
+from tests.rows import at, day, frame
 
 
 def results(spark, function, types, inputs):

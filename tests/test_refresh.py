@@ -95,6 +95,12 @@ def test_a_full_refresh_takes_what_incremental_runs_pass_over(spark, warehouse):
     assert not any(warehouse.table(name).exists() for name in GOLD_TABLES)
 
 
+def test_an_excluded_source_gets_no_further_than_bronze(spark, warehouse):
+    source = landed(spark, record("A", _source="backup_api"), record("B", _source=None))
+    refresh(source, warehouse, layers=["bronze", "silver"], excluded_sources=["backup_api"])
+    assert warehouse.bronze.read().count() == 2 and column(warehouse.silver.read(), "symbol") == ["B"]
+
+
 def test_unknown_layers_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="platinum"):
         refresh(landed(spark), warehouse, layers=["platinum"])

@@ -1,5 +1,7 @@
 """The streaming jobs across stops, replays and any order of arrival."""
 
+import json
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -11,14 +13,13 @@ from pyspark.errors import StreamingQueryException
 from payoutlake.defaults import REPORT_DATE
 from payoutlake.layers.dataset import Dataset
 from payoutlake.sources import warehouse as tables
-from payoutlake.sources.inputs import LANDING, MESSAGES, NEXT_DELIVERY, SCHEMAS, input_path, read_stream
+from payoutlake.sources.inputs import LANDING, MESSAGES, NEXT_DELIVERY, RECORD_FIELDS, SCHEMAS, input_path, read_stream
 from payoutlake.sources.scratch import materialise
 from payoutlake.sources.table import Table
 from payoutlake.sqltext import statement
-from payoutlake.streaming import ingest, monitors, notices
-from payoutlake.streaming.sinks import catch_up
+from payoutlake.streaming import ingest, monitors, notices, queries
 from tests.compare import assert_matches_sql, run_sql
-from tests.rows import arrow_table, at, bag, day, record, series
+from tests.rows import arrow_table, at, bag, day, dicts, landed, record, series
 
 
 def alert_on_restatements(rows, warehouse, data):
@@ -54,7 +55,7 @@ def deliver(spark, warehouse, inbox):
 
     def run(job, rows, schema=SCHEMAS[LANDING]):
         pq.write_table(arrow_table(schema, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        catch_up(job(read_stream(spark, str(inbox), schema), warehouse))
+        job(read_stream(spark, str(inbox), schema), warehouse).catch_up()
 
     return run
 
@@ -77,17 +78,17 @@ def test_a_stream_in_pieces_with_a_replayed_batch_gives_the_batch_result(
 ):
     job, source, outcome = JOBS[name]
     fixed_inputs = [Dataset(spark, odd_dir)] if source == NEXT_DELIVERY else []
-    writer = job(read_stream(spark, str(inbox), files_per_batch=1), warehouse, *fixed_inputs)
+    stream = job(read_stream(spark, str(inbox), files_per_batch=1), warehouse, *fixed_inputs)
     first, *others = Path(input_path(odd_dir, source)).iterdir()
 
     shutil.copy(first, inbox)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         die_after_writing(patch, warehouse.table(name))
-        catch_up(writer)
+        stream.catch_up()
     for piece in others:
         shutil.copy(piece, inbox)
     scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
-    catch_up(writer)
+    stream.catch_up()
 
     columns = run_sql(statement(outcome), odd_dir).column_names
     assert_matches_sql(warehouse.table(name).read().select(*columns), statement(outcome), odd_dir)
@@ -114,6 +115,31 @@ def test_each_message_lands_or_is_dead_lettered_once(warehouse, deliver, monkeyp
     assert bag(warehouse.table(tables.DEAD_LETTERS).read()) == Counter(unusable)
 
 
+def test_the_sample_queue_lands_field_by_field(spark, small_dir):
+    rows = {row["message_id"]: row for row in dicts(queries.stream_land_messages(spark, small_dir))}
+    for message in run_sql("SELECT DISTINCT * FROM feed_messages WHERE json_valid(payload)", small_dir).to_pylist():
+        content = json.loads(message["payload"])
+        if isinstance(content, dict) and any(content.get(field) is not None for field in RECORD_FIELDS):
+            row = rows.pop(message["message_id"])
+            for field in RECORD_FIELDS:
+                if isinstance(content.get(field), str | None):
+                    assert row[field] == content.get(field)
+                else:
+                    assert re.search(rf'"{field}": ?{re.escape(row[field])}[,}}]', message["payload"])
+    assert not rows
+
+
+def test_a_running_stream_picks_up_new_files(spark, warehouse, inbox):
+    running = ingest.append_to_bronze(read_stream(spark, str(inbox)), warehouse).keep_running("100 milliseconds")
+    try:
+        for count in (1, 2):
+            landed(spark, record()).write.parquet(str(inbox), mode="append")
+            running.processAllAvailable()
+            assert warehouse.bronze.read().count() == count
+    finally:
+        running.stop()
+
+
 def test_a_late_row_joins_two_sessions(warehouse, deliver):
     def sessions():
         return set(bag(warehouse.table(tables.BATCH_SESSIONS).read(), "session_start", "session_end", "row_count"))
