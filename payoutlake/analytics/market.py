@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from payoutlake.functions.trailing import so_far, whole
 from payoutlake.layers.gold import with_growth_figures, with_yield_figures
-from payoutlake.layers.silver import KEY, unflagged
+from payoutlake.layers.silver import KEY, LAGS, unflagged
 from payoutlake.operators.joins import join_null_safe
 from payoutlake.operators.ranking import best_per_key, top_overall
 from payoutlake.operators.sequences import running_totals
 from payoutlake.operators.skew import find_hot_keys
 from payoutlake.sources.scratch import materialise
 
-LAGS = ("days_to_payment", "declaration_to_ex_lag", "ex_to_record_lag")
 LAG_PERCENTILES = {"p50_days": Decimal("0.5"), "p90_days": Decimal("0.9"), "p99_days": Decimal("0.99")}
 YIELD_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 

@@ -5,38 +5,42 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payoutlake.layers.gold import payout_calendar, with_growth_figures, with_yield_figures
+from payoutlake.layers.silver import unflagged
 from payoutlake.operators.ranking import best_per_key
+from payoutlake.sources.table import Table
+from payoutlake.sources.warehouse import SYMBOL_PAGES, Warehouse
 
+LATEST_FIGURES = ("ttm_dividend_adj", "cagr_5y_pct", "is_consistent_grower")
 
-def symbol_pages(
-    yield_history: DataFrame, growth: DataFrame, calendar: DataFrame, securities: DataFrame, today: date
-) -> DataFrame:
-    """Each symbol's yield history, latest growth figures and next payment, out of the three gold tables.
+
+def export_pages(silver: DataFrame, securities: DataFrame, today: date, warehouse: Warehouse) -> Table:
+    """Replace the warehouse's export of `symbol_pages`, which has one line of JSON per symbol, and return it."""
+    export = warehouse.table(SYMBOL_PAGES)
+    export.overwrite(symbol_pages(silver, securities, today))
+    return export
+
+
+def symbol_pages(silver: DataFrame, securities: DataFrame, today: date) -> DataFrame:
+    """Each symbol's yield history, latest growth figures and next payment, as the three gold tables have them.
 
     A history has at most one entry per calendar day, which bounds the size of a document.
     """
-    is_dated = "symbol is not null and ex_date is not null"
-    histories = (
-        yield_history.where(is_dated)
-        .groupBy("symbol")
-        .agg(
-            F.max("ex_date").alias("latest_ex_date"),
-            F.max_by("ttm_dividend_adj", "ex_date").alias("ttm_dividend_adj"),
-            F.sort_array(F.collect_list(F.struct("ex_date", "dividend_adj", "yield_ma_4q"))).alias("history"),
-        )
+    named = silver.where("symbol is not null")
+    figures = with_yield_figures(with_growth_figures(unflagged(named))).where("ex_date is not null")
+    histories = figures.groupBy("symbol").agg(
+        F.max("ex_date").alias("latest_ex_date"),
+        *(F.max_by(name, "ex_date").alias(name) for name in LATEST_FIGURES),
+        F.sort_array(F.collect_list(F.struct("ex_date", "dividend_adj", "yield_ma_4q"))).alias("history"),
     )
-    growth_figures = ("cagr_5y_pct", "is_consistent_grower")
-    latest = (F.max_by(name, "ex_date").alias(name) for name in growth_figures)
-    latest_growth = growth.where(is_dated).groupBy("symbol").agg(*latest)
-    upcoming = calendar.where(F.col("symbol").isNotNull() & (F.col("payment_date") >= today))
+    upcoming = payout_calendar(named, today).where(F.col("payment_date") >= today)
     next_payments = best_per_key(upcoming, ["symbol"], ["payment_date", "is_projected", "ex_date"])
-    parts = histories.join(latest_growth, "symbol").join(next_payments, "symbol", "left")
-    return parts.join(securities, "symbol", "left").select(
+    parts = histories.join(next_payments, "symbol", "left").join(securities, "symbol", "left")
+    return parts.select(
         "symbol",
         "issuer_name",
         "latest_ex_date",
-        "ttm_dividend_adj",
-        *growth_figures,
+        *LATEST_FIGURES,
         F.col("payment_date").alias("next_payment_date"),
         F.col("expected_amount").alias("next_amount"),
         F.col("is_projected").alias("next_is_projected"),

@@ -8,7 +8,7 @@ from payoutlake.analytics import calendars, growth, identity, market, pages, spl
 from payoutlake.defaults import REPORT_DATE, REPORT_YEAR
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.gold import dividend_growth, payout_calendar, yield_history
-from payoutlake.sources.warehouse import SYMBOL_PAGES, Warehouse
+from payoutlake.sources.warehouse import Warehouse
 
 YEAR_END = date(REPORT_YEAR, 12, 31)
 
@@ -140,8 +140,4 @@ def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_page_export(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """One JSON document per symbol, as read back from the export."""
     data = Dataset(spark, data_dir)
-    silver = data.silver()
-    gold = yield_history(silver), dividend_growth(silver), payout_calendar(silver, today)
-    export = Warehouse.temporary(spark).table(SYMBOL_PAGES)
-    export.overwrite(pages.symbol_pages(*gold, data.securities(), today))
-    return export.read()
+    return pages.export_pages(data.silver(), data.securities(), today, Warehouse.temporary(spark)).read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payoutlake.functions.growth import growth_pct, percent_of
 from payoutlake.functions.parsing import TOTAL
 from payoutlake.functions.trailing import so_far
-from payoutlake.layers.silver import KEY
+from payoutlake.layers.silver import KEY, since_earliest
 from payoutlake.operators.ranking import top_per_key
 from payoutlake.operators.timeline import as_of
 
@@ -19,8 +19,8 @@ def trailing_yields(payments: DataFrame, closes: DataFrame, days: int = 365) ->
     A payment enters a running sum on its ex-date and leaves it `days` later, so daily prices cost no more per row
     than monthly ones.
     """
-    step = F.col("step")
-    changes = payments.withColumn("step", F.explode(F.lit([1, -1]))).select(
+    step, relevant = F.col("step"), since_earliest(payments, closes, F.date_sub("price_date", days))
+    changes = relevant.withColumn("step", F.explode(F.lit([1, -1]))).select(
         "symbol",
         F.date_add("ex_date", F.when(step == 1, 0).otherwise(days)).alias("price_date"),
         step,
@@ -53,7 +53,8 @@ def top_yielders(
 def yearly_returns(payments: DataFrame, closes: DataFrame) -> DataFrame:
     """The return from one December's last close to the next, split into price and income and chained into an index."""
     december = closes.where(F.month("price_date") == 12).withColumn("return_year", F.year("price_date"))
-    paid = payments.select("symbol", F.col("ex_date").alias("price_date"), "dividend_adj")
+    relevant = since_earliest(payments, december, "price_date")
+    paid = relevant.select("symbol", F.col("ex_date").alias("price_date"), "dividend_adj")
     ends = last_closes(december, "symbol", "return_year")
     ends = as_of(ends, paid, ["symbol"], "price_date", {"paid": F.sum("dividend_adj")})
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from payoutlake.analytics.pages import symbol_pages
+from payoutlake.analytics.pages import export_pages
 from payoutlake.functions.dates import run_date
 from payoutlake.layers.bronze import without_sources
 from payoutlake.layers.dataset import Dataset
@@ -17,7 +17,7 @@ from payoutlake.plans.summaries import control_totals, partition_totals
 from payoutlake.reports import REPORTS, parameters
 from payoutlake.session import build_session
 from payoutlake.sources import inputs
-from payoutlake.sources.warehouse import DIVIDEND_GROWTH, GOLD_TABLES, SYMBOL_PAGES, YIELD_HISTORY, Warehouse
+from payoutlake.sources.warehouse import DIVIDEND_GROWTH, YIELD_HISTORY, Warehouse
 from payoutlake.streaming import ingest, monitors, notices
 
 STREAMS = {
@@ -84,11 +84,10 @@ def _refresh_changed(options: argparse.Namespace) -> None:
 
 
 def _export_pages(options: argparse.Namespace) -> None:
-    """Write one JSON document per symbol from the gold tables, and print their folder."""
+    """Write one JSON document per symbol, and print their folder."""
     warehouse = _warehouse(options)
-    gold, export = (warehouse.table(name).read() for name in GOLD_TABLES), warehouse.table(SYMBOL_PAGES)
-    export.overwrite(symbol_pages(*gold, Dataset(warehouse.spark, options.data).securities(), options.today))
-    print(*export.live_folders())
+    securities = Dataset(warehouse.spark, options.data).securities()
+    print(*export_pages(warehouse.silver.read(), securities, options.today, warehouse).live_folders())
 
 
 def _status(options: argparse.Namespace) -> None:

@@ -21,6 +21,13 @@ from payoutlake.operators.ranking import best_per_key
 
 KEY = ("symbol", "ex_date")
 
+# Each lag, with the dates from which and to which its days are counted.
+LAGS = {
+    "days_to_payment": ("ex_date", "payment_date"),
+    "declaration_to_ex_lag": ("declaration_date", "ex_date"),
+    "ex_to_record_lag": ("ex_date", "record_date"),
+}
+
 COLUMNS = (
     *KEY,
     "record_date",
@@ -32,9 +39,7 @@ COLUMNS = (
     "yield_pct",
     "frequency",
     "frequency_days",
-    "days_to_payment",
-    "declaration_to_ex_lag",
-    "ex_to_record_lag",
+    *LAGS,
     "dq_flag",
     "_ingested_at",
     "_source",
@@ -127,6 +132,14 @@ def payments(silver: DataFrame) -> DataFrame:
     return unflagged(silver).dropna(subset=[*KEY, "dividend_adj"])
 
 
+def since_earliest(silver: DataFrame, others: DataFrame, day: Column | str) -> DataFrame:
+    """The rows whose ex-date is after the earliest `day` of `others`.
+
+    Histories reach decades further back than prices or trades. The bound is applied ahead of any shuffle of silver.
+    """
+    return silver.where(F.col("ex_date") > others.agg(F.min(day)).scalar())
+
+
 # Nearly every job starts with these expressions, and building them takes a thousand calls into the JVM.
 @cache
 def _typed_columns(strict: bool) -> tuple[Column, ...]:
@@ -152,9 +165,7 @@ def _silver_columns() -> tuple[Column, ...]:
     derived = {
         "ex_year": F.year("ex_date"),
         "frequency_days": frequency_days(F.col("frequency")),
-        "days_to_payment": F.datediff("payment_date", "ex_date"),
-        "declaration_to_ex_lag": F.datediff("ex_date", "declaration_date"),
-        "ex_to_record_lag": F.datediff("record_date", "ex_date"),
+        **{name: F.datediff(end, start) for name, (start, end) in LAGS.items()},
         "dq_flag": quality_flag(),
     }
     return tuple(derived[name].alias(name) if name in derived else F.col(name) for name in COLUMNS)

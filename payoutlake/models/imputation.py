@@ -19,7 +19,7 @@ from payoutlake.sources.scratch import materialise_measured
 # Gaps are sorted into bins of this many to a doubling.
 _BINS_PER_DOUBLING = 2
 
-# Payers change their habits, so a lag is judged by this many of the latest payments.
+# Payers change their habits, so a lag is estimated from this many of the latest payments.
 _RECENT_PAYMENTS = 7
 
 

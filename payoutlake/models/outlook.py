@@ -1,7 +1,7 @@
 """Next year's dividend: the risk of a cut, and a forecast of the total.
 
 Both models learn from every earlier year of every payer how its figures bore on the year after. Features only look
-back and the base year's outcome is no label, so later payments affect nothing but the column to judge the result by.
+back and the base year's outcome is no label, so later payments affect only the column that tells what came to pass.
 """
 
 from decimal import Decimal

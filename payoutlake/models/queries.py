@@ -1,4 +1,4 @@
-"""The models, trained on and applied to a data folder. The last complete year is held out to judge them by."""
+"""The models, trained on and applied to a data folder. The last complete year is held out to check them against."""
 
 from pyspark.sql import DataFrame, SparkSession
 

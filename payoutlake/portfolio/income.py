@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payoutlake.analytics.calendars import horizon, projected_payments
 from payoutlake.functions.parsing import TOTAL
 from payoutlake.functions.trailing import so_far
-from payoutlake.layers.silver import KEY
+from payoutlake.layers.silver import KEY, since_earliest
 from payoutlake.operators.joins import salted_join
 from payoutlake.operators.skew import find_hot_keys
 from payoutlake.portfolio.holdings import CASH, POSITION, entitlements, holdings_of, open_positions
@@ -16,7 +16,8 @@ from payoutlake.portfolio.holdings import CASH, POSITION, entitlements, holdings
 
 def income_received(payments: DataFrame, trades: DataFrame, today: date) -> DataFrame:
     """What each portfolio was paid per month before `today`, on the shares it held going into each ex-date."""
-    paid = payments.where(F.col("payment_date") < today).select(*KEY, _pay_month(), "dividend_adj")
+    relevant = since_earliest(payments, trades, "trade_date")
+    paid = relevant.where(F.col("payment_date") < today).select(*KEY, _pay_month(), "dividend_adj")
     earned = entitlements(holdings_of(trades), paid, F.col("ex_date"), today)
     months = earned.groupBy("portfolio_id", "pay_month").agg(
         F.count("*").alias("payment_count"),

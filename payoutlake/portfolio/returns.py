@@ -9,7 +9,7 @@ from payoutlake.analytics.yields import last_closes
 from payoutlake.functions.parsing import TOTAL
 from payoutlake.functions.rates import annual_factor
 from payoutlake.functions.trailing import so_far
-from payoutlake.layers.silver import KEY
+from payoutlake.layers.silver import KEY, since_earliest
 from payoutlake.operators.joins import salted_join
 from payoutlake.operators.skew import find_hot_keys
 from payoutlake.operators.timeline import as_of
@@ -23,10 +23,10 @@ def reinvested_stakes(payments: DataFrame, closes: DataFrame, stake: int = 10_00
     Each step depends on the remainder of the one before, so a symbol's payments, at most one per day, are folded in
     order. The arithmetic is exact; the results are null if the number of shares outgrows a bigint.
     """
-    payments, closes = (rows.where("symbol is not null") for rows in (payments, closes))
     prices = closes.withColumnRenamed("price_date", "ex_date")
     latest_price = {"price": F.last("close_price", ignorenulls=True)}
-    priced = as_of(payments.select(*KEY, "dividend_adj"), prices, ["symbol"], "ex_date", latest_price)
+    relevant = since_earliest(payments, closes, "price_date").select(*KEY, "dividend_adj")
+    priced = as_of(relevant, prices, ["symbol"], "ex_date", latest_price)
     schedule = F.sort_array(F.collect_list(F.struct("ex_date", "dividend_adj", "price")))
     schedules = priced.where("price is not null").groupBy("symbol").agg(schedule.alias("schedule"))
     periods = closes.groupBy("symbol").agg(
@@ -64,7 +64,7 @@ def purchase_returns(payments: DataFrame, closes: DataFrame, trades: DataFrame,
     came after it. So the shuffle carries one row per purchase rather than one per purchase and payment.
     """
     purchases = trades.where("shares > 0 and trade_price > 0")
-    schedules = _schedules(payments, closes, purchases)
+    schedules = _schedules(since_earliest(payments, purchases, "trade_date"), closes, purchases)
     met = salted_join(purchases.distinct(), schedules, ["symbol"], find_hot_keys(purchases, ["symbol"]), "trade_id")
     bought_on, count = F.col("trade_date"), F.col("payment_count")
     held = met.where(F.datediff("end_date", bought_on) >= min_days).withColumn(

@@ -51,9 +51,10 @@ def upsert(
     merge_into(table, updates, combine, progress)
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> None:
-    """Append the rows whose key, never null, isn't stored yet. The partition of a row must follow from its key."""
-    if table.exists():
-        staged, partitions = stage(table, rows)
-        rows = staged.join(table.read(partitions), list(key), "left_anti").select(*rows.columns)
-    table.append(rows, progress)
+def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, never null, is not in `table` yet. The partition of a row must follow from its key."""
+    if not table.exists():
+        return rows
+    staged, partitions = stage(table, rows)
+    known = table.read(partitions).join(staged, list(key), "left_semi").select(*key).distinct()
+    return staged.join(known, list(key), "left_anti").select(*rows.columns)

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payoutlake.analytics.calendars import latest_payments
+from payoutlake.analytics.calendars import next_payments
 from payoutlake.functions.growth import growth_pct
-from payoutlake.layers.silver import KEY, clean_and_cast, enrich, payments, unflagged
+from payoutlake.layers.silver import KEY, clean_and_cast, enrich, payments
 from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.portfolio.holdings import CASH, entitlements, holdings_of
-from payoutlake.sources.merge import append_unseen
+from payoutlake.sources.merge import unseen
 from payoutlake.sources.scratch import materialise
 from payoutlake.sources.table import Progress
 from payoutlake.sources.warehouse import HOLDER_NOTICES, NEXT_PAYMENTS, RESTATEMENT_ALERTS, Warehouse
@@ -30,7 +30,7 @@ def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataF
         amounts = batch.groupBy(*alert).agg(F.max("_ingested_at").alias("stated_at"))
         compared = amounts.withColumn("ex_year", F.year("ex_date")).join(held, [*KEY, "ex_year"])
         restated = compared.where("new_amount != old_amount and stated_at > _ingested_at")
-        append_unseen(table, restated.select(*alert, "old_amount", change, "ex_year"), alert, progress)
+        table.append(unseen(table, restated.select(*alert, "old_amount", change, "ex_year"), alert), progress)
 
     stated = clean_and_cast(landed).select(*KEY, F.col("dividend_raw").alias("new_amount"), "_ingested_at")
     return TableStream(stated, table, write)
@@ -44,12 +44,11 @@ def notify_holders(landed: DataFrame, warehouse: Warehouse, trades: DataFrame, t
     cash = (F.col("shares_held") * F.col("dividend_adj")).cast(CASH)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        holders = entitlements(holdings, batch.distinct(), F.col("ex_date"), today)
-        notices = holders.withColumns({"expected_cash": cash, "ex_year": F.year("ex_date")})
-        append_unseen(table, notices, ["portfolio_id", *announcement], progress)
+        holders = entitlements(holdings, unseen(table, batch.distinct(), announcement), F.col("ex_date"), today)
+        table.append(holders.withColumn("expected_cash", cash), progress)
 
     upcoming = payments(enrich(clean_and_cast(landed))).where(F.col("ex_date") >= today)
-    return TableStream(upcoming.select(*announcement), table, write)
+    return TableStream(upcoming.select(*announcement, "ex_year"), table, write)
 
 
 def track_next_payments(landed: DataFrame, warehouse: Warehouse) -> TableStream:
@@ -71,16 +70,3 @@ def track_next_payments(landed: DataFrame, warehouse: Warehouse) -> TableStream:
             table.overwrite(next_payments(silver), progress)
 
     return TableStream(landed, table, write)
-
-
-def next_payments(silver: DataFrame) -> DataFrame:
-    """Each symbol's latest unflagged row with a payment date, and its dates one regular interval later."""
-    return latest_payments(unflagged(silver).dropna(subset=KEY)).select(
-        "symbol",
-        F.col("ex_date").alias("latest_ex_date"),
-        F.col("payment_date").alias("latest_payment_date"),
-        F.col("dividend_adj").alias("expected_amount"),
-        "frequency",
-        F.date_add("ex_date", "frequency_days").alias("next_ex_date"),
-        F.date_add("payment_date", "frequency_days").alias("next_payment_date"),
-    )

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from payoutlake.sources.folder import Folder
-from payoutlake.sources.merge import append_unseen, upsert
+from payoutlake.sources.merge import unseen, upsert
 from payoutlake.sources.scratch import materialise, scratch_folder, scratch_scope
 from payoutlake.sources.table import Progress, Table
 from tests.rows import bag, frame
@@ -93,8 +93,8 @@ def test_an_upsert_touches_only_the_partitions_of_its_rows(table, rows, nulls_ma
 
 
 def test_known_keys_are_not_appended_again(table, rows):
-    append_unseen(table, rows(("a", 1, 1)), ["key"])
-    append_unseen(table, rows(("a", 1, 2), ("b", 2, 2)), ["key"])
+    table.append(unseen(table, rows(("a", 1, 1)), ["key"]))
+    table.append(unseen(table, rows(("a", 1, 2), ("b", 2, 2)), ["key"]))
     assert bag(table.read()) == Counter([("a", 1, 1), ("b", 2, 2)])
 
 
