@@ -22,11 +22,11 @@ SLIP_FACTOR = 20
 
 
 def with_spikes(payments: DataFrame) -> DataFrame:
-    """`payments` with `usual_amount`, `multiple`, `off_cycle`, `is_special` and `is_slip`.
+    """`payments` with `usual_amount`, `multiple`, `off_cycle` and `spike`, which is 'special', 'slip' or null.
 
     The usual amount is the median of the three payments before or of the three after, whichever is higher. So a
     lasting raise or cut is no spike, and one spike doesn't hide the next. A series' first or last payment could be
-    the edge of such a step, and is special only if it is also out of turn.
+    the edge of such a step, and is special only if it is also out of turn. One without a regular frequency never is.
     """
     series = Window.partitionBy("symbol").orderBy("ex_date")
 
@@ -45,20 +45,19 @@ def with_spikes(payments: DataFrame) -> DataFrame:
     yield_multiple = F.try_divide(F.col("yield_pct").cast("double"), "_usual_yield")
     off_cycle = F.least("_days_before", "_days_after") < F.col("frequency_days") * OFF_CYCLE_SHARE
     is_enclosed = F.col("_days_before").isNotNull() & F.col("_days_after").isNotNull()
-    stands_out = (is_enclosed & (multiple >= MIN_MULTIPLE)) | (off_cycle & (multiple >= MIN_MULTIPLE_OFF_CYCLE))
+    needed = F.when(off_cycle, MIN_MULTIPLE_OFF_CYCLE).when(~off_cycle & is_enclosed, MIN_MULTIPLE)
     is_slip = multiple > F.greatest(yield_multiple, F.lit(1)) * SLIP_FACTOR
     verdicts = {
         "multiple": F.round(multiple, 4),
         "off_cycle": off_cycle,
-        "is_special": (F.col("frequency_days").isNotNull() & stands_out & ~is_slip).eqNullSafe(True),
-        "is_slip": is_slip.eqNullSafe(True),
+        "spike": F.when(is_slip, "slip").when(multiple >= needed, "special"),
     }
     return payments.withColumns(surroundings).withColumns(verdicts).select(*payments.columns, "usual_amount", *verdicts)
 
 
 def special_dividends(payments: DataFrame) -> DataFrame:
     """The one-off payments that carry a regular frequency, with the evidence."""
-    specials = with_spikes(payments).where("is_special")
+    specials = with_spikes(payments).where("spike = 'special'")
     return specials.select(*KEY, "frequency", "dividend_adj", "usual_amount", "multiple", "off_cycle")
 
 
@@ -66,11 +65,11 @@ def unit_slips(payments: DataFrame) -> DataFrame:
     """The amounts that are too large by a power of ten, with where they came from and what they should have been."""
     power = F.round(F.log10("multiple"))
     repaired = (F.col("dividend_adj") / F.pow(10, power).cast("decimal(13,0)")).cast(AMOUNT)
-    slips = with_spikes(payments).where("is_slip")
+    slips = with_spikes(payments).where("spike = 'slip'")
     return slips.select(*KEY, "dividend_adj", "usual_amount", repaired.alias("likely_amount"), "_source", "_batch_id")
 
 
 def regular_payments(payments: DataFrame) -> DataFrame:
     """`payments` without special dividends, whether labelled as such or not, and without slips."""
-    is_regular = ~(F.col("is_special") | F.col("is_slip") | F.col("frequency").eqNullSafe("Special"))
+    is_regular = F.col("spike").isNull() & ~F.col("frequency").eqNullSafe("Special")
     return with_spikes(payments).where(is_regular).select(*payments.columns)
