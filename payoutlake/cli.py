@@ -12,12 +12,12 @@ from payoutlake.functions.dates import run_date
 from payoutlake.layers.bronze import without_sources
 from payoutlake.layers.dataset import Dataset
 from payoutlake.plans import repairs
-from payoutlake.plans.refresh import LAYERS, refresh
+from payoutlake.plans.refresh import LAYERS, refresh, report_bronze_tests
 from payoutlake.plans.summaries import control_totals, partition_totals
 from payoutlake.reports import REPORTS, parameters
 from payoutlake.session import build_session
 from payoutlake.sources import inputs
-from payoutlake.sources.warehouse import DIVIDEND_GROWTH, YIELD_HISTORY, Warehouse
+from payoutlake.sources.warehouse import DIVIDEND_GROWTH, GOLD_TABLES, YIELD_HISTORY, Warehouse
 from payoutlake.streaming import ingest, monitors, notices
 
 STREAMS = {
@@ -54,6 +54,13 @@ def _refresh(options: argparse.Namespace) -> None:
     )
 
 
+def _test(options: argparse.Namespace) -> None:
+    """Run the not-null tests on bronze, and exit with an error if one fails."""
+    results = report_bronze_tests(_warehouse(options).bronze.read())
+    if failed := [result.column_name for result in results if not result.passed]:
+        raise SystemExit(f"bronze has nulls in {', '.join(failed)}")
+
+
 def _append_missing(options: argparse.Namespace) -> None:
     """Append to bronze the rows whose key it lacks, whatever their batch."""
     print(repairs.append_missing_rows(_landed(options), _warehouse(options).bronze).count(), "rows appended")
@@ -186,9 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     rows.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     added = command("refresh", _refresh, source, target, excluded, today)
-    added.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    added.add_argument("--layers", nargs="+", choices=LAYERS + GOLD_TABLES, default=LAYERS)
     added.add_argument("--full-refresh", action="store_true", help="rebuild bronze and silver from the landing table")
     added.add_argument("--strict", action="store_true", help="fail on a date or number that can't be read")
+    command("test", _test, target)
 
     command("append-missing", _append_missing, source, target)
     command("merge-late", _merge_late, source, target)

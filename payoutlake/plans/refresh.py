@@ -43,15 +43,15 @@ def refresh(
     strict: bool = False,
     excluded_sources: Collection[str] = (),
 ) -> list[Row]:
-    """Bring the chosen layers of `target` up to date with the landing table `source`.
+    """Bring the chosen layers of `target`, or single gold tables, up to date with the landing table `source`.
 
     `today` is the day from which the calendar projects, by default the run date. `full_refresh` rebuilds bronze and
     silver instead of adding to them, and `strict` fails on a value that can't be read. Rows of `excluded_sources`
     land in bronze but go no further. Returns the results of bronze's not-null tests, which are also logged; a failed
     test doesn't stop the run.
     """
-    if unknown := set(layers) - set(LAYERS):
-        raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
+    if unknown := set(layers) - {*LAYERS, *GOLD_TABLES}:
+        raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS + GOLD_TABLES}")
     results = []
     if "bronze" in layers:
         load_bronze(source, target.bronze, full_refresh)
@@ -60,8 +60,8 @@ def refresh(
         results = report_bronze_tests(bronze)
         if "silver" in layers:
             load_silver(without_sources(bronze, excluded_sources), target.silver, full_refresh, strict)
-    if "gold" in layers:
-        load_gold(target, today)
+    if gold_tables := [name for name in GOLD_TABLES if "gold" in layers or name in layers]:
+        load_gold(target, today, gold_tables)
     return results
 
 

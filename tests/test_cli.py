@@ -9,7 +9,7 @@ import pytest
 
 from payoutlake.cli import main
 from payoutlake.reports import REPORTS
-from payoutlake.sources.warehouse import BATCH_SESSIONS
+from payoutlake.sources.warehouse import BATCH_SESSIONS, GOLD_TABLES
 from tests.rows import bag, landed, record, series
 
 
@@ -51,6 +51,14 @@ def test_the_landing_table_may_be_in_the_catalog(spark, warehouse, run):
     assert bag(warehouse.bronze.read().drop("_ingested_date")) == bag(landed(spark, record()))
 
 
+def test_failed_data_tests_fail_only_the_test_command(spark, warehouse, run):
+    landed(spark, record(date=None)).createOrReplaceTempView("landing")
+    run(f"refresh --source-table landing --target {warehouse.root} --layers bronze silver gold_yield_history")
+    assert [warehouse.table(name).exists() for name in GOLD_TABLES] == [True, False, False]
+    with pytest.raises(SystemExit, match="nulls in date"):
+        run(f"test --target {warehouse.root}")
+
+
 def test_a_stream_catches_up_and_stops(warehouse, odd_dir, run):
     run(f"stream sessions --source {odd_dir}/raw_dividends.parquet --target {warehouse.root}")
     assert warehouse.table(BATCH_SESSIONS).read().count()
