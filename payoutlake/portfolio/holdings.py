@@ -68,8 +68,8 @@ def open_positions(trades: DataFrame) -> DataFrame:
     sides = {"bought": F.greatest(shares, nothing), "sold": F.greatest(-shares, nothing)}
     booked = trades.distinct().withColumns(sides)
     summed = running_totals(booked, POSITION, ["trade_date", "trade_id"], list(sides), find_hot_keys(trades, POSITION))
-    left = F.least("bought", F.col("bought_so_far") - F.col("sold_total")).cast("decimal(14,4)")
-    lots = summed.withColumn("left", left).where("left > 0")
+    unsold = F.greatest(F.col("bought_so_far") - F.col("sold_total"), nothing)
+    lots = summed.withColumn("left", F.least("bought", unsold).cast("decimal(14,4)")).where("left > 0")
     cost = F.when(F.count("trade_price") == F.count("*"), F.sum(F.col("left") * F.col("trade_price")))
     return lots.groupBy(*POSITION).agg(
         F.sum("left").alias("shares_held"), F.count("*").alias("open_lots"), cost.alias("cost_basis")

@@ -44,6 +44,11 @@ def test_sales_use_up_the_oldest_shares_even_if_booked_before_them(spark):
     assert list(bag(holdings.open_positions(booked))) == [(1, "AAA", 4, 2, 3 * 2 + 7)]
 
 
+def test_a_vastly_oversold_position_is_just_not_open(spark):
+    booked = trades(spark, ("2024-01-01", 1, 1), *[("2024-02-01", -9_999_999_999, 1)] * 2)
+    assert not bag(holdings.open_positions(booked))
+
+
 def test_exposure_weights_each_open_holding_by_its_income(spark):
     bought = [("A", "2025-01-01", 30), ("B", "2025-01-01", 5), ("C", "2025-01-01", -5), ("C", "2026-01-01", 99)]
     booked = [(number, 1, symbol, day(when), shares, None) for number, (symbol, when, shares) in enumerate(bought)]
