@@ -10,11 +10,15 @@ from payoutlake.functions.trailing import so_far
 from payoutlake.operators.joins import salted_join
 from payoutlake.operators.sequences import running_totals
 from payoutlake.operators.skew import HotKeys, find_hot_keys
+from payoutlake.sources.scratch import materialise
 
 POSITION = ("portfolio_id", "symbol")
 SHARES = "decimal(24,4)"
 CASH = "decimal(38,10)"
 
+# Roughly how many dividends a trade goes on to earn, which is what makes a widely held symbol costly to join.
+DIVIDENDS_PER_TRADE = 20
+
 
 class Holdings(NamedTuple):
     """The spells in which portfolios held shares, and the symbols with more holders than one task should get.
@@ -25,6 +29,10 @@ class Holdings(NamedTuple):
     spells: DataFrame
     crowded: HotKeys | None
 
+    def materialised(self) -> "Holdings":
+        """The same holdings, computed once for repeated use."""
+        return Holdings(materialise(self.spells), self.crowded)
+
 
 def holdings_of(trades: DataFrame) -> Holdings:
     """The holdings that `trades` add up to. Closed and oversold positions hold nothing.
@@ -39,7 +47,7 @@ def holdings_of(trades: DataFrame) -> Holdings:
         F.lead("trade_date").over(position).alias("held_through"),
         F.sum("shares").over(so_far(position)).cast(SHARES).alias("shares_held"),
     )
-    return Holdings(spells.where("shares_held > 0"), find_hot_keys(trades, ["symbol"]))
+    return Holdings(spells.where("shares_held > 0"), find_hot_keys(trades, ["symbol"], DIVIDENDS_PER_TRADE))
 
 
 def entitlements(holdings: Holdings, dividends: DataFrame, day: Column, today: date) -> DataFrame:

@@ -13,6 +13,7 @@ from payoutlake.layers.silver import KEY, since_earliest
 from payoutlake.operators.joins import salted_join
 from payoutlake.operators.skew import find_hot_keys
 from payoutlake.operators.timeline import as_of
+from payoutlake.portfolio.holdings import DIVIDENDS_PER_TRADE
 
 VALUE = "decimal(38,6)"
 
@@ -65,7 +66,8 @@ def purchase_returns(payments: DataFrame, closes: DataFrame, trades: DataFrame,
     """
     purchases = trades.where("shares > 0 and trade_price > 0")
     schedules = _schedules(since_earliest(payments, purchases, "trade_date"), closes, purchases)
-    met = salted_join(purchases.distinct(), schedules, ["symbol"], find_hot_keys(purchases, ["symbol"]), "trade_id")
+    crowded = find_hot_keys(purchases, ["symbol"], DIVIDENDS_PER_TRADE)
+    met = salted_join(purchases.distinct(), schedules, ["symbol"], crowded, spread_by="trade_id")
     bought_on, count = F.col("trade_date"), F.col("payment_count")
     held = met.where(F.datediff("end_date", bought_on) >= min_days).withColumn(
         "payment_count", F.size(F.filter("dates", lambda day: day > bought_on))

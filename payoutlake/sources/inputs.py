@@ -66,7 +66,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_landing(spark: SparkSession, *paths: str) -> DataFrame:
     """The landing rows under one or more paths, read with the declared twelve columns."""
-    return reduce(DataFrame.unionByName, (spark.read.schema(LANDING_SCHEMA).parquet(path) for path in paths))
+    schema = StructType.fromDDL(LANDING_SCHEMA)
+    # Each path may be partitioned in its own way, by columns that needn't be among the declared ones.
+    return reduce(DataFrame.unionByName, (spark.read.schema(schema).parquet(path).to(schema) for path in paths))
 
 
 def read_landing_table(spark: SparkSession, name: str) -> DataFrame:

@@ -66,13 +66,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class Table:
     """A table at `path`, optionally partitioned by one integer or date column.
 
-    Every write brings the table to the columns and types of the rows written.
+    Every write brings the table to the columns and types of the rows written. It also shuffles them so that each
+    partition gets few files; turn off `rebalance` where a write falls into a handful of partitions anyway.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
     file_format: str = "parquet"
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -143,8 +145,8 @@ class Table:
         self._commits().publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by:
-            # Gives each partition few files. Unlike a repartition, it splits one that is too large for a task.
+        if self.partition_by and self.rebalance:
+            # Unlike a repartition, this splits a partition that is too large for one task.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.save(path, format=self.file_format, partitionBy=self.partition_by, ignoreNullFields=False)
 

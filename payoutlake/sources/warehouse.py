@@ -27,14 +27,16 @@ RESTATEMENT_ALERTS = "restatement_alerts"
 HOLDER_NOTICES = "holder_notices"
 NEXT_PAYMENTS = "next_payments"
 
-PARTITION_COLUMNS = {
-    BRONZE: "_ingested_date",
-    SILVER: "ex_year",
-    INGEST_WINDOWS: "month",
-    BATCH_SESSIONS: "shard",
-    SOURCE_CONFIRMATIONS: "ex_year",
-    RESTATEMENT_ALERTS: "ex_year",
-    HOLDER_NOTICES: "ex_year",
+# How a table is stored, where that differs from unpartitioned Parquet.
+LAYOUTS = {
+    BRONZE: {"partition_by": "_ingested_date"},
+    SILVER: {"partition_by": "ex_year"},
+    SYMBOL_PAGES: {"file_format": "json"},
+    INGEST_WINDOWS: {"partition_by": "month"},
+    BATCH_SESSIONS: {"partition_by": "shard"},
+    SOURCE_CONFIRMATIONS: {"partition_by": "ex_year"},
+    RESTATEMENT_ALERTS: {"partition_by": "ex_year"},
+    HOLDER_NOTICES: {"partition_by": "ex_year", "rebalance": False},
 }
 
 # The columns that say when a row was written.
@@ -66,11 +68,10 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table `name`, whether or not it has been written yet."""
-        file_format = "json" if name == SYMBOL_PAGES else "parquet"
-        return Table(self.spark, f"{self.root}/{name}", PARTITION_COLUMNS.get(name), file_format=file_format)
+        return Table(self.spark, f"{self.root}/{name}", **LAYOUTS.get(name, {}))
 
-    def create_views(self, prefix: str = "") -> None:
-        """Make every table, as it is now, available to the session's SQL under `prefix` and its name."""
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to the session's SQL under its name."""
         for name in Folder(self.spark, self.root).names():
             if (table := self.table(name)).exists():
-                table.read().createOrReplaceTempView(prefix + name)
+                table.read().createOrReplaceTempView(name)

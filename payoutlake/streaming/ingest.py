@@ -47,7 +47,11 @@ def land_messages(messages: DataFrame, warehouse: Warehouse) -> TableStream:
 
 
 def append_to_bronze(landed: DataFrame, warehouse: Warehouse) -> TableStream:
-    """Append every landed row once. The stream knows which files it has read, so no batch has to be filtered out."""
+    """Append every landed row once.
+
+    The stream knows which files it has read, so no batch has to be filtered out. It doesn't know what the scheduled
+    refresh has read, so the two must not be given the same files.
+    """
     return TableStream(build_bronze(landed), warehouse.bronze, warehouse.bronze.append)
 
 

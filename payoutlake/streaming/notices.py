@@ -28,6 +28,7 @@ def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataF
 
     def write(batch: DataFrame, progress: Progress) -> None:
         amounts = batch.groupBy(*alert).agg(F.max("_ingested_at").alias("stated_at"))
+        # Joining on the year too lets Spark skip the other partitions of silver.
         compared = amounts.withColumn("ex_year", F.year("ex_date")).join(held, [*KEY, "ex_year"])
         restated = compared.where("new_amount != old_amount and stated_at > _ingested_at")
         table.append(unseen(table, restated.select(*alert, "old_amount", change, "ex_year"), alert), progress)
@@ -39,8 +40,7 @@ def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataF
 def notify_holders(landed: DataFrame, warehouse: Warehouse, trades: DataFrame, today: date) -> TableStream:
     """Append one notice per holder of each dividend with an ex-date from `today` on. A new amount is a new notice."""
     table, announcement = warehouse.table(HOLDER_NOTICES), [*KEY, "dividend_adj"]
-    holdings = holdings_of(trades)
-    holdings = holdings._replace(spells=materialise(holdings.spells))
+    holdings = holdings_of(trades).materialised()
     cash = (F.col("shares_held") * F.col("dividend_adj")).cast(CASH)
 
     def write(batch: DataFrame, progress: Progress) -> None:

@@ -77,9 +77,10 @@ def test_payment_dates_beat_the_market_median_without_seeing_them(payments):
     assert answers(blind, "predicted_days") == answers(imputed, "predicted_days")
 
 
-def test_a_lone_payment_gets_what_is_usual(spark):
-    lone = record("LONE", "2025-03-01", frequency=None)
-    for history, frequency, days in (([], "Quarterly", 0), (series([1] * 3, frequency="Annual"), "Annual", 10)):
+def test_a_lone_payment_gets_what_is_usual_but_never_a_weekend(spark):
+    saturday = "2025-03-01"
+    lone = record("LONE", saturday, frequency=None)
+    for history, frequency, days in (([], "Quarterly", 2), (series([1] * 3, frequency="Annual"), "Annual", 10)):
         rows = typed(spark, lone, *history)
         assert column(imputation.imputed_frequencies(rows, 2025), "predicted_frequency") == [frequency]
         assert column(imputation.imputed_payment_dates(rows, 2025), "predicted_days") == [days]

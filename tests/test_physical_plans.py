@@ -5,7 +5,7 @@ import re
 import pytest
 
 from payoutlake.layers.dataset import Dataset
-from payoutlake.layers.silver import build_silver, changed_since_watermark, high_watermark
+from payoutlake.layers.silver import build_silver, changed_since_watermark, high_watermark, since_earliest
 from payoutlake.plans.refresh import gold_rows, refresh
 from payoutlake.reports import REPORTS
 from payoutlake.sources.warehouse import GOLD_TABLES, Warehouse
@@ -50,6 +50,12 @@ def test_the_watermark_prunes_partitions_and_row_groups(stored, plan):
     assert re.search(r"PushedFilters: .*GreaterThan\(_ingested_at", text)
 
 
+def test_history_from_before_the_first_price_is_dropped_ahead_of_the_shuffle(spark, small_dir, plan):
+    data = Dataset(spark, small_dir)
+    text = plan(since_earliest(data.silver(), data.closes(), "price_date"))
+    assert text.index("Subquery") < text.index(") WindowGroupLimit")
+
+
 def test_reports_read_the_stored_silver_if_the_folder_has_one(spark, stored, plan):
     text = plan(REPORTS["consecutive_raises"](spark, stored.root))
     assert "WindowGroupLimit" not in text and operators(text).count("Exchange") == 1

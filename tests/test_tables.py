@@ -2,14 +2,16 @@
 
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from payoutlake.sources.folder import Folder
+from payoutlake.sources.inputs import read_landing
 from payoutlake.sources.merge import unseen, upsert
 from payoutlake.sources.scratch import materialise, scratch_folder, scratch_scope
 from payoutlake.sources.table import Progress, Table
-from tests.rows import bag, frame
+from tests.rows import bag, frame, landed, record
 
 LAYOUT = "key string, year int, value int"
 
@@ -114,6 +116,20 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert not passing.exists() and lasting.count() == 3
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_landing_folders_may_be_partitioned_by_any_column(spark, tmp_path):
+    landing = landed(spark, record())
+    landing.write.parquet(str(tmp_path / "by_batch"), partitionBy="_batch_id")
+    landing.selectExpr("*", "7 as hour").write.parquet(str(tmp_path / "by_hour"), partitionBy="hour")
+    assert bag(read_landing(spark, *map(str, tmp_path.iterdir()))) == bag(landing.union(landing))
+
+
 def test_a_folder_made_elsewhere_is_never_removed(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
