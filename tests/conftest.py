@@ -18,20 +18,29 @@ JVM_OPTIONS = (
     *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
 )
 
+# On a few hundred rows, setting up memory pages and generating code takes longer than the work itself.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*]", SMALL_DATA_SETTINGS | settings)
 
 
 @pytest.fixture(scope="session")
@@ -68,6 +77,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def generated_code(spark):
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}):
+        yield
+
+
 @pytest.fixture
 def far_from_utc(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
