@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.functions.dates import utc_date
 from payoutlake.operators.joins import join_null_safe
-from payoutlake.sources.scratch import materialise, materialise_measured
+from payoutlake.sources.scratch import materialise_measured
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def new_batches(landed: DataFrame, bronze: DataFrame) -> DataFrame:
     if seen["named"] < seen["batches"]:
         log.warning("bronze holds rows without a batch id, so no batch counts as new; append the missing rows instead")
         return landed.limit(0)
-    return landed.where("_batch_id is not null").join(known, "_batch_id", "left_anti").select(*landed.columns)
+    return same_batches(landed, batch_ids(landed).dropna().join(known, "_batch_id", "left_anti"))
 
 
 def missing_rows(landed: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -47,9 +47,17 @@ def missing_rows(landed: DataFrame, bronze: DataFrame) -> DataFrame:
     return join_null_safe(landed, known, DECLARED_KEY, "left_anti")
 
 
-def same_batches(bronze: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The part of `bronze` that shares a batch with `delivery`. The rest of the history needn't be shuffled."""
-    return join_null_safe(bronze, materialise(batch_ids(delivery)), ["_batch_id"], "left_semi")
+def same_batches(history: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of `history` whose batch, null included, occurs in `others`.
+
+    Batch ids tend to rise with time. So their range is given to the scan, which can then skip most of a long history.
+    """
+    batch = F.col("_batch_id")
+    wanted, ids = materialise_measured(
+        batch_ids(others), least=F.min(batch), greatest=F.max(batch), has_null=F.bool_or(batch.isNull())
+    )
+    in_range = batch.between(ids["least"], ids["greatest"]) | (batch.isNull() & F.lit(bool(ids["has_null"])))
+    return join_null_safe(history.where(in_range), wanted, ["_batch_id"], "left_semi")
 
 
 def without_sources(bronze: DataFrame, sources: Collection[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from payoutlake.layers.bronze import new_batches
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.silver import build_silver, changed_since_watermark, high_watermark, since_earliest
 from payoutlake.plans.refresh import gold_rows, refresh
@@ -50,6 +51,13 @@ def test_the_watermark_prunes_partitions_and_row_groups(stored, plan):
     assert re.search(r"PushedFilters: .*GreaterThan\(_ingested_at", text)
 
 
+def test_the_scan_for_new_batches_skips_the_range_of_known_ones(spark, small_dir, plan):
+    landing = Dataset(spark, small_dir).landed()
+    newest = landing.agg({"_batch_id": "max"}).first()[0]
+    text = plan(new_batches(landing, landing.where(landing["_batch_id"] < newest)))
+    assert f"GreaterThanOrEqual(_batch_id,{newest})" in text
+
+
 def test_history_from_before_the_first_price_is_dropped_ahead_of_the_shuffle(spark, small_dir, plan):
     data = Dataset(spark, small_dir)
     text = plan(since_earliest(data.silver(), data.closes(), "price_date"))
