@@ -1,118 +1,148 @@
 """Exact nearest neighbours in a space of few dimensions.
 
-Space is tiled into cells of about equally many points, by cutting at quantiles along one axis after the other. Each
-point first looks inside its own cell. That tells it how far it has to look at most, and it then visits only the
-other cells within that reach.
+Space is tiled into boxes of a limited number of points, and Spark groups the points by box. Each point first looks
+inside its own. That tells it how far it has to look at most, and it is then sent to the other boxes within that reach.
 """
 
 import math
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payoutlake.functions.shipping import shipped
 from payoutlake.operators.ranking import top_per_key
 from payoutlake.sources.scratch import materialise, materialise_measured
 
+# The tiling is drawn on a sample of this many points per cell. The limit bounds what is collected and sent to the
+# tasks; beyond it the cells grow instead.
+_SAMPLED_PER_CELL = 32
+_MAX_SAMPLE = 1_000_000
+
 # For the tiling only, points are moved by up to this much, so that a crowd of equal points is cut like any other.
 # A neighbour can be missed only if it would be nearer by less than a few times this distance.
 _JITTER = 1e-10
 
-_DISTANCES_AT_ONCE = 1_000_000
-
-
-class _Level(NamedTuple):
-    axis: int
-    slabs: int
-    cuts: DataFrame
+_DISTANCES_AT_ONCE = 50_000
 
 
-def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 1000) -> DataFrame:
+def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 2000) -> DataFrame:
     """For each of `points` (`id`, `vector`), the `count` nearest others: `id`, `neighbour`, `distance`, `position`."""
-    points, seen = materialise_measured(points.select("id", "vector", F.lit(0).alias("cell")), points=F.count("*"))
-    residents, levels = _tile(points, _slab_counts(seen["points"] / cell_size, dimensions))
-    found = _search(residents.withColumn("reach", F.lit(math.inf)), residents, count)
-    if levels:
+    points, seen = materialise_measured(points.select("id", "vector"), points=F.count("*"))
+    jittered = F.transform("vector", lambda value, axis: value + F.xxhash64("id", axis) * (_JITTER / 2**63))
+    fraction = min(1.0, _SAMPLED_PER_CELL / cell_size, _MAX_SAMPLE / max(1, seen["points"]))
+    sample = points.sample(fraction, seed=0).select(jittered).toArrow()[0]
+    tiling = _draw_tiling(_matrix(sample, dimensions), least=count + 1)
+
+    @F.arrow_udf("long")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(tiling.cells_of(_matrix(vectors, dimensions)))
+
+    @F.arrow_udf("array<long>")
+    def cells_within(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
+        return tiling.cells_within(_matrix(vectors, dimensions), reaches.to_numpy())
+
+    residents = points.withColumn("cell", cell_of(jittered))
+    found = _search(residents.withColumn("reach", F.lit(math.inf)), residents, dimensions, count)
+    if len(tiling.first_child) > 1:
         at_home = materialise(found)
-        reaches = at_home.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance")).alias("reach"))
-        seekers = residents.withColumnRenamed("cell", "home").join(reaches, "id", "left").fillna({"reach": math.inf})
-        found = at_home.unionByName(_search(_visits(seekers, levels), residents, count))
+        reaches = at_home.groupBy("id").agg(F.max("distance").alias("reach"))
+        seekers = residents.withColumnRenamed("cell", "home").join(reaches, "id")
+        visitors = seekers.withColumn("cell", F.explode(cells_within("vector", "reach"))).where("cell != home")
+        found = at_home.unionByName(_search(visitors, residents, dimensions, count))
     return top_per_key(found, ["id"], ["distance", "neighbour"], count)
 
 
-def _slab_counts(cells: float, dimensions: int) -> list[int]:
-    counts = []
-    for remaining in range(dimensions, 0, -1):
-        counts.append(max(1, math.ceil(cells ** (1 / remaining))))
-        cells /= counts[-1]
-    return counts
-
-
-def _coordinate(axis: int) -> Column:
-    return F.col("vector")[axis] + F.xxhash64("id", F.lit(axis)) * (_JITTER / 2**63)
-
-
-def _tile(points: DataFrame, slab_counts: list[int]) -> tuple[DataFrame, list[_Level]]:
-    levels = []
-    for axis, slabs in enumerate(slab_counts):
-        if slabs == 1:
-            continue
-        at = _coordinate(axis)
-        quantiles = F.percentile_approx(at, [cut / slabs for cut in range(1, slabs)], 100 * slabs)
-        cuts = materialise(points.groupBy("cell").agg(quantiles.alias("cuts")))
-        slab = F.size(F.filter("cuts", lambda cut: cut < at))
-        points = points.join(cuts, "cell").select("id", "vector", (F.col("cell") * slabs + slab).alias("cell"))
-        levels.append(_Level(axis, slabs, cuts))
-    return points, levels
-
-
-def _visits(seekers: DataFrame, levels: list[_Level]) -> DataFrame:
-    visits = seekers.withColumns({"cell": F.lit(0), "gap": F.lit(0.0)})
-    for axis, slabs, cuts in levels:
-        at, slab = F.col("vector")[axis], F.col("slab")
-        outside = F.greatest(F.get("cuts", slab - 1) - at, at - F.get("cuts", slab), F.lit(0.0))
-        visits = (
-            visits.join(cuts, "cell")
-            .withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(slabs - 1))))
-            .withColumns({"cell": F.col("cell") * slabs + slab, "gap": F.hypot("gap", outside)})
-            .where(F.col("gap") + _JITTER < F.col("reach"))
-            .drop("cuts", "slab")
+class _Tiling(NamedTuple):
+    """A tree of boxes from `low` to `high`. Its leaves, whose `first_child` is 0, are the cells."""
+
+    low: np.ndarray
+    high: np.ndarray
+    first_child: np.ndarray
+
+    def cells_of(self, points: np.ndarray) -> np.ndarray:
+        boxes = np.zeros(len(points), np.int64)
+        while (lower := self.first_child[boxes]).any():
+            boxes = np.where(lower == 0, boxes, lower + (points > self.high[lower]).any(axis=1))
+        return boxes
+
+    def cells_within(self, points: np.ndarray, reaches: np.ndarray) -> pa.Array:
+        owners, boxes, arrivals = np.arange(len(points)), np.zeros(len(points), np.int64), []
+        while len(owners):
+            nearest = points[owners].clip(self.low[boxes], self.high[boxes])
+            is_near = np.linalg.norm(points[owners] - nearest, axis=1) + _JITTER < reaches[owners]
+            lower = self.first_child[boxes]
+            arrived, goes_on = is_near & (lower == 0), is_near & (lower > 0)
+            arrivals.append(np.stack([owners[arrived], boxes[arrived]]))
+            owners, boxes = np.tile(owners[goes_on], 2), np.concatenate([lower[goes_on], lower[goes_on] + 1])
+        owners, cells = np.concatenate(arrivals, axis=1)
+        order = np.argsort(owners)
+        return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(points) + 1)), cells[order])
+
+
+def _draw_tiling(sample: np.ndarray, least: int) -> _Tiling:
+    """Cut space in two again and again, leaving at least `least` points of the sample in each box."""
+    everywhere = np.full(sample.shape[1], math.inf)
+    boxes, waiting = [], deque([(-everywhere, everywhere, sample)])
+    while waiting:
+        low, high, inside = waiting.popleft()
+        cut = _choose_cut(inside, least)
+        boxes.append((low, high, len(boxes) + 1 + len(waiting) if cut else 0))
+        if cut:
+            axis, position = cut
+            is_axis, is_lower = np.arange(len(low)) == axis, inside[:, axis] <= position
+            waiting.append((low, np.where(is_axis, position, high), inside[is_lower]))
+            waiting.append((np.where(is_axis, position, low), high, inside[~is_lower]))
+    return _Tiling(*map(np.array, zip(*boxes, strict=True)))
+
+
+def _choose_cut(inside: np.ndarray, least: int) -> tuple[int, float] | None:
+    """The axis and position at which to cut a box: the middle of its widest extent.
+
+    Cutting at the median instead would make the cells around outliers long and thin, and each outlier visit them all.
+    """
+    if len(inside) <= max(_SAMPLED_PER_CELL, 2 * least):
+        return None
+    axis = np.ptp(inside, axis=0).argmax()
+    values = np.sort(inside[:, axis])
+    position = np.clip((values[0] + values[-1]) / 2, values[least - 1], values[-least - 1])
+    return (axis, position) if position < values[-least] else None
+
+
+def _search(visitors: DataFrame, residents: DataFrame, dimensions: int, count: int) -> DataFrame:
+    """For each visit, the nearest residents of the cell that are within the visitor's `reach`."""
+
+    def search_cell(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        hosts = hosts.sort_by("neighbour")
+        # One more than asked for, since a point in its own cell finds itself.
+        nearest, distances = _nearest(
+            _matrix(guests["vector"], dimensions), _matrix(hosts["location"], dimensions), min(count + 1, len(hosts))
         )
-    return visits.where("cell != home").drop("home", "gap")
+        within = np.nonzero(distances < guests["reach"].to_numpy()[:, None])
+        columns = [guests["id"].take(within[0]), hosts["neighbour"].take(nearest[within]), distances[within]]
+        return pa.table(columns, names=["id", "neighbour", "distance"])
 
-
-def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     id_type = residents.schema["id"].dataType.simpleString()
-    hosts = residents.toDF("neighbour", "location", "host_cell")
-    return (
-        visitors.groupBy("cell")
-        .cogroup(hosts.groupBy("host_cell"))
-        .applyInPandas(
-            lambda left, right: _nearest_in_cell(left, right, count),
-            f"id {id_type}, neighbour {id_type}, distance double",
-        )
-    )
+    cells = visitors.groupBy("cell").cogroup(residents.toDF("neighbour", "location", "host_cell").groupBy("host_cell"))
+    pairs = cells.applyInArrow(search_cell, f"id {id_type}, neighbour {id_type}, distance double")
+    return pairs.where("id != neighbour")
 
 
 @shipped
-def _nearest_in_cell(visitors: pd.DataFrame, hosts: pd.DataFrame, count: int) -> pd.DataFrame:
-    if visitors.empty or hosts.empty:
-        return pd.DataFrame()
-    hosts = hosts.sort_values("neighbour")
-    locations, names = np.stack(hosts["location"]), hosts["neighbour"].to_numpy()
-    # One more than asked for, since a point in its own cell finds itself.
-    wanted, block = min(count + 1, len(hosts)), max(1, _DISTANCES_AT_ONCE // len(hosts))
-    found = []
-    for start in range(0, len(visitors), block):
-        part = visitors.iloc[start : start + block]
-        vectors = np.stack(part["vector"])
-        squares = sum((vectors[:, [axis]] - locations[:, axis]) ** 2 for axis in range(locations.shape[1]))
-        nearest = np.argpartition(squares, wanted - 1, axis=1)[:, :wanted]
-        distances = np.sqrt(np.take_along_axis(squares, nearest, axis=1)).ravel()
-        ids = np.repeat(part["id"].to_numpy(), wanted)
-        pairs = pd.DataFrame({"id": ids, "neighbour": names[nearest.ravel()], "distance": distances})
-        found.append(pairs[(pairs["neighbour"] != ids) & (distances < np.repeat(part["reach"].to_numpy(), wanted))])
-    return pd.concat(found).sort_values("distance", kind="stable").groupby("id", sort=False).head(count)
+def _nearest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    nearest, distances = np.zeros((len(points), count), np.int64), np.zeros((len(points), count))
+    step, by_axis = max(1, _DISTANCES_AT_ONCE // len(others)), np.ascontiguousarray(others.T)
+    for start in range(0, len(points), step):
+        block = slice(start, start + step)
+        squares = sum((points[block, axis, None] - values) ** 2 for axis, values in enumerate(by_axis))
+        nearest[block] = np.argpartition(squares, count - 1, axis=1)[:, :count]
+        distances[block] = np.sqrt(np.take_along_axis(squares, nearest[block], axis=1))
+    return nearest, distances
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimensions)

@@ -139,11 +139,12 @@ def test_graphs_may_be_empty(spark):
     assert not bag(follow_chains(nothing)) and not bag(connected_groups(nothing))
 
 
-@pytest.mark.parametrize(("size", "cell_size"), [(600, 25), (40, 3), (4, 1000), (1, 1000)])
+@pytest.mark.parametrize(("size", "cell_size"), [(1500, 100), (600, 25), (40, 3), (4, 1000), (1, 1000), (0, 1000)])
 def test_nearest_neighbours_are_exact(spark, size, cell_size):
     points = np.random.default_rng(1).standard_cauchy((size, 3))
     points[::3] = 0
     points[1::7, 0] = 0
+    points[2::11] = 1e9
     rows = frame(spark, "id int, vector array<double>", enumerate(points.tolist()))
     found = sorted(dicts(nearest_neighbours(rows, 3, 5, cell_size)), key=lambda row: row["position"])
     for number, point in enumerate(points):
