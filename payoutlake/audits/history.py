@@ -45,8 +45,10 @@ def as_known_at(bronze: DataFrame, days: Collection[date]) -> DataFrame:
 def record_versions(bronze: DataFrame) -> DataFrame:
     """The successive versions of each dividend, with the time for which each held and how often it was delivered."""
     typed = clean_and_cast(bronze)
+    # Sampling ahead of the filter means that only the sampled rows are parsed.
+    hot = find_hot_keys(typed, KEY)
     deliveries = typed.dropna(subset=[*KEY, "_ingested_at"])
-    return collapse_runs(deliveries, KEY, "_ingested_at", VERSIONED, best_first(), find_hot_keys(typed, KEY)).select(
+    return collapse_runs(deliveries, KEY, "_ingested_at", VERSIONED, best_first(), hot).select(
         *KEY,
         F.col("run").cast("int").alias("version"),
         *VERSIONED,

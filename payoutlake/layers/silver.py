@@ -111,9 +111,9 @@ def unreadable_fields() -> dict[str, Column]:
     return {field: is_unreadable(F.col(field), parse(F.col(field))) for field, (_, parse) in PARSED_FIELDS.items()}
 
 
-def high_watermark(rows: DataFrame, time: str = "_ingested_at") -> Column:
-    """The greatest `time` in `rows`, as a literal that scans can prune by."""
-    newest = F.coalesce(F.max(time), utc_midnight(F.lit(EARLIEST_WATERMARK)))
+def high_watermark(rows: DataFrame) -> Column:
+    """The greatest ingest time in `rows`, as a literal that scans can prune by."""
+    newest = F.coalesce(F.max("_ingested_at"), utc_midnight(F.lit(EARLIEST_WATERMARK)))
     return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(newest)).first()[0]))
 
 

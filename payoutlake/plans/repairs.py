@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payoutlake.layers.bronze import build_bronze, missing_rows, without_sources
-from payoutlake.layers.silver import KEY, best_first, build_silver, clean_and_cast, enrich, high_watermark
+from payoutlake.layers.silver import KEY, best_first, build_silver, clean_and_cast, enrich
 from payoutlake.operators.joins import join_null_safe, split_by_match
 from payoutlake.operators.ranking import best_per_key
 from payoutlake.plans.refresh import gold_rows, stamped
@@ -15,7 +15,10 @@ from payoutlake.sources.warehouse import GOLD_STAMP, PAYOUT_CALENDAR, SILVER_STA
 
 
 def append_missing_rows(delivery: DataFrame, bronze: Table) -> DataFrame:
-    """Append by row key, so that stragglers of known batches and rows without a batch id land. Returns those added."""
+    """Append by row key, so that stragglers of known batches and rows without a batch id land. Returns those added.
+
+    Once a row without a batch id is in bronze, appending by batch takes nothing more, and this job has to take over.
+    """
     bronze.append(build_bronze(missing_rows(delivery, bronze.read())))
     return bronze.last_written()
 
@@ -67,20 +70,23 @@ def retract_source(bronze: DataFrame, silver: Table, source: str) -> DataFrame:
 
 
 def refresh_changed_symbols(warehouse: Warehouse, name: str) -> None:
-    """Bring the yield or growth table up to date after a merge, recomputing only the symbols that changed.
+    """Bring the yield or growth table up to date, recomputing the symbols that changed and carrying over the rest."""
+    if name == PAYOUT_CALENDAR:
+        raise ValueError("the calendar changes with the day for all symbols, so it has to be rebuilt")
+    silver, gold = warehouse.silver.read(), warehouse.table(name).read()
+    changed = materialise(changed_symbols(silver, gold))
+    kept = join_null_safe(gold, changed, ["symbol"], "left_anti")
+    rebuilt = gold_rows(name, join_null_safe(silver, changed, ["symbol"], "left_semi"))
+    warehouse.table(name).overwrite(kept.unionByName(rebuilt).sortWithinPartitions(*KEY))
 
-    Those are the symbols with a silver row written after the table was, so no list has to be handed over from the
-    merge. Deleted rows leave no such trace: after a retraction, pass its report to `refresh_symbols`.
-    """
-    built_at = high_watermark(warehouse.table(name).read(), GOLD_STAMP)
-    refresh_symbols(warehouse, name, warehouse.silver.read().where(F.col(SILVER_STAMP) > built_at))
 
+def changed_symbols(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The symbols that have had a silver row written or deleted since their rows of the yield or growth table were.
 
-def refresh_symbols(warehouse: Warehouse, name: str, symbols: DataFrame) -> None:
-    """Recompute the yield or growth table for each `symbol` in `symbols`, and carry over all other rows."""
-    if name == PAYOUT_CALENDAR:
-        raise ValueError("the calendar changes with the day for all symbols, so it has to be rebuilt")
-    table, changed = warehouse.table(name), materialise(symbols.select("symbol").distinct())
-    kept = join_null_safe(table.read(), changed, ["symbol"], "left_anti")
-    rebuilt = gold_rows(name, join_null_safe(warehouse.silver.read(), changed, ["symbol"], "left_semi"))
-    table.overwrite(kept.unionByName(rebuilt).sortWithinPartitions(*KEY))
+    The load stamps show the one and the row counts the other, so no list has to be handed over from earlier jobs.
+    """
+    in_silver = silver.select("symbol", SILVER_STAMP, (~F.col("dq_flag")).cast("int").alias("surplus"))
+    in_gold = gold.select("symbol", GOLD_STAMP, F.lit(-1).alias("surplus"))
+    is_changed = (F.max(SILVER_STAMP) > F.max(GOLD_STAMP)) | (F.sum("surplus") != 0)
+    symbols = in_silver.unionByName(in_gold, allowMissingColumns=True).groupBy("symbol")
+    return symbols.agg(is_changed.alias("is_changed")).where("is_changed").select("symbol")

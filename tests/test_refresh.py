@@ -162,15 +162,16 @@ def test_a_retraction_leaves_what_the_other_sources_alone_would_give(spark, ware
     assert not bag(repairs.retract_source(bronze, warehouse.silver, "backup_api"))
 
 
-def test_only_changed_symbols_are_recomputed(spark, warehouse):
+def test_only_symbols_with_written_or_deleted_rows_are_recomputed(spark, warehouse):
     growth = warehouse.table(DIVIDEND_GROWTH)
-    load_silver(landed(spark, *FIRST), warehouse.silver)
+    load_silver(landed(spark, *FIRST, record("DDD", _source="backup_api")), warehouse.silver)
     load_gold(warehouse, tables=[DIVIDEND_GROWTH])
     before = stamps(growth, GOLD_STAMP)
     restated = {**FIRST[0], **LATER, "adjDividend": "2", "dividend": "2"}
     flagged, resent = record("CCC", amount="0", **LATER), FIRST[3]
     repairs.merge_late_rows(landed(spark, restated, flagged, resent), warehouse.silver)
+    repairs.retract_source(landed(spark, *FIRST), warehouse.silver, "backup_api")
     repairs.refresh_changed_symbols(warehouse, DIVIDEND_GROWTH)
     after = stamps(growth, GOLD_STAMP)
-    assert {symbol for symbol in before if before[symbol] != after.get(symbol)} == {"AAA", "CCC"}
+    assert {symbol for symbol in before if before[symbol] != after.get(symbol)} == {"AAA", "CCC", "DDD"}
     assert bag(growth.read().drop(GOLD_STAMP)) == bag(dividend_growth(warehouse.silver.read()))
