@@ -35,7 +35,7 @@ class Holdings(NamedTuple):
 
 
 def holdings_of(trades: DataFrame) -> Holdings:
-    """The holdings that `trades` add up to. Closed and oversold positions hold nothing.
+    """The holdings that `trades` add up to, copies counting once. Closed and oversold positions hold nothing.
 
     Trades are netted per day first, so even the busiest position is a series of at most one row per calendar day.
     """
@@ -70,7 +70,7 @@ def entitlements(holdings: Holdings, dividends: DataFrame, day: Column, today: d
 def open_positions(trades: DataFrame) -> DataFrame:
     """The `shares_held`, `open_lots` and `cost_basis` of each open position, when sales use up the oldest shares.
 
-    The cost is null if a lot that is still open has no price.
+    Copies of a trade count once. The cost is null if a lot that is still open has no price.
     """
     shares, nothing = F.col("shares"), F.lit(0)
     sides = {"bought": F.greatest(shares, nothing), "sold": F.greatest(-shares, nothing)}

@@ -9,8 +9,9 @@ import pytest
 
 from payoutlake.cli import main
 from payoutlake.reports import REPORTS
-from payoutlake.sources.warehouse import BATCH_SESSIONS, GOLD_TABLES
-from tests.rows import bag, landed, record, series
+from payoutlake.sources.inputs import MESSAGES, SCHEMAS
+from payoutlake.sources.warehouse import GOLD_TABLES, HOLDER_NOTICES, RESTATEMENT_ALERTS
+from tests.rows import at, bag, frame, landed, record, series
 
 
 @pytest.fixture
@@ -59,9 +60,23 @@ def test_failed_data_tests_fail_only_the_test_command(spark, warehouse, run):
         run(f"test --target {warehouse.root}")
 
 
-def test_a_stream_catches_up_and_stops(warehouse, odd_dir, run):
-    run(f"stream sessions --source {odd_dir}/raw_dividends.parquet --target {warehouse.root}")
-    assert warehouse.table(BATCH_SESSIONS).read().count()
+def test_messages_go_through_to_silver_and_its_restatement_raises_an_alert(spark, warehouse, tmp_path, run):
+    queue, later, target = tmp_path / "queue", tmp_path / "later", f"--target {warehouse.root}"
+    payload = json.dumps({"symbol": "aaa", "date": "2024-03-01", "dividend": 0.2})
+    frame(spark, SCHEMAS[MESSAGES], [(1, at(), None, payload)]).write.parquet(str(queue))
+    landed(spark, record(_ingested_at=at(days=1))).write.parquet(str(later))
+
+    run(f"stream messages --source {queue} {target}")
+    folders = run(f"folders landed_messages {target}")
+    run(f"refresh --source {folders} {target} --layers bronze silver")
+    run(f"stream restatements --source {later} {target}")
+    assert list(bag(warehouse.table(RESTATEMENT_ALERTS).read(), "symbol", "change_pct")) == [("AAA", 25)]
+
+
+def test_holders_are_told_of_dividends_from_the_given_day_on(warehouse, odd_dir, run):
+    inputs = f"--source {odd_dir}/raw_dividends_next.parquet --data {odd_dir}"
+    run(f"stream holders {inputs} --today 2027-01-01 --target {warehouse.root}")
+    assert set(bag(warehouse.table(HOLDER_NOTICES).read(), "ex_year")) == {(2027,)}
 
 
 def test_reports_are_listed_and_take_parameters(odd_dir, tmp_path, run):

@@ -3,11 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from payoutlake.functions.dates import run_date
+from payoutlake.layers.bronze import build_bronze
+from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.gold import dividend_growth
-from payoutlake.layers.silver import COLUMNS, build_silver
+from payoutlake.layers.silver import COLUMNS, KEY, build_silver
 from payoutlake.plans import repairs
 from payoutlake.plans.refresh import load_bronze, load_gold, load_silver, refresh, stamped
 from payoutlake.sources.folder import Folder
@@ -86,6 +89,21 @@ def test_a_run_stopped_with_its_files_written_is_simply_started_again(spark, war
     assert contents(warehouse) == contents(after_two_runs)
 
 
+def test_merging_in_the_order_of_ingestion_equals_a_full_build_on_whole_keys(spark, odd_dir, warehouse):
+    bronze = build_bronze(Dataset(spark, odd_dir).landed().dropna(subset=["_ingested_at"]))
+    for days in (-61, 30, 200):
+        load_silver(bronze.where(F.col("_ingested_at") < at(days=days)), warehouse.silver)
+    merged = warehouse.silver.read().drop(SILVER_STAMP)
+    assert bag(merged.dropna(subset=KEY)) == bag(build_silver(bronze).dropna(subset=KEY))
+
+
+def test_a_gold_table_that_fails_is_reported_and_does_not_hold_up_the_others(spark, warehouse):
+    warehouse.silver.overwrite(build_silver(landed(spark, *FIRST)).drop("yield_pct"))
+    with pytest.raises(AnalysisException, match="yield_pct"):
+        load_gold(warehouse)
+    assert [warehouse.table(name).exists() for name in GOLD_TABLES] == [False, True, True]
+
+
 def test_a_full_refresh_takes_what_incremental_runs_pass_over(spark, warehouse):
     everything = landed(spark, *FIRST, *SECOND)
     refresh(landed(spark, *FIRST, record("GONE", "1999-01-01")), warehouse, layers=["bronze", "silver"])
