@@ -112,6 +112,18 @@ def with_findings(
     return rows.join(findings.select(F.struct("*").alias(name)), matches, "left").withColumns(derive(found)).drop(name)
 
 
+def rewritten(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`documents` with the `text` that `operator` leaves of them and, if they have it, its `n_chars`. Nothing is added."""
+    name = working_name()
+    others = F.struct("*").withField("text", F.octet_length("text"))
+    changed, earlier = operator(documents.select("doc_id", "text", others.alias(name))), F.col(name)
+    columns = {column: earlier[column] for column in documents.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.octet_length("text") != earlier.text, length).otherwise(earlier.n_chars)
+    return changed.select(*(value.alias(column) for column, value in columns.items()))
+
+
 def working_name() -> str:
     """A name for a working column that none of the caller's columns has."""
     return f"_{uuid.uuid4().hex}"

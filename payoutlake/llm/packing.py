@@ -27,7 +27,7 @@ def pack(
     end_id: int,
     capacity: int = 4096,
     pad_id: int = 0,
-    max_padding: float = 0.005,
+    max_padding: float = 0.01,
     group_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Tokenize the documents, end each with `end_id`, and pack them into sequences of `capacity` ids.

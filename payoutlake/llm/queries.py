@@ -4,19 +4,23 @@ The folder holds `documents` (doc_id, text), `benchmark` (item_id, text), `label
 (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payoutlake.llm.corpus import read_table
 from payoutlake.llm.decontamination import decontaminate
+from payoutlake.llm.embeddings import near_duplicate_vectors
+from payoutlake.llm.licenses import scan_licenses
 from payoutlake.llm.lines import remove_common_lines
+from payoutlake.llm.minhash import near_duplicates
 from payoutlake.llm.packing import pack, pieces_of
+from payoutlake.llm.substrings import remove_repeated_passages
+from payoutlake.llm.suffix_tree import fit_suffix_tree, score_documents
 from payoutlake.llm.token_files import read_token_files, write_token_files
-from payoutlake.llm.tokens import tokenizer_file
+from payoutlake.llm.tokens import DEFAULT_TOKENIZER, tokenizer_file
+from payoutlake.llm.toxicity import fit_toxicity, score_toxicity
 from payoutlake.sources.scratch import scratch_folder
 
-TOKENIZER = "word_bpe_49k.json"
-
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it has and loses as boilerplate, and a digest of what is left."""
@@ -38,15 +42,59 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates by two-word shingles, and whether it is the one to keep."""
+    judged = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    return judged.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files and read them back: each one's place, length and checksum."""
     path = scratch_folder(spark)
-    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(TOKENIZER), end_id=1)
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(DEFAULT_TOKENIZER), end_id=1)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it earlier documents already have, and a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    spans, digest = F.size("spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity. The labels of a fifth of the documents are held out, to check the scores with."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licences whose notices it has, their strictest terms, and where they are."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", "terms", "matches")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many others are near it, its group of near duplicates, and whether it is the one to keep."""
+    judged = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return judged.select("vec_id", "n_links", "component_id", "kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a suffix tree and a unigram model. A seventh is held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
+    model = fit_suffix_tree(documents.where(~held_out))
+    scored = score_documents(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4096 ids: each piece's origin, place and checksum."""
-    pieces = pieces_of(pack(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), end_id=2))
+    pieces = pieces_of(pack(read_table(spark, data_dir, "documents"), tokenizer_file(DEFAULT_TOKENIZER), end_id=2))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def _fold(folds: int) -> Column:
+    """Which of so many folds a document is in. One without an id is in none, and so never held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))

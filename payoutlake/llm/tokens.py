@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 from payoutlake.llm.arrays import offsets_of, ranges
 from payoutlake.llm.words import AT_SPACES, split_words
 
+DEFAULT_TOKENIZER = "word_bpe_49k.json"
+
 # Ids are handed out as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
