@@ -1,13 +1,14 @@
 """Scoring toxicity by comparing a Kneser-Ney language model of toxic text with one of ordinary text.
 
 Two models fitted apart would differ mostly by chance: in their rare words, and in the languages and topics that their
-samples happen to hold. So they share their counts. An n-gram gets counts of its own in each class only if the numbers
-of toxic and ordinary documents that use it differ significantly. Any other, and so every rare one, is divided between
-the classes like the shorter n-gram that it backs off to.
+samples happen to hold. So they share their counts. An n-gram gets counts of its own in each class only as far as the
+numbers of toxic and ordinary documents that use it differ significantly. Any other, and so every rare one, is divided
+between the classes like the shorter n-gram that it backs off to.
 
-Tokens are pieces of words, so that the forms of a word share their first token.
+A word is spelt out as a few growing prefixes, each a token, so that its forms share the tokens of their stem.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,33 +22,29 @@ from payoutlake.llm.arrays import chain, owners, portions
 from payoutlake.llm.corpus import per_portion, stored, stored_measured, with_derived
 from payoutlake.llm.words import LOWER_AT_PUNCTUATION, split_words
 
-ORDER = 3
-PIECE_BYTES = 5
+ORDER = 2
+PREFIX_BYTES = (4, 7)
 DISCOUNT = 0.75
 
-# The G statistic from which the classes are taken to differ. Chance exceeds it once in ten thousand times.
-MIN_EVIDENCE = 15.1
+# The G statistic at which it is taken as even odds that the classes differ. Chance exceeds it once in ten thousand.
+EVEN_EVIDENCE = 15.1
+
+# A score is the posterior probability of toxicity for a text of so many tokens, whatever its real length.
+STANDARD_TOKENS = 1000
 
 _CLASSES = ["ordinary", "toxic"]
 _BORDER = np.uint64(1)
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 _SLOTS = 64
 
 
-class LanguageModels(NamedTuple):
-    """Each class's discounted probability of the n-grams `weights` and its `backoffs` of contexts, both by hash."""
+class ToxicityModel(NamedTuple):
+    """Each class's discounted probability of n-grams (`weights`) and `backoffs` of contexts, both indexed by hash."""
 
     weights: pd.DataFrame
     backoffs: pd.DataFrame
     vocabulary: int
-
-
-class ToxicityModel(NamedTuple):
-    """The two language models, and the logistic curve that turns the difference between them into a probability."""
-
-    models: LanguageModels
-    slope: float
-    intercept: float
+    prior_odds: float
 
 
 def fit_toxicity(
@@ -56,10 +53,10 @@ def fit_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic`) mark with 1 or 0.
 
     At most `documents_per_class` of each class are used, chosen by a hash, and the models keep their `max_ngrams` most
-    frequent n-grams, which bounds what is broadcast. The curve is fitted to the margins of that sample.
+    frequent n-grams, which bounds what is broadcast.
 
     Labels without an id, a value or a document are ignored. A document with several labels is toxic if any says so, and
-    a text that occurs several times is used once. Without examples of both classes all texts get the same score.
+    a text that occurs several times is used once. Without examples of both classes, the odds are against toxicity.
     """
     labelled = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     present = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
@@ -72,10 +69,8 @@ def fit_toxicity(
     one_each = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = stored(one_each.groupBy("text").agg(F.max("label").alias("label")))
 
-    models = _fit_models(sample, max_ngrams)
-    margins = sample.select("label", _margin(documents.sparkSession, models).alias("margin")).toArrow()
-    sizes = np.array([seen[name] for name in _CLASSES])
-    return ToxicityModel(models, *_logistic_curve(margins["margin"].to_numpy(), margins["label"].to_numpy(), sizes))
+    prior_odds = (seen["toxic"] + 0.5) / (seen["ordinary"] + 1) if seen["ordinary"] else 0.01
+    return ToxicityModel(*_fit_models(sample, max_ngrams), prior_odds)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,43 +84,44 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         score = _probability(margin, model)
         return {"margin": margin, "score": score, "predicted": (score >= 0.5).cast("int")}
 
-    return with_derived(documents, _margin(documents.sparkSession, model.models), verdict)
+    return with_derived(documents, _margin(documents.sparkSession, model), verdict)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents whose score is below `threshold`, with their own columns."""
-    return documents.where(_probability(_margin(documents.sparkSession, model.models), model) < threshold)
+    return documents.where(_probability(_margin(documents.sparkSession, model), model) < threshold)
 
 
-def log_likelihoods(texts: pa.Array, models: LanguageModels) -> np.ndarray:
+def log_likelihoods(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Each text's mean log-probability per token under the ordinary and under the toxic model."""
     tokens, offsets = _tokens(texts)
-    # An extra last row answers for what the models don't have.
-    weights = np.vstack([models.weights.to_numpy(), [0, 0]])
-    backoffs = np.vstack([models.backoffs.to_numpy(), [1, 1]])
-    probability = np.full((len(tokens), 2), 1 / (models.vocabulary + 1))
+    probability = np.full((len(tokens), 2), 1 / (model.vocabulary + 1))
     for contexts, grams in _ngrams(tokens, offsets, ORDER):
-        probability *= backoffs.take(models.backoffs.index.get_indexer(contexts), axis=0)
-        probability += weights.take(models.weights.index.get_indexer(grams), axis=0)
+        probability *= _looked_up(model.backoffs, contexts, default=1)
+        probability += _looked_up(model.weights, grams, default=0)
     return np.add.reduceat(np.log(probability), offsets[:-1]) / np.diff(offsets)[:, None]
 
 
-def _margin(spark: SparkSession, models: LanguageModels) -> Column:
-    shared = spark.sparkContext.broadcast(tuple(models))
+def _looked_up(table: pd.DataFrame, keys: np.ndarray, default: float) -> np.ndarray:
+    return np.vstack([table.to_numpy(), [default, default]]).take(table.index.get_indexer(keys), axis=0)
+
+
+def _margin(spark: SparkSession, model: ToxicityModel) -> Column:
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     def margins(texts: pa.Array) -> pa.Array:
-        return pa.array(np.diff(log_likelihoods(texts, LanguageModels(*shared.value))).ravel())
+        return pa.array(np.diff(log_likelihoods(texts, ToxicityModel(*shared.value))).ravel())
 
     return per_portion(margins, "double", size=_PORTION_BYTES)
 
 
 def _probability(margin: Column, model: ToxicityModel) -> Column:
-    return (1 + F.tanh((margin * model.slope + model.intercept) / 2)) / 2
+    return 1 / (1 + F.exp(-STANDARD_TOKENS * margin - math.log(model.prior_odds)))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    pieces = split_words(texts, LOWER_AT_PUNCTUATION).cut(PIECE_BYTES)
-    return np.insert(pieces.hashes(), pieces.offsets[1:], _BORDER), pieces.offsets + np.arange(len(pieces.offsets))
+    spelt = split_words(texts, LOWER_AT_PUNCTUATION).prefixes(*PREFIX_BYTES)
+    return np.insert(spelt.hashes(), spelt.offsets[1:], _BORDER), spelt.offsets + np.arange(len(spelt.offsets))
 
 
 def _ngrams(tokens: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,7 +134,7 @@ def _ngrams(tokens: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[t
         contexts[offsets[:-1]] = opening
 
 
-def _fit_models(sample: DataFrame, max_ngrams: int) -> LanguageModels:
+def _fit_models(sample: DataFrame, max_ngrams: int) -> tuple[pd.DataFrame, pd.DataFrame, int]:
     hashes = [f"{name}_{length}" for length in range(1, ORDER + 2) for name in ("context", "gram")]
     events = sample.withColumn("document", F.hash("text")).mapInArrow(
         _events, ", ".join(["document int", "label boolean", *(f"{name} long" for name in hashes)])
@@ -158,7 +154,7 @@ def _fit_models(sample: DataFrame, max_ngrams: int) -> LanguageModels:
     kept = counts.orderBy(F.desc("count"), "gram").limit(max_ngrams).toArrow().to_pandas().fillna(0)
     # Whatever was discounted or not kept goes to the shorter context.
     backoffs = 1 - kept.groupby("context")[_CLASSES].sum()
-    return LanguageModels(kept.set_index("gram")[_CLASSES], backoffs, seen["vocabulary"])
+    return kept.set_index("gram")[_CLASSES], backoffs, seen["vocabulary"]
 
 
 def _events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,23 +187,9 @@ def _class_counts(events: pd.DataFrame, shares: np.ndarray) -> pd.DataFrame:
         observed = np.bincount(witnesses, minlength=2 * len(grams)).reshape(-1, 2)
         ratio = observed / (observed.sum(axis=1, keepdims=True) * shares)
         evidence = 2 * (observed * np.log(np.where(observed > 0, ratio, 1))).sum(axis=1, keepdims=True)
-        own = np.where(evidence >= MIN_EVIDENCE, ratio, tilt[first])
+        belief = 1 / (1 + np.exp((EVEN_EVIDENCE - evidence) / 2))
+        own = belief * ratio + (1 - belief) * tilt[first]
         level = {"gram": grams, "context": events[f"context_{length}"].to_numpy()[first], "count": count}
         levels.append(pd.DataFrame(level | dict(zip(_CLASSES, count * own.T, strict=True))))
         tilt = own[number]
     return pd.concat(levels)
-
-
-def _logistic_curve(margins: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> tuple[float, float]:
-    """Platt's scaling, by Newton's method, with each class weighted back to its share of `class_sizes`."""
-    sampled = np.bincount(labels, minlength=2)
-    if not sampled.all() or not margins.std():
-        return 0.0, float(np.log((sampled[1] + 0.5) / (sampled[0] + 1)))
-    targets = np.where(labels, (sampled[1] + 1) / (sampled[1] + 2), 1 / (sampled[0] + 2))
-    weights = (class_sizes / sampled)[labels.astype(int)]
-    features, curve = np.column_stack([margins / margins.std(), np.ones(len(margins))]), np.zeros(2)
-    for _ in range(100):
-        predicted = (1 + np.tanh(features @ curve / 2)) / 2
-        curvature = features.T * (weights * predicted * (1 - predicted)) @ features + 1e-3 * np.eye(2)
-        curve += np.linalg.solve(curvature, features.T @ (weights * (targets - predicted))).clip(-1, 1)
-    return float(curve[0] / margins.std()), float(curve[1])

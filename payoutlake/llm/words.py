@@ -36,6 +36,17 @@ class Words(NamedTuple):
         encoded = packed(self.data[self.data != _SPACE], offsets_of(self.lengths)).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
+    def texts(self, chosen: np.ndarray) -> list[str]:
+        """The words with the given numbers, as text."""
+        with_spaces = self.data[ranges(self.starts[chosen], self.lengths[chosen] + 1)]
+        with_spaces[np.cumsum(self.lengths[chosen] + 1) - 1] = _SPACE
+        return with_spaces.tobytes().decode(errors="replace").split(" ")[:-1]
+
+    def sixteen_bytes(self) -> list[np.ndarray]:
+        """Two numbers per word that tell apart all words of up to sixteen bytes. The first is never 0."""
+        wide = eight_bytes(np.pad(self.data ^ _SPACE, (0, 8)))
+        return [wide[self.starts + at] & _LOW_BYTES.take(self.lengths - at, mode="clip") for at in (0, 8)]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
         wide = eight_bytes(self.data)
@@ -49,13 +60,12 @@ class Words(NamedTuple):
         hashes[long] += np.add.reduceat(mix(chain(tails, (-skipped).view(np.uint64))), offsets_of(counts)[:-1])
         return hashes
 
-    def cut(self, size: int) -> "Words":
-        """The same texts with every word cut into pieces of at most `size` bytes."""
-        counts = -(-self.lengths // size)
-        skipped = size * ranges(0, counts)
-        lengths = np.minimum(np.repeat(self.lengths, counts) - skipped, size)
-        starts = np.repeat(self.starts, counts) + skipped
-        return self._replace(starts=starts, lengths=lengths, offsets=offsets_of(counts)[self.offsets])
+    def prefixes(self, shortest: int, longest: int) -> "Words":
+        """The same texts with every word preceded by its proper prefixes of `shortest` to `longest` bytes."""
+        counts = np.clip(self.lengths - shortest, 0, longest - shortest + 1) + 1
+        offsets, lengths = offsets_of(counts), ranges(shortest, counts)
+        lengths[offsets[1:] - 1] = self.lengths
+        return self._replace(starts=np.repeat(self.starts, counts), lengths=lengths, offsets=offsets[self.offsets])
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, folding: bytes) -> Words:
