@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from payoutlake.llm.corpus import KEY, keyed, stored, stored_measured, with_findings
 from payoutlake.llm.license_templates import TEMPLATE_SCHEMA, TEMPLATES, TERMS
+from payoutlake.operators.joins import join_null_safe
 
 SHINGLE_WORDS = 3
 PIECE_SHINGLES = 16
@@ -123,7 +124,7 @@ def _bands(count: int) -> Column:
 def _matches(known: DataFrame, retrieved: DataFrame, wording: DataFrame, min_containment: float) -> DataFrame:
     """Per document, the best place of each retrieved template that it contains, so no more than there are templates."""
     wanted = wording.drop("position").distinct()
-    hits = known.join(wanted, "shingle").join(retrieved, [*KEY, "template"], "left_semi")
+    hits = join_null_safe(known.join(wanted, "shingle"), retrieved, [*KEY, "template"], "left_semi")
     places = hits.withColumn("window", _windows_at("length")).groupBy(*KEY, "window", *wanted.drop("shingle").columns)
     measured = places.agg(
         F.size(F.collect_set("shingle")).alias("found"),
