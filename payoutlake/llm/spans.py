@@ -32,10 +32,10 @@ def covered(spans: Column) -> Column:
 
 def without(text: Column, spans: Column) -> Column:
     """`text` without the bytes of merged `spans`. Where a span cuts through a character, the rest of it remains."""
-    starts = F.array_prepend(spans.end, F.lit(0).cast("long"))
-    ends = F.array_append(spans.start, F.octet_length(text).cast("long"))
 
     def gaps(data: Column) -> Column:
+        starts = F.array_prepend(spans.end, F.lit(0).cast("long"))
+        ends = F.array_append(spans.start, F.length(data).cast("long"))
         return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
     return F.when(F.size(spans) > 0, F.array_join(let(text.cast("binary"), gaps), "")).otherwise(text)
