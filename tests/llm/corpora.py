@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ def documents(spark: SparkSession, rows: Rows, id_column: str = "doc_id") -> Dat
 
 def same_rows(result: DataFrame, expected: list[tuple]) -> None:
     """Fail unless `result` has the `expected` rows, in any order."""
-    assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
+    actual, wanted = (Counter(repr(tuple(row)) for row in rows) for rows in (result.collect(), expected))
+    assert actual == wanted, f"unexpected: {sorted(actual - wanted)[:3]}\nmissing: {sorted(wanted - actual)[:3]}"
 
 
 def ascii_lower(text: str | None) -> str:
