@@ -46,6 +46,7 @@ def is_unreadable(text: Column, parsed: Column) -> Column:
 
 
 def _parse_decimal(text: Column, decimal_type: str) -> Column:
-    # Even a try_cast fails the job on '1e-999999999'. A shorter exponent rounds to the same zero.
-    tamed = F.when(text.contains("-"), F.regexp_replace(text, r"[eE]-0*[1-9]\d{3,}", "e-999")).otherwise(text)
+    # Even a try_cast fails the job on '1e2147483647' or '1e-999999999'. A shorter exponent gives the same null or zero.
+    has_exponent = text.contains("e") | text.contains("E")
+    tamed = F.when(has_exponent, F.regexp_replace(text, r"(?<=[eE][+-]?)0*+\p{Nd}{4,}", "999")).otherwise(text)
     return tamed.try_cast(decimal_type)

@@ -7,7 +7,7 @@ import pytest
 from payoutlake.audits import gates, history, records, sketches
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.silver import KEY, clean_and_cast
-from tests.rows import bag, dicts, landed, record, series, typed
+from tests.rows import at, bag, dicts, landed, record, series, typed
 
 # The unreadable values are made up for the tests.
 CLEAN = [record(), record(), record(recordDate=" ", _batch_id=None)]
@@ -36,6 +36,15 @@ def test_one_faulty_row_keeps_its_whole_batch_out(spark, warehouse):
     assert bag(accepted.read()) == bag(clean_and_cast(landed(spark, *CLEAN)))
 
 
+def test_an_overflowing_exponent_is_quarantined_and_rejects_its_batch(spark, warehouse):
+    huge = [record(**{field: "1e2147483647"}, _batch_id=field) for field in ("adjDividend", "dividend", "ratio")]
+    rejected, accepted = warehouse.table("rejected"), warehouse.table("accepted")
+    for job in (gates.gate_batches, gates.quarantine_rows):
+        job(landed(spark, *CLEAN, *huge), rejected, accepted)
+        assert bag(accepted.read()) == bag(clean_and_cast(landed(spark, *CLEAN)))
+    assert bag(rejected.read()) == bag(landed(spark, *huge))
+
+
 def test_a_stored_row_that_nothing_landed_backs_is_drift(spark):
     drifted = history.drift(typed(spark, record(), record("GONE")), landed(spark, record(_batch_id="again")))
     assert list(bag(drifted, "symbol", "finding")) == [("GONE", "orphaned")]
@@ -91,3 +100,14 @@ def test_heavy_keys_ignore_spelling_and_broken_keys(spark):
     rows = landed(spark, record(" é"), record("É "), record(""), record(None), record(date="N/A"))
     assert set(bag(sketches.heavy_keys(rows), "symbol", "rows_estimate", "total_rows")) == {("É", 2, 3), ("", 1, 3)}
     assert not bag(sketches.heavy_keys(landed(spark, record(None))))
+
+
+def test_a_scorecard_by_hand(spark):
+    backup = {"_source": "backup_api", "_ingested_at": at(days=-1)}
+    alone, agreed = [record("A"), record("A")], [record("B"), record("B", **backup)]
+    disputed = [record("C", amount=1, **backup), record("C", amount=1), record("C", amount=2, _ingested_at=at(days=1))]
+    scores = history.source_scores(landed(spark, *alone, *agreed, *disputed, record(None)))
+    assert set(bag(scores, "_source", "dividends", "alone", "earliest", "restated", "overruled")) == {
+        ("primary_api", 3, 1, 0, 1, 0),
+        ("backup_api", 2, 0, 2, 0, 1),
+    }
