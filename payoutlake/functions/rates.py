@@ -46,5 +46,7 @@ def solve_factors(years: np.ndarray, multiples: np.ndarray, counts: np.ndarray)
         rate += step
         if np.all(np.abs(step) <= _TOLERANCE * np.maximum(1, np.abs(rate))):
             break
+    else:
+        raise ArithmeticError(f"a rate of return did not converge in {_MAX_STEPS} steps")
     with np.errstate(over="ignore"):
         return np.exp(rate)

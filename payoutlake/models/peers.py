@@ -15,8 +15,6 @@ from payoutlake.sources.scratch import materialise_measured
 
 PROFILE = ("log_yield", "growth", "log_payments")
 
-_PROFILES_PER_TASK = 200_000
-
 
 def similar_paths(payments: DataFrame, last_year: int, years: int = 5, count: int = 5) -> DataFrame:
     """Each symbol's `count` nearest peers, by the logarithms of its yearly growth in the `years` up to `last_year`.
@@ -52,10 +50,11 @@ def payer_profiles(payments: DataFrame, last_year: int, years: int = 5) -> DataF
     return profiles.dropna().withColumn("growth", clamp(F.col("growth"), -0.5, 0.5))
 
 
-def segments(profiles: DataFrame, count: int = 6, starts: int = 4) -> DataFrame:
+def segments(profiles: DataFrame, count: int = 6, starts: int = 4, tasks: int = 8) -> DataFrame:
     """`profiles` with a `segment` from 0 to `count` - 1, by k-means over the standardised figures.
 
-    K-means can get stuck in a poor grouping, so the best of several seeded `starts` is taken.
+    K-means can get stuck in a poor grouping, so the best of several seeded `starts` is taken. Each is fitted in
+    `tasks` tasks, however many payers there are, and a rerun with the same number gives the same grouping.
     """
     means = {f"mean_{name}": F.avg(name) for name in PROFILE}
     deviations = {f"deviation_{name}": F.round(F.stddev_pop(name), 12) for name in PROFILE}
@@ -64,7 +63,7 @@ def segments(profiles: DataFrame, count: int = 6, starts: int = 4) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     standardised = ((F.col(name) - seen[f"mean_{name}"]) / (seen[f"deviation_{name}"] or 1) for name in PROFILE)
     # The first centres are drawn per partition, so a rerun needs the same rows in the same places.
-    settled = profiles.repartition(seen["payers"] // _PROFILES_PER_TASK + 1, "symbol").sortWithinPartitions("symbol")
+    settled = profiles.repartition(tasks, "symbol").sortWithinPartitions("symbol")
     points = settled.withColumn("features", array_to_vector(F.array(*standardised)))
     attempts = (KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(starts))
     models = side_by_side(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))

@@ -25,9 +25,11 @@ def similar_payers(spark: SparkSession, data_dir: str, last_year: int = REPORT_Y
     return peers.similar_paths(Dataset(spark, data_dir).payments(), last_year)
 
 
-def payer_segments(spark: SparkSession, data_dir: str, last_year: int = REPORT_YEAR, count: int = 6) -> DataFrame:
+def payer_segments(
+    spark: SparkSession, data_dir: str, last_year: int = REPORT_YEAR, count: int = 6, tasks: int = 8
+) -> DataFrame:
     """The payers clustered by yield, growth and rhythm, as peer groups for screening."""
-    return peers.segments(peers.payer_profiles(Dataset(spark, data_dir).payments(), last_year), count)
+    return peers.segments(peers.payer_profiles(Dataset(spark, data_dir).payments(), last_year), count, tasks=tasks)
 
 
 def frequency_imputation(spark: SparkSession, data_dir: str, held_out_from: int = REPORT_YEAR) -> DataFrame:

@@ -2,10 +2,14 @@
 
 Space is tiled into boxes of a limited number of points, and Spark groups the points by box. Each point first looks
 inside its own. That tells it how far it has to look at most, and it is then sent to the other boxes within that reach.
+
+The tiling is built level by level: every box that is too full is divided by a task of its own, from a small sample. So
+boxes stay bounded however many points there are, and no point goes through the application's own process.
 """
 
 import math
 from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +22,11 @@ from payoutlake.functions.shipping import shipped
 from payoutlake.operators.ranking import top_per_key
 from payoutlake.sources.scratch import materialise, materialise_measured
 
-# The tiling is drawn on a sample of this many points per cell. The limit bounds what is collected and sent to the
-# tasks; beyond it the cells grow instead.
+# A box is divided on a sample of so many points per new cell, into about so many cells at one level.
 _SAMPLED_PER_CELL = 32
-_MAX_SAMPLE = 1_000_000
+_FAN_OUT = 500
+
+_POINTS_PER_TASK = 200_000
 
 # For the tiling only, points are moved by up to this much, so that a crowd of equal points is cut like any other.
 # A neighbour can be missed only if it would be nearer by less than a few times this distance.
@@ -32,31 +37,72 @@ _DISTANCES_AT_ONCE = 50_000
 
 def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 2000) -> DataFrame:
     """For each of `points` (`id`, `vector`), the `count` nearest others: `id`, `neighbour`, `distance`, `position`."""
-    points, seen = materialise_measured(points.select("id", "vector"), points=F.count("*"))
     jittered = F.transform("vector", lambda value, axis: value + F.xxhash64("id", axis) * (_JITTER / 2**63))
-    fraction = min(1.0, _SAMPLED_PER_CELL / cell_size, _MAX_SAMPLE / max(1, seen["points"]))
-    sample = points.sample(fraction, seed=0).select(jittered).toArrow()[0]
-    tiling = _draw_tiling(_matrix(sample, dimensions), least=count + 1)
+    residents, levels = materialise(points.select("id", "vector", jittered.alias("place"), F.lit("").alias("cell"))), []
+
+    def home(tiling: _Tiling, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(rows)), tiling.cells_of(_matrix(rows["place"], dimensions))
 
-    @F.arrow_udf("long")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(tiling.cells_of(_matrix(vectors, dimensions)))
+    def within_reach(tiling: _Tiling, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return tiling.cells_within(_matrix(rows["vector"], dimensions), rows["reach"].to_numpy())
 
-    @F.arrow_udf("array<long>")
-    def cells_within(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-        return tiling.cells_within(_matrix(vectors, dimensions), reaches.to_numpy())
+    while (tilings := _divide_full_cells(residents, dimensions, count + 1, cell_size)) is not None:
+        levels.append(tilings)
+        residents = _descend(residents, tilings, dimensions, home)
 
-    residents = points.withColumn("cell", cell_of(jittered))
-    found = _search(residents.withColumn("reach", F.lit(math.inf)), residents, dimensions, count)
-    if len(tiling.first_child) > 1:
+    found = _search(residents.drop("place").withColumn("reach", F.lit(math.inf)), residents, dimensions, count)
+    if levels:
         at_home = materialise(found)
         reaches = at_home.groupBy("id").agg(F.max("distance").alias("reach"))
-        seekers = residents.withColumnRenamed("cell", "home").join(reaches, "id")
-        visitors = seekers.withColumn("cell", F.explode(cells_within("vector", "reach"))).where("cell != home")
-        found = at_home.unionByName(_search(visitors, residents, dimensions, count))
+        visitors = residents.select("id", "vector", F.col("cell").alias("home"), F.lit("").alias("cell"))
+        visitors = materialise(visitors.join(reaches, "id"))
+        for tilings in levels:
+            visitors = _descend(visitors, tilings, dimensions, within_reach)
+        found = at_home.unionByName(_search(visitors.where("cell != home"), residents, dimensions, count))
     return top_per_key(found, ["id"], ["distance", "neighbour"], count)
 
 
+def _divide_full_cells(residents: DataFrame, dimensions: int, least: int, cell_size: int) -> DataFrame | None:
+    """A tiling of each cell that has over twice `cell_size` points, with its `size`; None if there is no such cell."""
+    cell_size = max(cell_size, _SAMPLED_PER_CELL, 2 * least)
+    sizes = residents.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > 2 * cell_size)
+    full, seen = materialise_measured(sizes, cells=F.count("*"))
+    if not seen["cells"]:
+        return None
+
+    def draw(sample: pa.Table) -> pa.Table:
+        tiling = _draw_tiling(_matrix(sample["place"], dimensions), least)
+        arrays = {name: [array.ravel()] for name, array in tiling._asdict().items()}
+        return pa.table({"cell": sample["cell"][:1], "size": sample["size"][:1], **arrays})
+
+    share = _SAMPLED_PER_CELL / F.greatest(F.col("size") / _FAN_OUT, F.lit(cell_size))
+    samples = residents.join(full, "cell").where(F.pmod(F.xxhash64("id", "cell"), 2**40) < share * 2**40)
+    layout = "cell string, size long, low array<double>, high array<double>, first_child array<long>"
+    drawn = samples.groupBy("cell").applyInArrow(draw, layout).where("size(first_child) > 1")
+    tilings, seen = materialise_measured(drawn, cells=F.count("*"))
+    return tilings if seen["cells"] else None
+
+
+def _descend(rows: DataFrame, tilings: DataFrame, dimensions: int, route: Callable) -> DataFrame:
+    """Move the rows of each divided cell into the parts that `route` names, as row numbers and box numbers."""
+
+    def move(moving: pa.Table, drawn: pa.Table) -> pa.Table:
+        moving = moving.drop_columns("task")
+        if not len(moving):
+            return moving
+        first_child = pc.list_flatten(drawn["first_child"]).to_numpy()
+        tiling = _Tiling(_matrix(drawn["low"], dimensions), _matrix(drawn["high"], dimensions), first_child)
+        numbers, boxes = route(tiling, moving)
+        names = pa.array([f"{drawn['cell'][0]}/{box}" for box in range(len(first_child))])
+        return moving.take(numbers).set_column(moving.column_names.index("cell"), "cell", names.take(boxes))
+
+    tasks = F.ceil(F.col("size") / _POINTS_PER_TASK)
+    dealt = rows.join(tilings.select("cell", "size"), "cell").select(*rows.columns, F.pmod(F.hash("id"), tasks).alias("task"))
+    copied = tilings.withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    moved = dealt.groupBy("cell", "task").cogroup(copied.groupBy("cell", "task")).applyInArrow(move, rows.schema)
+    return materialise(moved.unionByName(rows.join(tilings, "cell", "left_anti")))
+
+
 class _Tiling(NamedTuple):
     """A tree of boxes from `low` to `high`. Its leaves, whose `first_child` is 0, are the cells."""
 
@@ -70,7 +116,7 @@ class _Tiling(NamedTuple):
             boxes = np.where(lower == 0, boxes, lower + (points > self.high[lower]).any(axis=1))
         return boxes
 
-    def cells_within(self, points: np.ndarray, reaches: np.ndarray) -> pa.Array:
+    def cells_within(self, points: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owners, boxes, arrivals = np.arange(len(points)), np.zeros(len(points), np.int64), []
         while len(owners):
             nearest = points[owners].clip(self.low[boxes], self.high[boxes])
@@ -79,9 +125,7 @@ class _Tiling(NamedTuple):
             arrived, goes_on = is_near & (lower == 0), is_near & (lower > 0)
             arrivals.append(np.stack([owners[arrived], boxes[arrived]]))
             owners, boxes = np.tile(owners[goes_on], 2), np.concatenate([lower[goes_on], lower[goes_on] + 1])
-        owners, cells = np.concatenate(arrivals, axis=1)
-        order = np.argsort(owners)
-        return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(points) + 1)), cells[order])
+        return tuple(np.concatenate(arrivals, axis=1))
 
 
 def _draw_tiling(sample: np.ndarray, least: int) -> _Tiling:
@@ -127,7 +171,8 @@ def _search(visitors: DataFrame, residents: DataFrame, dimensions: int, count: i
         return pa.table(columns, names=["id", "neighbour", "distance"])
 
     id_type = residents.schema["id"].dataType.simpleString()
-    cells = visitors.groupBy("cell").cogroup(residents.toDF("neighbour", "location", "host_cell").groupBy("host_cell"))
+    hosts = residents.select("id", "vector", "cell").toDF("neighbour", "location", "host_cell")
+    cells = visitors.groupBy("cell").cogroup(hosts.groupBy("host_cell"))
     pairs = cells.applyInArrow(search_cell, f"id {id_type}, neighbour {id_type}, distance double")
     return pairs.where("id != neighbour")
 

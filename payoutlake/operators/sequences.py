@@ -123,5 +123,5 @@ def _cut_into_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
-    # The summary has at most one row per hot key and one per cut, and both numbers are bounded by settings.
-    return join_null_safe(rows, F.broadcast(summary), [*key, _SLICE])
+    # Written out, the summary is broadcast only if it is small.
+    return join_null_safe(rows, materialise(summary), [*key, _SLICE])

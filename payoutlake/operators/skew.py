@@ -12,12 +12,6 @@ from payoutlake.sources.scratch import materialise_measured
 ROWS_PER_TASK = "spark.payoutlake.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# Bounds the broadcast. A key that misses the list holds under a ten-thousandth of the rows and is processed whole.
-MAX_HOT_KEYS = 10_000
-
-# Bounds the copying in a salted join. Even the largest key is then cut into ten-thousandths of all rows or less.
-MAX_PIECES = 10_000
-
 _SAMPLED_PER_TASK = 100
 
 
@@ -32,12 +26,12 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], fan_out: int = 1) -> HotK
     """The keys with more rows than a task should get, each row counting `fan_out` times; None if there are none.
 
     The sizes are estimated from a thin sample of the key columns. They only decide how work is spread: an operator
-    returns the same rows whichever keys it is told are hot.
+    returns the same rows whichever keys it is told are hot. The list is written out, so that Spark broadcasts it only
+    if it is small.
     """
     rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK))) / fan_out
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    pieces = F.least(F.ceil(F.count("*") / (fraction * rows_per_task)), F.lit(MAX_PIECES)).alias("pieces")
+    pieces = F.ceil(F.count("*") / (fraction * rows_per_task)).alias("pieces")
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(pieces)
-    largest = sizes.where("pieces > 1").orderBy(F.desc("pieces")).limit(MAX_HOT_KEYS)
-    hot, seen = materialise_measured(largest, keys=F.count("*"))
-    return HotKeys(key, F.broadcast(hot)) if seen["keys"] else None
+    hot, seen = materialise_measured(sizes.where("pieces > 1"), keys=F.count("*"))
+    return HotKeys(key, hot) if seen["keys"] else None

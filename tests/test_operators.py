@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from payoutlake.operators import neighbours
 from payoutlake.operators.checks import check_not_null
 from payoutlake.operators.graph import connected_groups, follow_chains
 from payoutlake.operators.joins import join_null_safe, salted_join
@@ -43,6 +44,15 @@ def test_hot_keys_get_pieces_in_proportion(spark):
     assert set(bag(hot.rows)) == {("hot", 25), (None, 7)}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_every_hot_key_is_split_and_no_broadcast_is_forced(spark, capsys):
+    rows = spark.range(160_000).selectExpr("least(id div 7, 12000) as key", "id as time", "1 as value")
+    hot = find_hot_keys(rows, ["key"])
+    assert bag(hot.rows, "pieces") == {(2,): 12_000, (12_667,): 1}
+    running_totals(rows, ["key"], ["time"], ["value"], hot).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.usefixtures("as_if_large")
 def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, how):
@@ -139,6 +149,21 @@ def test_graphs_may_be_empty(spark):
     assert not bag(follow_chains(nothing)) and not bag(connected_groups(nothing))
 
 
+def test_cells_stay_bounded_beyond_the_fan_out_of_one_level(spark, monkeypatch):
+    largest, search = [], neighbours._search
+
+    def measured_search(visitors, residents, *settings):
+        largest.append(max(bag(residents, "cell").values()))
+        return search(visitors, residents, *settings)
+
+    monkeypatch.setattr(neighbours, "_FAN_OUT", 3)
+    monkeypatch.setattr(neighbours, "_search", measured_search)
+    points = np.random.default_rng(2).normal(size=(2000, 2))
+    found = nearest_neighbours(frame(spark, "id int, vector array<double>", enumerate(points.tolist())), 2, 1, 40)
+    nearest = np.linalg.norm(points[:, None] - points, axis=2).argsort()[:, 1]
+    assert set(bag(found, "id", "neighbour")) == set(enumerate(nearest.tolist())) and max(largest) <= 80
+
+
 @pytest.mark.parametrize(("size", "cell_size"), [(1500, 100), (600, 25), (40, 3), (4, 1000), (1, 1000), (0, 1000)])
 def test_nearest_neighbours_are_exact(spark, size, cell_size):
     points = np.random.default_rng(1).standard_cauchy((size, 3))
