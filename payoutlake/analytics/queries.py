@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payoutlake.analytics import calendars, growth, identity, market, pages, splits, yields
+from payoutlake.analytics import backtests, calendars, growth, identity, market, pages, splits, yields
 from payoutlake.defaults import REPORT_DATE, REPORT_YEAR
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.gold import dividend_growth, payout_calendar, yield_history
+from payoutlake.layers.silver import cash_payments
 from payoutlake.sources.warehouse import Warehouse
 
 YEAR_END = date(REPORT_YEAR, 12, 31)
@@ -40,7 +41,7 @@ def cuts_and_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payer_lifecycle_events(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """The initiations, suspensions, resumptions and changes of frequency of regular dividends."""
-    return growth.lifecycle_events(Dataset(spark, data_dir).payments(), today)
+    return growth.lifecycle_events(cash_payments(Dataset(spark, data_dir).silver()), today)
 
 
 def compounder_screen(spark: SparkSession, data_dir: str, today: date = REPORT_DATE, count: int = 100) -> DataFrame:
@@ -49,6 +50,12 @@ def compounder_screen(spark: SparkSession, data_dir: str, today: date = REPORT_D
     return market.compounders(data.silver(), data.securities(), today, count)
 
 
+def grower_screen_backtest(spark: SparkSession, data_dir: str, last_day: date = YEAR_END) -> DataFrame:
+    """The monthly total-return index of the consistent growers, against that of all other payers."""
+    data = Dataset(spark, data_dir)
+    return backtests.grower_indexes(dividend_growth(data.silver()), data.closes(), last_day)
+
+
 def sector_growth_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's five-year growth against its sector, year by year."""
     data = Dataset(spark, data_dir)

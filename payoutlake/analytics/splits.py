@@ -32,7 +32,9 @@ def mismatched_splits(adjusted: DataFrame, leeway: float = 0.05) -> DataFrame:
     """The splits that only one side knows: 'unrecorded' ones, 'unadjusted' ones, and those with a 'different' ratio.
 
     `adjusted` comes from `split_adjusted`. Such a split shows as a step in the feed's adjustment over the recorded one.
-    The step must be larger than `leeway` and hold for two payments on each side, so a single faulty amount is none.
+    The step must be larger than `leeway` and have no other next to it, so a single faulty amount is none. Today's shares
+    need no adjusting, so the last payment has a step too, without a `next_ex_date`: that of the splits since. A step
+    after the very first payment could be a faulty amount, and counts only if a split is on record there.
     """
     series = Window.partitionBy("symbol").orderBy("ex_date")
     implied = F.col("dividend_raw").cast("double") / F.col("dividend_adj")
@@ -41,12 +43,13 @@ def mismatched_splits(adjusted: DataFrame, leeway: float = 0.05) -> DataFrame:
         "symbol",
         "ex_date",
         F.lead("ex_date").over(series).alias("next_ex_date"),
-        F.try_divide("implied", F.lead("implied").over(series)).alias("feed_ratio"),
-        F.try_divide("split_factor", F.lead("split_factor").over(series)).alias("recorded_ratio"),
+        F.try_divide("implied", F.lead("implied", default=1.0).over(series)).alias("feed_ratio"),
+        F.try_divide("split_factor", F.lead("split_factor", default=1.0).over(series)).alias("recorded_ratio"),
     )
     in_feed, on_record = F.log("feed_ratio"), F.log("recorded_ratio")
     compared = steps.withColumn("differs", F.abs(in_feed - on_record) > leeway)
-    is_lone = F.col("differs") & ~F.lag("differs").over(series) & ~F.lead("differs").over(series)
+    follows_doubt = F.coalesce(F.lag("differs").over(series), F.abs(on_record) <= leeway)
+    is_lone = F.col("differs") & ~follows_doubt & ~F.lead("differs", default=False).over(series)
     finding = F.when(F.abs(on_record) <= leeway, "unrecorded").when(F.abs(in_feed) <= leeway, "unadjusted")
     lasting = compared.withColumn("is_lone", is_lone).where("is_lone")
     return lasting.select(*steps.columns, finding.otherwise("different").alias("finding"))

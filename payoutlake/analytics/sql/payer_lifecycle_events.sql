@@ -1,7 +1,8 @@
 WITH regular AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ex_date) AS nth
-    FROM $payments
+    FROM $silver_full_refresh
     WHERE frequency_days IS NOT NULL AND ex_date <= DATE '2026-01-01'
+        AND symbol IS NOT NULL AND ex_date <> DATE '1970-01-01' AND dividend_adj > 0
 ),
 pairs AS (
     SELECT this, next, coalesce(next.ex_date, DATE '2026-01-01') - this.ex_date > 3 * this.frequency_days AS is_break

@@ -74,6 +74,9 @@ RANKING = (
     "_source",
 )
 
+# What the feed sends for a date that it doesn't know.
+FILLER_DATE = date(1970, 1, 1)
+
 # The watermark of a table without any ingest time.
 EARLIEST_WATERMARK = date(1900, 1, 1)
 
@@ -132,6 +135,14 @@ def payments(silver: DataFrame) -> DataFrame:
     return unflagged(silver).dropna(subset=[*KEY, "dividend_adj"])
 
 
+def cash_payments(silver: DataFrame) -> DataFrame:
+    """The rows that show a payer to have paid: a positive amount on a real ex-date, flagged or not.
+
+    The flag covers every record from before a split, so `payments` can't tell when a history begins or pauses.
+    """
+    return silver.where(F.col("symbol").isNotNull() & (F.col("ex_date") != FILLER_DATE) & (F.col("dividend_adj") > 0))
+
+
 def since_earliest(silver: DataFrame, others: DataFrame, day: Column | str) -> DataFrame:
     """The rows whose ex-date is after the earliest `day` of `others`.
 

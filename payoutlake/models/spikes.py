@@ -17,8 +17,13 @@ MIN_MULTIPLE_OFF_CYCLE = 1.2
 # A payment is out of turn if a neighbour is nearer than this share of the regular interval.
 OFF_CYCLE_SHARE = 0.6
 
-# An amount is a slip if it exceeds by this factor what its yield, or without one its neighbours, would have it be.
+# An amount is a slip if it exceeds by this factor what its yield, or without one its neighbours, would have it be,
+# and if the logarithm of its multiple of the usual amount is this near to a whole number.
 SLIP_FACTOR = 20
+SLIP_LEEWAY = 0.15
+
+# A special dividend has displaced a regular one if its neighbours are so many regular intervals apart.
+DISPLACING_GAP = 1.5
 
 
 def with_spikes(payments: DataFrame) -> DataFrame:
@@ -46,7 +51,11 @@ def with_spikes(payments: DataFrame) -> DataFrame:
     off_cycle = F.least("_days_before", "_days_after") < F.col("frequency_days") * OFF_CYCLE_SHARE
     is_enclosed = F.col("_days_before").isNotNull() & F.col("_days_after").isNotNull()
     needed = F.when(off_cycle, MIN_MULTIPLE_OFF_CYCLE).when(~off_cycle & is_enclosed, MIN_MULTIPLE)
-    is_slip = multiple > F.greatest(yield_multiple, F.lit(1)) * SLIP_FACTOR
+    is_slip = (
+        (multiple > F.greatest(yield_multiple, F.lit(1)) * SLIP_FACTOR)
+        & (F.abs(F.log10(multiple) - F.round(F.log10(multiple))) <= SLIP_LEEWAY)
+        & ~(_is_labelled_special() & yield_multiple.isNull())
+    )
     verdicts = {
         "multiple": F.round(multiple, 4),
         "off_cycle": off_cycle,
@@ -63,13 +72,33 @@ def special_dividends(payments: DataFrame) -> DataFrame:
 
 def unit_slips(payments: DataFrame) -> DataFrame:
     """The amounts that are too large by a power of ten, with where they came from and what they should have been."""
-    power = F.round(F.log10("multiple"))
-    repaired = (F.col("dividend_adj") / F.pow(10, power).cast("decimal(13,0)")).cast(AMOUNT)
-    slips = with_spikes(payments).where("spike = 'slip'")
-    return slips.select(*KEY, "dividend_adj", "usual_amount", repaired.alias("likely_amount"), "_source", "_batch_id")
+    slips = with_spikes(payments).where("spike = 'slip'").withColumn("likely_amount", _likely_amount())
+    return slips.select(*KEY, "dividend_adj", "usual_amount", "likely_amount", "_source", "_batch_id")
 
 
 def regular_payments(payments: DataFrame) -> DataFrame:
-    """`payments` without special dividends, whether labelled as such or not, and without slips."""
-    is_regular = F.col("spike").isNull() & ~F.col("frequency").eqNullSafe("Special")
-    return with_spikes(payments).where(is_regular).select(*payments.columns)
+    """`payments` without special dividends, whether labelled as such or not, and with slips at their likely amount.
+
+    Growth looks back by counting rows, so every regular turn must keep one. Silver has a single row per ex-date; where
+    a special dividend has displaced the regular one, its row stays, with the amount of its neighbours if they agree and
+    otherwise with none.
+    """
+    series = Window.partitionBy("symbol").orderBy("ex_date")
+    mended = F.when(F.col("spike") == "slip", _likely_amount()).otherwise(F.col("dividend_adj"))
+    is_special = F.col("spike").eqNullSafe("special") | _is_labelled_special()
+    gap = F.datediff(F.lead("ex_date").over(series), F.lag("ex_date").over(series))
+    stand_ins = {name: F.lag(name).over(series) for name in ("dividend_adj", "frequency", "frequency_days")}
+    stays = ~is_special | (gap >= stand_ins["frequency_days"] * DISPLACING_GAP)
+    earlier = stand_ins["dividend_adj"]
+    stand_ins["dividend_adj"] = F.when(earlier == F.lead("dividend_adj").over(series), earlier)
+    regular = {name: F.when(is_special, value).otherwise(F.col(name)) for name, value in stand_ins.items()}
+    judged = with_spikes(payments).withColumn("dividend_adj", mended).withColumns({"_stays": stays, **regular})
+    return judged.where("_stays").select(*payments.columns)
+
+
+def _is_labelled_special() -> Column:
+    return F.col("frequency").eqNullSafe("Special")
+
+
+def _likely_amount() -> Column:
+    return (F.col("dividend_adj") / F.pow(10, F.round(F.log10("multiple"))).cast("decimal(13,0)")).cast(AMOUNT)

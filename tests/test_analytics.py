@@ -5,10 +5,12 @@ from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
-from payoutlake.analytics import calendars, growth, market, splits, yields
+import pytest
+
+from payoutlake.analytics import backtests, calendars, growth, market, splits, yields
 from payoutlake.layers.dataset import Dataset
-from payoutlake.layers.gold import payout_calendar
-from payoutlake.layers.silver import unflagged
+from payoutlake.layers.gold import dividend_growth, payout_calendar
+from payoutlake.layers.silver import cash_payments, unflagged
 from payoutlake.sources.inputs import SCHEMAS
 from tests.rows import bag, column, day, dicts, frame, record, series, typed
 
@@ -73,6 +75,42 @@ def test_a_split_known_to_one_side_is_found_and_a_faulty_amount_is_not(spark):
     assert set(found) == {("UNRECORDED", 2, 1, "unrecorded"), ("UNADJUSTED", 1, 2, "unadjusted")}
 
 
+def test_a_split_around_the_last_payment_is_found(spark):
+    declared = {"AFTER": "3333", "BEFORE": "2221", "FAULTY": "1112", "FIRST": "2111", "RECORDED": "1111"}
+    rows = [
+        {**row, "dividend": amount}
+        for symbol, amounts in declared.items()
+        for row, amount in zip(series([1] * 4, symbol), amounts, strict=True)
+    ]
+    recorded = frame(spark, SCHEMAS["share_splits"], [("RECORDED", day("2020-01-01"), 4, 1)])
+    found = splits.mismatched_splits(splits.split_adjusted(typed(spark, *rows), recorded))
+    assert set(bag(found.drop("ex_date"))) == {
+        ("AFTER", None, 3, 1, "unrecorded"),
+        ("BEFORE", day("2015-10-05"), 2, 1, "unrecorded"),
+        ("RECORDED", None, 1, 4, "unadjusted"),
+    }
+
+
+def test_a_lifecycle_includes_payments_before_a_split_but_not_the_filler_date(spark):
+    before_the_split, after = series([1] * 4, start="2020-01-01", dividend="2"), series([1] * 2, start="2021-01-01")
+    later = [record(date="2024-01-01"), record(date="2024-03-01", frequency="Annual"), record(date="1970-01-01")]
+    events = growth.lifecycle_events(cash_payments(typed(spark, *before_the_split, *after, *later)), day("2026-01-01"))
+    assert sorted(bag(events, "event_date", "event")) == [
+        (day("2020-01-01"), "initiated"),
+        (day("2021-07-02"), "suspended"),
+        (day("2024-01-01"), "resumed"),
+        (day("2024-03-01"), "changed_frequency"),
+    ]
+
+
+def test_an_index_chains_its_years_and_keeps_a_stale_price(spark):
+    paid = typed(spark, *(record(date=date, amount=1) for date in ("2022-12-30", "2023-02-28", "2024-01-31")))
+    prices = {"2022-12-01": 7, "2022-12-30": 10, "2023-12-29": 20}
+    closes = frame(spark, SCHEMAS["close_prices"], [("AAA", day(date), Decimal(prices[date])) for date in prices])
+    index = backtests.grower_indexes(dividend_growth(paid), closes, day("2024-01-31"))
+    assert column(index, "index_level", "month_end") == pytest.approx([100, *[110] * 10, 210, 210 * 1.05])
+
+
 def test_yield_quantiles_are_real_values_of_about_the_right_rank(spark, medium_dir):
     silver, groups = Dataset(spark, medium_dir).silver(), defaultdict(list)
     for row in dicts(unflagged(silver).dropna(subset=["ex_date", "yield_pct"])):

@@ -110,6 +110,14 @@ def test_segments_are_tight_and_repeatable(payments):
     assert answers(again, "segment") == answers(segmented, "segment")
 
 
+def test_a_profile_by_hand_and_a_fit_in_several_tasks(spark, payments):
+    rows = [record("A", "2020-03-01", 1), *series([1, 1], "A", "2025-01-10"), record("B", "2020-03-01", 100)]
+    profiles = dicts(peers.payer_profiles(typed(spark, *rows, record("B", "2025-03-01", 1)), 2025).orderBy("symbol"))
+    figures = [row[name] for row in profiles for name in peers.PROFILE]
+    assert figures == pytest.approx([math.log(2), math.log(2) / 5, math.log(2), 0, -0.5, 0])
+    assert len(bag(peers.segments(peers.payer_profiles(payments, 2025), starts=1).select(F.spark_partition_id()))) == 8
+
+
 def test_identical_payers_share_a_segment(spark):
     rows = [record(symbol, f"{year}-03-01") for symbol in "ABC" for year in (2020, 2025)]
     segmented = peers.segments(peers.payer_profiles(typed(spark, *rows, record("YOUNG", "2025-03-01")), 2025))
@@ -135,3 +143,20 @@ def test_a_spike_is_special_or_a_slip_by_its_yield_and_a_step_is_neither(spark):
     assert list(bag(spikes.unit_slips(payments), "dividend_adj", "likely_amount")) == [(100, 1)]
     growth = dividend_growth(spikes.regular_payments(payments))
     assert column(growth.where("qoq_growth_pct != 0"), "qoq_growth_pct") == [100, 100]
+
+
+def test_a_steady_grower_shows_its_rate_despite_a_slip_and_specials(spark):
+    rows = series([Decimal("1.1") ** (quarter // 4) for quarter in range(20)])
+    rows[6] |= dict.fromkeys(["adjDividend", "dividend"], "110")
+    rows[9] |= dict.fromkeys(["adjDividend", "dividend"], "5") | {"frequency": "Special"}
+    rows[14] |= dict.fromkeys(["adjDividend", "dividend"], "4") | {"yield": "0.03"}
+    extra = record(date="2016-02-01", amount=3, frequency="Special")
+    growth = dividend_growth(spikes.regular_payments(typed(spark, *rows, extra)))
+    assert column(growth, "yoy_growth_pct") == [None] * 4 + [10] * 16
+
+
+@pytest.mark.parametrize(("amount", "frequency", "slips"), [(25, "Quarterly", 0), (100, "Special", 0), (100, "Quarterly", 1)])
+def test_without_a_yield_only_an_unlabelled_power_of_ten_is_a_slip(spark, amount, frequency, slips):
+    rows = series([1, 1, 1, amount, 1, 1], ratio=None)
+    rows[3]["frequency"] = frequency
+    assert spikes.unit_slips(typed(spark, *rows)).count() == slips

@@ -10,7 +10,7 @@ from payoutlake.portfolio import exposure, holdings, income, queries, returns
 from payoutlake.sources.inputs import SCHEMAS
 from payoutlake.sqltext import statement
 from tests.compare import run_sql
-from tests.rows import bag, day, dicts, frame, record, series, typed
+from tests.rows import bag, day, dicts, frame, landed, record, series, typed
 
 
 def trades(spark, *entries):
@@ -103,3 +103,12 @@ def test_purchase_returns_discount_the_receipts_to_the_price(spark, market):
         )
         assert worth == pytest.approx(float(trade["trade_price"]), rel=1e-10)
     assert not found
+
+
+def test_the_exposure_report_uses_last_years_totals(spark, tmp_path):
+    paid = [*series([1] * 8, "AAA", "2024-01-10"), *series([3] * 2, "BBB", "2025-01-10"), record("OLD", "2024-05-01")]
+    held = [(number, 1, symbol, day("2025-06-01"), 10, None) for number, symbol in enumerate([" aaa", "BBB", "OLD"])]
+    landed(spark, *paid).write.parquet(f"{tmp_path}/raw_dividends.parquet")
+    frame(spark, SCHEMAS["portfolio_trades"], held).write.parquet(f"{tmp_path}/portfolio_trades.parquet")
+    (row,) = bag(queries.portfolio_income_exposure(spark, str(tmp_path)))
+    assert row == (1, 2, 100, "BBB", 0.6, pytest.approx(100**2 / (40**2 + 60**2)), 0, 0)
