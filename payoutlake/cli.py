@@ -17,6 +17,8 @@ from payoutlake.plans.summaries import control_totals, partition_totals
 from payoutlake.reports import REPORTS, parameters
 from payoutlake.session import build_session
 from payoutlake.sources import inputs
+from payoutlake.sources.catalog import data_dictionary, publish
+from payoutlake.sources.scratch import materialise
 from payoutlake.sources.warehouse import DIVIDEND_GROWTH, GOLD_TABLES, YIELD_HISTORY, Warehouse
 from payoutlake.streaming import ingest, monitors, notices
 
@@ -51,12 +53,13 @@ def _refresh(options: argparse.Namespace) -> None:
         options.full_refresh,
         options.strict,
         options.exclude_source,
+        options.catalog_schema,
     )
 
 
 def _test(options: argparse.Namespace) -> None:
     """Run the not-null tests on bronze, and exit with an error if one fails."""
-    results = report_bronze_tests(_warehouse(options).bronze.read())
+    results = report_bronze_tests(_warehouse(options, read_only=True).bronze.read())
     if failed := [result.column_name for result in results if not result.passed]:
         raise SystemExit(f"bronze has nulls in {', '.join(failed)}")
 
@@ -94,18 +97,18 @@ def _export_pages(options: argparse.Namespace) -> None:
     """Write one JSON document per symbol, and print their folder."""
     warehouse = _warehouse(options)
     securities = Dataset(warehouse.spark, options.data).securities()
-    print(*export_pages(warehouse.silver.read(), securities, options.today, warehouse).live_folders())
+    print(export_pages(warehouse.silver.read(), securities, options.today, warehouse).path)
 
 
 def _status(options: argparse.Namespace) -> None:
     """Show the control totals of the tables, or of the partitions of bronze and silver."""
-    totals = (partition_totals if options.partitions else control_totals)(_warehouse(options))
+    totals = (partition_totals if options.partitions else control_totals)(_warehouse(options, read_only=True))
     totals.orderBy(*totals.columns).show(options.rows, truncate=False)
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Show the result of a SQL statement over the tables of the warehouse."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, read_only=True)
     warehouse.create_views()
     warehouse.spark.sql(options.statement).show(options.rows)
 
@@ -115,18 +118,18 @@ def _compact(options: argparse.Namespace) -> None:
     _warehouse(options).table(options.table).compact()
 
 
-def _folders(options: argparse.Namespace) -> None:
-    """List the folders that make up a table, or those that no longer do."""
-    table = _warehouse(options).table(options.table)
-    for folder in table.stale_folders() if options.stale else table.live_folders():
-        print(folder)
+def _publish(options: argparse.Namespace) -> None:
+    """Create or update the five tables in a catalog schema, and show their data dictionary."""
+    warehouse = _warehouse(options, read_only=True)
+    publish(warehouse, options.schema)
+    data_dictionary(warehouse.spark, options.schema).show(options.rows)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from a folder of arriving files."""
     warehouse, fixed_inputs = _warehouse(options), ()
     if options.job == "restatements":
-        fixed_inputs = (warehouse.silver.read(),)
+        fixed_inputs = (materialise(warehouse.silver.read().select(*notices.HELD_COLUMNS)),)
     elif options.job == "holders":
         fixed_inputs = (Dataset(warehouse.spark, options.data or options.target).trades(), options.today)
     schema = inputs.SCHEMAS[inputs.MESSAGES if options.job == "messages" else inputs.LANDING]
@@ -157,8 +160,8 @@ def _reports(options: argparse.Namespace) -> None:
         print(f"{name}({', '.join(parameters(name))})\n    {report.__doc__}")
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.target)
+def _warehouse(options: argparse.Namespace, read_only: bool = False) -> Warehouse:
+    return Warehouse(build_session(), options.target, read_only=read_only)
 
 
 def _landed(options: argparse.Namespace) -> DataFrame:
@@ -196,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--layers", nargs="+", choices=LAYERS + GOLD_TABLES, default=LAYERS)
     added.add_argument("--full-refresh", action="store_true", help="rebuild bronze and silver from the landing table")
     added.add_argument("--strict", action="store_true", help="fail on a date or number that can't be read")
+    added.add_argument("--catalog-schema", help="a catalog schema in which to publish the tables by name")
     command("test", _test, target)
 
     command("append-missing", _append_missing, source, target)
@@ -211,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     command("status", _status, target, rows).add_argument("--partitions", action="store_true")
     command("sql", _sql, target, rows).add_argument("statement")
     command("compact", _compact, table, target)
-    command("folders", _folders, table, target).add_argument("--stale", action="store_true")
+    command("publish", _publish, target, rows).add_argument("schema")
 
     added = command("stream", _stream, target, today)
     added.add_argument("job", choices=STREAMS)

@@ -1,7 +1,8 @@
 """Taking fields out of JSON text without changing them.
 
 Spark's own JSON functions read numbers as doubles, so 0.2400 would land as 0.24, and they overlook whatever follows
-the first value. A lossless landing table can accept neither.
+the first value. A lossless landing table can accept neither. So ordinary payloads are checked and read by patterns, in
+the JVM, and only the others are parsed in Python.
 """
 
 import json
@@ -9,31 +10,48 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payoutlake.functions.shipping import shipped
 
 _SEPARATORS = re.compile(r"[\s,:]*")
 
+# An ordinary payload is one flat object without escapes. Each member takes stack, so it has at most 101.
+_SPACE, _STRING = r"[ \t\r\n]*+", r'"[^"\\\x00-\x1f]*+"'
+_VALUE = rf"(?:{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)"
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SPACE}{_VALUE}{_SPACE}"
+_ORDINARY = rf"\A{_SPACE}\{{{_MEMBER}(?:,{_MEMBER}){{0,100}}+\}}{_SPACE}\z"
 
-def json_fields(text: Column, names: Sequence[str]) -> Column:
-    """The array of the named top-level fields, or null unless `text` is exactly one JSON object.
+
+def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """`rows` with `fields`, the array of the named top-level fields, or null unless `column` is exactly one JSON object.
 
     A string gives its content, null or an absent field gives null, and anything else gives its text as written. Of a
-    repeated name the last counts.
+    repeated name the last counts. `rows` are read twice.
     """
 
     @F.arrow_udf("array<string>")
-    def read(texts: pa.Array) -> pa.Array:
+    def parse(texts: pa.Array) -> pa.Array:
         return pa.array([read_fields(text, names) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    return read(text)
+    def match(name: str) -> Column:
+        values = F.regexp_extract_all(column, F.lit(rf'"\Q{name}\E"{_SPACE}:{_SPACE}({_VALUE})'))
+        return F.btrim(F.nullif(F.try_element_at(values, F.lit(-1)), F.lit("null")), F.lit('"'))
+
+    # A condition around the Python function wouldn't keep any row from being sent to it.
+    ordinary = rows.where(is_ordinary(F.col(column))).withColumn("fields", F.array(*map(match, names)))
+    return ordinary.union(rows.where(~is_ordinary(F.col(column))).withColumn("fields", parse(column)))
+
+
+def is_ordinary(text: Column) -> Column:
+    """Whether a payload is read without Python. Never null."""
+    return text.isNotNull() & text.rlike(_ORDINARY)
 
 
 @shipped
 def read_fields(text: str | None, names: Sequence[str]) -> list[bytes | None] | None:
-    """`json_fields` for one text, as UTF-8. An escape that stands for no character becomes a question mark."""
+    """The fields of one text, as UTF-8. An escape that stands for no character becomes a question mark."""
     try:
         members = json.loads(text or "", parse_int=str, parse_float=str, parse_constant=_refuse)
     except (ValueError, RecursionError):

@@ -36,7 +36,7 @@ class Dataset:
 
     def silver(self) -> DataFrame:
         """The stored silver table if the folder is also a warehouse, else silver as derived from the landing table."""
-        stored = Warehouse(self.spark, self.path).silver
+        stored = Warehouse(self.spark, self.path, read_only=True).silver
         return stored.read() if stored.exists() else build_silver(self.landed())
 
     def payments(self) -> DataFrame:

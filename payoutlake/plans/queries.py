@@ -15,7 +15,9 @@ from payoutlake.operators.checks import check_not_null
 from payoutlake.plans import repairs
 from payoutlake.plans.refresh import load_bronze, load_gold, load_silver, refresh
 from payoutlake.plans.summaries import control_totals
+from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.inputs import LEGACY_LANDING
+from payoutlake.sources.scratch import materialise
 from payoutlake.sources.warehouse import (
     DIVIDEND_GROWTH,
     GOLD_STAMP,
@@ -44,6 +46,14 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, today: date = NEXT_RU
     return control_totals(warehouse)
 
 
+def publish_catalog_tables(spark: SparkSession, data_dir: str, schema: str = "payoutlake_dry_run") -> DataFrame:
+    """The data dictionary of the five tables, after a first run and a scheduled one have published them by name."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    refresh(data.landed(), warehouse, REPORT_DATE, catalog_schema=schema)
+    refresh(data.landed_with_delivery(), warehouse, NEXT_RUN_DATE, catalog_schema=schema)
+    return materialise(data_dictionary(spark, schema))
+
+
 def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after its first load: every landed row, unchanged."""
     return _bronze_after(spark, Dataset(spark, data_dir).landed()).bronze.read()
@@ -132,8 +142,8 @@ def gold_refresh_changed_symbols(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     warehouse = _with_silver(data)
     load_gold(warehouse, tables=[DIVIDEND_GROWTH])
-    repairs.merge_late_rows(data.delivery(), warehouse.silver)
-    repairs.refresh_changed_symbols(warehouse, DIVIDEND_GROWTH)
+    merged = repairs.merge_late_rows(data.delivery(), warehouse.silver)
+    repairs.refresh_changed_symbols(warehouse, DIVIDEND_GROWTH, merged)
     return warehouse.table(DIVIDEND_GROWTH).read().drop(GOLD_STAMP)
 
 

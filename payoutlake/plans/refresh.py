@@ -17,6 +17,7 @@ from payoutlake.layers.gold import dividend_growth, payout_calendar, yield_histo
 from payoutlake.layers.silver import KEY, build_silver, changed_since_watermark, high_watermark
 from payoutlake.operators.checks import check_not_null
 from payoutlake.parallel import side_by_side
+from payoutlake.sources.catalog import publish
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
 from payoutlake.sources.warehouse import (
@@ -42,13 +43,14 @@ def refresh(
     full_refresh: bool = False,
     strict: bool = False,
     excluded_sources: Collection[str] = (),
+    catalog_schema: str | None = None,
 ) -> list[Row]:
     """Bring the chosen layers of `target`, or single gold tables, up to date with the landing table `source`.
 
     `today` is the day from which the calendar projects, by default the run date. `full_refresh` rebuilds bronze and
     silver instead of adding to them, and `strict` fails on a value that can't be read. Rows of `excluded_sources`
-    land in bronze but go no further. Returns the results of bronze's not-null tests, which are also logged; a failed
-    test doesn't stop the run.
+    land in bronze but go no further. With `catalog_schema`, the tables are published there by name. Returns the
+    results of bronze's not-null tests, which are also logged; a failed test doesn't stop the run.
     """
     if unknown := set(layers) - {*LAYERS, *GOLD_TABLES}:
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS + GOLD_TABLES}")
@@ -62,6 +64,8 @@ def refresh(
             load_silver(without_sources(bronze, excluded_sources), target.silver, full_refresh, strict)
     if gold_tables := [name for name in GOLD_TABLES if "gold" in layers or name in layers]:
         load_gold(target, today, gold_tables)
+    if catalog_schema:
+        publish(target, catalog_schema)
     return results
 
 
@@ -101,7 +105,7 @@ def load_gold(warehouse: Warehouse, today: date | None = None, tables: Collectio
     silver = warehouse.silver.read().repartitionByRange("symbol")
 
     def load(name: str) -> None:
-        warehouse.table(name).overwrite(gold_rows(name, silver, today).sortWithinPartitions(*KEY))
+        warehouse.table(name).overwrite(gold_rows(name, silver, today))
 
     side_by_side(warehouse.spark, *(partial(load, name) for name in tables))
 

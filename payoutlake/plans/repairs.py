@@ -10,7 +10,7 @@ from payoutlake.operators.ranking import best_per_key
 from payoutlake.plans.refresh import gold_rows, stamped
 from payoutlake.sources.merge import merge_into, stage
 from payoutlake.sources.scratch import materialise
-from payoutlake.sources.table import Progress, Table
+from payoutlake.sources.table import SYMBOL_RANGE, Partitions, Progress, Table
 from payoutlake.sources.warehouse import GOLD_STAMP, PAYOUT_CALENDAR, SILVER_STAMP, Warehouse
 
 
@@ -19,22 +19,23 @@ def append_missing_rows(delivery: DataFrame, bronze: Table) -> DataFrame:
 
     Once a row without a batch id is in bronze, appending by batch takes nothing more, and this job has to take over.
     """
-    bronze.append(build_bronze(missing_rows(delivery, bronze.read())))
-    return bronze.last_written()
+    added = materialise(build_bronze(missing_rows(delivery, bronze.read())))
+    bronze.append(added)
+    return added
 
 
-def merge_late_rows(delivery: DataFrame, silver: Table, progress: Progress | None = None) -> None:
+def merge_late_rows(delivery: DataFrame, silver: Table, progress: Progress | None = None) -> Partitions | None:
     """Let every delivered row compete with the stored row of its key, whatever its batch or ingest time.
 
     Null keys match, so the outcome is that of a full rebuild, in whatever pieces and order deliveries come. A stored
-    row that is merely sent again keeps its load stamp.
+    row that is merely sent again keeps its load stamp. Returns the partitions rewritten, or None if silver is new.
     """
 
     def compete(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         challenged, others = split_by_match(stored, delivered, KEY)
         return best_per_key(challenged.unionByName(delivered), KEY, [*best_first(), SILVER_STAMP]).unionByName(others)
 
-    merge_into(silver, stamped(build_silver(delivery), SILVER_STAMP), compete, progress)
+    return merge_into(silver, stamped(build_silver(delivery), SILVER_STAMP), compete, progress)
 
 
 def replay_years(bronze: DataFrame, silver: Table, first_year: int, last_year: int) -> None:
@@ -42,7 +43,8 @@ def replay_years(bronze: DataFrame, silver: Table, first_year: int, last_year: i
     # Comparing the text lets the scan drop the other years before anything is parsed.
     candidates = bronze.where(F.col("date").between(f"{first_year:04d}-01-01", f"{last_year:04d}-12-31"))
     rebuilt = build_silver(candidates).where(F.col("ex_year").between(first_year, last_year))
-    silver.replace_partitions(stamped(rebuilt, SILVER_STAMP), range(first_year, last_year + 1))
+    years = Partitions(["ex_year"], [(year,) for year in range(first_year, last_year + 1)])
+    silver.replace_partitions(stamped(rebuilt, SILVER_STAMP), years)
 
 
 def retract_source(bronze: DataFrame, silver: Table, source: str) -> DataFrame:
@@ -52,10 +54,10 @@ def retract_source(bronze: DataFrame, silver: Table, source: str) -> DataFrame:
     later runs should exclude the source if its records are not to come back.
     """
     faulty = silver.read().where(F.col("_source") == source)
-    withdrawn, years = stage(silver, faulty.select(*KEY, "ex_year", "dividend_adj", "_batch_id"))
+    withdrawn, touched = stage(silver, faulty.select(*KEY, "ex_year", "dividend_adj", "_batch_id"))
     rivals = join_null_safe(clean_and_cast(without_sources(bronze, [source])), withdrawn.select(*KEY), KEY, "left_semi")
     successors = materialise(stamped(enrich(best_per_key(rivals, KEY, best_first())), SILVER_STAMP))
-    silver.replace_partitions(without_sources(silver.read(years), [source]).unionByName(successors), years)
+    silver.replace_partitions(without_sources(silver.read(touched), [source]).unionByName(successors), touched)
 
     replacements = successors.select(*KEY, F.struct("dividend_adj", "_source", "_batch_id").alias("new"))
     return join_null_safe(withdrawn, replacements, KEY, "left").select(
@@ -69,15 +71,19 @@ def retract_source(bronze: DataFrame, silver: Table, source: str) -> DataFrame:
     )
 
 
-def refresh_changed_symbols(warehouse: Warehouse, name: str) -> None:
-    """Bring the yield or growth table up to date, recomputing the symbols that changed and carrying over the rest."""
+def refresh_changed_symbols(warehouse: Warehouse, name: str, merged: Partitions | None = None) -> None:
+    """Bring the yield or growth table up to date, recomputing the symbols that changed and carrying over the rest.
+
+    Only the ranges of symbols with a change are rewritten. Given the partitions of silver that were `merged` since the
+    table was last up to date, no other range is even read.
+    """
     if name == PAYOUT_CALENDAR:
         raise ValueError("the calendar changes with the day for all symbols, so it has to be rebuilt")
-    silver, gold = warehouse.silver.read(), warehouse.table(name).read()
-    changed = materialise(changed_symbols(silver, gold))
-    kept = join_null_safe(gold, changed, ["symbol"], "left_anti")
-    rebuilt = gold_rows(name, join_null_safe(silver, changed, ["symbol"], "left_semi"))
-    warehouse.table(name).overwrite(kept.unionByName(rebuilt).sortWithinPartitions(*KEY))
+    table, suspects = warehouse.table(name), merged and merged.by(SYMBOL_RANGE)
+    changed, ranges = stage(table, changed_symbols(warehouse.silver.read(suspects), table.read(suspects)))
+    kept = join_null_safe(table.read(ranges), changed, ["symbol"], "left_anti")
+    rebuilt = gold_rows(name, join_null_safe(warehouse.silver.read(ranges), changed, ["symbol"], "left_semi"))
+    table.replace_partitions(kept.unionByName(rebuilt).repartitionByRange("symbol"), ranges)
 
 
 def changed_symbols(silver: DataFrame, gold: DataFrame) -> DataFrame:

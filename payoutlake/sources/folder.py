@@ -1,6 +1,7 @@
 """Small files and listings on whatever file system the session can reach."""
 
-import uuid
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -11,47 +12,59 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._path = self._java("org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._path.getFileSystem(self._settings)
         self._made_here = False
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder, sorted; none if it doesn't exist."""
-        if not self._files.exists(self._path):
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+    def qualified(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The paths below the folder that match `pattern`, sorted; none if it doesn't exist."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._path.toString())
+        matches = self._files.globStatus(self._java("org.apache.hadoop.fs.Path")(f"{literal}/{pattern}"))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         # Fetched as one text, since going through a Java array takes several calls per entry.
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.splitlines())
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def read_text(self, name: str) -> str | None:
+        """The content of a small text file, or None if there is none."""
+        if not self._files.exists(self._child(name)):
+            return None
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new text file appear whole or not at all. Fails if the name is taken."""
-        draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by another job")
+    def write_text(self, name: str, text: str) -> None:
+        """Give a small text file its content, whole or not at all, the way Spark writes a stream's checkpoints."""
+        self._files.mkdirs(self._path)
+        manager = self._java("org.apache.spark.sql.execution.streaming.checkpointing.CheckpointFileManager")
+        stream = manager.create(self._path, self._settings).createAtomic(self._child(name), True)
+        stream.write(text.encode())
+        stream.close()
+
+    def move(self, names: Iterable[str], target: "Folder") -> None:
+        """Move files to the same places below `target`."""
+        for name in names:
+            self._files.mkdirs(target._child(name).getParent())
+            if not self._files.rename(self._child(name), target._child(name)):
+                raise OSError(f"{name} could not be moved to {target._path.toString()}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the Spark application ends."""
+    def create(self, temporary: bool = False) -> None:
+        """Create the folder, which must be new. A `temporary` one is removed when the Spark application ends."""
         if self._files.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        if temporary:
+            self._files.deleteOnExit(self._path)
         self._made_here = True
 
     def release(self) -> None:
-        """Remove the folder now rather than at the end. Only one that this object created can be removed."""
+        """Remove the folder. Only one that this object created can be removed."""
         if not self._made_here:
             raise PermissionError(f"{self._path.toString()} was not created here")
         self._files.delete(self._path, True)

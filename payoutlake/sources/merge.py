@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from payoutlake.operators.joins import join_null_safe
 from payoutlake.sources.scratch import materialise_measured
-from payoutlake.sources.table import Progress, Table, conform
+from payoutlake.sources.table import Partitions, Progress, Table, conform
 
 
-def stage(table: Table, changes: DataFrame) -> tuple[DataFrame, list]:
+def stage(table: Table, changes: DataFrame) -> tuple[DataFrame, Partitions]:
     """Compute `changes` once, and tell which of the table's partitions they fall into."""
-    # Wrapped in a struct, the null partition is collected too.
-    staged, seen = materialise_measured(changes, partitions=F.collect_set(F.struct(table.partition_by)))
-    return staged, [value for (value,) in seen["partitions"]]
+    staged, seen = materialise_measured(changes, partitions=table.partitions_of())
+    return staged, Partitions(table.layout, seen["partitions"])
 
 
 def merge_into(
@@ -22,18 +21,19 @@ def merge_into(
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     progress: Progress | None = None,
-) -> None:
+) -> Partitions | None:
     """Replace the partitions that `changes` fall into by `combine(their stored rows, changes)`.
 
     Other partitions are neither read nor written, so the partition of a row must follow from its key. A table that
-    doesn't exist yet is created from `changes`.
+    doesn't exist yet is created from `changes`. Returns the partitions replaced, or None for the whole of a new table.
     """
     if not table.exists():
         table.overwrite(changes, progress)
-        return
+        return None
     staged, partitions = stage(table, changes)
     stored = conform(table.read(partitions), staged.schema)
     table.replace_partitions(combine(stored, staged), partitions, progress)
+    return partitions
 
 
 def upsert(

@@ -18,7 +18,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the Spark application."""
     path = f"{_shared_root(spark).rstrip('/')}/payoutlake-{uuid.uuid4().hex}"
     folder = Folder(spark, path)
-    folder.create_temporary()
+    folder.create(temporary=True)
     _made_in_scope.get([]).append(folder)
     return path
 

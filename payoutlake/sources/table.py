@@ -1,33 +1,34 @@
-"""A stored table whose writes count whole or not at all.
+"""A table as a plain folder of files, which any Spark reader can open, and whose writes survive being stopped.
 
-Spark moves the files of a write into place one by one, so a job that is stopped then leaves half a batch behind,
-which the next run would take for done. Here Spark writes each change to a fresh folder, and only afterwards does a
-small commit file name the folders that now make up the table:
+Spark puts the files of a write into place one by one, so a job that is stopped then leaves half a change behind. A
+change is therefore staged beside the table, marked as complete, and only then published, in a way that can be repeated.
+Whoever opens the table next and finds the mark publishes it again:
 
-    silver_dividends/write=3fa9.../ex_year=2024/part-....parquet
-    silver_dividends/write=c07e.../ex_year=2025/part-....parquet
-    silver_dividends/_commits/0000000002.json
+    silver_dividends/ex_year=2025/symbol_range=2/part-....parquet
+    _silver_dividends/state.json
 
-So a stopped job leaves the table as it was, a job may read the table that it writes, and a change of columns
-rewrites no data. Nothing is ever deleted; `stale_folders` lists what a retention policy may remove. A table takes
-one writer at a time.
+Old rows go only by Spark's own overwrite, and only from a folder that a table was created in. A table takes one writer
+at a time.
 """
 
 import json
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from payoutlake.functions.ranges import alphabet_range
 from payoutlake.sources.folder import Folder
 
+SYMBOL_RANGE = "symbol_range"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STATE = "state.json"
 
 
 class Progress(NamedTuple):
@@ -37,18 +38,31 @@ class Progress(NamedTuple):
     batch: int
 
 
+class Partitions(NamedTuple):
+    """The partitions in which some of a table's layout `columns` have one of the given tuples of `values`."""
+
+    columns: Sequence[str]
+    values: Collection[Sequence]
+
+    def by(self, column: str) -> "Partitions":
+        """All partitions that agree with one of these in `column`."""
+        return Partitions([column], {(values[self.columns.index(column)],) for values in self.values})
+
+    def among(self, folders: Collection[str]) -> list[str]:
+        """Those of `folders`, named like 'a=1/b=2', that are meant."""
+        wanted = {tuple(_NULL_PARTITION if value is None else str(value) for value in row) for row in self.values}
+        parsed = {folder: dict(level.split("=") for level in folder.split("/")) for folder in folders}
+        return [folder for folder, own in parsed.items() if tuple(own[name] for name in self.columns) in wanted]
+
+
 @dataclass(frozen=True)
-class _Commit:
-    """The state of a table. `folders` lists its folders under the schema that they are to be read with."""
+class _State:
+    """A table's columns, if a write has been completed; each stream's last micro-batch; and a change yet to publish."""
 
-    version: int = 0
-    write: str = ""
-    schema: str = ""
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: str | None = None
     streams: dict[str, int] = field(default_factory=dict)
-
-    def all_folders(self) -> list[str]:
-        return [folder for folders in self.folders.values() for folder in folders]
+    staged: str | None = None
+    replaces: list[str] | None = None
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -64,134 +78,162 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`, optionally partitioned by one integer or date column.
+    """A table at `path`, optionally partitioned by an integer or date column and then into `symbol_ranges`.
 
-    Every write brings the table to the columns and types of the rows written. It also shuffles them so that each
-    partition gets few files; turn off `rebalance` where a write falls into a handful of partitions anyway.
+    Every write brings the table to the columns of the rows written; if they differ, that rewrites it once. Rows are
+    shuffled so that each partition gets few files, unless `rebalance` is off, and each file is sorted by `sort_by`. A
+    table that `is_derived` can be rebuilt at any time, so it is overwritten without a staged copy. One that is opened
+    `read_only` reports an unpublished change instead of publishing it, since its writer may still be at work.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    symbol_ranges: int = 0
+    sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     rebalance: bool = True
+    is_derived: bool = False
+    read_only: bool = False
+
+    @property
+    def layout(self) -> list[str]:
+        """The columns that name the table's folders."""
+        return [self.partition_by] * bool(self.partition_by) + [SYMBOL_RANGE] * bool(self.symbol_ranges)
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._last_commit().version > 0
+        return self._settled().schema is not None
 
     def has_seen(self, progress: Progress) -> bool:
         """Whether the table already reflects this micro-batch."""
-        return self._last_commit().streams.get(progress.stream, -1) >= progress.batch
+        return self._settled().streams.get(progress.stream, -1) >= progress.batch
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows as of now, from all partitions or from those with the given values. Later writes don't show."""
-        return self._load(self._last_commit(), _always if partitions is None else self._in_partitions(partitions))
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of all partitions or of the given ones. They can be used until those are next replaced."""
+        if (columns := self._settled().schema) is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self._load(self.path, columns, [""] if partitions is None else partitions.among(self._folders()))
 
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write put into the table."""
-        commit = self._last_commit()
-        return self._load(commit, lambda folder: folder.startswith(commit.write))
+    def partitions_of(self) -> Column:
+        """An aggregate over some rows: the `values` of the partitions that they fall into."""
+        return F.collect_set(F.struct(*(value.alias(name) for name, value in self._layout_values().items())))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` and leave the stored rows alone."""
-        self._write(rows, lambda folder: False, progress)
+        self._write(rows, Partitions([], []), progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table with `rows`."""
-        self._write(rows, _always, progress)
+        self._write(rows, None, progress)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None) -> None:
-        """Replace the partitions with the given values by `rows`. One that gets no rows is empty afterwards."""
-        self._write(rows, self._in_partitions(partitions), progress)
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions, progress: Progress | None = None) -> None:
+        """Replace the given partitions by `rows`, which must fall into them. One that gets no rows is left empty."""
+        self._write(rows, partitions, progress)
 
     def compact(self) -> None:
-        """Rewrite into few files the partitions that appends have scattered over several folders."""
-        if not self.partition_by:
+        """Rewrite into few files the partitions that have several."""
+        if not self.layout:
             self.overwrite(self.read().hint("rebalance"))
             return
-        folder_counts = Counter(map(_partition_of, self._last_commit().all_folders()))
-        scattered = [partition for partition, count in folder_counts.items() if count > 1]
-        self.replace_partitions(self.read(scattered), scattered)
-
-    def live_folders(self) -> list[str]:
-        """The folders whose files make up the table, for readers other than this library."""
-        return [f"{self.path}/{folder}" for folder in self._last_commit().all_folders()]
-
-    def stale_folders(self) -> list[str]:
-        """The folders of replaced rows and unfinished writes. They may go once no job is using the table."""
-        live, stale = set(self._last_commit().all_folders()), []
-        for write in Folder(self.spark, self.path).names():
-            if write.startswith("write="):
-                folders = set(self._folders_of(write))
-                stale += sorted(folders - live) if folders & live else [write]
-        return [f"{self.path}/{folder}" for folder in stale]
-
-    def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], progress: Progress | None) -> None:
-        before, write = self._last_commit(), f"write={uuid.uuid4()}"
-        self._save(rows, f"{self.path}/{write}")
-
-        folders = defaultdict(list)
-        for layout, earlier in before.folders.items():
-            # A retired column is struck from the earlier layouts, so its old values stay away should the name return.
-            remaining = _to_json(column for column in _from_json(layout) if column.name in rows.columns)
-            folders[remaining] += [folder for folder in earlier if not is_replaced(folder)]
-        schema = _to_json(rows.schema.toNullable())
-        folders[schema] += self._folders_of(write)
-
-        in_use = {layout: kept for layout, kept in folders.items() if kept}
-        streams = before.streams | ({progress.stream: progress.batch} if progress else {})
-        commit = _Commit(before.version + 1, write, schema, in_use, streams)
-        self._commits().publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by and self.rebalance:
-            # Unlike a repartition, this splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(path, format=self.file_format, partitionBy=self.partition_by, ignoreNullFields=False)
-
-    def _load(self, commit: _Commit, is_wanted: Callable[[str], bool]) -> DataFrame:
-        if not commit.version:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        parts = []
-        for layout, folders in commit.folders.items():
-            if paths := [f"{self.path}/{folder}" for folder in folders if is_wanted(folder)]:
-                parts.append(self.spark.read.load(paths, self.file_format, _from_json(layout), basePath=self.path))
-        parts = parts or [self.spark.range(0).select().limit(0)]
-        return reduce(DataFrame.unionByName, (conform(part, _from_json(commit.schema)) for part in parts))
-
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_commits")
-
-    def _last_commit(self) -> _Commit:
-        commits = self._commits()
-        names = [name for name in commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
-    def _in_partitions(self, partitions: Iterable) -> Callable[[str], bool]:
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions")
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return lambda folder: _partition_of(folder) in wanted
-
-
-def _always(folder: str) -> bool:
-    return True
-
+        files = Counter(file.rpartition("/")[0] for file in self._files(self.path))
+        values = [[level.split("=")[1] for level in folder.split("/")] for folder in files if files[folder] > 1]
+        self.replace_partitions(self.read(Partitions(self.layout, values)), Partitions(self.layout, values))
+
+    def _write(self, rows: DataFrame, replaced: Partitions | None, progress: Progress | None) -> None:
+        before = self._settled()
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        after = _State(columns, before.streams | dict([progress] if progress else []))
+        folders = None if replaced is None else replaced.among(self._folders()) if replaced.values else []
+        if before.schema is None:
+            self._claim()
+            self._save(self._arranged(rows), self.path)
+            self._remember(after)
+            return
+        if before.schema != columns and folders is not None:
+            others = [folder for folder in self._folders() if folder not in folders]
+            rows, folders = conform(self._load(self.path, before.schema, others), rows.schema).union(rows), None
+        if self.is_derived and folders != []:
+            self._replace(self._arranged(rows), folders)
+            self._remember(after)
+            return
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+        name = f"staged-{uuid.uuid4().hex}"
+        staging = Folder(self.spark, f"{self.state_path}/{name}")
+        staging.create()
+        self._save(self._arranged(rows), f"{self.state_path}/{name}", partitioned=folders == [])
+        self._remember(replace(after, staged=name, replaces=folders))
+        self._settled()
+        staging.release()
+
+    @property
+    def state_path(self) -> str:
+        """The folder beside the table's for what isn't rows: its state, staged changes and stream checkpoints."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_{name}"
+
+    def _settled(self) -> _State:
+        """The state, after publishing the staged change if there is one."""
+        state = _State(**json.loads(Folder(self.spark, self.state_path).read_text(_STATE) or "{}"))
+        if not state.staged:
+            return state
+        if self.read_only:
+            raise RuntimeError(f"a change to {self.path} is being published; if its job was stopped, start it again")
+        staged = f"{self.state_path}/{state.staged}"
+        if state.replaces == []:
+            Folder(self.spark, staged).move(self._files(staged), Folder(self.spark, self.path))
+        else:
+            self._replace(self._laid_out(self._load(staged, state.schema, [""])), state.replaces)
+        self._remember(state := replace(state, staged=None, replaces=None))
+        return state
+
+    def _remember(self, state: _State) -> None:
+        Folder(self.spark, self.state_path).write_text(_STATE, json.dumps(asdict(state)))
+
+    def _claim(self) -> None:
+        if not Folder(self.spark, self.state_path).read_text(_STATE):
+            if Folder(self.spark, self.path).names():
+                raise FileExistsError(f"{self.path} holds files that no table was created with")
+            self._remember(_State())
+
+    def _replace(self, rows: DataFrame, folders: list[str] | None) -> None:
+        if not self.layout:
+            self._save(rows, self.path)
+            return
+        folders, written = self._folders() if folders is None else folders, Observation()
+        self._save(rows.observe(written, self.partitions_of().alias("values")), self.path, overwrite="dynamic")
+        for emptied in set(folders) - set(Partitions(self.layout, written.get["values"]).among(folders)):
+            nothing = conform(self.spark.range(0), rows.drop(*self.layout).schema)
+            self._save(nothing, f"{self.path}/{emptied}", partitioned=False)
+
+    def _save(self, rows: DataFrame, path: str, partitioned: bool = True, overwrite: str = "static") -> None:
+        writer = rows.write.options(partitionOverwriteMode=overwrite, ignoreNullFields=False)
+        writer.save(path, self.file_format, "overwrite", self.layout if partitioned else None)
+
+    def _load(self, path: str, columns: str, folders: list[str]) -> DataFrame:
+        schema, paths = StructType.fromDDL(columns), [f"{path}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=path) if paths else self.spark.range(0)
+        return conform(rows, schema)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = self._laid_out(rows)
+        if self.layout and self.rebalance:
+            # Unlike a repartition, this splits a partition that is too large for one task.
+            rows = rows.hint("rebalance", *self.layout)
+        return rows.sortWithinPartitions(*self.layout, *self.sort_by) if self.sort_by else rows
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SYMBOL_RANGE, self._layout_values()[SYMBOL_RANGE]) if self.symbol_ranges else rows
 
-def _to_json(columns: Iterable[StructField]) -> str:
-    return StructType([StructField(column.name, column.dataType) for column in columns]).json()
+    def _layout_values(self) -> dict[str, Column]:
+        return {
+            name: alphabet_range("symbol", self.symbol_ranges) if name == SYMBOL_RANGE else F.col(name)
+            for name in self.layout
+        }
 
+    def _folders(self) -> list[str]:
+        pattern = "/".join(f"{name}=*" for name in self.layout)
+        return Folder(self.spark, self.path).names(pattern) if pattern else [""]
 
-def _from_json(schema: str) -> StructType:
-    return StructType.fromJson(json.loads(schema))
+    def _files(self, path: str) -> list[str]:
+        return Folder(self.spark, path).names("/".join([*(f"{name}=*" for name in self.layout), "part-*"]))

@@ -1,6 +1,7 @@
 """The names and layouts of the stored tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +25,21 @@ INGEST_WINDOWS = "ingest_windows"
 BATCH_SESSIONS = "batch_sessions"
 SOURCE_CONFIRMATIONS = "source_confirmations"
 RESTATEMENT_ALERTS = "restatement_alerts"
+ANNOUNCEMENTS = "announcements"
 HOLDER_NOTICES = "holder_notices"
 NEXT_PAYMENTS = "next_payments"
 
+_IN_SYMBOL_ORDER = {"sort_by": ("symbol", "ex_date"), "rebalance": False, "is_derived": True}
+
 # How a table is stored, where that differs from unpartitioned Parquet.
 LAYOUTS = {
     BRONZE: {"partition_by": "_ingested_date"},
     SILVER: {"partition_by": "ex_year"},
-    SYMBOL_PAGES: {"file_format": "json"},
+    **dict.fromkeys(GOLD_TABLES, _IN_SYMBOL_ORDER),
+    SYMBOL_PAGES: {"file_format": "json", "is_derived": True},
+    LANDED_MESSAGES: {"partition_by": "published_on"},
+    DEAD_LETTERS: {"partition_by": "published_on"},
+    ANNOUNCEMENTS: {"partition_by": "ex_year"},
     INGEST_WINDOWS: {"partition_by": "month"},
     BATCH_SESSIONS: {"partition_by": "shard"},
     SOURCE_CONFIRMATIONS: {"partition_by": "ex_year"},
@@ -39,6 +47,13 @@ LAYOUTS = {
     HOLDER_NOTICES: {"partition_by": "ex_year", "rebalance": False},
 }
 
+# The tables that are also divided by ranges of symbols, so that a change to some symbols leaves the other ranges alone.
+BY_SYMBOL = (SILVER, *GOLD_TABLES, NEXT_PAYMENTS)
+
+# The session setting that says how many such ranges a new warehouse gets. Aim at a gigabyte per range and year.
+SYMBOL_RANGES = "spark.payoutlake.symbolRanges"
+DEFAULT_SYMBOL_RANGES = 4
+
 # The columns that say when a row was written.
 SILVER_STAMP = "_silver_loaded_at"
 GOLD_STAMP = "_gold_loaded_at"
@@ -46,10 +61,11 @@ GOLD_STAMP = "_gold_loaded_at"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under the folder `root`. All state lies there; this object holds none."""
+    """The tables under the folder `root`. All state lies there. Readers that run beside a job open it `read_only`."""
 
     spark: SparkSession
     root: str
+    read_only: bool = field(default=False, kw_only=True)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -68,10 +84,21 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table `name`, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.root}/{name}", **LAYOUTS.get(name, {}))
+        layout = {"symbol_ranges": self._symbol_ranges if name in BY_SYMBOL else 0, **LAYOUTS.get(name, {})}
+        return Table(self.spark, f"{self.root}/{name}", read_only=self.read_only, **layout)
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to the session's SQL under its name."""
         for name in Folder(self.spark, self.root).names():
             if (table := self.table(name)).exists():
                 table.read().createOrReplaceTempView(name)
+
+    @cached_property
+    def _symbol_ranges(self) -> int:
+        """The number of ranges, which is written down the first time so that a changed setting can't misplace rows."""
+        folder = Folder(self.spark, self.root)
+        if not (count := folder.read_text("_symbol_ranges")):
+            count = self.spark.conf.get(SYMBOL_RANGES, str(DEFAULT_SYMBOL_RANGES))
+            if not self.read_only:
+                folder.write_text("_symbol_ranges", count)
+        return int(count)

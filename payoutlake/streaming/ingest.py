@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payoutlake.functions.payloads import json_fields
+from payoutlake.functions.dates import utc_date
+from payoutlake.functions.payloads import with_json_fields
 from payoutlake.layers.bronze import build_bronze
 from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.sources.inputs import RECORD_FIELDS
-from payoutlake.sources.scratch import materialise_measured
+from payoutlake.sources.merge import stage
+from payoutlake.sources.scratch import materialise
 from payoutlake.sources.table import Progress, Table
 from payoutlake.sources.warehouse import DEAD_LETTERS, LANDED_MESSAGES, Warehouse
 from payoutlake.streaming.sinks import TableStream
@@ -16,20 +18,17 @@ from payoutlake.streaming.sinks import TableStream
 def land_messages(messages: DataFrame, warehouse: Warehouse) -> TableStream:
     """Append each message once: as a landing row if its payload holds a record, else unchanged as a dead letter.
 
-    The two tables are the memory of what has been seen, so a repeat is recognised however late it comes. Only the
-    range of ids that a micro-batch spans is read from them.
+    The two tables are the memory of what has been seen, so a repeat is recognised however late it comes. Copies share
+    their publishing date, so only the days of a micro-batch's messages are read from them.
     """
-    landing = warehouse.table(LANDED_MESSAGES)
+    landing, dead_letters = warehouse.table(LANDED_MESSAGES), warehouse.table(DEAD_LETTERS)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        opened = batch.distinct().withColumn("fields", json_fields(F.col("payload"), RECORD_FIELDS))
-        opened, ids = materialise_measured(opened, least=F.min("message_id"), greatest=F.max("message_id"))
+        dated = materialise(batch.distinct()).withColumn("published_on", utc_date(F.col("published_at")))
+        opened, days = stage(landing, with_json_fields(dated, "payload", RECORD_FIELDS))
 
         def append_unseen(table: Table, rows: DataFrame) -> None:
-            if table.exists():
-                seen = table.read().where(F.col("message_id").between(ids["least"], ids["greatest"]))
-                rows = rows.join(seen, "message_id", "left_anti")
-            table.append(rows, progress)
+            table.append(rows.join(table.read(days), "message_id", "left_anti") if table.exists() else rows, progress)
 
         fields = [F.col("fields")[at] for at in range(len(RECORD_FIELDS))]
         is_usable = F.coalesce(*fields).isNotNull()
@@ -39,8 +38,9 @@ def land_messages(messages: DataFrame, warehouse: Warehouse) -> TableStream:
             F.col("published_at").alias("_ingested_at"),
             F.col("headers.source").alias("_source"),
             F.col("headers.batch_id").alias("_batch_id"),
+            "published_on",
         )
-        append_unseen(warehouse.table(DEAD_LETTERS), opened.where(~is_usable).drop("fields"))
+        append_unseen(dead_letters, opened.where(~is_usable).drop("fields"))
         append_unseen(landing, records)
 
     return TableStream(messages, landing, write)

@@ -10,17 +10,19 @@ from payoutlake.functions.growth import growth_pct
 from payoutlake.layers.silver import KEY, clean_and_cast, enrich, payments
 from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.portfolio.holdings import CASH, entitlements, holdings_of
-from payoutlake.sources.merge import unseen
-from payoutlake.sources.scratch import materialise
+from payoutlake.sources.merge import stage, unseen
 from payoutlake.sources.table import Progress
-from payoutlake.sources.warehouse import HOLDER_NOTICES, NEXT_PAYMENTS, RESTATEMENT_ALERTS, Warehouse
+from payoutlake.sources.warehouse import ANNOUNCEMENTS, HOLDER_NOTICES, NEXT_PAYMENTS, RESTATEMENT_ALERTS, Warehouse
 from payoutlake.streaming.sinks import TableStream
 
+# What the restatement alerts need of silver.
+HELD_COLUMNS = (*KEY, "ex_year", "dividend_raw", "_ingested_at")
+
 
 def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataFrame) -> TableStream:
     """Append one alert for each new declared amount of a dividend that `silver` holds from an earlier delivery.
 
-    `silver` stays fixed and is read for every micro-batch, so it should be a stored table.
+    `silver` stays fixed and is read for every micro-batch, so it should be a stored copy of `HELD_COLUMNS`.
     """
     table, alert = warehouse.table(RESTATEMENT_ALERTS), [*KEY, "new_amount"]
     held = silver.select(*KEY, "ex_year", F.col("dividend_raw").alias("old_amount"), "_ingested_at")
@@ -38,13 +40,19 @@ def alert_on_restatements(landed: DataFrame, warehouse: Warehouse, silver: DataF
 
 
 def notify_holders(landed: DataFrame, warehouse: Warehouse, trades: DataFrame, today: date) -> TableStream:
-    """Append one notice per holder of each dividend with an ex-date from `today` on. A new amount is a new notice."""
-    table, announcement = warehouse.table(HOLDER_NOTICES), [*KEY, "dividend_adj"]
-    holdings = holdings_of(trades).materialised()
+    """Append one notice per holder of each dividend with an ex-date from `today` on. A new amount is a new notice.
+
+    A table with one row per announcement remembers which micro-batch first had it, so the notices are never read.
+    """
+    table, announced = warehouse.table(HOLDER_NOTICES), warehouse.table(ANNOUNCEMENTS)
+    holdings, announcement = holdings_of(trades).lasting_until(today).materialised(), [*KEY, "dividend_adj"]
     cash = (F.col("shares_held") * F.col("dividend_adj")).cast(CASH)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        holders = entitlements(holdings, unseen(table, batch.distinct(), announcement), F.col("ex_date"), today)
+        this_batch = F.lit(f"{progress.stream}/{progress.batch}")
+        announced.append(unseen(announced, batch.distinct(), announcement).withColumn("first_seen_in", this_batch))
+        news = announced.read().where((F.col("ex_year") >= today.year) & (F.col("first_seen_in") == this_batch))
+        holders = entitlements(holdings, news.drop("first_seen_in"), F.col("ex_date"), today)
         table.append(holders.withColumn("expected_cash", cash), progress)
 
     upcoming = payments(enrich(clean_and_cast(landed))).where(F.col("ex_date") >= today)
@@ -55,18 +63,18 @@ def track_next_payments(landed: DataFrame, warehouse: Warehouse) -> TableStream:
     """Keep silver current, and with it each symbol's latest payment and the one projected to follow.
 
     A correction can disqualify the latest payment, so the symbols of a micro-batch are looked up afresh in silver.
-    Those left without a payment lose their row.
+    Those left without a payment lose their row. Only their ranges of symbols are read and rewritten.
     """
     table = warehouse.table(NEXT_PAYMENTS)
 
     def write(batch: DataFrame, progress: Progress) -> None:
         merge_late_rows(batch, warehouse.silver)
-        silver = warehouse.silver.read()
-        if table.exists():
-            touched = materialise(clean_and_cast(batch).select("symbol").distinct())
-            kept = table.read().join(touched, "symbol", "left_anti")
-            table.overwrite(kept.unionByName(next_payments(silver.join(touched, "symbol", "left_semi"))), progress)
-        else:
-            table.overwrite(next_payments(silver), progress)
+        if not table.exists():
+            table.overwrite(next_payments(warehouse.silver.read()), progress)
+            return
+        touched, ranges = stage(table, clean_and_cast(batch).select("symbol").distinct())
+        kept = table.read(ranges).join(touched, "symbol", "left_anti")
+        renewed = next_payments(warehouse.silver.read(ranges).join(touched, "symbol", "left_semi"))
+        table.replace_partitions(kept.unionByName(renewed), ranges, progress)
 
     return TableStream(landed, table, write)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payoutlake.defaults import REPORT_DATE
 from payoutlake.layers.dataset import Dataset
-from payoutlake.layers.silver import KEY
 from payoutlake.sources.inputs import LANDING, MESSAGES, NEXT_DELIVERY, stream_input
 from payoutlake.sources.scratch import materialise
 from payoutlake.sources.warehouse import Warehouse
@@ -42,7 +41,7 @@ def stream_next_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on the declared amounts that the next delivery changes."""
     delivery = stream_input(spark, data_dir, NEXT_DELIVERY)
-    silver = materialise(Dataset(spark, data_dir).silver().select(*KEY, "ex_year", "dividend_raw", "_ingested_at"))
+    silver = materialise(Dataset(spark, data_dir).silver().select(*notices.HELD_COLUMNS))
     return _outcome(notices.alert_on_restatements(delivery, Warehouse.temporary(spark), silver))
 
 

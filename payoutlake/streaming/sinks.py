@@ -25,7 +25,7 @@ class TableStream:
     """A stream whose micro-batches go to `write`, whose last act must be to write `table` with the given progress.
 
     Spark repeats the last micro-batch after a stop. The table stores the progress together with the rows, so it can
-    tell whether that one is already in. The stream's offsets and state lie in the table's folder and last as long.
+    tell whether that one is already in. The stream's offsets and state lie beside the table's folder.
     """
 
     rows: DataFrame
@@ -45,7 +45,7 @@ class TableStream:
         spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._process).trigger(**trigger)
         with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
-            return writer.start(checkpointLocation=f"{self.table.path}/_stream")
+            return writer.start(checkpointLocation=f"{self.table.state_path}/stream")
 
     def _process(self, batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from payoutlake.layers.silver import clean_and_cast, enrich
 from payoutlake.sources.inputs import LANDING_SCHEMA
+from payoutlake.sources.table import Table
 
 day = date.fromisoformat
 
@@ -75,3 +77,8 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def column(rows: DataFrame, name: str, order: str = "ex_date") -> list:
     return rows.orderBy(order).select(name).toArrow()[0].to_pylist()
+
+
+def files(table: Table, folder: str = ".") -> set[Path]:
+    """The data files of a stored table, or of one of its folders."""
+    return set(Path(table.path, folder).rglob("part-*"))

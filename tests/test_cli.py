@@ -11,7 +11,7 @@ from payoutlake.cli import main
 from payoutlake.reports import REPORTS
 from payoutlake.sources.inputs import MESSAGES, SCHEMAS
 from payoutlake.sources.warehouse import GOLD_TABLES, HOLDER_NOTICES, RESTATEMENT_ALERTS
-from tests.rows import at, bag, frame, landed, record, series
+from tests.rows import at, bag, files, frame, landed, record, series
 
 
 @pytest.fixture
@@ -38,12 +38,14 @@ def test_a_warehouse_is_built_mended_and_exported(spark, warehouse, tmp_path, od
     assert "|silver_dividends|2024           |4 " in run(f"status --partitions {target}")
 
     run(f"compact bronze_dividends {target}")
-    assert len(run(f"folders bronze_dividends --stale {target}").split()) == 2
+    assert len(files(warehouse.bronze)) == 1
+    assert "adjDividend" in run(f"publish from_the_command_line {target}")
 
+    run(f"export-pages --data {odd_dir} --today 2024-01-01 {target}")
     export = Path(run(f"export-pages --data {odd_dir} --today 2024-05-01 {target}").strip())
     pages = [json.loads(line) for part in export.glob("*.json") for line in part.read_text("utf-8").splitlines()]
     next_payments = {page["symbol"]: page["next_payment_date"] for page in pages}
-    assert next_payments == {"AAA": "2024-07-11", "BAD": None, "LATE": None}
+    assert len(pages) == 3 and next_payments == {"AAA": "2024-07-11", "BAD": None, "LATE": None}
 
 
 def test_the_landing_table_may_be_in_the_catalog(spark, warehouse, run):
@@ -67,8 +69,7 @@ def test_messages_go_through_to_silver_and_its_restatement_raises_an_alert(spark
     landed(spark, record(_ingested_at=at(days=1))).write.parquet(str(later))
 
     run(f"stream messages --source {queue} {target}")
-    folders = run(f"folders landed_messages {target}")
-    run(f"refresh --source {folders} {target} --layers bronze silver")
+    run(f"refresh --source {warehouse.root}/landed_messages {target} --layers bronze silver")
     run(f"stream restatements --source {later} {target}")
     assert list(bag(warehouse.table(RESTATEMENT_ALERTS).read(), "symbol", "change_pct")) == [("AAA", 25)]
 

@@ -6,19 +6,21 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from payoutlake.functions import rates
 from payoutlake.functions.dates import skip_weekend, utc_date, weekday_number
 from payoutlake.functions.frequency import frequency_days
 from payoutlake.functions.growth import cagr_pct, growth_pct
 from payoutlake.functions.numbers import lower_median
 from payoutlake.functions.parsing import normalise_frequency, normalise_symbol, parse_amount, parse_date, ratio_to_pct
-from payoutlake.functions.payloads import read_fields
+from payoutlake.functions.payloads import is_ordinary, read_fields, with_json_fields
+from payoutlake.functions.ranges import alphabet_range
 from payoutlake.functions.rates import solve_factors
 from payoutlake.session import session_settings
-from tests.rows import at, day, frame
+from tests.rows import at, day, dicts, frame
 
 
 def results(spark, function, types, inputs):
@@ -67,6 +69,23 @@ def test_amounts_round_half_up_or_become_null(spark):
     assert_maps(spark, parse_amount, {text: Decimal(readable[text]) for text in readable} | dict.fromkeys(unreadable))
 
 
+EXPONENTS = st.sampled_from([999, 10**4, 10**9, 2**31 - 1, 2**31, 10**30, "٢١٤٧٤٨٣٦٤٧"]) | st.integers(0, 2**33)
+MANTISSAS = st.from_regex(r" ?[+-]?[0-9]{0,3}\.?[0-9]{0,3}[eE][+-]?0{0,3}", fullmatch=True)
+
+
+@settings(deadline=None, max_examples=15)
+@given(st.lists(st.builds("{}{}".format, MANTISSAS, EXPONENTS), min_size=30))
+def test_no_exponent_fails_the_job(spark, texts):
+    for parse in (parse_amount, ratio_to_pct):
+        fixed = ["1e2147483647", "1E+2147483647", "1e-2147483647"]
+        assert results(spark, parse, ["string"], [(text,) for text in fixed + texts])[:3] == [None, None, 0]
+
+
+def test_ranges_of_the_alphabet_rise_with_the_text(spark):
+    cases = {None: 0, "": 0, "1": 0, "GM": 0, "GNA": 1, "MZZZ": 1, "NAA": 2, "ZZZ": 3, "É": 3}
+    assert_maps(spark, lambda text: alphabet_range("argument0", 4), cases)
+
+
 def test_a_ratio_is_rounded_to_ten_places_before_it_becomes_a_percentage(spark):
     cases = {"0.0042955326": "0.429553", "0.00000000495": "0.000001", "99999999.9999999999": "10000000000"}
     assert_maps(spark, ratio_to_pct, {text: Decimal(cases[text]) for text in cases} | {"100000000": None})
@@ -139,6 +158,26 @@ def test_json_fields_round_trip(members):
     assert [None if field is None else field.decode() for field in fields] == written
 
 
+def test_patterns_and_the_parser_agree_on_every_payload(spark):
+    values = ["0.2400", "-1E+5", "01", "1.", "+1", "NaN", "true", "null", '"null"', '""', '" é "', '"a"', '":"', '"\t"']
+    values += [r'"\"a\": 1"', r'"\u00e9"', '{"a": 2}', "[1,  2]", "'x'", '"' + "x" * 100_000 + '"']
+    shapes = ['{"a":%s}', ' {\n"b" : %s ,"a"\t: 7}\r\n', '{"a": 1, "a": %s}', '{"A": %s}', '{"a": %s', '{"a": %s} x']
+    shapes += ['{"a": %s,}', '[{"a": %s}]', '\f{"a": %s}', "{" + '"b": 1, ' * 5000 + '"a": %s}']
+    payloads = [None, "", "{}", "null", *(shape % value for shape in shapes for value in values)]
+    rows = frame(spark, "payload string", [(payload,) for payload in payloads])
+    opened = dicts(with_json_fields(rows, "payload", ["a", "b"]).withColumn("in_jvm", is_ordinary(F.col("payload"))))
+    assert len(opened) == len(payloads) and sum(row["in_jvm"] for row in opened) == 4 * 10
+    for row in opened:
+        fields = row["fields"] and [None if field is None else field.encode() for field in row["fields"]]
+        assert fields == read_fields(row["payload"], ["a", "b"])
+
+
+def test_the_solver_never_returns_an_unconverged_factor(monkeypatch):
+    monkeypatch.setattr(rates, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        solve_factors(np.array([0.1, 30]), np.array([0.9, 50]), np.array([2]))
+
+
 RECEIPTS = st.lists(st.tuples(st.floats(0.01, 40), st.floats(1e-6, 1e6)), min_size=1, max_size=20)
 
 

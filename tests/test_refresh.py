@@ -1,6 +1,7 @@
 """The scheduled job and the repairs, over several runs."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from payoutlake.layers.gold import dividend_growth
 from payoutlake.layers.silver import COLUMNS, KEY, build_silver
 from payoutlake.plans import repairs
 from payoutlake.plans.refresh import load_bronze, load_gold, load_silver, refresh, stamped
+from payoutlake.sources.catalog import data_dictionary, publish
 from payoutlake.sources.folder import Folder
 from payoutlake.sources.warehouse import (
     BRONZE,
@@ -24,7 +26,7 @@ from payoutlake.sources.warehouse import (
     SILVER_STAMP,
     Warehouse,
 )
-from tests.rows import at, bag, column, dicts, landed, record, series
+from tests.rows import at, bag, column, dicts, files, landed, record, series
 
 LATER = {"_ingested_at": at(days=1), "_batch_id": "b2"}
 FIRST = [*series([1, 2, 3]), record("BBB", "2023-05-01"), record("CCC"), record(None), record("DDD", None)]
@@ -59,6 +61,46 @@ def test_a_later_run_skips_known_batches_and_old_stamps(after_two_runs):
     assert (in_silver["BACKDATED",], in_silver["NEW",], in_silver["CCC",], in_silver[None,]) == (0, 1, 1, 2)
 
 
+@pytest.mark.parametrize("name", [BRONZE, SILVER, *GOLD_TABLES])
+def test_any_reader_of_a_tables_folder_gets_its_rows(spark, after_two_runs, name):
+    table = after_two_runs.table(name)
+    assert bag(spark.read.parquet(table.path), *table.read().columns) == bag(table.read())
+
+
+def test_published_tables_follow_later_runs_and_keep_their_descriptions(spark, warehouse):
+    for rows in (FIRST, FIRST + SECOND):
+        refresh(landed(spark, *rows), warehouse, catalog_schema="lake")
+        for name in (BRONZE, SILVER, *GOLD_TABLES):
+            stored = warehouse.table(name).read()
+            assert bag(spark.sql(f"SELECT * FROM lake.{name}"), *stored.columns) == bag(stored)
+    assert spark.catalog.getTable(f"lake.{BRONZE}").description
+    entries = {(row.pop("table_name"), row.pop("column_name")): row for row in dicts(data_dictionary(spark, "lake"))}
+    assert len(entries) == 70 and all(row.pop("description") for row in entries.values())
+    assert {key for key in entries if entries[key]["is_partition"]} == {(BRONZE, "_ingested_date"), (SILVER, "ex_year")}
+    assert list(entries[SILVER, "symbol"].values()) == ["string", False, 9, 2, 5]
+    assert list(entries[SILVER, SILVER_STAMP].values()) == ["timestamp", False, 9, 0, None]
+
+
+def test_publishing_leaves_a_foreign_table_of_the_same_name_alone(spark, after_two_runs):
+    spark.sql("CREATE SCHEMA taken")
+    spark.range(3).write.saveAsTable(f"taken.{BRONZE}")
+    with pytest.raises(FileExistsError):
+        publish(after_two_runs, "taken")
+    assert spark.table(f"taken.{BRONZE}").count() == 3
+
+
+def test_one_symbols_whole_history_rewrites_only_its_range(spark, warehouse):
+    tables = [warehouse.silver, warehouse.table(DIVIDEND_GROWTH)]
+    load_silver(landed(spark, *(row for symbol in "AHOW" for row in series([1] * 12, symbol))), warehouse.silver)
+    load_gold(warehouse, tables=[DIVIDEND_GROWTH])
+    before = [files(table) for table in tables]
+    merged = repairs.merge_late_rows(landed(spark, *series([2] * 12, "H", **LATER)), warehouse.silver)
+    repairs.refresh_changed_symbols(warehouse, DIVIDEND_GROWTH, merged)
+    for table, earlier in zip(tables, before, strict=True):
+        assert {file.parent.name for file in earlier ^ files(table)} == {"symbol_range=1"}
+    assert bag(tables[1].read().drop(GOLD_STAMP)) == bag(dividend_growth(warehouse.silver.read()))
+
+
 def test_an_update_replaces_the_whole_row_and_only_written_rows_are_stamped(after_two_runs):
     assert column(after_two_runs.silver.read().where("symbol = 'CCC'"), "dividend_adj") == [None]
     loaded = stamps(after_two_runs.silver, SILVER_STAMP)
@@ -81,9 +123,9 @@ def test_a_run_stopped_with_its_files_written_is_simply_started_again(spark, war
     for layer, name in (("bronze", BRONZE), ("silver", SILVER)):
         before = contents(warehouse, [name])
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(Folder, "publish_text", die)
+            patch.setattr(Folder, "write_text", die)
             refresh(source, warehouse, layers=[layer])
-        assert warehouse.table(name).stale_folders() and contents(warehouse, [name]) == before
+        assert list(Path(warehouse.table(name).state_path).rglob("part-*")) and contents(warehouse, [name]) == before
         refresh(source, Warehouse(spark, warehouse.root), layers=[layer])
     refresh(source, warehouse, layers=["gold"])
     assert contents(warehouse) == contents(after_two_runs)

@@ -19,7 +19,7 @@ from payoutlake.sources.table import Table
 from payoutlake.sqltext import statement
 from payoutlake.streaming import ingest, monitors, notices, queries
 from tests.compare import assert_matches_sql, run_sql
-from tests.rows import arrow_table, at, bag, day, dicts, landed, record, series
+from tests.rows import arrow_table, at, bag, day, dicts, files, landed, record, series
 
 
 def alert_on_restatements(rows, warehouse, data):
@@ -112,7 +112,7 @@ def test_each_message_lands_or_is_dead_lettered_once(warehouse, deliver, monkeyp
         (1, " aaa", None, "0.2400", at(), "primary_api", "b1"): 1,
         (9, " aaa", None, "0.2400", at(days=-30), None, None): 1,
     }
-    assert bag(warehouse.table(tables.DEAD_LETTERS).read()) == Counter(unusable)
+    assert bag(warehouse.table(tables.DEAD_LETTERS).read().drop("published_on")) == Counter(unusable)
 
 
 def test_the_sample_queue_lands_field_by_field(spark, small_dir):
@@ -157,3 +157,10 @@ def test_a_correction_makes_a_symbol_fall_back_or_lose_its_row(warehouse, delive
     deliver(notices.track_next_payments, [{**rows[1], **later, "yield": "0"}, {**rows[2], **later, "paymentDate": ""}])
     upcoming = bag(warehouse.table(tables.NEXT_PAYMENTS).read(), "symbol", "expected_amount", "next_ex_date")
     assert upcoming == Counter([("AAA", 1, day("2024-04-01")), ("CCC", 4, day("2024-04-01"))])
+
+
+def test_a_micro_batch_rewrites_only_the_next_payments_of_its_range(warehouse, deliver):
+    deliver(notices.track_next_payments, [row for symbol in "AHOW" for row in series([1, 2], symbol)])
+    before = files(warehouse.table(tables.NEXT_PAYMENTS))
+    deliver(notices.track_next_payments, series([1, 2, 3], "H"))
+    assert {file.parent.name for file in before ^ files(warehouse.table(tables.NEXT_PAYMENTS))} == {"symbol_range=1"}

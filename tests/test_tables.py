@@ -1,6 +1,7 @@
 """Stored tables, merges into them and scratch space."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,8 @@ from payoutlake.sources.folder import Folder
 from payoutlake.sources.inputs import read_landing
 from payoutlake.sources.merge import unseen, upsert
 from payoutlake.sources.scratch import materialise, scratch_folder, scratch_scope
-from payoutlake.sources.table import Progress, Table
-from tests.rows import bag, frame, landed, record
+from payoutlake.sources.table import Partitions, Progress, Table
+from tests.rows import bag, files, frame, landed, record
 
 LAYOUT = "key string, year int, value int"
 
@@ -26,6 +27,17 @@ def rows(spark):
     return lambda *values: frame(spark, LAYOUT, values)
 
 
+def years(*values):
+    return Partitions(["year"], [(value,) for value in values])
+
+
+def plain(table):
+    """The table as any Spark user reads its folder, in the order of its columns."""
+    rows, columns = table.spark.read.parquet(table.path, mergeSchema=True), table.read().columns
+    assert sorted(rows.columns) == sorted(columns)
+    return bag(rows, *columns)
+
+
 def test_a_table_exists_once_written_even_if_empty(table, rows):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
@@ -39,17 +51,43 @@ def test_appends_add_up_and_earlier_reads_stay_as_they_were(table, rows):
     earlier = table.read()
     table.append(rows(("a", 1, 1)))
     assert bag(table.read()) == {("a", 1, 1): 2, ("b", None, 2): 1}
-    assert bag(table.last_written()) == {("a", 1, 1): 1}
-    assert bag(table.read([None])) == {("b", None, 2): 1}
+    assert plain(table) == bag(table.read())
+    assert bag(table.read(years(None))) == {("b", None, 2): 1}
     assert earlier.count() == 2
 
 
 def test_a_replaced_partition_without_new_rows_is_empty(table, rows):
     table.overwrite(rows(("a", 1, 1), ("b", 2, 2), ("c", None, 3), ("d", 4, 4)))
-    table.replace_partitions(rows(("e", 1, 5)), [1, 2, None])
-    assert set(bag(table.read())) == {("e", 1, 5), ("d", 4, 4)}
-    assert len(table.stale_folders()) == 3 and not set(table.stale_folders()) & set(table.live_folders())
-    assert all(Path(folder).is_dir() for folder in table.stale_folders() + table.live_folders())
+    table.replace_partitions(rows(("e", 1, 5)), years(1, 2, None))
+    assert set(bag(table.read())) == set(plain(table)) == {("e", 1, 5), ("d", 4, 4)}
+    table.overwrite(rows())
+    assert not bag(table.read()) and not plain(table) and not list(Path(table.state_path).glob("staged-*"))
+
+
+@pytest.mark.parametrize("step", ["move", "_replace"])
+def test_a_change_that_was_half_published_is_completed_by_the_next_job(table, rows, monkeypatch, step):
+    owner = Folder if step == "move" else Table
+    whole = getattr(owner, step)
+
+    def half(self, things, *others):
+        whole(self, things[:1] if step == "move" else things.limit(1), *others)
+        raise KeyboardInterrupt
+
+    table.overwrite(rows(("a", 1, 1), ("b", 2, 1)))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, step, half)
+        added = rows(("c", 1, 2), ("d", 2, 2))
+        table.append(added) if step == "move" else upsert(table, added, ["key"])
+    with pytest.raises(RuntimeError, match="being published"):
+        replace(table, read_only=True).read()
+    assert bag(table.read()) == plain(table) == Counter([("a", 1, 1), ("b", 2, 1), ("c", 1, 2), ("d", 2, 2)])
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).overwrite(spark.range(3))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -64,9 +102,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_columns_follow_the_latest_write(spark, table, rows):
     table.append(rows(("a", 1, 1)))
     table.append(frame(spark, "note string, value long, year int", [("new", 2**40, 2)]))
-    assert set(bag(table.read())) == {(None, 1, 1), ("new", 2**40, 2)}
+    assert set(plain(table)) == set(bag(table.read())) == {(None, 1, 1), ("new", 2**40, 2)}
     table.append(frame(spark, "key string, year int", [("c", 3)]))
-    assert set(bag(table.read())) == {(None, 1), (None, 2), ("c", 3)}
+    assert set(plain(table)) == set(bag(table.read())) == {(None, 1), (None, 2), ("c", 3)}
 
 
 def test_progress_is_kept_per_stream_and_survives_other_writes(table, rows):
@@ -79,19 +117,19 @@ def test_progress_is_kept_per_stream_and_survives_other_writes(table, rows):
 def test_compaction_rewrites_only_scattered_partitions(table, rows):
     table.append(rows(("a", 1, 1), ("b", None, 2)))
     table.append(rows(("c", None, 3)))
-    before, untouched = bag(table.read()), table.live_folders()[0]
+    before, untouched = bag(table.read()), files(table, "year=1")
     table.compact()
-    assert bag(table.read()) == before and len(table.live_folders()) == 2 and untouched in table.live_folders()
+    assert bag(table.read()) == before and len(files(table)) == 2 and untouched < files(table)
 
 
 @pytest.mark.parametrize(("nulls_match", "leftover"), [(False, [(None, 1, 1)]), (True, [])])
 def test_an_upsert_touches_only_the_partitions_of_its_rows(table, rows, nulls_match, leftover):
     upsert(table, rows(("a", 1, 1), ("b", 1, 1), (None, 1, 1), ("z", 2, 1)), ["key"])
-    untouched = table.live_folders()[1]
+    untouched = files(table, "year=2")
     updates = [("a", 1, None), (None, 1, 2), ("c", 3, 2)]
     upsert(table, rows(*updates), ["key"], nulls_match)
     assert bag(table.read()) == Counter([*updates, *leftover, ("b", 1, 1), ("z", 2, 1)])
-    assert untouched in table.live_folders()
+    assert untouched and untouched < files(table)
 
 
 def test_known_keys_are_not_appended_again(table, rows):
@@ -100,14 +138,6 @@ def test_known_keys_are_not_appended_again(table, rows):
     assert bag(table.read()) == Counter([("a", 1, 1), ("b", 2, 2)])
 
 
-def test_a_commit_is_never_overwritten(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    folder.publish_text("1.json", "first")
-    with pytest.raises(FileExistsError):
-        folder.publish_text("1.json", "second")
-    assert folder.read_text("1.json") == "first"
-
-
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     lasting = materialise(spark.range(3))
     with scratch_scope():
@@ -133,6 +163,6 @@ def test_landing_folders_may_be_partitioned_by_any_column(spark, tmp_path):
 def test_a_folder_made_elsewhere_is_never_removed(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
-        folder.create_temporary()
+        folder.create()
     with pytest.raises(PermissionError):
         folder.release()
