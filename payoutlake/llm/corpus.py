@@ -29,6 +29,8 @@ WHILE_STORING = {
 # What a row counts for besides its text, so that empty texts fill blocks too.
 _ROW_BYTES = 100
 
+_MAX_BROADCAST_ROWS = 1_000_000
+
 Derived = Callable[[Column], Mapping[str, Column]]
 
 
@@ -49,6 +51,12 @@ def stored_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
         return materialise_measured(rows, **measures)
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """`stored`, for rows of a few numbers that are joined with texts. If they are few, the texts needn't be shuffled."""
+    written, seen = stored_measured(rows, count=F.count("*"))
+    return F.broadcast(written) if seen["count"] <= _MAX_BROADCAST_ROWS else written
+
+
 def document_key() -> dict[str, Column]:
     """The columns of `KEY`, computed from a document."""
     return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
@@ -106,10 +114,12 @@ def with_findings(
 
     `findings` has at most one row per value of `key`, by default that of a document.
     """
-    name = working_name()
-    found = F.col(name)
-    matches = [value.eqNullSafe(found[column]) for column, value in (key or document_key()).items()]
-    return rows.join(findings.select(F.struct("*").alias(name)), matches, "left").withColumns(derive(found)).drop(name)
+    key, own, found = key or document_key(), working_name(), working_name()
+    # With the key computed ahead of the join, a text that the caller doesn't go on to use isn't shuffled.
+    marked = rows.withColumn(own, F.struct(*(value.alias(column) for column, value in key.items())))
+    matches = [F.col(own)[column].eqNullSafe(F.col(found)[column]) for column in key]
+    joined = marked.join(findings.select(F.struct("*").alias(found)), matches, "left")
+    return joined.withColumns(derive(F.col(found))).drop(own, found)
 
 
 def rewritten(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payoutlake.llm.arrays import chain, distinct, lists, mix, offsets_of, ranges, structs
-from payoutlake.llm.corpus import KEY, document_key, keyed, per_portion, stored, with_findings, working_name
+from payoutlake.llm.corpus import (
+    KEY,
+    document_key,
+    keyed,
+    per_portion,
+    stored,
+    stored_lookup,
+    with_findings,
+    working_name,
+)
 from payoutlake.llm.tiles import TILE, in_tiles, with_components
 from payoutlake.llm.words import LOWER_AT_SPACES, split_words
 
@@ -46,7 +55,7 @@ def near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, **settings: float) -> DataFrame:
     """The documents that `near_duplicates` keeps, with their own columns. A repeated row stays once."""
-    dropped = stored(near_duplicates(keyed(documents), **settings).where("not kept").select(*KEY))
+    dropped = stored_lookup(near_duplicates(keyed(documents), **settings).where("not kept").select(*KEY))
     name, key = working_name(), document_key()
     copy = F.row_number().over(Window.partitionBy(*key.values()).orderBy("doc_id"))
     once = documents
@@ -142,7 +151,7 @@ def _full_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         sets = shingle_sets(texts, width)
         return lists(np.concatenate(sets).view(np.int64), offsets_of([len(shingles) for shingles in sets]))
 
-    texts = keyed(documents).join(stored(nodes.select(*KEY, "node")), KEY).dropDuplicates(["node"])
+    texts = keyed(documents).join(stored_lookup(nodes.select(*KEY, "node")), KEY).dropDuplicates(["node"])
     return stored(texts.select("node", per_portion(as_arrays, "array<long>").alias("shingles")))
 
 
