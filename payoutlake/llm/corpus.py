@@ -52,7 +52,7 @@ def stored_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
-    """`stored`, for rows of a few numbers that are joined with texts. If they are few, the texts needn't be shuffled."""
+    """`stored`, for rows of a few numbers to be joined with texts. If they are few, no text is shuffled."""
     written, seen = stored_measured(rows, count=F.count("*"))
     return F.broadcast(written) if seen["count"] <= _MAX_BROADCAST_ROWS else written
 
@@ -123,7 +123,7 @@ def with_findings(
 
 
 def rewritten(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """`documents` with the `text` that `operator` leaves of them and, if they have it, its `n_chars`. Nothing is added."""
+    """`documents` with the `text` that `operator` leaves, and its `n_chars` if they have one. Nothing is added."""
     name = working_name()
     others = F.struct("*").withField("text", F.octet_length("text"))
     changed, earlier = operator(documents.select("doc_id", "text", others.alias(name))), F.col(name)

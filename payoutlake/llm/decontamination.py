@@ -48,7 +48,8 @@ def decontaminate(
     searched = documents.withColumn(name, _search(next(blocks), shard_bytes))
     for block in blocks:
         searched = with_derived(stored(searched), _search(block, shard_bytes), lambda more: _joined(name, more))
-    return searched.withColumns(_verdict(F.col(name))).withColumn("text", without(F.col("text"), F.col("spans"))).drop(name)
+    judged = searched.withColumns(_verdict(F.col(name))).drop(name)
+    return judged.withColumn("text", without(F.col("text"), F.col("spans")))
 
 
 def _benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:

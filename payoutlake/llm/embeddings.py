@@ -36,7 +36,9 @@ def near_duplicate_vectors(
     key = {"fingerprint": _fingerprint()}
     usable = vectors.select("vec_id", "embedding").withColumns(key).where("fingerprint is not null")
     classes = usable.groupBy("fingerprint").agg(
-        F.min("vec_id").cast("long").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+        F.min("vec_id").cast("long").alias("vec_id"),
+        F.count("*").alias("copies"),
+        F.first("embedding").alias("embedding"),
     )
     nodes, seen = stored_measured(classes.withColumn("node", F.monotonically_increasing_id()), count=F.count("*"))
 
@@ -47,8 +49,8 @@ def near_duplicate_vectors(
     found = stored(tiles.applyInArrow(lambda tile: _tile_links(tile, min_cosine), "node long, root long, links long"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    judged = with_components(nodes.drop("embedding"), found.select("node", "root"), "vec_id").join(links, "node", "left")
-    return with_findings(vectors, stored(judged), _verdict, key)
+    connected = with_components(nodes.drop("embedding"), found.select("node", "root"), "vec_id")
+    return with_findings(vectors, stored(connected.join(links, "node", "left")), _verdict, key)
 
 
 def choose_pivots(sample: pa.ChunkedArray, min_cosine: float) -> np.ndarray:
@@ -77,7 +79,8 @@ def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
         padded = np.pad(shared.value, [(0, max(0, nearest - len(shared.value))), (0, 0)])
         parts = []
         for start in range(0, len(embeddings), _ROWS_AT_ONCE):
-            distance = -_matrix(embeddings[start : start + _ROWS_AT_ONCE], padded.shape[1]).astype(np.float32) @ padded.T
+            rows = _matrix(embeddings[start : start + _ROWS_AT_ONCE], padded.shape[1])
+            distance = -rows.astype(np.float32) @ padded.T
             chosen = np.argpartition(distance, nearest - 1)[:, :nearest]
             parts.append(np.take_along_axis(chosen, np.take_along_axis(distance, chosen, 1).argsort(), 1))
         return lists(np.concatenate(parts, dtype=np.int32).ravel(), nearest * np.arange(len(embeddings) + 1))

@@ -8,9 +8,9 @@ TERMS = ["reserved", "noncommercial", "no-derivatives", "copyleft", "permissive"
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
-    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-    "distribution."
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
 )
 _BSD_NO_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
@@ -68,7 +68,12 @@ _LICENSES = [
     ("CC-BY-ND-4.0", "CC", "no-derivatives", _creative_commons("BY-ND", "Attribution-NoDerivatives")),
     ("CC-BY-NC-4.0", "CC", "noncommercial", _creative_commons("BY-NC", "Attribution-NonCommercial")),
     ("CC-BY-NC-SA-4.0", "CC", "noncommercial", _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike")),
-    ("CC-BY-NC-ND-4.0", "CC", "noncommercial", _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")),
+    (
+        "CC-BY-NC-ND-4.0",
+        "CC",
+        "noncommercial",
+        _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ),
     ("CC0-1.0", "CC", "public-domain", ["CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"]),
     ("Unlicense", "Unlicense", "public-domain", ["free and unencumbered software released into the public domain"]),
 ]

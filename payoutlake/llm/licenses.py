@@ -45,10 +45,7 @@ def scan_licenses(
     templates = builtin_templates(documents.sparkSession) if templates is None else templates
     wording, seen = stored_measured(_template_shingles(templates), count=F.count("*"))
     pieces = _pieces(wording)
-
-    sizes = pieces.select("stride", F.min(F.size("shingles")).over(Window.partitionBy("stride")).alias("least"), "shingles")
-    strides = sizes.select(F.explode("shingles").alias("shingle"), F.struct("stride", "least").alias("scale"))
-    vocabulary = strides.groupBy("shingle").agg(F.collect_set("scale").alias("scales"))
+    vocabulary = _vocabulary(pieces)
     if seen["count"] <= _MAX_BROADCAST_SHINGLES:
         vocabulary = F.broadcast(vocabulary)
     known = stored(_shingles(keyed(documents), *KEY).join(vocabulary, "shingle"))
@@ -95,7 +92,15 @@ def _template_shingles(templates: DataFrame) -> DataFrame:
 def _pieces(wording: DataFrame) -> DataFrame:
     """Each template in nearly equal pieces: their `shingles`, and as `stride` the number of their positions."""
     piece = F.floor(F.col("position") * F.ceil(F.col("length") / PIECE_SHINGLES) / F.col("length"))
-    return wording.groupBy("template", piece).agg(F.count("*").alias("stride"), F.collect_set("shingle").alias("shingles"))
+    figures = F.count("*").alias("stride"), F.collect_set("shingle").alias("shingles")
+    return wording.groupBy("template", piece).agg(*figures)
+
+
+def _vocabulary(pieces: DataFrame) -> DataFrame:
+    """Each `shingle` with the `scales` of its pieces: a `stride`, and the `least` size of a piece that has it."""
+    least = F.min(F.size("shingles")).over(Window.partitionBy("stride"))
+    shingles = pieces.withColumn("least", least).withColumn("shingle", F.explode("shingles"))
+    return shingles.groupBy("shingle").agg(F.collect_set(F.struct("stride", "least")).alias("scales"))
 
 
 def _windows_at(stride: str) -> Column:
@@ -136,14 +141,16 @@ def _matches(known: DataFrame, retrieved: DataFrame, wording: DataFrame, min_con
     )
     match = F.struct("license", "family", "terms", "containment", "evidence", "first_word", "end_word")
     rank = F.struct("found", F.col("first_word") - F.col("end_word"), -F.col("first_word"))
-    best = rated.where(F.col("containment") >= min_containment).groupBy(*KEY, "template").agg(F.max_by(match, rank).alias("match"))
+    contained = rated.where(F.col("containment") >= min_containment)
+    best = contained.groupBy(*KEY, "template").agg(F.max_by(match, rank).alias("match"))
     listed = best.groupBy(*KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
 
     def beats(rival: Column, one: Column) -> Column:
         overlaps = (rival.first_word < one.end_word) & (one.first_word < rival.end_word)
         return overlaps & rival.family.eqNullSafe(one.family) & (rival.evidence > one.evidence)
 
-    return listed.withColumn("matches", F.filter("matches", lambda one: ~F.exists("matches", lambda rival: beats(rival, one))))
+    unbeaten = F.filter("matches", lambda one: ~F.exists("matches", lambda rival: beats(rival, one)))
+    return listed.withColumn("matches", unbeaten)
 
 
 def _verdict(found: Column) -> dict[str, Column]:

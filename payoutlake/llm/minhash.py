@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payoutlake.llm.arrays import chain, distinct, lists, mix, offsets_of, ranges, structs
@@ -16,6 +17,7 @@ from payoutlake.llm.corpus import (
     per_portion,
     stored,
     stored_lookup,
+    stored_measured,
     with_findings,
     working_name,
 )
@@ -25,21 +27,29 @@ from payoutlake.llm.words import LOWER_AT_SPACES, split_words
 BAND_WIDTH = 6
 
 _SHINGLES_AT_ONCE = 2048
+_VERDICT = ["n_shingles", "component_id", "kept"]
 _SKETCH = "n_shingles long, fingerprint struct<high: long, low: long>, buckets array<long>"
 
 
-def near_duplicates(
-    documents: DataFrame,
-    shingle_words: int = 5,
-    min_percent: int = 80,
-    miss_rate: float = 1e-6,
-    tile_shingles: int = 500_000,
-) -> DataFrame:
-    """Link the documents whose sets of word shingles have a Jaccard similarity of `min_percent` or more.
+@dataclass(frozen=True)
+class Similarity:
+    """When documents are linked: if their sets of shingles have a Jaccard similarity of `min_percent` or more.
 
-    Words end at ASCII white space, and A-Z are lower-cased. A text of fewer than `shingle_words` words is one shingle.
-    Adds `n_shingles`, `component_id` (the smallest id that links lead to) and `kept` (whether that is its own). No link
-    is false, and one at the very threshold is missed with a probability of at most `miss_rate`.
+    A link at the very threshold is missed with a probability of at most `miss_rate`. `tile_shingles` bounds how many
+    shingles a task compares with how many, and doesn't affect the result.
+    """
+
+    shingle_words: int = 5
+    min_percent: int = 80
+    miss_rate: float = 1e-6
+    tile_shingles: int = 500_000
+
+
+def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Group the documents that chains of similar ones connect. No link is false.
+
+    Words end at ASCII white space, and A-Z are lower-cased. A text with too few words for a shingle is one. Adds
+    `n_shingles`, `component_id` (the smallest id that links lead to) and `kept` (whether that is its own).
 
     A null or empty text has no shingles and no links. A row without an id has no links and no component, and is kept.
     Rows that share an id are each judged by their own text. Texts of any length are read whole, other columns pass
@@ -47,22 +57,21 @@ def near_duplicates(
 
     Equal sets are collapsed first. Each member of a bucket is then compared with the bucket's leader, which settles a
     group of near copies in linear time. Only members that fail there are compared with the leader's other followers,
-    in tiles of about `tile_shingles` a side. No bucket is capped.
+    in tiles of bounded size. No bucket is capped.
     """
-    verdicts = _verdicts(documents, shingle_words, min_percent, miss_rate, tile_shingles)
-    return with_findings(documents, verdicts, lambda found: {name: found[name] for name in verdicts.drop(*KEY).columns})
+    verdicts = _verdicts(documents, similarity)
+    return with_findings(documents, verdicts, lambda found: {name: found[name] for name in _VERDICT})
 
 
-def drop_near_duplicates(documents: DataFrame, **settings: float) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `near_duplicates` keeps, with their own columns. A repeated row stays once."""
-    dropped = stored_lookup(near_duplicates(keyed(documents), **settings).where("not kept").select(*KEY))
+    verdicts, seen = stored_measured(_verdicts(documents, similarity), repeated=F.count_if(F.col("count") > 1))
     name, key = working_name(), document_key()
-    copy = F.row_number().over(Window.partitionBy(*key.values()).orderBy("doc_id"))
-    once = documents
-    if not keyed(documents).groupBy(*KEY).count().where("count > 1").isEmpty():
-        once = documents.withColumn(name, copy).where(F.col(name) == 1).drop(name)
-    matches = [value == F.col(name)[column] for column, value in key.items()]
-    return once.join(dropped.select(F.struct("*").alias(name)), matches, "left_anti")
+    if seen["repeated"]:
+        copy = F.row_number().over(Window.partitionBy(*key.values()).orderBy("doc_id"))
+        documents = documents.withColumn(name, copy).where(F.col(name) == 1).drop(name)
+    dropped = stored_lookup(verdicts.where("not kept").select(F.struct(*KEY).alias(name)))
+    return documents.join(dropped, [value == F.col(name)[column] for column, value in key.items()], "left_anti")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -91,14 +100,16 @@ def min_max_signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarr
 
 
 def permutations(min_percent: int, miss_rate: float) -> np.ndarray:
-    """Odd multipliers, which permute 32-bit hashes. Each `BAND_WIDTH` of them give a band of minima and one of maxima."""
+    """Odd multipliers, which permute 32-bit hashes. Each `BAND_WIDTH` give a band of minima and one of maxima."""
     band_differs = max(1 - (min_percent / 100) ** BAND_WIDTH, miss_rate)
     band_pairs = math.ceil(math.log(miss_rate) / math.log(band_differs) / 2)
     return mix(np.arange(1, 1 + band_pairs * BAND_WIDTH, dtype=np.uint64)).astype(np.uint32) | 1
 
 
-def _verdicts(documents: DataFrame, width: int, percent: int, miss_rate: float, tile_shingles: int) -> DataFrame:
-    multipliers = permutations(percent, miss_rate)
+def _verdicts(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `_VERDICT` of each `KEY`, and the `count` of its rows."""
+    width, percent = similarity.shingle_words, similarity.min_percent
+    multipliers = permutations(percent, similarity.miss_rate)
     sketch = per_portion(lambda texts: _sketches(shingle_sets(texts, width), multipliers), _SKETCH)
     sketches = stored(keyed(documents).select(*KEY, sketch.alias("sketch")).select(*KEY, "sketch.*"))
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -110,12 +121,12 @@ def _verdicts(documents: DataFrame, width: int, percent: int, miss_rate: float,
     sets = _full_sets(documents, nodes.join(followers, "node", "left_semi"), width)
     tested = _tested(followers.where("node != leader"), sets, percent)
     direct = tested.where("linked").select("node", "leader")
-    links = stored(direct.union(_links_of_strays(tested, sets, percent, tile_shingles)))
+    links = stored(direct.union(_links_of_strays(tested, sets, percent, similarity.tile_shingles)))
 
     components = stored(with_components(nodes, links, "doc_id").select("fingerprint", "component_id"))
     component = F.when(comparable, F.col("component_id")).otherwise(F.col("doc_id"))
     judged = sketches.join(components, "fingerprint", "left").withColumn("component_id", component)
-    return judged.select(*KEY, "n_shingles", "component_id", F.expr("doc_id <=> component_id as kept")).distinct()
+    return judged.withColumn("kept", F.expr("doc_id <=> component_id")).groupBy(*KEY, *_VERDICT).count()
 
 
 def _sketches(sets: list[np.ndarray], multipliers: np.ndarray) -> pa.Array:
@@ -155,7 +166,7 @@ def _full_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return stored(texts.select("node", per_portion(as_arrays, "array<long>").alias("shingles")))
 
 
-def _is_similar(common, total, percent: int):
+def _is_similar(common: Column | np.ndarray, total: Column | np.ndarray, percent: int) -> Column | np.ndarray:
     """Whether two sets with `total` elements between them, `common` of them in both, reach the similarity."""
     return 100 * common >= percent * (total - common)
 
@@ -221,7 +232,8 @@ def _spanning_pairs(tile: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
         held = np.zeros(len(encoded.dictionary), bool)
         held[numbers[offsets[stray] : offsets[stray + 1]]] = True
         common = np.add.reduceat(held.take(numbers), offsets[:-1], dtype=np.int64)
-        similar = np.flatnonzero(_is_similar(common, sizes + sizes[stray], percent) & on_column & (group != group[stray]))
+        is_similar = _is_similar(common, sizes + sizes[stray], percent)
+        similar = np.flatnonzero(is_similar & on_column & (group != group[stray]))
         reached, firsts = np.unique(group[similar], return_index=True)
         group[np.isin(group, reached)] = group[stray]
         yield from ((stray, other) for other in similar[firsts])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payoutlake.llm.arrays import lists, offsets_of, packed, ranges, runs, structs
-from payoutlake.llm.corpus import KEY, PORTION_BYTES, keyed, parts_for, text_weight
+from payoutlake.llm.corpus import KEY, keyed, parts_for, text_weight
 from payoutlake.llm.tokens import ID_TYPE, TextEncoder
 
 _PIECE = "doc_id: long, start: long, length: long, doc_tokens: long, offset: long"
@@ -28,7 +28,7 @@ def pack(
     capacity: int = 4096,
     pad_id: int = 0,
     max_padding: float = 0.01,
-    group_bytes: int = PORTION_BYTES,
+    group_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Tokenize the documents, end each with `end_id`, and pack them into sequences of `capacity` ids.
 
@@ -84,7 +84,8 @@ def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
         overlap = max(0, len(small) + len(large) - windows)
         opposed = zip(large[:overlap], reversed(small[:overlap]), strict=True)
         del large[:overlap]
-        for window in [*((load + more, pieces + others) for (load, pieces), (more, others) in opposed), *small[overlap:]]:
+        joined = [(load + more, pieces + others) for (load, pieces), (more, others) in opposed]
+        for window in joined + small[overlap:]:
             insort(large, window)
         emptiest = large[0][0] if len(large) == windows else 0
         heapq.heappush(partitions, (emptiest - large[-1][0], name, large))
@@ -150,4 +151,5 @@ def _sequences(
         offset=targets,
     )
     rows = packed(padded.ravel(), capacity * np.arange(len(first_pieces)))
-    return pa.record_batch({"n_tokens": np.diff(before[first_pieces]), "ids": rows, "pieces": lists(pieces, first_pieces)})
+    sizes = np.diff(before[first_pieces])
+    return pa.record_batch({"n_tokens": sizes, "ids": rows, "pieces": lists(pieces, first_pieces)})

@@ -12,7 +12,7 @@ from payoutlake.llm.decontamination import decontaminate
 from payoutlake.llm.embeddings import near_duplicate_vectors
 from payoutlake.llm.licenses import scan_licenses
 from payoutlake.llm.lines import remove_common_lines
-from payoutlake.llm.minhash import near_duplicates
+from payoutlake.llm.minhash import Similarity, near_duplicates
 from payoutlake.llm.packing import pack, pieces_of
 from payoutlake.llm.substrings import remove_repeated_passages
 from payoutlake.llm.suffix_tree import fit_suffix_tree, score_documents
@@ -44,7 +44,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates by two-word shingles, and whether it is the one to keep."""
-    judged = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    judged = near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
     return judged.select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -85,7 +85,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
     model = fit_suffix_tree(documents.where(~held_out))
     scored = score_documents(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

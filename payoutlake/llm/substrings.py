@@ -144,8 +144,9 @@ def _lost(own: pa.Table, beaten: pa.Table, window: int) -> pa.Table:
     survivors, _ = unpacked(own["survivors"], _SURVIVOR)
     lost = survivors[np.isin(survivors["group"], unpacked(beaten["groups"], np.int32)[0])]
     lost = lost[np.lexsort((lost["start"], lost["text_hash"], lost["doc_id"]))]
-    first = starts_run(lost["doc_id"]) | starts_run(lost["text_hash"]) | starts_run(lost["start"] - np.arange(len(lost)))
-    return pa.table({name: lost[name][first] for name in [*KEY, "start"]} | {"end": lost["start"][np.roll(first, -1)] + window})
+    first = starts_run(lost[KEY]) | starts_run(lost["start"] - np.arange(len(lost)))
+    ends = lost["start"][np.roll(first, -1)] + window
+    return pa.table({name: lost[name][first] for name in [*KEY, "start"]} | {"end": ends})
 
 
 def _cut(found: Column) -> dict[str, Column]:
@@ -169,6 +170,8 @@ def _whole_characters(data: Column, spans: Column) -> Column:
             borders = F.filter(near, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf") | (at <= 0))
             return F.coalesce(F.get(borders, 0), position)
 
-        return F.transform(spans, lambda span: F.struct(border(span.start, -1).alias("start"), border(span.end, 1).alias("end")))
+        return F.transform(
+            spans, lambda span: F.struct(border(span.start, -1).alias("start"), border(span.end, 1).alias("end"))
+        )
 
     return merged(let(data, widened))

@@ -106,7 +106,8 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
 
     asked = blocks.applyInArrow(lambda block: _ask(block, tree.value, slots), "slot long, grams binary, block long")
     counts = model.counts.withColumn("slot", F.shiftright(F.shiftrightunsigned("gram", 32) * slots, 32))
-    answers = asked.groupBy("slot").cogroup(counts.groupBy("slot")).applyInArrow(_answer, "slot long, counts binary, block long")
+    by_slot = asked.groupBy("slot").cogroup(counts.groupBy("slot"))
+    answers = by_slot.applyInArrow(_answer, "slot long, counts binary, block long")
     scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, answered: _score(block, answered, tree.value, base_total),
         ", ".join([*(f"{name} long" for name in KEY), *map(" ".join, _SCORES.items())]),
@@ -136,7 +137,7 @@ def _walk(tokens: np.ndarray, nodes: pd.DataFrame) -> Iterator[tuple[np.ndarray,
 
 
 def _count_successors(documents: DataFrame, nodes: pd.DataFrame, slots: int) -> DataFrame:
-    """The `count` of each `gram` that extends a deepest `node`, with its `suffix`. Only the root keeps counts of one."""
+    """The `count` and `suffix` of each `gram` that extends a deepest `node`. Only the root keeps counts of one."""
     tree = documents.sparkSession.sparkContext.broadcast(nodes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,15 +145,16 @@ def _count_successors(documents: DataFrame, nodes: pd.DataFrame, slots: int) ->
             for texts in portions(batch["text"], PORTION_BYTES):
                 *_, (_, node, grams) = _walk(_tokens(texts)[0], tree.value)
                 grams, node, counts = _summed(grams, node, np.ones_like(node))
-                yield from bundled(slot_of(grams, slots), gram=grams, node=node, count=counts.astype(np.int32)).to_batches()
+                bundles = bundled(slot_of(grams, slots), gram=grams, node=node, count=counts.astype(np.int32))
+                yield from bundles.to_batches()
 
     def add_up(rows: pa.Table) -> pa.Table:
-        parts = [unpacked(rows[name], kind)[0] for name, kind in {"gram": np.uint64, "node": np.int32, "count": np.int32}.items()]
-        grams, node, counts = _summed(*parts)
+        types = {"gram": np.uint64, "node": np.int32, "count": np.int32}
+        grams, node, counts = _summed(*(unpacked(rows[name], kind)[0] for name, kind in types.items()))
         prefixes = mix(tree.value["key"].to_numpy())
         suffixes = (grams - prefixes[node] + prefixes[tree.value["parent"].to_numpy()[node]]) * (node > 0)
-        totals = pa.table({"gram": grams.view(np.int64), "node": node, "count": counts, "suffix": suffixes.view(np.int64)})
-        return totals.filter((counts > 1) | (node == 0))
+        totals = {"gram": grams.view(np.int64), "node": node, "count": counts, "suffix": suffixes.view(np.int64)}
+        return pa.table(totals).filter((counts > 1) | (node == 0))
 
     partial = documents.select("text").mapInArrow(count, "slot long, gram binary, node binary, count binary")
     return partial.groupBy("slot").applyInArrow(add_up, "gram long, node int, count long, suffix long")
@@ -171,7 +173,8 @@ def _with_divergence(nodes: pd.DataFrame, counts: DataFrame) -> pd.DataFrame:
     """
     repeated = counts.where("count > 1")
     discounted = F.col("count") - (F.col("node") > 0).cast("long")
-    pairs = repeated.where("node > 0").join(repeated.select(F.col("gram").alias("suffix"), discounted.alias("above")), "suffix")
+    parents = repeated.select(F.col("gram").alias("suffix"), discounted.alias("above"))
+    pairs = repeated.where("node > 0").join(parents, "suffix")
     predicted = F.when(F.col("count") > 2, F.col("count"))
     sums = pairs.groupBy("node").agg(
         F.sum(F.col("count") - 1).alias("own"),

@@ -58,7 +58,7 @@ def fit_toxicity(
     Labels without an id, a value or a document are ignored. A document with several labels is toxic if any says so, and
     a text that occurs several times is used once. Without examples of both classes, the odds are against toxicity.
     """
-    labelled = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
+    labelled = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     present = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
     present, seen = stored_measured(present, ordinary=F.count_if(~F.col("label")), toxic=F.count_if("label"))
     ordinary, toxic = (
@@ -147,7 +147,10 @@ def _fit_models(sample: DataFrame, max_ngrams: int) -> tuple[pd.DataFrame, pd.Da
     )
 
     context = Window.partitionBy("context")
-    discounted = {name: F.try_divide(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), F.sum(name).over(context)) for name in _CLASSES}
+    discounted = {
+        name: F.try_divide(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), F.sum(name).over(context))
+        for name in _CLASSES
+    }
     counts, seen = stored_measured(
         counts.withColumns(discounted).where("count > 1 or context = 0"), vocabulary=F.count_if(F.col("context") == 0)
     )

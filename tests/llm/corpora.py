@@ -27,7 +27,7 @@ def prose(seed: int, count: int) -> str:
 
 
 def with_odd_rows(texts: list[str]) -> Rows:
-    """`texts` and odd texts under unordered ids; then a repeated row, another text under its id, and rows without ids."""
+    """`texts` and odd texts under unordered ids, a repeated row, another text under its id, and rows without ids."""
     ids = random.Random(0).sample(range(-5, 5 * len(texts) + 50), len(texts) + len(ODD_TEXTS))
     rows = list(zip(ids, [*texts, *ODD_TEXTS], strict=True))
     return [*rows, rows[0], (ids[0], texts[-1]), (2**62, texts[1]), (None, texts[0]), (None, None)]

@@ -30,7 +30,8 @@ def brute_force(rows, items):
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "benchmark_bytes": 600}], ids=["whole", "in blocks"])
 def test_hits_are_those_of_a_scan(spark, sizes):
-    items = [(2, prose(1, 30)), (10, prose(1, 14)), (10, prose(2, 10)), (3, "KA, lo"), (None, "one"), (4, None), (5, "?")]
+    items = [(2, prose(1, 30)), (10, prose(1, 14)), (10, prose(2, 10))]
+    items += [(3, "KA, lo"), (None, "one"), (4, None), (5, "?")]
     texts = [f"{prose(seed, 20)} {'; '.join(words(1, seed)).title()} {prose(seed + 50, seed)}" for seed in range(3, 32)]
     halves = [" ".join(words(2, 10)[:5]), " ".join(words(2, 10)[5:])] * 3
     rows = with_odd_rows([*texts, *halves, f"{prose(2, 10)} {prose(2, 10)}", "ka lo " * 40_000])

@@ -27,7 +27,8 @@ def test_links_are_counted_once_and_connected(spark, tile_rows):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(150, 32))
     near = [centres[0] + 0.22 * chance.normal(size=(130, 32)), centres[1:30] + 0.2 * chance.normal(size=(29, 32))]
-    vectors = chance.permutation(np.vstack([centres, *near, *[near[0][:2]] * 20, 2 * centres[40:42]])).astype(np.float32)
+    copies = [*[near[0][:2]] * 20, 2 * centres[40:42]]
+    vectors = chance.permutation(np.vstack([centres, *near, *copies])).astype(np.float32)
     linked = links(vectors)
     components = smallest_reachable(list(range(len(vectors))), np.argwhere(linked).tolist())
     expected = [(at, int(linked[at].sum()), first, at == first) for at, first in enumerate(components)]

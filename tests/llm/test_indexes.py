@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from payoutlake.llm.fm_index import FMIndex
 from payoutlake.llm.suffixes import common_prefixes, suffix_array
 
+letters = st.integers(1, 5)
 texts = st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"a" * 17, b"abc" * 9]), max_size=25).map(b"".join)
 
 
@@ -35,7 +36,7 @@ def test_symbols_too_wide_to_share_a_sort_key_with_their_position():
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4), st.integers(1, 9))
+@given(st.lists(letters, max_size=200), st.lists(letters, min_size=1, max_size=4), st.integers(1, 9))
 def test_the_index_finds_every_occurrence(text, phrase, spacing):
     index = FMIndex(np.array(text, np.int32), spacing)
     symbols = np.array([symbol if symbol in text else -1 for symbol in phrase])

@@ -33,7 +33,7 @@ def test_retrieval_loses_no_match(spark):
     scattered = f" {prose(1, 40)} ".join(" ".join(shingle) for shingle in shingles(templates["L9"]))
     rows = with_odd_rows([*(f"{prose(-at, at)} {quote}" for at, quote in enumerate(quoted, 200)), scattered])
     table = spark.createDataFrame([(name, name, None, text) for name, text in templates.items()] * 2, TEMPLATE_SCHEMA)
-    expected = [(doc_id, sorted(name for name in templates if contains(text, templates[name]))) for doc_id, text in rows]
+    expected = [(key, sorted(name for name in templates if contains(text, templates[name]))) for key, text in rows]
     same_rows(scan_licenses(documents(spark, rows), table).select("doc_id", "licenses"), expected)
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from payoutlake.llm.minhash import drop_near_duplicates, min_max_signature, near_duplicates, permutations
+from payoutlake.llm.minhash import Similarity, drop_near_duplicates, min_max_signature, near_duplicates, permutations
 from tests.llm.corpora import documents, prose, same_rows, smallest_reachable, spaced_words, with_odd_rows, words
 
 
@@ -38,19 +38,21 @@ def test_groups_are_those_of_all_pairs(spark, width, tile_shingles):
     at_the_threshold = [" ".join(map(str, range(size + width - 1))) for size in (100, 80, 63)]
     short = ["One", "one two", "ONE  two\n", "two one", "É", "é"]
     rows = with_odd_rows([*drifting_copies(1, 120), *drifting_copies(2, 20), *one_passage, *at_the_threshold, *short])
-    result = near_duplicates(documents(spark, rows), shingle_words=width, tile_shingles=tile_shingles)
+    result = near_duplicates(documents(spark, rows), Similarity(width, tile_shingles=tile_shingles))
     same_rows(result.drop("text"), brute_force(rows, width))
 
 
 def test_one_row_of_each_group_stays_and_the_end_of_a_long_text_counts(spark):
     start = prose(1, 40_000)
-    rows = [(3, start), (3, start), (4, f"{start} more"), (5, f"{start} {prose(2, 20_000)}"), (6, ""), (7, ""), (8, None)]
+    rows = [(3, start), (3, start), (4, f"{start} more"), (5, f"{start} {prose(2, 20_000)}")]
+    rows += [(6, ""), (7, ""), (8, None)]
     same_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(3,), (5,), (6,), (7,), (8,)])
 
 
 def test_signatures_agree_as_often_as_the_sets_do():
     multipliers, chance = permutations(80, 1e-6), np.random.default_rng(0)
     unions = chance.integers(0, 2**63, (2000, 5)).astype(np.uint64)
-    estimates = [np.mean(min_max_signature(all_, multipliers) == min_max_signature(all_[1:], multipliers)) for all_ in unions]
+    signatures = ([min_max_signature(part, multipliers) for part in (union, union[1:])] for union in unions)
+    estimates = [np.mean(one == other) for one, other in signatures]
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.003)
     assert np.var(estimates) < 0.8 * 0.2 / (2 * len(multipliers))

@@ -43,7 +43,8 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, planted, tmp_pat
         dropped, changed = changes[name]
         expected = {doc_id: kept for doc_id, kept in expected.items() if doc_id not in dropped} | changed
         assert dict(docs.select("doc_id", "text").collect()) == expected and docs.schema == schema
-    assert docs.where("n_chars <=> length(text) and concat(score, kept, n_hit, spans) = repeat('mine', 4)").count() == len(expected)
+    intact = docs.where("n_chars <=> length(text) and concat(score, kept, n_hit, spans) = repeat('mine', 4)")
+    assert intact.count() == len(expected)
 
     pieces = corpus_pipeline.run(spark, folder).groupBy("doc_id").agg((F.sum("length") == F.max("doc_tokens")))
     assert dict(pieces.collect()) == dict.fromkeys(expected, True)

@@ -23,12 +23,14 @@ def brute_force(rows, window):
             if first[data[at : at + window]] < doc_id:
                 gone[at : at + window] = b"\x01" * window
         kept = bytes(byte for byte, is_gone in zip(data, gone, strict=True) if not is_gone)
-        whole = bytes(0xFF if is_gone else byte for byte, is_gone in zip(data, gone, strict=True)).decode(errors="ignore")
+        spoilt = bytes(0xFF if is_gone else byte for byte, is_gone in zip(data, gone, strict=True))
+        whole = spoilt.decode(errors="ignore")
         yield doc_id, len(data), sum(gone), sum(is_gone for is_gone, _ in groupby(gone)), kept, text and whole
 
 
 @pytest.mark.parametrize(
-    "settings", [{"window": 50}, {"window": 50, "shard_bytes": 1500, "block_bytes": 9000}, {"window": 9, "shard_bytes": 3000}]
+    "settings",
+    [{"window": 50}, {"window": 50, "shard_bytes": 1500, "block_bytes": 9000}, {"window": 9, "shard_bytes": 3000}],
 )
 def test_removed_bytes_are_those_of_a_dictionary(spark, settings):
     chance, source = random.Random(2), prose(1, 400)
@@ -39,7 +41,7 @@ def test_removed_bytes_are_those_of_a_dictionary(spark, settings):
 
     mosaics = ["".join(excerpt() + chance.choice(["é", "è", "語", "誤", ""]) for _ in range(5)) for _ in range(40)]
     one_passage = [f"{prose(seed, 3)} {prose(5, 20)} {prose(-seed, 3)} {prose(5, 20)}" for seed in range(10, 50)]
-    periodic = ["ab" * 3000, "ba" * 700, "\x00" * 60, "\x00" * 49 + "x", "z" * 200, "y" * 49, "y" * 49, "w" * 50, "w" * 50]
+    periodic = ["ab" * 3000, "ba" * 700, "\x00" * 60, "\x00" * 49 + "x", "z" * 200, *["y" * 49, "w" * 50] * 2]
     rows = with_odd_rows([*mosaics, *one_passage, *periodic, *[prose(6, 40)] * 30])
     result = remove_repeated_passages(documents(spark, rows), **settings)
     same_rows(result.selectExpr(*COLUMNS), list(brute_force(rows, settings["window"])))

@@ -34,16 +34,19 @@ class PlainTree:
 
     def backoff(self, context):
         own = [token for token, count in self.counts[context].items() if count > 1]
-        return (1 - sum(self.share(context, token) for token in own)) / (1 - sum(self.share(context[1:], t) for t in own))
+        left, left_above = (1 - sum(self.share(node, token) for token in own) for node in (context, context[1:]))
+        return left / left_above
 
     def gain(self, context):
         def ratio(token, count):
-            return self.share(context, token, 1) / self.share(context[1:], token, 1) if count > 2 else self.backoff(context)
+            if count <= 2:
+                return self.backoff(context)
+            return self.share(context, token, 1) / self.share(context[1:], token, 1)
 
         return sum(count * math.log(ratio(token, count)) for token, count in self.counts[context].items())
 
     def best_subtree(self, context):
-        children = [other for other, counts in self.counts.items() if other and other[1:] == context and counts.total() >= 5]
+        children = [node for node in self.counts if node and node[1:] == context and self.counts[node].total() >= 5]
         good = [found for found in map(self.best_subtree, children) if found[0] > 0]
         worth = sum(more for more, _ in good) + (self.gain(context) - 3 if context else 0)
         return worth, [context, *(node for _, nodes in good for node in nodes)]
@@ -59,10 +62,11 @@ class PlainTree:
 
     def scores(self, text):
         events, words = Counter(self.events(text)), self.counts[()]
+        base_total = words.total() + len(words) + 1
         return (
             events.total(),
             sum(times for (_, token), times in events.items() if words[token]),
-            sum(n * math.log10((words[token] + 1) / (words.total() + len(words) + 1)) for (_, token), n in events.items()),
+            sum(times * math.log10((words[token] + 1) / base_total) for (_, token), times in events.items()),
             sum(times * math.log10(self.probability(*event)) for event, times in events.items()),
         )
 

@@ -144,7 +144,8 @@ def test_packed_pieces_make_up_the_documents_and_fill_the_sequences(spark, path,
     assert by_document == {doc_id: ids_of(text, 2) for doc_id, text in rows}
 
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == len(by_sequence[piece.sequence_id]) and piece.doc_tokens == len(by_document[piece.doc_id])
+        assert piece.offset == len(by_sequence[piece.sequence_id])
+        assert piece.doc_tokens == len(by_document[piece.doc_id])
         by_sequence[piece.sequence_id] += as_list(piece.ids)
     padded = {name: ids + [9] * (256 - len(ids)) for name, ids in by_sequence.items()}
     assert {row.sequence_id: as_list(row.ids) for row in sequences.collect()} == padded

@@ -59,7 +59,7 @@ def test_without_both_classes_nothing_is_dropped(spark, label):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
-    scored = queries.toxicity(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id")
-    rows = scored.toPandas()
+    scored = queries.toxicity(spark, medium_dir).where("held_out")
+    rows = scored.join(read_table(spark, medium_dir, "labels"), "doc_id").toPandas()
     toxic, ordinary = (rows.score[rows.toxic == label].to_numpy() for label in (1, 0))
     assert np.mean(toxic[:, None] > ordinary) > 0.85 and np.mean(toxic >= 0.5) > 0.6 and np.mean(ordinary >= 0.5) < 0.03
