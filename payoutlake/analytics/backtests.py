@@ -18,16 +18,16 @@ def grower_indexes(growth: DataFrame, closes: DataFrame, last_day: date) -> Data
     latest row of `growth` names. It is held through the next year, with equal weights and without reinvesting. A symbol
     that is no longer priced keeps its last close, so payers that vanish stay in the result.
     """
-    paid = growth.dropna(subset=KEY).select(
-        "symbol", F.col("ex_date").alias("day"), "dividend_adj", F.struct("ex_year", "is_consistent_grower").alias("row")
-    )
+    row = F.struct("ex_year", "is_consistent_grower").alias("row")
+    paid = growth.dropna(subset=KEY).select("symbol", F.col("ex_date").alias("day"), "dividend_adj", row)
     priced = closes.select("symbol", F.col("price_date").alias("day"), "close_price")
     events = materialise(paid.unionByName(priced, allowMissingColumns=True))
     income, price = F.zeroifnull(F.col("income")), F.last("close_price", ignorenulls=True)
 
     decembers = events.where("close_price is not null and month(day) = 12").groupBy("symbol", F.year("day"))
     at_entry = {"entry": price, "income": F.sum("dividend_adj"), "latest": F.last("row", ignorenulls=True)}
-    entries = as_of(decembers.agg(F.max("day").alias("day")).select("symbol", "day"), events, ["symbol"], "day", at_entry)
+    entry_days = decembers.agg(F.max("day").alias("day")).select("symbol", "day")
+    entries = as_of(entry_days, events, ["symbol"], "day", at_entry)
     month_ends = F.explode(F.array(*(F.last_day(F.add_months("day", months)) for months in range(1, 13))))
     held = entries.where("latest.ex_year = year(day)").select(
         "symbol", "entry", income.alias("earlier_income"), "latest.is_consistent_grower", month_ends.alias("day")

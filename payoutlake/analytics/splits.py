@@ -32,9 +32,9 @@ def mismatched_splits(adjusted: DataFrame, leeway: float = 0.05) -> DataFrame:
     """The splits that only one side knows: 'unrecorded' ones, 'unadjusted' ones, and those with a 'different' ratio.
 
     `adjusted` comes from `split_adjusted`. Such a split shows as a step in the feed's adjustment over the recorded one.
-    The step must be larger than `leeway` and have no other next to it, so a single faulty amount is none. Today's shares
-    need no adjusting, so the last payment has a step too, without a `next_ex_date`: that of the splits since. A step
-    after the very first payment could be a faulty amount, and counts only if a split is on record there.
+    The step must be larger than `leeway` and have no other next to it, so a single faulty amount is none. Today's
+    shares need no adjusting, so the last payment has a step too, without a `next_ex_date`: that of the splits since. A
+    step after the very first payment could be a faulty amount, and counts only if a split is on record there.
     """
     series = Window.partitionBy("symbol").orderBy("ex_date")
     implied = F.col("dividend_raw").cast("double") / F.col("dividend_adj")

@@ -25,7 +25,7 @@ _ORDINARY = rf"\A{_SPACE}\{{{_MEMBER}(?:,{_MEMBER}){{0,100}}+\}}{_SPACE}\z"
 
 
 def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """`rows` with `fields`, the array of the named top-level fields, or null unless `column` is exactly one JSON object.
+    """`rows` with `fields`: the named top-level fields, or null unless `column` is exactly one JSON object.
 
     A string gives its content, null or an absent field gives null, and anything else gives its text as written. Of a
     repeated name the last counts. `rows` are read twice.

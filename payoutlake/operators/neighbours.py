@@ -97,7 +97,8 @@ def _descend(rows: DataFrame, tilings: DataFrame, dimensions: int, route: Callab
         return moving.take(numbers).set_column(moving.column_names.index("cell"), "cell", names.take(boxes))
 
     tasks = F.ceil(F.col("size") / _POINTS_PER_TASK)
-    dealt = rows.join(tilings.select("cell", "size"), "cell").select(*rows.columns, F.pmod(F.hash("id"), tasks).alias("task"))
+    task = F.pmod(F.hash("id"), tasks).alias("task")
+    dealt = rows.join(tilings.select("cell", "size"), "cell").select(*rows.columns, task)
     copied = tilings.withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
     moved = dealt.groupBy("cell", "task").cogroup(copied.groupBy("cell", "task")).applyInArrow(move, rows.schema)
     return materialise(moved.unionByName(rows.join(tilings, "cell", "left_anti")))

@@ -30,9 +30,10 @@ class Holdings(NamedTuple):
     crowded: HotKeys | None
 
     def lasting_until(self, day: date) -> "Holdings":
-        """The holdings as far as they matter from `day` on: without spells that end, or the parts that lie, before it."""
+        """The holdings as far as they matter from `day` on."""
         current = self.spells.where(F.col("held_through").isNull() | (F.col("held_through") >= day))
-        return self._replace(spells=current.withColumn("held_after", F.greatest("held_after", F.date_sub(F.lit(day), 1))))
+        since = F.greatest("held_after", F.date_sub(F.lit(day), 1))
+        return self._replace(spells=current.withColumn("held_after", since))
 
     def materialised(self) -> "Holdings":
         """The same holdings, computed once for repeated use."""

@@ -33,7 +33,8 @@ def data_dictionary(spark: SparkSession, schema: str) -> DataFrame:
     """One row per column of the five published tables: what the catalog says of it, and its counts of values."""
 
     def describe(name: str) -> DataFrame:
-        columns = [column for column in spark.catalog.listColumns(_name(f"{schema}.{name}")) if column.name != SYMBOL_RANGE]
+        table = _name(f"{schema}.{name}")
+        columns = [column for column in spark.catalog.listColumns(table) if column.name != SYMBOL_RANGE]
         is_stamp = {column.name: column.name in (SILVER_STAMP, GOLD_STAMP) for column in columns}
         entries = (
             F.struct(
@@ -48,7 +49,7 @@ def data_dictionary(spark: SparkSession, schema: str) -> DataFrame:
             )
             for column in columns
         )
-        return spark.table(_name(f"{schema}.{name}")).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+        return spark.table(table).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
     return reduce(DataFrame.unionByName, map(describe, TABLE_DESCRIPTIONS))
 
@@ -63,7 +64,7 @@ def _register(table: Table, name: str, description: str, comments: Mapping[str,
         if _text(earlier) != definition:
             # The table is external, so this drops its entry and no file.
             spark.sql(f"DROP TABLE {name}")
-    fields = ", ".join(f"{_name(column)} {kind} COMMENT {_text(comments.get(column, ''))}" for column, kind in columns.items())
+    fields = ", ".join(f"{_name(key)} {kind} COMMENT {_text(comments.get(key, ''))}" for key, kind in columns.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet PARTITIONED BY ({', '.join(table.layout)}) "
         f"LOCATION {_text(Folder(spark, table.path).qualified())} COMMENT {_text(description)} "

@@ -155,7 +155,9 @@ def test_a_steady_grower_shows_its_rate_despite_a_slip_and_specials(spark):
     assert column(growth, "yoy_growth_pct") == [None] * 4 + [10] * 16
 
 
-@pytest.mark.parametrize(("amount", "frequency", "slips"), [(25, "Quarterly", 0), (100, "Special", 0), (100, "Quarterly", 1)])
+@pytest.mark.parametrize(
+    ("amount", "frequency", "slips"), [(25, "Quarterly", 0), (100, "Special", 0), (100, "Quarterly", 1)]
+)
 def test_without_a_yield_only_an_unlabelled_power_of_ten_is_a_slip(spark, amount, frequency, slips):
     rows = series([1, 1, 1, amount, 1, 1], ratio=None)
     rows[3]["frequency"] = frequency
