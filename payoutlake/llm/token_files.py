@@ -22,7 +22,10 @@ from payoutlake.llm.tokens import ID_TYPE, TextEncoder
 from payoutlake.session import session_settings
 from payoutlake.sources.scratch import scratch_folder, scratch_scope
 
-_CODED_PORTION_BYTES = 1 << 20
+_PORTION_BYTES = 1 << 19
+
+# A worker that holds a tokenizer and its cache has less room for batches.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, max_bits: int = 18) -> None:
@@ -40,15 +43,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     spark = documents.sparkSession
     encoder = TextEncoder(spark, tokenizer_path, end_id)
     unordered = scratch_folder(spark)
-    with scratch_scope():
-        narrow = np.min_scalar_type(encoder.id_count - 1)
-        plain = _tokenized(documents, encoder, narrow)
-        lengths = code_lengths(_id_counts(plain, encoder.id_count, narrow), max_bits)
-        _coded(plain, HuffmanCode(lengths), narrow).write.parquet(unordered, mode="append")
+    with scratch_scope(), session_settings(spark, _SMALL_BATCHES):
+        plain = _tokenized(documents, encoder)
+        lengths = code_lengths(_id_counts(plain, encoder.id_count, encoder.id_type), max_bits)
+        _coded(plain, HuffmanCode(lengths), encoder.id_type).write.parquet(unordered, mode="append")
 
     code = pa.table({"token_id": np.arange(len(lengths)), "bits": lengths.astype(np.int8)})
     spark.createDataFrame(code).coalesce(1).write.parquet(f"{path}/code")
-    with session_settings(spark, WHILE_STORING):
+    with session_settings(spark, WHILE_STORING | _SMALL_BATCHES):
         _in_shards(spark.read.parquet(unordered)).write.parquet(f"{path}/documents", compression="snappy")
 
     sizes = spark.read.parquet(f"{path}/documents").groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -71,26 +73,23 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int =
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for portion in portions(batch["data"], _CODED_PORTION_BYTES):
+            for portion in portions(batch["data"], _PORTION_BYTES):
                 yield _decoded(batch.slice(done, len(portion)), code, start, stop)
                 done += len(portion)
 
     return wanted.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _tokenized(documents: DataFrame, encoder: TextEncoder, id_type: np.dtype) -> DataFrame:
-    def tokenize(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.encode(texts)
-        return packed(ids.astype(id_type), offsets)
-
-    return stored(keyed(documents).select(*KEY, per_portion(tokenize, "binary").alias("ids")))
+def _tokenized(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
+    ids = per_portion(lambda texts: packed(*encoder.encode(texts)), "binary", size=_PORTION_BYTES)
+    return stored(keyed(documents).select(*KEY, ids.alias("ids")))
 
 
 def _id_counts(plain: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(id_count, np.int64)
         for batch in batches:
-            for portion in portions(batch["ids"], _CODED_PORTION_BYTES):
+            for portion in portions(batch["ids"], _PORTION_BYTES):
                 counts += np.bincount(unpacked(portion, id_type)[0], minlength=id_count)
         yield pa.record_batch({"token_id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -109,7 +108,7 @@ def _coded(plain: DataFrame, code: HuffmanCode, id_type: np.dtype) -> DataFrame:
         by_document = lists(checkpoints, offsets_of(block_counts(sizes)))
         return structs(n_tokens=sizes, checkpoints=by_document, data=packed(data, byte_offsets))
 
-    coded = per_portion(encode, "n_tokens long, checkpoints array<long>, data binary", "ids", _CODED_PORTION_BYTES)
+    coded = per_portion(encode, "n_tokens long, checkpoints array<long>, data binary", "ids", _PORTION_BYTES)
     return plain.select(*KEY, coded.alias("coded")).select(*KEY, "coded.*")
 
 

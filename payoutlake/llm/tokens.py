@@ -1,28 +1,35 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from payoutlake.llm.arrays import offsets_of, ranges
-from payoutlake.llm.words import AT_SPACES, split_words
+from payoutlake.llm.arrays import chain, mix, offsets_of, portions, ranges
+from payoutlake.llm.words import AT_SPACES, Words, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Ids are handed out as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 200
-_PROBE = " It's  one\ttext, 42 times\r\n\nover. "
-_MARK = "^"
+_PORTION_BYTES = 1 << 18
+_CACHE_BITS = 21
+_CACHED_IDS = 8_000_000
+
+# The Latin, Greek and Cyrillic letters. Normalising one doesn't depend on those beside it.
+_LETTERS = [chr(point) for point in range(0x530) if chr(point).isalpha()]
+
+_LOWER_CASE_BIT = 0x20
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_PROBE = " It's  One\ttext, said ÉMILE: 42 times?!\r\n\nover; and over... Yes! Why? So. "
+
+# The ids of several texts, and how many each has.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,70 +43,112 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
         self.id_count = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._end_id = end_id
+        self.id_type, self._end_id = np.min_scalar_type(self.id_count - 1), end_id
         self._per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by the end id, and their offsets. A null text is empty."""
         state = self._per_worker.value
         if "tokenizer" not in state:
-            state["tokenizer"] = _CachingTokenizer(state["definition"])
-        ids, offsets = state["tokenizer"].encode(texts)
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-
-class _CachingTokenizer:
-    """Encodes each distinct word only once, provided that the tokenizer drops the white space between words."""
-
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._is_word_wise = np.array_equal(self._each([_PROBE])[0], self._each(_PROBE.split())[0])
-        self._mark, _ = self._each([_MARK])
-        self._words, self._ids, self._counts = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(0, np.int32)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._is_word_wise:
-            ids, counts = self._each(_decoded(texts))
-            return ids, offsets_of(counts)
-        words = split_words(texts, AT_SPACES)
-        numbers, vocabulary = words.numbered()
-        entries = self._entries(vocabulary)
-        starts, counts = offsets_of(self._counts)[entries][numbers], self._counts[entries][numbers]
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets]
-
-    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
-        """Where each word is in the cache, after adding those that are new. The oldest entries are the ones to stay."""
-        self._words, self._counts = self._words[:_REMEMBERED_WORDS], self._counts[:_REMEMBERED_WORDS]
-        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        entries = np.full(len(vocabulary), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = vocabulary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-
-        encoded = [self._together(group) for group in batched(_decoded(new), _WORDS_PER_CALL)]
-        self._ids = np.concatenate([self._ids[: self._counts.sum()], *(ids for ids, _ in encoded)])
-        self._counts = np.concatenate([self._counts, *(counts for _, counts in encoded)], dtype=np.int32)
-        self._words = pa.concat_arrays([self._words, new])
-        return entries
-
-    def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """`_each` at about half the cost: the words as one text, with a mark after each that shows where it ends."""
-        ids, _ = self._each([f" {_MARK} ".join([*words, ""])])
-        marks = np.flatnonzero(ids == self._mark) if len(self._mark) == 1 else []
-        if len(marks) != len(words):
-            return self._each(words)
-        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
-
-    def _each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many each has."""
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        return np.concatenate(ids), np.array([len(part) for part in ids])
-
-
-def _decoded(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+            state["tokenizer"] = _fastest_equivalent(state["definition"], self.id_type)
+        parts = [state["tokenizer"](portion) for portion in portions(texts, _PORTION_BYTES)]
+        ended = [np.insert(ids, np.cumsum(counts), self._end_id) for ids, counts in parts]
+        offsets = offsets_of(np.concatenate([counts for _, counts in parts]) + 1)
+        return np.concatenate(ended, dtype=self.id_type), offsets
+
+
+def _fastest_equivalent(definition: str, id_type: np.dtype) -> Callable[[pa.Array], _Encoded]:
+    """Encoding word by word through a cache, if on a probe that gives the tokenizer's own ids; else text by text.
+
+    It does if the tokenizer ignores case, drops white space and keeps letters apart from punctuation.
+    """
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def whole(texts: pa.Array) -> _Encoded:
+        decoded = [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+        return _flattened(_ids_of(tokenizer, decoded))
+
+    cached, added = _WordCache(tokenizer, id_type).encode, tokenizer.get_added_tokens_decoder().values()
+    probe = pa.array([" ".join([_PROBE, *(f"{token.content} {token.content.swapcase()}" for token in added)])])
+    return cached if np.array_equal(cached(probe)[0], whole(probe)[0]) else whole
+
+
+class _WordCache:
+    """A table in which each slot holds the last word that hashed to it: its bytes, and where its ids are in a pool."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+        self._tokenizer = tokenizer
+        self._slots = np.zeros(1 << _CACHE_BITS, [("head", "u8"), ("tail", "u8"), ("start", "i4"), ("count", "i4")])
+        self._pool, self._used = np.zeros(_CACHED_IDS, id_type), 0
+        self._spellings = _spellings(tokenizer)
+
+    def encode(self, texts: pa.Array) -> _Encoded:
+        if self._used >= _CACHED_IDS:
+            self._slots[:], self._used = 0, 0
+        words = _pieces(texts)
+        heads, tails = words.sixteen_bytes()
+        slots = (mix(chain(tails, heads)) >> 64 - _CACHE_BITS).view(np.int64)
+        entries, fits = self._slots.take(slots), words.lengths <= 16
+
+        missed = np.flatnonzero((entries["head"] != heads) | (entries["tail"] != tails) | ~fits)
+        entries[missed] = np.rec.fromarrays([heads[missed], tails[missed], *self._pooled(words.texts(missed))])
+        remembered = missed[fits[missed]]
+        self._slots[slots[remembered]] = entries[remembered]
+        ids = self._pool.take(ranges(entries["start"], entries["count"]))
+        return ids, np.diff(offsets_of(entries["count"])[words.offsets])
+
+    def _pooled(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ids of `words` to the pool, and tell where each one's start and how many they are."""
+        new = set(words)
+        plain = list(filter(set(map(chr, self._spellings)).issuperset, new))
+        others = list(new.difference(plain))
+        # Words of letters go straight to the model. Normalising and splitting them would take most of the time.
+        tokenize = self._tokenizer.model.tokenize
+        tokenized = [[token.id for token in tokenize(word.translate(self._spellings))] for word in plain]
+        ids, counts = _flattened(tokenized + _ids_of(self._tokenizer, others))
+
+        starts = self._used + offsets_of(counts)
+        if starts[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, starts[-1])
+        self._pool[self._used : starts[-1]], self._used = ids, starts[-1]
+        place = {word: number for number, word in enumerate(plain + others)}
+        numbers = np.fromiter(map(place.get, words), np.int64)
+        return starts[numbers], counts[numbers]
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model is given for each letter inside a word, for those letters that don't split it."""
+    spellings = {}
+    for letter in _LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else []:
+        match tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a")):
+            case [(word, _)] if word[0] == word[-1] == "a":
+                spellings[ord(letter)] = word[1:-1]
+    return spellings
+
+
+def _pieces(texts: pa.Array) -> Words:
+    """The words, with a stop after their last letter split off, and in lower case if they have only A-Z and a-z."""
+    words = split_words(texts, AT_SPACES)
+    is_letter, last = (words.data | _LOWER_CASE_BIT) - ord("a") < 26, words.starts + words.lengths - 1
+    has_stop = _IS_STOP[words.data[last]] & is_letter[last - 1]
+    stopped = np.flatnonzero(has_stop)
+    starts = np.insert(words.starts, stopped + 1, last[stopped])
+    lengths = np.insert(words.lengths - has_stop, stopped + 1, 1)
+
+    is_plain = np.ones(len(starts), bool)
+    is_plain[starts.searchsorted(np.flatnonzero(~is_letter & (words.data != ord(" "))), "right") - 1] = False
+    data, as_written = words.data | _LOWER_CASE_BIT, ranges(starts[~is_plain], lengths[~is_plain])
+    data[as_written] = words.data[as_written]
+    return Words(data, starts, lengths, words.offsets + stopped.searchsorted(words.offsets), words.origins)
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _flattened(parts: list[list[int]]) -> _Encoded:
+    return np.array([value for part in parts for value in part], ID_TYPE), np.fromiter(map(len, parts), np.int64)
