@@ -1,7 +1,7 @@
 """Preparing text corpora for training language models: filtering, deduplication, scoring, token files and packing.
 
-The operators take documents with a `doc_id` and a `text`. Those that judge documents return one row for each input
-row, with all its columns; a result column replaces an input column of the same name.
+The operators take documents with an integer `doc_id` and a `text`. Those that judge documents return one row for each
+input row, with all its columns; a result column replaces an input column of the same name.
 """
 
 import sys

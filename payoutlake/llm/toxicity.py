@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payoutlake.llm.arrays import chain, owners, portions
-from payoutlake.llm.corpus import per_portion, stored, stored_measured, with_derived
+from payoutlake.llm.corpus import per_portion, stored, stored_measured, text_weight, with_derived
 from payoutlake.llm.words import LOWER_AT_PUNCTUATION, split_words
 
 ORDER = 2
@@ -139,11 +139,14 @@ def _fit_models(sample: DataFrame, max_ngrams: int) -> tuple[pd.DataFrame, pd.Da
     events = sample.withColumn("document", F.hash("text")).mapInArrow(
         _events, ", ".join(["document int", "label boolean", *(f"{name} long" for name in hashes)])
     )
-    sizes = sample.agg(F.count_if(~F.col("label")), F.count_if("label")).first()
-    shares = (np.array(sizes) + 0.5) / (sum(sizes) + 1)
+    sizes = np.full((2, 2), 0.5)
+    for label, *size in sample.groupBy("label").agg(F.count("*"), F.sum(text_weight())).collect():
+        sizes[:, int(label)] += size
+    shares = sizes / sizes.sum(axis=1, keepdims=True)
     # An n-gram and all that it backs off to end in the same token, and so fall into the same slot.
-    counts = events.withColumn("slot", F.pmod("gram_1", F.lit(_SLOTS))).groupBy("slot").applyInPandas(
-        lambda rows: _class_counts(rows, shares), "gram long, context long, count long, ordinary double, toxic double"
+    slots = events.withColumn("slot", F.pmod("gram_1", F.lit(_SLOTS))).groupBy("slot")
+    counts = slots.applyInPandas(
+        lambda rows: _class_counts(rows, *shares), "gram long, context long, count long, ordinary double, toxic double"
     )
 
     context = Window.partitionBy("context")
@@ -174,7 +177,7 @@ def _events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(texts)
 
 
-def _class_counts(events: pd.DataFrame, shares: np.ndarray) -> pd.DataFrame:
+def _class_counts(events: pd.DataFrame, document_shares: np.ndarray, text_shares: np.ndarray) -> pd.DataFrame:
     """Each n-gram's continuation `count`, the number of distinct tokens before it, and that count in each class.
 
     A class's counts are scaled as if it were the whole sample. Only the first document with an event is counted for it,
@@ -186,13 +189,19 @@ def _class_counts(events: pd.DataFrame, shares: np.ndarray) -> pd.DataFrame:
         name = f"gram_{length}"
         grams, first, number = np.unique(events[name], return_index=True, return_inverse=True)
         count = np.bincount(number[~events.duplicated(f"gram_{length + 1}")])
-        witnesses = (2 * number + events["label"])[~events.duplicated([name, "document"])]
-        observed = np.bincount(witnesses, minlength=2 * len(grams)).reshape(-1, 2)
-        ratio = observed / (observed.sum(axis=1, keepdims=True) * shares)
-        evidence = 2 * (observed * np.log(np.where(observed > 0, ratio, 1))).sum(axis=1, keepdims=True)
+        cells = 2 * number + events["label"].to_numpy()
+        _, ratio = _against_shares(cells, text_shares)
+        witnesses, excess = _against_shares(cells[~events.duplicated([name, "document"])], document_shares)
+        evidence = 2 * (witnesses * np.log(np.where(witnesses > 0, excess, 1))).sum(axis=1, keepdims=True)
         belief = 1 / (1 + np.exp((EVEN_EVIDENCE - evidence) / 2))
         own = belief * ratio + (1 - belief) * tilt[first]
         level = {"gram": grams, "context": events[f"context_{length}"].to_numpy()[first], "count": count}
         levels.append(pd.DataFrame(level | dict(zip(_CLASSES, count * own.T, strict=True))))
         tilt = own[number]
     return pd.concat(levels)
+
+
+def _against_shares(cells: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of each n-gram in the two classes, and their ratios to what the classes' `shares` would give."""
+    counts = np.bincount(cells, minlength=(cells.max() | 1) + 1).reshape(-1, 2)
+    return counts, counts / (counts.sum(axis=1, keepdims=True) * shares)
