@@ -8,6 +8,7 @@ from payoutlake.functions.trailing import so_far, whole
 from payoutlake.layers.silver import KEY, payments
 from payoutlake.operators.joins import join_null_safe
 from payoutlake.operators.ranking import top_per_key
+from payoutlake.sources.scratch import materialise
 
 MEDIAN = "decimal(22,8)"
 
@@ -82,6 +83,7 @@ def stratified_sample(silver: DataFrame, size: int, seed: int) -> DataFrame:
     A row's lot is a hash of the seed and its key, so the sample doesn't depend on how silver is ordered or split.
     """
     stratum = ["ex_year", "dq_flag"]
+    silver = materialise(silver.select(*stratum, *KEY, "dividend_adj", "dividend_raw", "_batch_id"))
     lots = silver.withColumn("lot", F.xxhash64(F.lit(seed), *KEY))
     drawn = top_per_key(lots, stratum, ["lot", *KEY], size, "draw")
     sizes = silver.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))

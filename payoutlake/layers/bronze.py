@@ -32,13 +32,22 @@ def new_batches(landed: DataFrame, bronze: DataFrame) -> DataFrame:
     As with SQL's NOT IN, a null batch id could be any batch: a row without one is new only to an empty bronze, and
     once bronze holds such a row, nothing is new. `missing_rows` has neither limit.
     """
-    known, seen = materialise_measured(batch_ids(bronze), batches=F.count("*"), named=F.count("_batch_id"))
-    if not seen["batches"]:
+    batch, is_known = F.col("_batch_id"), F.col("is_known")
+    both = landed.select(batch, F.lit(False).alias("is_known")).union(bronze.select(batch, F.lit(True)))
+    batches, seen = materialise_measured(
+        both.groupBy(batch).agg(F.bool_or(is_known).alias("is_known")),
+        known=F.count_if(is_known),
+        unnamed=F.count_if(is_known & batch.isNull()),
+        least=F.min(F.when(~is_known, batch)),
+        greatest=F.max(F.when(~is_known, batch)),
+    )
+    if not seen["known"]:
         return landed
-    if seen["named"] < seen["batches"]:
+    if seen["unnamed"]:
         log.warning("bronze holds rows without a batch id, so no batch counts as new; append the missing rows instead")
         return landed.limit(0)
-    return same_batches(landed, batch_ids(landed).dropna().join(known, "_batch_id", "left_anti"))
+    in_range = landed.where(batch.between(seen["least"], seen["greatest"]))
+    return join_null_safe(in_range, batches.where(~is_known), ["_batch_id"], "left_semi")
 
 
 def missing_rows(landed: DataFrame, bronze: DataFrame) -> DataFrame:

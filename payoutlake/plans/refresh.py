@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from payoutlake.layers.bronze import REQUIRED, build_bronze, new_batches, without_sources
 from payoutlake.layers.gold import dividend_growth, payout_calendar, yield_history
-from payoutlake.layers.silver import KEY, build_silver, changed_since_watermark, high_watermark
+from payoutlake.layers.silver import KEY, build_silver, changed_since_watermark, high_watermark, unflagged
 from payoutlake.operators.checks import check_not_null
 from payoutlake.parallel import side_by_side
+from payoutlake.session import session_settings
 from payoutlake.sources.catalog import publish
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 
+_UNUSED_IN_GOLD = ("record_date", "dividend_raw", "declaration_to_ex_lag", "ex_to_record_lag", "_source", "_batch_id")
+
 
 def refresh(
     source: DataFrame,
@@ -102,12 +105,19 @@ def load_silver(bronze: DataFrame, silver: Table, full_refresh: bool = False, st
 def load_gold(warehouse: Warehouse, today: date | None = None, tables: Collection[str] = GOLD_TABLES) -> None:
     """Replace gold tables by what the stored silver gives, written in symbol and ex-date order."""
     # Ranges of symbols serve the windows and the order of the files alike, so one shuffle does for both.
-    silver = warehouse.silver.read().repartitionByRange("symbol")
+    silver = unflagged(warehouse.silver.read()).drop(*_UNUSED_IN_GOLD).repartitionByRange("symbol")
 
     def load(name: str) -> None:
         warehouse.table(name).overwrite(gold_rows(name, silver, today))
 
-    side_by_side(warehouse.spark, *(partial(load, name) for name in tables))
+    if len(tables) > 1:
+        # The tables share that shuffle. Its lineage stays, so what a lost executor held is computed again.
+        with session_settings(warehouse.spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            silver.persist().count()
+    try:
+        side_by_side(warehouse.spark, *(partial(load, name) for name in tables))
+    finally:
+        silver.unpersist()
 
 
 def gold_rows(name: str, silver: DataFrame, today: date | None = None) -> DataFrame:
