@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payoutlake.llm.arrays import chain, owners, portions
@@ -148,16 +148,13 @@ def _fit_models(sample: DataFrame, max_ngrams: int) -> tuple[pd.DataFrame, pd.Da
     counts = slots.applyInPandas(
         lambda rows: _class_counts(rows, *shares), "gram long, context long, count long, ordinary double, toxic double"
     )
+    counts, seen = stored_measured(counts, vocabulary=F.count_if(F.col("context") == 0))
 
-    context = Window.partitionBy("context")
-    discounted = {
-        name: F.try_divide(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), F.sum(name).over(context))
-        for name in _CLASSES
-    }
-    counts, seen = stored_measured(
-        counts.withColumns(discounted).where("count > 1 or context = 0"), vocabulary=F.count_if(F.col("context") == 0)
-    )
-    kept = counts.orderBy(F.desc("count"), "gram").limit(max_ngrams).toArrow().to_pandas().fillna(0)
+    total = F.struct(*(F.sum(name).alias(name) for name in _CLASSES))
+    totals = stored(counts.groupBy("context").agg(total.alias("sum")))
+    discounted = {name: F.try_divide(F.greatest(F.col(name) - DISCOUNT, F.lit(0)), f"sum.{name}") for name in _CLASSES}
+    weights = counts.where("count > 1 or context = 0").join(totals, "context").withColumns(discounted).drop("sum")
+    kept = weights.orderBy(F.desc("count"), "gram").limit(max_ngrams).toArrow().to_pandas().fillna(0)
     # Whatever was discounted or not kept goes to the shorter context.
     backoffs = 1 - kept.groupby("context")[_CLASSES].sum()
     return kept.set_index("gram")[_CLASSES], backoffs, seen["vocabulary"]
