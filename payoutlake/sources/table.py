@@ -59,7 +59,7 @@ class Partitions(NamedTuple):
 class _State:
     """A table's columns, if a write has been completed; each stream's last micro-batch; and a change yet to publish."""
 
-    schema: str | None = None
+    columns: dict[str, str] = field(default_factory=dict)
     streams: dict[str, int] = field(default_factory=dict)
     staged: str | None = None
     replaces: list[str] | None = None
@@ -101,9 +101,15 @@ class Table:
         """The columns that name the table's folders."""
         return [self.partition_by] * bool(self.partition_by) + [SYMBOL_RANGE] * bool(self.symbol_ranges)
 
+    @property
+    def state_path(self) -> str:
+        """The folder beside the table's for what isn't rows: its state, staged changes and stream checkpoints."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_{name}"
+
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._settled().schema is not None
+        return bool(self._settled().columns)
 
     def has_seen(self, progress: Progress) -> bool:
         """Whether the table already reflects this micro-batch."""
@@ -111,7 +117,7 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of all partitions or of the given ones. They can be used until those are next replaced."""
-        if (columns := self._settled().schema) is None:
+        if not (columns := self._settled().columns):
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._load(self.path, columns, [""] if partitions is None else partitions.among(self._folders()))
 
@@ -121,7 +127,7 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` and leave the stored rows alone."""
-        self._write(rows, Partitions([], []), progress)
+        self._write(rows, [], progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table with `rows`."""
@@ -129,7 +135,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, progress: Progress | None = None) -> None:
         """Replace the given partitions by `rows`, which must fall into them. One that gets no rows is left empty."""
-        self._write(rows, partitions, progress)
+        self._write(rows, partitions.among(self._folders()), progress)
 
     def compact(self) -> None:
         """Rewrite into few files the partitions that have several."""
@@ -140,37 +146,29 @@ class Table:
         values = [[level.split("=")[1] for level in folder.split("/")] for folder in files if files[folder] > 1]
         self.replace_partitions(self.read(Partitions(self.layout, values)), Partitions(self.layout, values))
 
-    def _write(self, rows: DataFrame, replaced: Partitions | None, progress: Progress | None) -> None:
+    def _write(self, rows: DataFrame, folders: list[str] | None, progress: Progress | None) -> None:
+        """Put `rows` in the place of some of the table's `folders`, or of all if that is None."""
         before = self._settled()
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        after = _State(columns, before.streams | dict([progress] if progress else []))
-        folders = None if replaced is None else replaced.among(self._folders()) if replaced.values else []
-        if before.schema is None:
+        after = _State(dict(rows.dtypes), before.streams | dict([progress] if progress else []))
+        if before.columns and before.columns != after.columns and folders is not None:
+            others = self._load(self.path, before.columns, sorted(set(self._folders()) - set(folders)))
+            rows, folders = conform(others, rows.schema).union(rows), None
+
+        if not before.columns:
             self._claim()
             self._save(self._arranged(rows), self.path)
             self._remember(after)
-            return
-        if before.schema != columns and folders is not None:
-            others = [folder for folder in self._folders() if folder not in folders]
-            rows, folders = conform(self._load(self.path, before.schema, others), rows.schema).union(rows), None
-        if self.is_derived and folders != []:
+        elif self.is_derived and folders != []:
             self._replace(self._arranged(rows), folders)
             self._remember(after)
-            return
-
-        name = f"staged-{uuid.uuid4().hex}"
-        staging = Folder(self.spark, f"{self.state_path}/{name}")
-        staging.create()
-        self._save(self._arranged(rows), f"{self.state_path}/{name}", partitioned=folders == [])
-        self._remember(replace(after, staged=name, replaces=folders))
-        self._settled()
-        staging.release()
-
-    @property
-    def state_path(self) -> str:
-        """The folder beside the table's for what isn't rows: its state, staged changes and stream checkpoints."""
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent}{slash}_{name}"
+        else:
+            name = f"staged-{uuid.uuid4().hex}"
+            staging = Folder(self.spark, f"{self.state_path}/{name}")
+            staging.create()
+            self._save(self._arranged(rows), f"{self.state_path}/{name}", partitioned=folders == [])
+            self._remember(replace(after, staged=name, replaces=folders))
+            self._settled()
+            staging.release()
 
     def _settled(self) -> _State:
         """The state, after publishing the staged change if there is one."""
@@ -181,9 +179,10 @@ class Table:
             raise RuntimeError(f"a change to {self.path} is being published; if its job was stopped, start it again")
         staged = f"{self.state_path}/{state.staged}"
         if state.replaces == []:
+            # An append is published by moving its files, so a repeat finds only those that are left.
             Folder(self.spark, staged).move(self._files(staged), Folder(self.spark, self.path))
         else:
-            self._replace(self._laid_out(self._load(staged, state.schema, [""])), state.replaces)
+            self._replace(self._laid_out(self._load(staged, state.columns, [""])), state.replaces)
         self._remember(state := replace(state, staged=None, replaces=None))
         return state
 
@@ -210,8 +209,9 @@ class Table:
         writer = rows.write.options(partitionOverwriteMode=overwrite, ignoreNullFields=False)
         writer.save(path, self.file_format, "overwrite", self.layout if partitioned else None)
 
-    def _load(self, path: str, columns: str, folders: list[str]) -> DataFrame:
-        schema, paths = StructType.fromDDL(columns), [f"{path}/{folder}" for folder in folders]
+    def _load(self, path: str, columns: dict[str, str], folders: list[str]) -> DataFrame:
+        schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+        paths = [f"{path}/{folder}" for folder in folders]
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=path) if paths else self.spark.range(0)
         return conform(rows, schema)
 
