@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from payoutlake.llm import queries
+from payoutlake.llm.__main__ import main
 from payoutlake.llm.corpus import read_table
 from payoutlake.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, tokenizer_file
 from payoutlake.sources.inputs import input_path
@@ -70,7 +71,8 @@ def test_the_report_of_packing(spark, small_dir, ids):
     assert sum(piece.length for piece in pieces) == total > 0.97 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
-def test_the_report_of_licences(spark, small_dir, corpus):
+def test_the_report_of_licences_from_the_command_line(spark, small_dir, corpus, tmp_path):
     notices = ["MIT License", "Apache License", "General Public License", "CC BY-NC", "All rights reserved"]
     expected = [(doc_id, sum(notice in text for notice in notices)) for doc_id, text in corpus]
-    same_rows(queries.license_scan(spark, small_dir).selectExpr("doc_id", "size(licenses)"), expected)
+    main(["license_scan", "--data", small_dir, "--output", f"{tmp_path}/report"])
+    same_rows(spark.read.parquet(f"{tmp_path}/report").selectExpr("doc_id", "size(licenses)"), expected)
