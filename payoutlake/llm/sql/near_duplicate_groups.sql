@@ -5,8 +5,9 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 sets AS (
-    SELECT doc_id, if(len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]))
-        AS shingles
+    SELECT doc_id, if(
+        len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+    ) AS shingles
     FROM split
 ),
 members AS (

@@ -9,7 +9,7 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
     """The starts of all suffixes of non-negative `symbols`, in order; with `depth`, of their first so many symbols.
 
     This is the refinement of Larsson and Sadakane. Suffixes that agree so far form a group, named by its first place
-    in the order. Each round sorts the members of the groups by the group of the suffix as far ahead as they are known
+    in the order. Each pass sorts the members of the groups by the group of the suffix as far ahead as they are known
     to agree, which doubles that distance, and a suffix that is alone in its group takes no further part.
     """
     size = len(symbols)
