@@ -16,7 +16,10 @@ months AS (
 ),
 factors AS (
     SELECT is_consistent_grower, month_end, (
-        (SELECT arg_max(close_price, price_date) FROM $closes AS c WHERE c.symbol = m.symbol AND c.price_date <= month_end)
+        (
+            SELECT arg_max(close_price, price_date) FROM $closes AS c
+            WHERE c.symbol = m.symbol AND c.price_date <= month_end
+        )
         + (
             SELECT coalesce(sum(dividend_adj), 0) FROM $payments AS p
             WHERE p.symbol = m.symbol AND ex_date > m.price_date AND ex_date <= month_end

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payoutlake.operators.joins import join_null_safe
 from payoutlake.sources.scratch import materialise_measured

@@ -1,20 +1,19 @@
 """Comparing a DataFrame with what DuckDB makes of a SQL statement."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payoutlake.sources.inputs import SCHEMAS, input_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of `sql` over the input tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.read_parquet(input_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
