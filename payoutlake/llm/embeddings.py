@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.llm.arrays import lists, owners, ranges
 from payoutlake.llm.corpus import stored, stored_measured, with_findings
-from payoutlake.llm.tiles import TILE, in_tiles, local_roots, with_components
+from payoutlake.llm.tiles import TILE, in_one_tile, in_tiles, local_roots, with_components
 
 # Two vectors are candidates if so many pivots are among the nearest of both.
 _MIN_SHARED = 2
@@ -90,8 +90,10 @@ def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
 
 def _fingerprint() -> Column:
     """A 128-bit hash of a row's vector, or null if the row can't have links."""
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
+    # Not finding NaN is true only of an array without nulls too.
+    is_complete = ~F.array_contains("embedding", F.lit(math.nan).cast("float"))
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    is_usable = F.col("vec_id").isNotNull() & is_complete & (largest > 0) & (largest < math.inf)
     return F.when(is_usable, F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low"))))
 
 
@@ -117,8 +119,8 @@ def _tiled_lists(index: DataFrame, tile_rows: int) -> DataFrame:
     whole = with_blocks(postings, "first")
     higher = F.explode(F.filter("permutation", lambda pivot: pivot > F.col("first")))
     divided = with_blocks(whole.where("blocks > 1").drop("blocks").withColumn("second", higher), "first", "second")
-    members = whole.where("blocks = 1").unionByName(divided.drop("second"))
-    return in_tiles(members, F.col("blocks"), F.col("blocks"), F.lit(True)).where("tile_row <= tile_column")
+    tiled = in_tiles(divided.drop("second"), F.col("blocks"), F.col("blocks"), F.lit(True))
+    return in_one_tile(whole.where("blocks = 1")).unionByName(tiled.where("tile_row <= tile_column"))
 
 
 def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:

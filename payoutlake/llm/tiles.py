@@ -28,6 +28,11 @@ def in_tiles(members: DataFrame, rows: Column, columns: Column, is_row: Column)
     )
 
 
+def in_one_tile(members: DataFrame) -> DataFrame:
+    """`in_tiles` for groups that fit into a single tile, at a fraction of the cost."""
+    return members.withColumns(dict.fromkeys(TILE, F.lit(0)) | dict.fromkeys(["on_row", "on_column"], F.lit(True)))
+
+
 def local_roots(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each of a tile's `size` members, the first one connected to it by the links from `ones` to `others`."""
     roots = np.arange(size)
