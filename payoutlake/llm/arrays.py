@@ -1,6 +1,6 @@
 """Helpers for the work inside a task: Arrow buffers as numpy, ragged ranges, runs and hashing."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -98,3 +98,12 @@ def portions(column: pa.Array, size: int) -> Iterator[pa.Array]:
     starts, _ = runs(unpacked(column)[1][:-1] // size)
     for start, end in pairwise([*starts.tolist(), len(column)]):
         yield column[start:end]
+
+
+def row_portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, sliced like the `portions` of one of their columns."""
+    for batch in batches:
+        done = 0
+        for portion in portions(batch[column], size):
+            yield batch.slice(done, len(portion))
+            done += len(portion)

@@ -14,15 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from payoutlake.llm.arrays import lists, offsets_of, owners, packed, portions, ranges, structs, unpacked
-from payoutlake.llm.corpus import KEY, WHILE_STORING, keyed, per_portion, stored
+from payoutlake.llm.arrays import lists, offsets_of, owners, packed, ranges, row_portions, unpacked
+from payoutlake.llm.corpus import KEY, WHILE_STORING, keyed, stored
 from payoutlake.llm.huffman import BLOCK_TOKENS, HuffmanCode, block_counts, code_lengths
 from payoutlake.llm.tokens import ID_TYPE, TextEncoder
 from payoutlake.session import session_settings
 from payoutlake.sources.scratch import scratch_folder, scratch_scope
 
 _PORTION_BYTES = 1 << 19
+_TOKENIZED = pa.schema({**dict.fromkeys(KEY, pa.int64()), "ids": pa.binary(), "counts": pa.list_(pa.int64())})
 
 # A worker that holds a tokenizer and its cache has less room for batches.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -44,8 +46,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     encoder = TextEncoder(spark, tokenizer_path, end_id)
     unordered = scratch_folder(spark)
     with scratch_scope(), session_settings(spark, _SMALL_BATCHES):
-        plain = _tokenized(documents, encoder)
-        lengths = code_lengths(_id_counts(plain, encoder.id_count, encoder.id_type), max_bits)
+        plain = stored(_tokenized(documents, encoder))
+        lengths = code_lengths(_id_counts(plain, encoder.id_count), max_bits)
         _coded(plain, HuffmanCode(lengths), encoder.id_type).write.parquet(unordered, mode="append")
 
     code = pa.table({"token_id": np.arange(len(lengths)), "bits": lengths.astype(np.int8)})
@@ -70,30 +72,28 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int =
     placed = shards.withColumn("start", F.col("shard_start") + F.col("offset"))
     wanted = placed.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for portion in portions(batch["data"], _PORTION_BYTES):
-                yield _decoded(batch.slice(done, len(portion)), code, start, stop)
-                done += len(portion)
-
-    return wanted.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return wanted.mapInArrow(
+        lambda batches: (_decoded(rows, code, start, stop) for rows in row_portions(batches, "data", _PORTION_BYTES)),
+        "doc_id long, start long, n_tokens long, ids binary",
+    )
 
 
 def _tokenized(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
-    ids = per_portion(lambda texts: packed(*encoder.encode(texts)), "binary", size=_PORTION_BYTES)
-    return stored(keyed(documents).select(*KEY, ids.alias("ids")))
+    """The `ids` of each document, and from each task one more row that has only the `counts` of its ids."""
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(encoder.id_count, np.int64)
+        for rows in row_portions(batches, "text", _PORTION_BYTES):
+            ids, offsets = encoder.encode(rows["text"])
+            counts += np.bincount(ids, minlength=len(counts))
+            yield pa.record_batch([*rows.select(KEY).columns, packed(ids, offsets), pa.nulls(len(rows))], _TOKENIZED)
+        yield pa.RecordBatch.from_pylist([{"counts": counts}], _TOKENIZED)
+
+    return keyed(documents).mapInArrow(tokenize, from_arrow_schema(_TOKENIZED))
 
-def _id_counts(plain: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(id_count, np.int64)
-        for batch in batches:
-            for portion in portions(batch["ids"], _PORTION_BYTES):
-                counts += np.bincount(unpacked(portion, id_type)[0], minlength=id_count)
-        yield pa.record_batch({"token_id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = plain.select("ids").mapInArrow(count, "token_id long, count long")
+def _id_counts(plain: DataFrame, id_count: int) -> np.ndarray:
+    partial = plain.select(F.posexplode("counts").alias("token_id", "count")).where("count > 0")
     totals = partial.groupBy("token_id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(id_count, np.int64)
     counts[totals["token_id"].to_numpy()] = totals["count"].to_numpy()
@@ -101,15 +101,20 @@ def _id_counts(plain: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray
 
 
 def _coded(plain: DataFrame, code: HuffmanCode, id_type: np.dtype) -> DataFrame:
-    def encode(documents: pa.Array) -> pa.Array:
-        ids, offsets = unpacked(documents, id_type)
-        data, byte_offsets, checkpoints = code.encode(ids, offsets)
-        sizes = np.diff(offsets)
-        by_document = lists(checkpoints, offsets_of(block_counts(sizes)))
-        return structs(n_tokens=sizes, checkpoints=by_document, data=packed(data, byte_offsets))
-
-    coded = per_portion(encode, "n_tokens long, checkpoints array<long>, data binary", "ids", _PORTION_BYTES)
-    return plain.select(*KEY, coded.alias("coded")).select(*KEY, "coded.*")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_portions(batches, "ids", _PORTION_BYTES):
+            ids, offsets = unpacked(rows["ids"], id_type)
+            (data, byte_offsets, checkpoints), sizes = code.encode(ids, offsets), np.diff(offsets)
+            coded = {
+                "n_tokens": sizes,
+                "checkpoints": lists(checkpoints, offsets_of(block_counts(sizes))),
+                "data": packed(data, byte_offsets),
+            }
+            yield pa.record_batch({name: rows[name] for name in KEY} | coded)
+
+    documents = plain.where("ids is not null").drop("counts")
+    layout = "doc_id long, text_hash long, n_tokens long, checkpoints array<long>, data binary"
+    return documents.mapInArrow(encode, layout)
 
 
 def _in_shards(coded: DataFrame) -> DataFrame:

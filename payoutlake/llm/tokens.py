@@ -26,7 +26,9 @@ _LETTERS = [chr(point) for point in range(0x530) if chr(point).isalpha()]
 
 _LOWER_CASE_BIT = 0x20
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
-_PROBE = " It's  One\ttext, said ÉMILE: 42 times?!\r\n\nover; and over... Yes! Why? So. "
+_IS_WIDE_LETTER = np.zeros((256, 256), bool)
+_IS_WIDE_LETTER[*zip(*(letter.encode() for letter in _LETTERS if not letter.isascii()), strict=True)] = True
+_PROBE = " It's  One\ttext, said ÉMILE: olé, 42 times?!\r\n\nover; and over... Yes! Why? So. "
 
 # The ids of several texts, and how many each has.
 _Encoded = tuple[np.ndarray, np.ndarray]
@@ -134,7 +136,8 @@ def _pieces(texts: pa.Array) -> Words:
     """The words, with a stop after their last letter split off, and in lower case if they have only A-Z and a-z."""
     words = split_words(texts, AT_SPACES)
     is_letter, last = (words.data | _LOWER_CASE_BIT) - ord("a") < 26, words.starts + words.lengths - 1
-    has_stop = _IS_STOP[words.data[last]] & is_letter[last - 1]
+    ends_in_letter = is_letter[last - 1] | _IS_WIDE_LETTER[words.data[last - 2], words.data[last - 1]]
+    has_stop = _IS_STOP[words.data[last]] & ends_in_letter
     stopped = np.flatnonzero(has_stop)
     starts = np.insert(words.starts, stopped + 1, last[stopped])
     lengths = np.insert(words.lengths - has_stop, stopped + 1, 1)

@@ -49,6 +49,14 @@ def test_cached_words_give_the_tokenizers_own_ids(encoder, ids_of, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(text, 1) for text in texts]
 
 
+def test_the_default_tokenizer_is_not_given_whole_texts(encoder, monkeypatch):
+    encoder.encode(pa.array(["Olé, 42."]))
+    given = []
+    monkeypatch.setattr(tokens, "_ids_of", lambda tokenizer, texts: given.extend(texts) or [])
+    encoder.encode(pa.array(["42. New wörds, olé!"]))
+    assert not given
+
+
 def test_a_cache_that_overflows_stays_right(spark, path, ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BITS", 4)
     monkeypatch.setattr(tokens, "_CACHED_IDS", 300)
