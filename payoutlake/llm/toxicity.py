@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payoutlake.llm.arrays import chain, owners, portions
+from payoutlake.llm.arrays import chain, owners, row_portions
 from payoutlake.llm.corpus import per_portion, stored, stored_measured, text_weight, with_derived
 from payoutlake.llm.words import LOWER_AT_PUNCTUATION, split_words
 
@@ -162,16 +162,13 @@ def _fit_models(sample: DataFrame, max_ngrams: int) -> tuple[pd.DataFrame, pd.Da
 
 def _events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per token, with its n-grams up to one longer than the models'."""
-    for batch in batches:
-        done = 0
-        for texts in portions(batch["text"], _PORTION_BYTES):
-            tokens, offsets = _tokens(texts)
-            events = batch.select(["document", "label"]).take(done + owners(np.diff(offsets)))
-            for length, (contexts, grams) in enumerate(_ngrams(tokens, offsets, ORDER + 1), 1):
-                events = events.append_column(f"context_{length}", pa.array(contexts))
-                events = events.append_column(f"gram_{length}", pa.array(grams))
-            yield events
-            done += len(texts)
+    for rows in row_portions(batches, "text", _PORTION_BYTES):
+        tokens, offsets = _tokens(rows["text"])
+        events = rows.select(["document", "label"]).take(owners(np.diff(offsets)))
+        for length, (contexts, grams) in enumerate(_ngrams(tokens, offsets, ORDER + 1), 1):
+            events = events.append_column(f"context_{length}", pa.array(contexts))
+            events = events.append_column(f"gram_{length}", pa.array(grams))
+        yield events
 
 
 def _class_counts(events: pd.DataFrame, document_shares: np.ndarray, text_shares: np.ndarray) -> pd.DataFrame:
