@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payoutlake.functions.trailing import so_far
-from payoutlake.operators.joins import salted_join
+from payoutlake.operators.joins import salted_join, split_by_match
 from payoutlake.operators.sequences import running_totals
 from payoutlake.operators.skew import HotKeys, find_hot_keys
 from payoutlake.sources.scratch import materialise
@@ -43,17 +43,14 @@ class Holdings(NamedTuple):
 def holdings_of(trades: DataFrame) -> Holdings:
     """The holdings that `trades` add up to, copies counting once. Closed and oversold positions hold nothing.
 
-    Trades are netted per day first, so even the busiest position is a series of at most one row per calendar day.
+    One shuffle does for ordinary symbols. Trades in crowded ones are deduplicated and netted per day in shuffles of
+    their own, so even the busiest position reaches its task as a series of at most one row per calendar day.
     """
-    days = trades.distinct().groupBy(*POSITION, "trade_date").agg(F.sum("shares").alias("shares"))
-    position = Window.partitionBy(*POSITION).orderBy("trade_date")
-    spells = days.select(
-        *POSITION,
-        F.col("trade_date").alias("held_after"),
-        F.lead("trade_date").over(position).alias("held_through"),
-        F.sum("shares").over(so_far(position)).cast(SHARES).alias("shares_held"),
-    )
-    return Holdings(spells.where("shares_held > 0"), find_hot_keys(trades, ["symbol"], DIVIDENDS_PER_TRADE))
+    crowded = find_hot_keys(trades, ["symbol"], DIVIDENDS_PER_TRADE)
+    if crowded is None:
+        return Holdings(_spells(trades.repartition(*POSITION)), None)
+    busy, others = split_by_match(trades, crowded.rows, crowded.key)
+    return Holdings(_spells(others.repartition(*POSITION)).union(_spells(busy)), crowded)
 
 
 def entitlements(holdings: Holdings, dividends: DataFrame, day: Column, today: date) -> DataFrame:
@@ -88,3 +85,15 @@ def open_positions(trades: DataFrame) -> DataFrame:
     return lots.groupBy(*POSITION).agg(
         F.sum("left").alias("shares_held"), F.count("*").alias("open_lots"), cost.alias("cost_basis")
     )
+
+
+def _spells(trades: DataFrame) -> DataFrame:
+    days = trades.distinct().groupBy(*POSITION, "trade_date").agg(F.sum("shares").alias("shares"))
+    position = Window.partitionBy(*POSITION).orderBy("trade_date")
+    spells = days.select(
+        *POSITION,
+        F.col("trade_date").alias("held_after"),
+        F.lead("trade_date").over(position).alias("held_through"),
+        F.sum("shares").over(so_far(position)).cast(SHARES).alias("shares_held"),
+    )
+    return spells.where("shares_held > 0")

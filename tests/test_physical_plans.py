@@ -8,6 +8,7 @@ from payoutlake.layers.bronze import new_batches
 from payoutlake.layers.dataset import Dataset
 from payoutlake.layers.silver import build_silver, changed_since_watermark, high_watermark, since_earliest
 from payoutlake.plans.refresh import gold_rows, refresh
+from payoutlake.portfolio.holdings import holdings_of
 from payoutlake.reports import REPORTS
 from payoutlake.sources.warehouse import GOLD_TABLES, Warehouse
 from tests.rows import landed, record
@@ -64,6 +65,10 @@ def test_history_from_before_the_first_price_is_dropped_ahead_of_the_shuffle(spa
     assert text.index("Subquery") < text.index(") WindowGroupLimit")
 
 
+def test_holdings_of_ordinary_symbols_take_one_shuffle(spark, small_dir, plan):
+    assert operators(plan(holdings_of(Dataset(spark, small_dir).trades()).spells)).count("Exchange") == 1
+
+
 def test_reports_read_the_stored_silver_if_the_folder_has_one(spark, stored, plan):
     text = plan(REPORTS["consecutive_raises"](spark, stored.root))
     assert "WindowGroupLimit" not in text and operators(text).count("Exchange") == 1
