@@ -2,7 +2,6 @@
 
 import heapq
 from bisect import insort
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payoutlake.llm.arrays import lists, offsets_of, packed, ranges, runs, structs
+from payoutlake.llm.arrays import lists, offsets_of, owners, packed, ranges, runs, structs
 from payoutlake.llm.corpus import KEY, keyed, parts_for, text_weight
 from payoutlake.llm.tokens import ID_TYPE, TextEncoder
 
@@ -20,6 +19,9 @@ _SEQUENCES = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<
 # After so many cuts in vain, one more window is opened whatever padding it brings. So the search always ends.
 _PATIENCE = 8
 
+# The copies of a repeated row are dealt out in lots, of which a group holds about so many.
+_LOTS_PER_GROUP = 16
+
 
 def pack(
     documents: DataFrame,
@@ -40,23 +42,20 @@ def pack(
     length are packed whole, other columns are left out, and no rows give no sequences.
 
     Documents are dealt by a hash to groups of about `group_bytes`, and each group is packed alone. That mixes the
-    sources, and makes the result independent of how the input is partitioned.
+    sources, and makes the result independent of how the input is partitioned or ordered, so a task that has to be
+    repeated gives the same sequences.
     """
     encoder = TextEncoder(documents.sparkSession, tokenizer_path, end_id)
-    groups = parts_for(documents.agg(F.sum(text_weight())).first()[0], group_bytes)
 
-    def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = key[0].as_py() << 32
-        for batch in batches:
-            rows = batch.sort_by([(name, "ascending") for name in KEY])
-            ids, offsets = encoder.encode(rows["text"])
-            cuts, windows = fill_windows(offsets, capacity, max_padding)
-            sequences = _sequences(rows["doc_id"], ids, offsets, cuts, windows, capacity, pad_id)
-            yield sequences.add_column(0, "sequence_id", pa.array(next_id + np.arange(len(sequences))))
-            next_id += len(sequences)
+    def pack_group(key: tuple[pa.Scalar, ...], lots: pa.Table) -> pa.Table:
+        lots = lots.sort_by([(name, "ascending") for name in KEY])
+        rows = lots.take(owners(lots["copies"].to_numpy()))
+        ids, offsets = encoder.encode(rows["text"].combine_chunks())
+        cuts, windows = fill_windows(offsets, capacity, max_padding)
+        sequences = _sequences(rows["doc_id"].combine_chunks(), ids, offsets, cuts, windows, capacity, pad_id)
+        return sequences.add_column(0, "sequence_id", pa.array((key[0].as_py() << 32) + np.arange(len(sequences))))
 
-    grouped = keyed(documents).withColumn("group", F.pmod(F.xxhash64(*KEY), F.lit(groups))).groupBy("group")
-    return grouped.applyInArrow(pack_group, _SEQUENCES)
+    return _in_groups(keyed(documents), group_bytes).groupBy("group").applyInArrow(pack_group, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -125,6 +124,18 @@ def fill_windows(offsets: np.ndarray, capacity: int, max_padding: float) -> tupl
             cuts = np.union1d(cuts, cuts[longest + 1] - np.clip(overflow, 0, lengths[longest]))
 
 
+def _in_groups(rows: DataFrame, group_bytes: int) -> DataFrame:
+    """Lots of so many `copies` of a row, each with its `group`. Texts are shuffled here only if some row repeats."""
+    sizes = rows.groupBy(*KEY).agg(F.sum(text_weight()).alias("weight"), F.count("*").alias("count"))
+    total, most_copies = sizes.agg(F.sum("weight"), F.max("count")).first()
+    counted = rows.withColumn("count", F.lit(1)) if most_copies == 1 else rows.groupBy(*rows.columns).count()
+
+    lot = F.ceil(group_bytes / _LOTS_PER_GROUP / text_weight())
+    lots = counted.withColumn("before", F.explode(F.sequence(F.lit(0), F.col("count") - 1, lot)))
+    group = F.pmod(F.xxhash64(*KEY, "before"), F.lit(parts_for(total, group_bytes)))
+    return lots.select(*rows.columns, F.least(lot, F.expr("count - before")).alias("copies"), group.alias("group"))
+
+
 def _sequences(
     doc_ids: pa.Array,
     ids: np.ndarray,
@@ -133,7 +144,7 @@ def _sequences(
     windows: np.ndarray,
     capacity: int,
     pad_id: int,
-) -> pa.RecordBatch:
+) -> pa.Table:
     order = np.argsort(windows, kind="stable")
     windows, sources, lengths = windows[order], cuts[order], np.diff(cuts)[order]
     document = np.searchsorted(offsets, sources, "right") - 1
@@ -152,4 +163,4 @@ def _sequences(
     )
     rows = packed(padded.ravel(), capacity * np.arange(len(first_pieces)))
     sizes = np.diff(before[first_pieces])
-    return pa.record_batch({"n_tokens": sizes, "ids": rows, "pieces": lists(pieces, first_pieces)})
+    return pa.table({"n_tokens": sizes, "ids": rows, "pieces": lists(pieces, first_pieces)})

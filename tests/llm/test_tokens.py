@@ -17,6 +17,7 @@ from payoutlake.llm.huffman import BLOCK_TOKENS, HuffmanCode, code_lengths
 from payoutlake.llm.packing import differencing, fill_windows, pack, pieces_of
 from payoutlake.llm.token_files import read_token_files, write_token_files
 from payoutlake.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, TextEncoder, tokenizer_file
+from payoutlake.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
 
 FRAGMENTS = [*" \n\t.,?!'^\x00\x01sJé7", "̌", "́", " ", "Σ", "Word", "x" * 15, "<|endoftext|>", "<|EndOfText|>"]
@@ -164,3 +165,17 @@ def test_every_odd_row_is_packed_whatever_the_partitioning(spark, path, ids_of):
     rows = with_odd_rows([prose(1, 50), prose(2, 70)])
     one, other = (pack(documents(spark, rows).repartition(parts), path, end_id=2).collect() for parts in (1, 5))
     assert one == other and sum(row.n_tokens for row in one) == sum(len(ids_of(text, 2)) for _, text in rows)
+
+
+def test_a_group_is_packed_alike_in_whatever_order_and_batches_it_arrives(spark, path):
+    rows = [(seed, prose(seed, seed % 9)) for seed in range(200)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        one, other = (pack(documents(spark, rows[::step]), path, end_id=2).collect() for step in (1, -1))
+    assert one == other
+
+
+def test_the_copies_of_one_row_are_spread_over_groups(spark, path, ids_of):
+    rows = [(7, "one and the same")] * 3001 + [(None, None)] * 2000
+    pieces = pieces_of(pack(documents(spark, rows), path, end_id=2, capacity=64, group_bytes=20_000)).toPandas()
+    assert pieces.length.sum() == 3001 * len(ids_of(rows[0][1], 2)) + 2000
+    assert (pieces.sequence_id // 2**32).value_counts().max() < len(rows) / 10
