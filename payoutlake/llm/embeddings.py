@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payoutlake.llm.arrays import lists, owners, ranges
+from payoutlake.llm.arrays import lists, owners, ranges, structs
 from payoutlake.llm.corpus import stored, stored_measured, with_findings
 from payoutlake.llm.tiles import TILE, in_one_tile, in_tiles, local_roots, with_components
 
@@ -16,6 +16,11 @@ _MIN_SHARED = 2
 _PIVOTS_PER_ROOT = 4
 _ROWS_AT_ONCE = 512
 
+# Bounds on cosines are kept this far on the safe side, which is far more than rounding can make up.
+_MARGIN = 1e-9
+
+_IN_TILE = ["dimensions", "list", *TILE, "on_row", "on_column", "node", "copies", "embedding", "permutation"]
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, nearest: int = 10, max_pivots: int = 8192, tile_rows: int = 4096
@@ -30,8 +35,10 @@ def near_duplicate_vectors(
     different lengths. A row without an id has no links and no component, and is kept. Rows that share an id count as
     different vectors. Other columns pass through, and no rows give no rows.
 
-    Equal vectors are collapsed first. The list of a pivot with more than `tile_rows` vectors is divided by a second
-    pivot, and what is still longer is compared in tiles. Tasks report counts and a spanning forest, never all pairs.
+    Equal vectors are collapsed first. Those within half the threshold's angle of a pivot are its *core*. They all link
+    with each other by the triangle inequality, so a large group of near copies is counted without comparing its pairs.
+    The list of a pivot with more than `tile_rows` other vectors is divided by a second pivot, and what is still longer
+    is compared in tiles. Tasks report counts and a spanning forest, never all pairs.
     """
     key = {"fingerprint": _fingerprint()}
     usable = vectors.select("vec_id", "embedding").withColumns(key).where("fingerprint is not null")
@@ -44,9 +51,12 @@ def near_duplicate_vectors(
 
     wanted = min(max_pivots, math.ceil(_PIVOTS_PER_ROOT * math.sqrt(seen["count"])))
     sample = nodes.orderBy("fingerprint").limit(wanted).select("embedding").toArrow()["embedding"]
-    index = stored(describe(nodes.select("node", "copies", "embedding"), choose_pivots(sample, min_cosine), nearest))
-    tiles = _tiled_lists(index, tile_rows).groupBy("dimensions", "list", *TILE)
-    found = stored(tiles.applyInArrow(lambda tile: _tile_links(tile, min_cosine), "node long, root long, links long"))
+    pivots = choose_pivots(sample, min_cosine)
+    index = stored(describe(nodes.select("node", "copies", "embedding"), pivots, nearest, min_cosine))
+    tiles = _tiled_lists(index.where("core is null"), tile_rows).select(*_IN_TILE)
+    tiles = tiles.union(_tiled_cores(index, tile_rows).select(*_IN_TILE)).groupBy("dimensions", "list", *TILE)
+    compared = tiles.applyInArrow(lambda tile: _tile_links(tile, min_cosine), "node long, root long, links long")
+    found = stored(compared.unionByName(_core_links(index)))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     connected = with_components(nodes.drop("embedding"), found.select("node", "root"), "vec_id")
@@ -54,38 +64,61 @@ def near_duplicate_vectors(
 
 
 def choose_pivots(sample: pa.ChunkedArray, min_cosine: float) -> np.ndarray:
-    """The directions of `sample`, without those close to an earlier one.
+    """The directions of `sample`, without those close to an earlier one, each moved to the middle of its near copies.
 
     Otherwise a large group of near copies would supply many pivots, and its members would disagree on the nearest.
     """
-    pivots = _matrix(sample.combine_chunks())
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-    too_close, is_apart = math.cos(1.5 * math.acos(min_cosine)), np.ones(len(pivots), bool)
-    for start in range(0, len(pivots), _ROWS_AT_ONCE):
-        close = pivots[start : start + _ROWS_AT_ONCE] @ pivots.T >= too_close
-        is_apart[start : start + _ROWS_AT_ONCE] = ~np.tril(close, start - 1).any(axis=1)
-    return pivots[is_apart].astype(np.float32)
+    directions = _unit(_matrix(sample.combine_chunks()))
+    pivots = [directions[:0]]
+    for start in range(0, len(directions), _ROWS_AT_ONCE):
+        rows = directions[start : start + _ROWS_AT_ONCE]
+        cosines = rows @ directions.T
+        is_apart = ~np.tril(cosines >= _widened(min_cosine, 1.5), start - 1).any(axis=1)
+        pivots.append((rows + (cosines >= min_cosine) @ directions)[is_apart])
+    return _unit(np.concatenate(pivots))
 
 
-def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
-    """`vectors` with their `permutation`: the numbers of their `nearest` pivots, the nearest first.
+def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int, min_cosine: float) -> DataFrame:
+    """`vectors` with their `dimensions` and `permutation`: the numbers of their `nearest` pivots, the nearest first.
 
-    If there are too few pivots, the same numbers beyond them stand in for the rest in every vector.
+    `core` is the first of those if the vector is in its core, and only the first `n_close` have a core that it can link
+    with. If there are too few pivots, the same numbers beyond them stand in for the rest in every vector.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    shared = vectors.sparkSession.sparkContext.broadcast(np.pad(pivots, [(0, max(0, nearest - len(pivots))), (0, 0)]))
+
+    @F.arrow_udf("permutation array<int>, core int, n_close int")
+    def position(embeddings: pa.Array) -> pa.Array:
+        chosen, cosines = _nearest_pivots(embeddings, shared.value, nearest)
+        return structs(
+            permutation=lists(chosen.ravel(), nearest * np.arange(len(embeddings) + 1)),
+            core=pa.array(chosen[:, 0], mask=cosines[:, 0] < _widened(min_cosine, 0.5) + _MARGIN),
+            n_close=(cosines >= _widened(min_cosine, 1.5) - _MARGIN).sum(axis=1, dtype=np.int32),
+        )
+
+    placed = vectors.withColumn("position", position("embedding"))
+    return placed.select(*vectors.columns, F.size("embedding").alias("dimensions"), "position.*")
+
 
-    @F.arrow_udf("array<int>")
-    def permutation(embeddings: pa.Array) -> pa.Array:
-        padded = np.pad(shared.value, [(0, max(0, nearest - len(shared.value))), (0, 0)])
-        parts = []
-        for start in range(0, len(embeddings), _ROWS_AT_ONCE):
-            rows = _matrix(embeddings[start : start + _ROWS_AT_ONCE], padded.shape[1])
-            distance = -rows.astype(np.float32) @ padded.T
-            chosen = np.argpartition(distance, nearest - 1)[:, :nearest]
-            parts.append(np.take_along_axis(chosen, np.take_along_axis(distance, chosen, 1).argsort(), 1))
-        return lists(np.concatenate(parts, dtype=np.int32).ravel(), nearest * np.arange(len(embeddings) + 1))
+def _nearest_pivots(embeddings: pa.Array, pivots: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest pivots, picked in single precision, and its descending cosines with them in double."""
+    rough, width = pivots.astype(np.float32).T, pivots.shape[1]
+    chosen, cosines = np.empty((len(embeddings), nearest), np.int32), np.empty((len(embeddings), nearest))
+    for start in range(0, len(embeddings), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        rows = _unit(_matrix(embeddings[part], width))[:, :width]
+        chosen[part] = np.argpartition(-rows.astype(np.float32) @ rough, nearest - 1)[:, :nearest]
+        cosines[part] = np.einsum("vd,vpd->vp", rows, pivots[chosen[part]])
+    order = np.argsort(-cosines)
+    return np.take_along_axis(chosen, order, 1), np.take_along_axis(cosines, order, 1)
 
-    return vectors.withColumn("permutation", permutation("embedding"))
+
+def _widened(cosine: float, factor: float) -> float:
+    """The cosine of `factor` times the angle."""
+    return math.cos(min(math.pi, factor * math.acos(cosine)))
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _fingerprint() -> Column:
@@ -97,19 +130,43 @@ def _fingerprint() -> Column:
     return F.when(is_usable, F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low"))))
 
 
-def _matrix(embeddings: pa.Array, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, cut or padded to one width, and scaled by powers of two so that no product overflows."""
+def _matrix(embeddings: pa.Array, min_width: int = 1) -> np.ndarray:
+    """The vectors as rows, padded to one width, and scaled by powers of two so that no product overflows."""
     lengths = embeddings.value_lengths().to_numpy()
-    rows = np.zeros((len(embeddings), max(lengths.max(initial=1), width or 0)))
+    rows = np.zeros((len(embeddings), lengths.max(initial=min_width)))
     rows[owners(lengths), ranges(0, lengths)] = embeddings.flatten().to_numpy()
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])[:, :width]
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def _core_links(index: DataFrame) -> DataFrame:
+    """What `_tile_links` would find within each core, from the number of its rows alone."""
+    name, members = ["dimensions", "core"], index.where("core is not null")
+    cores = stored(members.groupBy(*name).agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
+    others = (F.col("total") - F.col("copies")).alias("links")
+    return members.join(cores, name).select("node", "root", others).where("links > 0")
+
+
+def _tiled_cores(index: DataFrame, tile_rows: int) -> DataFrame:
+    """Each core on the columns of tiles that have the vectors close to it on their rows. Its `list` is negative."""
+    name, is_outside = ["dimensions", "pivot"], ~F.col("pivot").eqNullSafe(F.col("core"))
+    # The members of two cores meet under the higher pivot.
+    close = index.withColumn("pivot", F.explode(F.slice("permutation", 1, F.col("n_close"))))
+    postings = close.where("core is null or core <= pivot")
+    grids = postings.groupBy(*name).agg(
+        F.ceil(F.count_if(is_outside) / tile_rows).alias("rows"),
+        F.ceil(F.count_if(~is_outside) / tile_rows).alias("columns"),
+    )
+    members = postings.join(stored(grids.where("rows > 0 and columns > 0")), name)
+    tiled = in_tiles(members, F.col("rows"), F.col("columns"), is_outside)
+    sided = tiled.withColumns({"list": F.array(-1 - F.col("pivot")), "on_column": F.col("on_column") & ~is_outside})
+    return sided.where("on_row or on_column")
 
 
 def _tiled_lists(index: DataFrame, tile_rows: int) -> DataFrame:
     """The inverted lists, cut into tiles. A `list` is named by one pivot or by two ascending ones."""
     # A pair is looked for under the lowest pivots that it shares, and the lowest is never a vector's highest.
     pivots = F.array_remove("permutation", F.array_max("permutation"))
-    postings = index.select("*", F.size("embedding").alias("dimensions"), F.explode(pivots).alias("first"))
+    postings = index.withColumn("first", F.explode(pivots))
 
     def with_blocks(rows: DataFrame, *name: str) -> DataFrame:
         named = rows.withColumn("list", F.array(*name))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from payoutlake.llm.embeddings import near_duplicate_vectors
+from payoutlake.llm.embeddings import choose_pivots, describe, near_duplicate_vectors
 from tests.llm.corpora import same_rows, smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -22,6 +22,12 @@ def links(vectors):
     return (units @ units.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
+def brute_force(vectors):
+    linked = links(vectors)
+    components = smallest_reachable(list(range(len(vectors))), np.argwhere(linked).tolist())
+    return [(at, int(linked[at].sum()), first, at == first) for at, first in enumerate(components)]
+
+
 @pytest.mark.parametrize("tile_rows", [60, 4096])
 def test_links_are_counted_once_and_connected(spark, tile_rows):
     chance = np.random.default_rng(0)
@@ -29,10 +35,24 @@ def test_links_are_counted_once_and_connected(spark, tile_rows):
     near = [centres[0] + 0.22 * chance.normal(size=(130, 32)), centres[1:30] + 0.2 * chance.normal(size=(29, 32))]
     copies = [*[near[0][:2]] * 20, 2 * centres[40:42]]
     vectors = chance.permutation(np.vstack([centres, *near, *copies])).astype(np.float32)
-    linked = links(vectors)
-    components = smallest_reachable(list(range(len(vectors))), np.argwhere(linked).tolist())
-    expected = [(at, int(linked[at].sum()), first, at == first) for at, first in enumerate(components)]
-    same_rows(near_duplicate_vectors(table(spark, vectors), tile_rows=tile_rows).drop("embedding"), expected)
+    result = near_duplicate_vectors(table(spark, vectors), tile_rows=tile_rows)
+    same_rows(result.drop("embedding"), brute_force(vectors))
+
+
+def test_links_within_between_and_around_cores_are_counted_once(spark):
+    chance = np.random.default_rng(2)
+    angles = chance.uniform(0, 2.5, 400)
+    arc = np.column_stack([np.cos(angles), np.sin(angles), 0.03 * chance.normal(size=(400, 6))])
+    vectors = np.vstack([arc, arc[:50]])
+    same_rows(near_duplicate_vectors(table(spark, vectors), tile_rows=16).drop("embedding"), brute_force(vectors))
+
+
+def test_a_large_group_of_near_copies_is_one_core(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.ones(64) + 0.1 * chance.normal(size=(30_000, 64))
+    rows, pivots = table(spark, vectors), choose_pivots(pa.chunked_array([list(vectors[:100])]), 0.95)
+    same_rows(describe(rows, pivots, 10, 0.95).groupBy("core").count(), [(0, 30_000)])
+    same_rows(near_duplicate_vectors(rows).groupBy("n_links", "component_id").count(), [(29_999, 0, 30_000)])
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
