@@ -27,6 +27,7 @@ from payoutlake.llm.words import LOWER_AT_SPACES, split_words
 BAND_WIDTH = 6
 
 _SHINGLES_AT_ONCE = 2048
+_WITH_LEADER = -1
 _VERDICT = ["n_shingles", "component_id", "kept"]
 _SKETCH = "n_shingles long, fingerprint struct<high: long, low: long>, buckets array<long>"
 
@@ -198,22 +199,30 @@ def _links_of_strays(tested: DataFrame, sets: DataFrame, percent: int, tile_shin
         return followers.join(stored(groups.where("rows > 0 and members > 1")), "leader")
 
     contenders = unsettled(tested).select(*tested.columns)
-    loners = _loners(sets.join(contenders, "node", "left_semi"), percent)
-    members = unsettled(contenders.join(loners, "node", "left_anti")).join(sets, "node")
+    members = unsettled(_within_reach(contenders, sets, percent)).join(sets, "node")
     tiles = in_tiles(members, F.col("rows"), F.col("columns"), ~F.col("linked")).groupBy("leader", *TILE)
     return tiles.applyInArrow(lambda tile: _tile_links(tile, percent), "node long, target long")
 
 
-def _loners(sets: DataFrame, percent: int) -> DataFrame:
-    """The nodes with so many shingles that no other of `sets` has that they can't be similar to any.
+def _within_reach(followers: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The followers whose sizes leave room for a link between a stray and another follower of its leader.
 
-    This empties the buckets of documents that merely share a passage, which would otherwise take quadratic time.
+    Shingles that no other follower has can't be in an intersection, and the rest limit how large a similar set can be:
+    a set's `reach`. This empties the buckets of documents that merely share a passage, and takes out the copies that
+    were edited too much. Both would otherwise take quadratic time.
     """
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    shingles = sets.join(followers, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-    private = holders.where("node = last").groupBy("node").count()
-    sized = private.join(sets.select("node", F.size("shingles").cast("long").alias("size")), "node")
-    return stored(sized.where(100 * F.col("count") > (100 - percent) * F.col("size")).select("node"))
+    private = stored(holders.where("node = last").groupBy("node").count())
+
+    size, shared = F.col("size"), F.col("size") - F.zeroifnull("count")
+    able = followers.join(private, "node", "left").where(100 * shared >= percent * size)
+    able = able.withColumn("reach", (100 + percent) * shared / percent - size)
+    bounds = able.groupBy("leader").agg(
+        F.min("size").alias("smallest"), F.max(F.when(~F.col("linked"), F.col("reach"))).alias("farthest")
+    )
+    bounded = able.join(stored(bounds), "leader")
+    return bounded.where("smallest <= reach and (size <= farthest or not linked)").select(*followers.columns)
 
 
 def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
@@ -223,17 +232,23 @@ def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _spanning_pairs(tile: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
-    """The similar pairs of a tile that connect members not connected before, so fewer than there are members."""
+    """The similar pairs of a tile that connect members not connected before, so fewer than there are members.
+
+    A stray that has got connected to the leader is skipped: any that still needs a link to it finds that itself.
+    """
     sets, on_column = tile["shingles"].combine_chunks(), tile["on_column"].to_numpy()
     encoded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy().astype(np.int64)
     numbers, offsets = encoded.indices.to_numpy(), offsets_of(sizes)
-    group = np.where(tile["linked"].to_numpy(), -1, np.arange(len(tile)))
+    group = np.where(tile["linked"].to_numpy(), _WITH_LEADER, np.arange(len(tile)))
     for stray in np.flatnonzero(tile["on_row"].to_numpy()):
+        if group[stray] == _WITH_LEADER:
+            continue
         held = np.zeros(len(encoded.dictionary), bool)
         held[numbers[offsets[stray] : offsets[stray + 1]]] = True
         common = np.add.reduceat(held.take(numbers), offsets[:-1], dtype=np.int64)
         is_similar = _is_similar(common, sizes + sizes[stray], percent)
         similar = np.flatnonzero(is_similar & on_column & (group != group[stray]))
         reached, firsts = np.unique(group[similar], return_index=True)
-        group[np.isin(group, reached)] = group[stray]
+        joined = np.append(reached, group[stray])
+        group[np.isin(group, joined)] = joined.min()
         yield from ((stray, other) for other in similar[firsts])

@@ -42,6 +42,18 @@ def test_groups_are_those_of_all_pairs(spark, width, tile_shingles):
     same_rows(result.drop("text"), brute_force(rows, width))
 
 
+def test_copies_that_are_edited_and_cut_lose_no_link(spark):
+    chance, texts = random.Random(3), []
+    for copy in range(250):
+        tokens = [f"word{at}" for at in range(chance.randint(45, 60))]
+        for at in chance.sample(range(len(tokens)), chance.randint(0, 6)):
+            tokens[at] = f"changed{copy}"
+        texts.append(" ".join(tokens))
+    rows = list(enumerate(texts))
+    result = near_duplicates(documents(spark, rows), Similarity(2, tile_shingles=1500))
+    same_rows(result.drop("text"), brute_force(rows, 2))
+
+
 def test_one_row_of_each_group_stays_and_the_end_of_a_long_text_counts(spark):
     start = prose(1, 40_000)
     rows = [(3, start), (3, start), (4, f"{start} more"), (5, f"{start} {prose(2, 20_000)}")]
