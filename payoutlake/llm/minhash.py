@@ -26,6 +26,7 @@ from payoutlake.llm.words import LOWER_AT_SPACES, split_words
 
 BAND_WIDTH = 6
 
+_PORTION_BYTES = 1 << 20
 _SHINGLES_AT_ONCE = 2048
 _WITH_LEADER = -1
 _VERDICT = ["n_shingles", "component_id", "kept"]
@@ -111,7 +112,7 @@ def _verdicts(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The `_VERDICT` of each `KEY`, and the `count` of its rows."""
     width, percent = similarity.shingle_words, similarity.min_percent
     multipliers = permutations(percent, similarity.miss_rate)
-    sketch = per_portion(lambda texts: _sketches(shingle_sets(texts, width), multipliers), _SKETCH)
+    sketch = per_portion(lambda texts: _sketches(shingle_sets(texts, width), multipliers), _SKETCH, size=_PORTION_BYTES)
     sketches = stored(keyed(documents).select(*KEY, sketch.alias("sketch")).select(*KEY, "sketch.*"))
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     first = F.min(F.struct(*KEY, "n_shingles", "buckets")).alias("first")
@@ -164,7 +165,7 @@ def _full_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         return lists(np.concatenate(sets).view(np.int64), offsets_of([len(shingles) for shingles in sets]))
 
     texts = keyed(documents).join(stored_lookup(nodes.select(*KEY, "node")), KEY).dropDuplicates(["node"])
-    return stored(texts.select("node", per_portion(as_arrays, "array<long>").alias("shingles")))
+    return stored(texts.select("node", per_portion(as_arrays, "array<long>", size=_PORTION_BYTES).alias("shingles")))
 
 
 def _is_similar(common: Column | np.ndarray, total: Column | np.ndarray, percent: int) -> Column | np.ndarray:
