@@ -1,8 +1,8 @@
 """A word-level language model with contexts of varying length: a probabilistic suffix tree.
 
-The tree holds the contexts that are frequent and predict better than their own suffix does. Its size is bounded, so it
-is broadcast. The counts of what follows each context grow with the corpus and stay distributed: a block of documents
-that is to be scored asks for the counts it needs.
+The tree holds the contexts that are frequent and predict better than their own suffix does. It grows with the corpus,
+as do the counts of what follows each context, so both stay distributed: a block of documents that is to be scored asks
+for the n-grams it has.
 
 Tokens are words, which end at ASCII white space and have A-Z lower-cased, and an end mark after each text. The mark
 also serves as the context of a text's first word. Tokens and n-grams are known by 64-bit hashes.
@@ -16,14 +16,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payoutlake.llm.arrays import chain, distinct, mix, packed, portions, runs, unpacked
+from payoutlake.llm.arrays import chain, distinct, owners, packed, portions, runs, unpacked
 from payoutlake.llm.bundles import bundled, sent_from, slot_of
 from payoutlake.llm.corpus import (
     KEY,
     PORTION_BYTES,
+    WHILE_STORING,
     in_blocks,
     parts_for,
     stored,
@@ -32,62 +34,63 @@ from payoutlake.llm.corpus import (
     with_findings,
 )
 from payoutlake.llm.words import LOWER_AT_SPACES, split_words
+from payoutlake.session import session_settings
+from payoutlake.sources.scratch import scratch_folder, scratch_scope
 
 _END = np.uint64(1)
-_SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+
+# A sieve only saves traffic. One that is too small for its n-grams lets more through, which changes no result.
+_SIEVE_SLICES = 64
+_MAX_SLICE_BYTES = 1 << 19
 
 
 class SuffixTree(NamedTuple):
     """A fitted model.
 
-    `contexts` has a row per node, the root first: its hash as `key`, its `depth`, the `total` that its counts are
-    divided by, and the `backoff` factor of its parent's probabilities. `counts` has the `count` of each `gram`, which
-    is a node followed by a token. `tokens` and `vocabulary` are the numbers of all and of distinct training tokens.
+    `contexts` has a row per node: its hash as `context`, its `depth`, and the `backoff` factor of its parent's
+    probabilities. `words` has the `count` of each token, as a `gram`. `lifts` has each `gram` that is a node of some
+    `depth` followed by a token seen there repeatedly, and its `lift`: how many times likelier the token is than by
+    backing off. `tokens` and `vocabulary` are the numbers of all and of distinct training tokens.
     """
 
-    contexts: pd.DataFrame
-    counts: DataFrame
+    contexts: DataFrame
+    words: DataFrame
+    lifts: DataFrame
     tokens: int
     vocabulary: int
 
 
-def fit_suffix_tree(
-    documents: DataFrame, max_depth: int = 3, min_share: float = 1e-5, min_count: int = 5, min_gain: float = 3.0
-) -> SuffixTree:
+def fit_suffix_tree(documents: DataFrame, max_depth: int = 3, min_count: int = 5, min_gain: float = 3.0) -> SuffixTree:
     """Learn from the whole text of all rows of `documents`. A null text is empty, and a repeated row counts again.
 
-    A context of up to `max_depth` tokens is a candidate if it makes up `min_share` of the corpus and occurs `min_count`
-    times, so there are at most 1 / `min_share` of each length. It is retained if its next-token distribution diverges
-    from its suffix's by `min_gain` nats in all, or leads to longer contexts that do.
+    A context of up to `max_depth` tokens is a candidate if it occurs `min_count` times, however large the corpus is. It
+    is retained if its next-token distribution diverges from its suffix's by `min_gain` nats in all, or leads to longer
+    contexts that do.
 
     A node takes one off each count, and passes what that leaves to the tokens it has seen once or never, in proportion
     to its parent's probabilities. The root counts all unknown tokens as one that was seen once.
 
     Each length takes one pass, which counts what follows the candidates and thereby finds the next longer ones.
     """
-    slots = parts_for(documents.agg(F.sum(text_weight())).first()[0], 2 * PORTION_BYTES)
-    nodes = pd.DataFrame({"key": np.zeros(1, np.uint64), "parent": 0, "depth": 0, "total": 0})
-    counted = _count_successors(documents, nodes, slots)
-    words, seen = stored_measured(counted, tokens=F.zeroifnull(F.sum("count")), vocabulary=F.count("*"))
-    nodes["total"] = seen["tokens"] + 1
-
-    levels = [words]
-    for depth in range(1, max_depth + 1):
-        frequent = levels[-1].where(F.col("count") >= max(min_count, min_share * seen["tokens"])).toArrow()
-        if not len(frequent):
-            break
-        keys, suffixes = (frequent[name].to_numpy().view(np.uint64) for name in ("gram", "suffix"))
-        parents = pd.Index(nodes["key"]).get_indexer(suffixes)
-        longer = pd.DataFrame({"key": keys, "parent": parents, "depth": depth, "total": frequent["count"].to_numpy()})
-        nodes = pd.concat([nodes, longer.sort_values("key")], ignore_index=True)
-        levels.append(stored(_count_successors(documents, nodes, slots)))
-
-    counts = reduce(DataFrame.union, levels)
-    retained = _pruned(_with_divergence(nodes, counts), min_gain)
-    numbers = documents.sparkSession.createDataFrame(pa.table({"node": retained.index.to_numpy()}))
-    counts = counts.join(F.broadcast(numbers), "node", "left_semi").select("gram", "count")
-    contexts = retained[["key", "depth", "total", "backoff"]].reset_index(drop=True)
-    return SuffixTree(contexts, counts, seen["tokens"], seen["vocabulary"])
+    spark, slots = documents.sparkSession, parts_for(documents.agg(F.sum(text_weight())).first()[0], PORTION_BYTES)
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        counted = _count_successors(documents, 0, slots)
+        words, seen = stored_measured(counted, tokens=F.zeroifnull(F.sum("count")), vocabulary=F.count("*"))
+        levels = [words.withColumns({"suffix": F.col("context"), "total": F.lit(seen["tokens"] + 1)})]
+        for depth in range(1, max_depth + 1):
+            frequent = levels[-1].where(F.col("count") >= min_count)
+            counted = _count_successors(documents, depth, slots, _sieve(frequent, seen["tokens"]))
+            levels.append(stored(_extended(counted, frequent, levels[-1], depth)))
+
+        contexts = spark.range(1).selectExpr("id as context", "1d as backoff", "0 as depth")
+        lifts = spark.range(0).selectExpr("id as gram", "1d as lift", "0 as depth")
+        lift = (F.col("count") - 1) / F.col("total") / (F.col("backoff") * F.col("above") / F.col("total_above"))
+        for depth, nodes in enumerate(_pruned([_divergences(level) for level in levels[1:]], min_gain), 1):
+            contexts = contexts.union(nodes.select("context", "backoff", F.lit(depth)))
+            lifts = lifts.union(levels[depth].join(nodes, "context").select("gram", lift, F.lit(depth)))
+        tables = {"contexts": contexts, "words": words.select("gram", "count"), "lifts": lifts}
+        return SuffixTree(**{name: _stored_at(rows, f"{folder}/{name}") for name, rows in tables.items()}, **seen)
 
 
 def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int = PORTION_BYTES) -> DataFrame:
@@ -100,19 +103,54 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
     whole, other columns pass through, and no rows give no rows. A model fitted on nothing gives every text 0.
     """
     rows, count = in_blocks(documents, block_bytes)
-    blocks, slots = rows.groupBy("block"), max(-(-count // 2), parts_for(8 * model.tokens, 2 * PORTION_BYTES))
-    tree = documents.sparkSession.sparkContext.broadcast(model.contexts)
-    base_total = model.tokens + model.vocabulary + 1
-
-    asked = blocks.applyInArrow(lambda block: _ask(block, tree.value, slots), "slot long, grams binary, block long")
-    counts = model.counts.withColumn("slot", F.shiftright(F.shiftrightunsigned("gram", 32) * slots, 32))
-    by_slot = asked.groupBy("slot").cogroup(counts.groupBy("slot"))
-    answers = by_slot.applyInArrow(_answer, "slot long, counts binary, block long")
-    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: _score(block, answered, tree.value, base_total),
-        ", ".join([*(f"{name} long" for name in KEY), *map(" ".join, _SCORES.items())]),
-    )
-    return with_findings(documents, stored(scores), lambda found: {name: found[name] for name in _SCORES})
+    slots = max(-(-count // 2), parts_for(8 * model.tokens, 2 * PORTION_BYTES))
+
+    # A token's probability is the root's, times the backoff of each node before it and the lift of each n-gram that it
+    # ends. A text's score is thus a sum over its n-grams, and only every other length is shuffled at a time.
+    depths, weights = range(model.contexts.agg(F.max("depth")).first()[0] + 1), _weights(model)
+    halves = [(depths[::2], weights), (depths[1::2], weights.drop("base_score", "n_known"))]
+    parts = [stored(_sums(rows, known, half, slots, model.tokens)) for half, known in halves if half]
+    n_tokens = F.max("n_tokens")
+    by_document = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).groupBy(*KEY)
+    figures = {
+        "n_tokens": n_tokens,
+        "n_known": F.sum("n_known").cast("long"),
+        "base_score": F.sum("base_score") - n_tokens * math.log10(model.tokens + model.vocabulary + 1),
+        "score": F.sum("score") - n_tokens * math.log10(model.tokens + 1),
+    }
+    scores = by_document.agg(*(value.alias(name) for name, value in figures.items()))
+    return with_findings(documents, stored(scores), lambda found: {name: found[name] for name in figures})
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, WHILE_STORING):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _sieve(rows: DataFrame, bits: int) -> Broadcast:
+    """A bitmap of up to about so many `bits` that every `gram` of `rows` passes, and few others unless it is full."""
+    size = min(parts_for(bits, 8 * _SIEVE_SLICES), _MAX_SLICE_BYTES)
+
+    def mark(grams: pa.Table) -> pa.Table:
+        marks = np.zeros(8 * size, bool)
+        marks[slot_of(grams["gram"].to_numpy().view(np.uint64), _SIEVE_SLICES * len(marks)) % len(marks)] = True
+        return pa.table({"slot": grams["slot"][:1], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
+
+    bitmap = np.zeros((_SIEVE_SLICES, size), np.uint8)
+    slices = _slotted(rows.select("gram"), _SIEVE_SLICES).groupBy("slot")
+    for slot, marks in slices.applyInArrow(mark, "slot long, marks binary").collect():
+        bitmap[slot] = np.frombuffer(marks, np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+
+def _passes(sieve: Broadcast, grams: np.ndarray) -> np.ndarray:
+    places = slot_of(grams, 8 * len(sieve.value))
+    return (sieve.value[places >> 3] >> (places.astype(np.uint8) & 7) & 1).view(bool)
+
+
+def _slotted(rows: DataFrame, slots: int) -> DataFrame:
+    return rows.withColumn("slot", F.shiftright(F.shiftrightunsigned("gram", 32) * slots, 32))
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,118 +158,152 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets))
 
 
-def _walk(tokens: np.ndarray, nodes: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth from the root down: the positions whose context is a node there, that node, and the n-gram."""
-    keys, at, grams = pd.Index(nodes["key"]), np.arange(len(tokens), dtype=np.int32), tokens
-    yield at, np.zeros_like(at), grams
-    for depth in range(1, nodes["depth"].max() + 1):
-        contexts = np.roll(grams, 1)
-        grams = chain(contexts, tokens)
-        if depth > 1:
+def _contexts(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each position has a context of `depth` tokens, and the hash of that context."""
+    has_context, contexts = np.ones(len(tokens), bool), np.zeros_like(tokens)
+    for back in range(depth, 0, -1):
+        earlier = np.roll(tokens, back)
+        contexts = chain(contexts, earlier)
+        if back < depth:
             # A context that has reached the start of its text can't grow.
-            at = at[tokens[at - depth + 1] != _END]
-        node = keys.get_indexer(contexts[at])
-        found = np.flatnonzero(node >= 0)
-        at = at[found]
-        yield at, node[found].astype(np.int32), grams[at]
+            has_context &= earlier != _END
+    return has_context, contexts
 
 
-def _count_successors(documents: DataFrame, nodes: pd.DataFrame, slots: int) -> DataFrame:
-    """The `count` and `suffix` of each `gram` that extends a deepest `node`. Only the root keeps counts of one."""
-    tree = documents.sparkSession.sparkContext.broadcast(nodes)
+def _count_successors(documents: DataFrame, depth: int, slots: int, sieve: Broadcast | None = None) -> DataFrame:
+    """The `count` of each `gram`, a `context` of `depth` followed by a `token`. Only the root keeps counts of one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in portions(batch["text"], PORTION_BYTES):
-                *_, (_, node, grams) = _walk(_tokens(texts)[0], tree.value)
-                grams, node, counts = _summed(grams, node, np.ones_like(node))
-                bundles = bundled(slot_of(grams, slots), gram=grams, node=node, count=counts.astype(np.int32))
+                tokens, _ = _tokens(texts)
+                at, contexts = _contexts(tokens, depth)
+                at = np.flatnonzero(at & _passes(sieve, contexts) if sieve else at)
+                grams, contexts, tokens, counts = _summed(contexts[at], tokens[at], np.ones(len(at), np.int32))
+                bundles = bundled(slot_of(grams, slots), context=contexts, token=tokens, count=counts.astype(np.int32))
                 yield from bundles.to_batches()
 
     def add_up(rows: pa.Table) -> pa.Table:
-        types = {"gram": np.uint64, "node": np.int32, "count": np.int32}
-        grams, node, counts = _summed(*(unpacked(rows[name], kind)[0] for name, kind in types.items()))
-        prefixes = mix(tree.value["key"].to_numpy())
-        suffixes = (grams - prefixes[node] + prefixes[tree.value["parent"].to_numpy()[node]]) * (node > 0)
-        totals = {"gram": grams.view(np.int64), "node": node, "count": counts, "suffix": suffixes.view(np.int64)}
-        return pa.table(totals).filter((counts > 1) | (node == 0))
+        types = {"context": np.uint64, "token": np.uint64, "count": np.int32}
+        *hashes, counts = _summed(*(unpacked(rows[name], kind)[0] for name, kind in types.items()))
+        totals = pa.table([*(values.view(np.int64) for values in hashes), counts], ["gram", *types])
+        return totals.filter(counts > 1) if depth else totals
 
-    partial = documents.select("text").mapInArrow(count, "slot long, gram binary, node binary, count binary")
-    return partial.groupBy("slot").applyInArrow(add_up, "gram long, node int, count long, suffix long")
+    partial = documents.select("text").mapInArrow(count, "slot long, context binary, token binary, count binary")
+    return partial.groupBy("slot").applyInArrow(add_up, "gram long, context long, token long, count long")
 
 
-def _summed(grams: np.ndarray, node: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _summed(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams in ascending order, with their contexts, last tokens and counts."""
+    grams = chain(contexts, tokens)
     order = np.argsort(grams)
     firsts, _ = runs(grams[order])
-    return grams[order[firsts]], node[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    chosen = order[firsts]
+    return grams[chosen], contexts[chosen], tokens[chosen], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+
+
+def _extended(counted: DataFrame, frequent: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """The `counted` n-grams whose context is `frequent`, with its `total` and its `parent`.
+
+    Each gets its `suffix` among the `shorter` ones, to which the parent gives the probability `above` / `total_above`.
+    """
+    candidates = frequent.selectExpr("gram as context", "suffix as parent", "count as total")
+    repeated = shorter.where("count > 1").withColumn("above", F.col("count") - int(depth > 1))
+    suffixes = repeated.selectExpr("context as parent", "token", "gram as suffix", "above", "total as total_above")
+    return counted.join(candidates, "context").join(suffixes, ["parent", "token"])
 
 
-def _with_divergence(nodes: pd.DataFrame, counts: DataFrame) -> pd.DataFrame:
+def _divergences(level: DataFrame) -> DataFrame:
     """The nodes with their `backoff` and `gain`: their total times their Kullback-Leibler divergence from the parent.
 
-    Each occurrence is predicted from the others only, or every sparse context would seem to diverge.
+    Each occurrence is predicted from the others only, or every sparse context would seem to diverge. A candidate after
+    which no token repeats has no row: it predicts just as its parent does, and so do all below it.
     """
-    repeated = counts.where("count > 1")
-    discounted = F.col("count") - (F.col("node") > 0).cast("long")
-    parents = repeated.select(F.col("gram").alias("suffix"), discounted.alias("above"))
-    pairs = repeated.where("node > 0").join(parents, "suffix")
     predicted = F.when(F.col("count") > 2, F.col("count"))
-    sums = pairs.groupBy("node").agg(
+    sums = level.groupBy("context", "parent", "total", "total_above").agg(
         F.sum(F.col("count") - 1).alias("own"),
         F.sum("above").alias("above"),
-        F.sum(predicted).alias("predicted"),
-        F.sum(predicted * F.log(F.try_divide(predicted - 2, F.col("above") - 1))).alias("log_ratio"),
+        F.zeroifnull(F.sum(predicted)).alias("predicted"),
+        F.zeroifnull(F.sum(predicted * F.log(F.try_divide(predicted - 2, F.col("above") - 1)))).alias("log_ratio"),
     )
-    sums = sums.toArrow().to_pandas().set_index("node").reindex(nodes.index).astype(float).fillna(0)
-
-    total, total_above = nodes["total"], nodes["total"].to_numpy()[nodes["parent"]]
+    total, total_above = sums["total"], sums["total_above"]
     backoff = (1 - sums["own"] / total) / (1 - sums["above"] / total_above)
-    scale = np.log(np.maximum(total_above - 1, 1) / np.maximum(total - 1, 1))
-    gain = sums["log_ratio"] + sums["predicted"] * scale + (total - sums["predicted"]) * np.log(backoff)
-    return nodes.assign(backoff=backoff, gain=gain)
+    scale = F.log((total_above - 1) / (total - 1))
+    gain = sums["log_ratio"] + sums["predicted"] * scale + (total - sums["predicted"]) * F.log(backoff)
+    return sums.select("context", "parent", backoff.alias("backoff"), gain.alias("gain"))
 
 
-def _pruned(nodes: pd.DataFrame, min_gain: float) -> pd.DataFrame:
-    """The subtree with the greatest sum of gains, where each node costs `min_gain`."""
-    parent, worth = nodes["parent"].to_numpy(), nodes["gain"].to_numpy() - min_gain
-    levels = [np.flatnonzero(nodes["depth"] == depth) for depth in range(1, nodes["depth"].max() + 1)]
+def _pruned(levels: list[DataFrame], min_gain: float) -> list[DataFrame]:
+    """The subtree with the greatest sum of gains, where each node costs `min_gain`. Both are given depth by depth."""
+    worthwhile = []
     for level in reversed(levels):
-        np.add.at(worth, parent[level], np.maximum(worth[level], 0))
-    is_retained = nodes["depth"].to_numpy() == 0
-    for level in levels:
-        is_retained[level] = is_retained[parent[level]] & (worth[level] > 0)
-    return nodes[is_retained]
+        nodes = level.withColumn("worth", F.col("gain") - min_gain)
+        if worthwhile:
+            below = worthwhile[-1].groupBy(F.col("parent").alias("context")).agg(F.sum("worth").alias("below"))
+            nodes = nodes.join(below, "context", "left").withColumn("worth", F.col("worth") + F.zeroifnull("below"))
+        worthwhile.append(stored(nodes.where("worth > 0").select("context", "parent", "backoff", "worth")))
+    retained = []
+    for nodes in reversed(worthwhile):
+        if retained:
+            nodes = stored(nodes.join(retained[-1].selectExpr("context as parent"), "parent", "left_semi"))
+        retained.append(nodes.select("context", "backoff"))
+    return retained
+
+
+def _weights(model: SuffixTree) -> DataFrame:
+    """What each `gram` of `depth` + 1 tokens adds to a text's figures. One that is also a node has a second row."""
+    figures = "log10(count) as score", "log10(count + 1) as base_score", "1d as n_known"
+    words = model.words.selectExpr("gram", "0 as depth", *figures)
+    lifts = model.lifts.selectExpr("gram", "depth", "log10(lift) as score")
+    nodes = model.contexts.selectExpr("context", "depth - 1", "log10(backoff)")
+    return words.unionByName(lifts.union(nodes), allowMissingColumns=True).fillna(0, ["base_score", "n_known"])
+
+
+def _sums(rows: DataFrame, weights: DataFrame, depths: range, slots: int, sieve_bits: int) -> DataFrame:
+    """Per document, its `n_tokens` and the sums of the `weights` of its n-grams with a context of one of `depths`."""
+    known = weights.where(F.col("depth").isin(*depths)).drop("depth")
+    blocks, names, sieve = rows.groupBy("block"), known.drop("gram").columns, _sieve(known, sieve_bits)
+    asked = blocks.applyInArrow(lambda block: _ask(block, depths, sieve, slots), "slot long, grams binary, block long")
+    by_slot = asked.groupBy("slot").cogroup(_slotted(known, slots).groupBy("slot"))
+    answers = by_slot.applyInArrow(
+        lambda questions, held: _answer(questions, held, names), "slot long, weights binary, block long"
+    )
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda block, answered: _score(block, answered, depths, sieve, names),
+        ", ".join([*(f"{name} long" for name in [*KEY, "n_tokens"]), *(f"{name} double" for name in names)]),
+    )
+
+
+def _wanted(tokens: np.ndarray, depths: range, sieve: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The positions at which an n-gram ends that the model may have, and those n-grams."""
+    positions, wanted = [], []
+    for depth in depths:
+        has_context, contexts = _contexts(tokens, depth)
+        grams = chain(contexts, tokens)
+        positions.append(np.flatnonzero(has_context & _passes(sieve, grams)))
+        wanted.append(grams[positions[-1]])
+    return np.concatenate(positions), np.concatenate(wanted)
 
 
-def _ask(block: pa.Table, contexts: pd.DataFrame, slots: int) -> pa.Table:
-    grams = distinct(np.concatenate([grams for _, _, grams in _walk(_tokens(block["text"])[0], contexts)]))
+def _ask(block: pa.Table, depths: range, sieve: Broadcast, slots: int) -> pa.Table:
+    grams = distinct(_wanted(_tokens(block["text"])[0], depths, sieve)[1])
     return sent_from(block, "block", bundled(slot_of(grams, slots), grams=grams))
 
 
-def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+def _answer(asked: pa.Table, known: pa.Table, names: list[str]) -> pa.Table:
     grams, offsets = unpacked(asked["grams"], np.int64)
-    counts = np.append(known["count"].to_numpy(), 0)[pd.Index(known["gram"].to_numpy()).get_indexer(grams)]
-    return pa.table({"slot": asked["slot"], "counts": packed(counts, offsets), "block": asked["block"]})
+    numbers, keys = pd.factorize(known["gram"].to_numpy())
+    sums = np.column_stack([np.bincount(numbers, known[name].to_numpy(), len(keys) + 1) for name in names])
+    weights = packed(sums[pd.Index(keys).get_indexer(grams)].ravel(), offsets * len(names))
+    return pa.table({"slot": asked["slot"], "weights": weights, "block": asked["block"]})
 
 
-def _score(block: pa.Table, answers: pa.Table, contexts: pd.DataFrame, base_total: int) -> pa.Table:
+def _score(block: pa.Table, answers: pa.Table, depths: range, sieve: Broadcast, names: list[str]) -> pa.Table:
     tokens, offsets = _tokens(block["text"])
-    levels = list(_walk(tokens, contexts))
+    at, grams = _wanted(tokens, depths, sieve)
     # The answers come in the order of the questions, which was that of the hashes.
-    answered, _ = unpacked(answers.sort_by("slot")["counts"], np.int64)
-    grams = np.concatenate([grams for _, _, grams in levels])
-    order, counts = np.argsort(grams), np.empty(len(grams), np.int64)
-    counts[order] = np.repeat(answered, runs(grams[order])[1])
-    word_counts, *deeper = np.split(counts, np.cumsum([len(at) for at, _, _ in levels[:-1]], dtype=np.int64))
-
-    total, backoff = contexts["total"].to_numpy(), contexts["backoff"].to_numpy()
-    probability = np.maximum(word_counts, 1) / total[0]
-    for (at, node, _), count in zip(levels[1:], deeper, strict=True):
-        probability[at] = np.where(count > 1, (count - 1) / total[node], backoff[node] * probability[at])
-    scores = {
-        "n_tokens": np.diff(offsets),
-        "n_known": np.add.reduceat(word_counts > 0, offsets[:-1], dtype=np.int64),
-        "base_score": np.add.reduceat(np.log10(word_counts + 1) - math.log10(base_total), offsets[:-1]),
-        "score": np.add.reduceat(np.log10(probability), offsets[:-1]),
-    }
-    return pa.table({name: block[name] for name in KEY} | scores)
+    answered = unpacked(answers.sort_by("slot")["weights"], np.float64)[0].reshape(-1, len(names))
+    order, lengths = np.argsort(grams), np.diff(offsets)
+    document, (_, repeats) = owners(lengths)[at[order]], runs(grams[order])
+    sums = [np.bincount(document, np.repeat(weights, repeats), len(block)).astype(float) for weights in answered.T]
+    return pa.table([*(block[name] for name in KEY), lengths, *sums], [*KEY, "n_tokens", *names])

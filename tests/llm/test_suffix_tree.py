@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +83,8 @@ def test_scores_are_those_of_the_plain_model(spark):
     training = with_odd_rows([sentences(seed, seed) for seed in range(1, 50)])
     scored = with_odd_rows([*(sentences(seed, 12) for seed in range(100, 120)), "unseen fox", sentences(0, 60_000)])
     plain, model = PlainTree(text for _, text in training), fit_suffix_tree(documents(spark, training))
-    assert Counter(model.contexts.depth) == Counter(map(len, plain.retained)) and model.contexts.depth.max() == 3
+    depths = model.contexts.toPandas().depth
+    assert Counter(depths) == Counter(map(len, plain.retained)) and depths.max() == 3
     assert (model.tokens, model.vocabulary) == (plain.counts[()].total(), len(plain.counts[()]))
 
     result = score_documents(documents(spark, scored), model, block_bytes=100_000).collect()
@@ -93,6 +95,19 @@ def test_scores_are_those_of_the_plain_model(spark):
         assert sum(plain.probability(context, token) for token in [*plain.counts[()], "unseen"]) == pytest.approx(1)
 
 
+def test_five_occurrences_make_a_context_however_large_the_corpus(spark, monkeypatch):
+    # So large a corpus that its sieves are full and let every n-gram through.
+    full = spark.sparkContext.broadcast(np.full(8, 255, np.uint8))
+    monkeypatch.setattr("payoutlake.llm.suffix_tree._sieve", lambda *_: full)
+    phrases = ["red fox runs", "old fox sleeps", "a b c d", "e b c f"]
+    training = [*phrases * 5, *["filler " * 10_000] * 60]
+    plain, model = PlainTree(training), fit_suffix_tree(documents(spark, list(enumerate(training))))
+    assert ("red",) in plain.retained
+    assert model.contexts.count() == len(plain.retained)
+    for _, text, *scores in score_documents(documents(spark, list(enumerate(phrases))), model).collect():
+        assert scores == pytest.approx(plain.scores(text))
+
+
 def test_a_model_of_nothing(spark):
     scored = score_documents(documents(spark, [(1, "two words")]), fit_suffix_tree(documents(spark, [])))
     assert scored.collect() == [(1, "two words", 3, 0, 0.0, 0.0)]
