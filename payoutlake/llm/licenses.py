@@ -35,8 +35,8 @@ def scan_licenses(
 
     Case and punctuation don't count. Where two licences of a family match in the same place, such as two versions of
     one, the better match wins. Adds `licenses` (sorted names), `terms` (the most restrictive of theirs, or null) and
-    `matches` (each with its licence, containment and range of words). Even in the worst case, retrieval misses a match
-    with a probability of at most `miss_rate`.
+    `matches` (every notice, with its licence, containment and range of words; those of one template don't overlap).
+    Even in the worst case, retrieval misses a match with a probability of at most `miss_rate`.
 
     `templates` has the columns of `TEMPLATE_SCHEMA`, and defaults to those of common licences. One that is null or has
     fewer than three words matches nothing. A null or empty text has no licence. Every row is judged alone, whatever its
@@ -127,30 +127,63 @@ def _bands(count: int) -> Column:
 
 
 def _matches(known: DataFrame, retrieved: DataFrame, wording: DataFrame, min_containment: float) -> DataFrame:
-    """Per document, the best place of each retrieved template that it contains, so no more than there are templates."""
-    wanted = wording.drop("position").distinct()
-    hits = join_null_safe(known.join(wanted, "shingle"), retrieved, [*KEY, "template"], "left_semi")
-    places = hits.withColumn("window", _windows_at("length")).groupBy(*KEY, "window", *wanted.drop("shingle").columns)
-    measured = places.agg(
+    """Per document, all places of the retrieved templates, except where a better match of the family overlaps them."""
+    verified = _overlapping(_places(known, retrieved, wording, min_containment), "template")
+    apart = verified.select(*KEY, F.inline(F.aggregate("places", F.slice("places", 1, 1), _with_place)))
+    fields = ["license", "family", "terms", "containment", "evidence", "first_word", "end_word"]
+
+    def is_unbeaten(one: Column) -> Column:
+        return ~F.exists("places", lambda rival: _overlap(rival, one) & (rival.evidence > one.evidence))
+
+    rivals = _overlapping(apart.select(*KEY, *fields), "family")
+    unbeaten = rivals.select(*KEY, F.explode(F.filter("places", is_unbeaten)).alias("match"))
+    return unbeaten.groupBy(*KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
+
+
+def _places(known: DataFrame, retrieved: DataFrame, wording: DataFrame, min_containment: float) -> DataFrame:
+    """The stretches that contain a template, with a `rank` that is least for the best.
+
+    A window may hold several notices. So besides each whole window, each run in it is measured on its own: a stretch
+    whose shingles follow the order of the template.
+    """
+    about = ["template", "license", "family", "terms", "length", "size"]
+    wanted = wording.groupBy(*about, "shingle").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    hits = join_null_safe(known.drop("scales").join(wanted, "shingle"), retrieved, [*KEY, "template"], "left_semi")
+    in_order = Window.partitionBy(*KEY, "template").orderBy("position")
+    marked = hits.distinct().withColumn("restarts", F.col("last") <= F.lag("first").over(in_order))
+    in_runs = marked.withColumn("run", F.count_if("restarts").over(in_order))
+    covered = in_runs.withColumn("window", _windows_at("length"))
+    stretches = covered.withColumn("run", F.explode(F.array("run", F.lit(None))))
+    measured = stretches.groupBy(*KEY, *about, "window", "run").agg(
         F.size(F.collect_set("shingle")).alias("found"),
         F.min("position").alias("first_word"),
         (F.max("position") + SHINGLE_WORDS).alias("end_word"),
     )
-    rated = measured.withColumns(
+    rank = F.struct(F.isnull("run"), -F.col("found"), F.col("end_word") - F.col("first_word"), "first_word")
+    rated = measured.select(rank.alias("rank"), "*").withColumns(
         {"containment": F.col("found") / F.col("size"), "evidence": 2 * F.col("found") - F.col("size")}
     )
-    match = F.struct("license", "family", "terms", "containment", "evidence", "first_word", "end_word")
-    rank = F.struct("found", F.col("first_word") - F.col("end_word"), -F.col("first_word"))
-    contained = rated.where(F.col("containment") >= min_containment)
-    best = contained.groupBy(*KEY, "template").agg(F.max_by(match, rank).alias("match"))
-    listed = best.groupBy(*KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
-
-    def beats(rival: Column, one: Column) -> Column:
-        overlaps = (rival.first_word < one.end_word) & (one.first_word < rival.end_word)
-        return overlaps & rival.family.eqNullSafe(one.family) & (rival.evidence > one.evidence)
-
-    unbeaten = F.filter("matches", lambda one: ~F.exists("matches", lambda rival: beats(rival, one)))
-    return listed.withColumn("matches", unbeaten)
+    return rated.where(F.col("containment") >= min_containment).drop("window", "run")
+
+
+def _overlapping(places: DataFrame, kind: str) -> DataFrame:
+    """One row for each chain of overlapping `places` that agree in the column `kind`, with those places sorted."""
+    in_order = Window.partitionBy(*KEY, kind).orderBy("first_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = places.withColumn("opens", F.col("first_word") >= reached)
+    chains = marked.withColumn("chain", F.count_if("opens").over(in_order)).groupBy(*KEY, kind, "chain")
+    return chains.agg(F.sort_array(F.collect_set(F.struct(*places.drop(*KEY).columns))).alias("places"))
+
+
+def _with_place(kept: Column, place: Column) -> Column:
+    """`kept` with `place` added if it overlaps none of them, or put instead of the only one if it holds more."""
+    rivals, others = F.filter(kept, lambda one: _overlap(one, place)), F.filter(kept, lambda one: ~_overlap(one, place))
+    fits = (F.size(rivals) <= 1) & F.forall(rivals, lambda rival: rival.found < place.found)
+    return F.when(fits, F.concat(others, F.array(place))).otherwise(kept)
+
+
+def _overlap(one: Column, other: Column) -> Column:
+    return (one.first_word < other.end_word) & (other.first_word < one.end_word)
 
 
 def _verdict(found: Column) -> dict[str, Column]:

@@ -47,4 +47,24 @@ def test_notices_at_the_end_of_a_long_text(spark):
     text = " ".join([*words(1, 100_000), "Released under the MIT License.", *["All rights reserved."] * 2000])
     (row,) = scan_licenses(documents(spark, [(1, text)])).collect()
     assert row.licenses == ["LicenseRef-All-Rights-Reserved", "MIT"] and row.terms == "reserved"
-    assert (row.matches[1].first_word, row.matches[1].end_word, row.matches[1].containment) == (100_002, 100_005, 1)
+    *reserved, mit = row.matches
+    assert (mit.first_word, mit.end_word, mit.containment) == (100_002, 100_005, 1)
+    assert [match.first_word for match in reserved] == list(range(100_005, 106_005, 3))
+
+
+def test_each_notice_is_judged_in_its_own_place(spark):
+    names = two, three = "BSD-2-Clause", "BSD-3-Clause"
+    wording = {name: max((text for own, *_, text in TEMPLATES if own == name), key=len) for name in names}
+    rows, expected = [], {}
+    for gap in (0, 7, 1000):
+        for notices in ([three, two], [two, three], [two] * 5):
+            text, places = "", []
+            for name in notices:
+                first = len(re.findall(r"\w+", text))
+                places.append((name, first, first + len(shingles(wording[name])) + 2))
+                text += f"{wording[name]} {prose(gap, gap)} "
+            expected[len(rows)] = sorted(places)
+            rows.append((len(rows), text))
+    for row in scan_licenses(documents(spark, rows * 2)).collect():
+        assert [(match.license, match.first_word, match.end_word) for match in row.matches] == expected[row.doc_id]
+        assert row.licenses == sorted({name for name, *_ in expected[row.doc_id]})
