@@ -47,13 +47,11 @@ class ToxicityModel(NamedTuple):
     prior_odds: float
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, documents_per_class: int = 2000, max_ngrams: int = 1_000_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, documents_per_class: int = 2000) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) mark with 1 or 0.
 
-    At most `documents_per_class` of each class are used, chosen by a hash, and the models keep their `max_ngrams` most
-    frequent n-grams, which bounds what is broadcast.
+    At most `documents_per_class` of each class are used, chosen by a hash, and each is read whole. The models keep all
+    their tokens, and all pairs seen after more than one token, so what is broadcast grows with that sample alone.
 
     Labels without an id, a value or a document are ignored. A document with several labels is toxic if any says so, and
     a text that occurs several times is used once. Without examples of both classes, the odds are against toxicity.
@@ -70,7 +68,7 @@ def fit_toxicity(
     sample = stored(one_each.groupBy("text").agg(F.max("label").alias("label")))
 
     prior_odds = (seen["toxic"] + 0.5) / (seen["ordinary"] + 1) if seen["ordinary"] else 0.01
-    return ToxicityModel(*_fit_models(sample, max_ngrams), prior_odds)
+    return ToxicityModel(*_fit_models(sample), prior_odds)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,7 +132,7 @@ def _ngrams(tokens: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[t
         contexts[offsets[:-1]] = opening
 
 
-def _fit_models(sample: DataFrame, max_ngrams: int) -> tuple[pd.DataFrame, pd.DataFrame, int]:
+def _fit_models(sample: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, int]:
     hashes = [f"{name}_{length}" for length in range(1, ORDER + 2) for name in ("context", "gram")]
     events = sample.withColumn("document", F.hash("text")).mapInArrow(
         _events, ", ".join(["document int", "label boolean", *(f"{name} long" for name in hashes)])
@@ -154,7 +152,7 @@ def _fit_models(sample: DataFrame, max_ngrams: int) -> tuple[pd.DataFrame, pd.Da
     totals = stored(counts.groupBy("context").agg(total.alias("sum")))
     discounted = {name: F.try_divide(F.greatest(F.col(name) - DISCOUNT, F.lit(0)), f"sum.{name}") for name in _CLASSES}
     weights = counts.where("count > 1 or context = 0").join(totals, "context").withColumns(discounted).drop("sum")
-    kept = weights.orderBy(F.desc("count"), "gram").limit(max_ngrams).toArrow().to_pandas().fillna(0)
+    kept = weights.drop("count").toArrow().sort_by("gram").to_pandas().fillna(0)
     # Whatever was discounted or not kept goes to the shorter context.
     backoffs = 1 - kept.groupby("context")[_CLASSES].sum()
     return kept.set_index("gram")[_CLASSES], backoffs, seen["vocabulary"]

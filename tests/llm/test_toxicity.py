@@ -43,6 +43,15 @@ def test_both_models_are_distributions_over_the_vocabulary(model):
     assert (model.backoffs > 0).all(axis=None) and (model.weights >= 0).all(axis=None)
 
 
+def test_no_token_of_a_large_vocabulary_is_lost(spark):
+    vocabulary = [f"{number:08x}"[::-1] for number in range(260_000)]
+    rows = [(at, " ".join(vocabulary[at::20])) for at in range(20)]
+    labels = spark.createDataFrame([(at, at % 2) for at in range(20)], LABELS)
+    large = fit_toxicity(documents(spark, rows), labels)
+    tokens = {word[:length] for word in vocabulary for length in range(4, 9)}
+    assert len(large.weights) >= large.vocabulary == len(tokens) + 1 > 1_000_000
+
+
 def test_odd_texts_are_not_toxic_and_the_end_of_a_long_one_counts(spark, model):
     long = prose(1, 200_000)
     rows = [*((None, odd) for odd in ODD_TEXTS), (1, long), (2, long + " zorgl ka" * 10_000)]
