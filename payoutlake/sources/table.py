@@ -13,7 +13,6 @@ at a time.
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -48,11 +47,14 @@ class Partitions(NamedTuple):
         """All partitions that agree with one of these in `column`."""
         return Partitions([column], {(values[self.columns.index(column)],) for values in self.values})
 
-    def among(self, folders: Collection[str]) -> list[str]:
-        """Those of `folders`, named like 'a=1/b=2', that are meant."""
-        wanted = {tuple(_NULL_PARTITION if value is None else str(value) for value in row) for row in self.values}
-        parsed = {folder: dict(level.split("=") for level in folder.split("/")) for folder in folders}
-        return [folder for folder, own in parsed.items() if tuple(own[name] for name in self.columns) in wanted]
+    def names(self) -> list[str]:
+        """These partitions, named like 'a=1/b=2'."""
+        pattern = "/".join(f"{column}={{}}" for column in self.columns)
+        return [pattern.format(*(_NULL_PARTITION if value is None else value for value in row)) for row in self.values]
+
+    def condition(self) -> Column:
+        """Whether a row is in one of these partitions. Spark decides that once per folder."""
+        return _partition_name(self.columns).isin(self.names())
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,11 @@ class _State:
     replaces: list[str] | None = None
 
 
+def _partition_name(columns: Sequence[str]) -> Column:
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in columns}
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` in the layout `schema`, matched by name: missing columns are null and others are dropped."""
     types = {column.name: column.dataType for column in rows.schema}
@@ -119,7 +126,7 @@ class Table:
         """The rows of all partitions or of the given ones. They can be used until those are next replaced."""
         if not (columns := self._settled().columns):
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._load(self.path, columns, [""] if partitions is None else partitions.among(self._folders()))
+        return self._load(self.path, columns, None if partitions is None else partitions.condition())
 
     def partitions_of(self) -> Column:
         """An aggregate over some rows: the `values` of the partitions that they fall into."""
@@ -135,15 +142,16 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, progress: Progress | None = None) -> None:
         """Replace the given partitions by `rows`, which must fall into them. One that gets no rows is left empty."""
-        self._write(rows, partitions.among(self._folders()), progress)
+        columns = self._settled().columns
+        self._write(rows, self._occupied(columns, partitions.condition()) if columns else [], progress)
 
     def compact(self) -> None:
         """Rewrite into few files the partitions that have several."""
         if not self.layout:
             self.overwrite(self.read().hint("rebalance"))
             return
-        files = Counter(file.rpartition("/")[0] for file in self._files(self.path))
-        values = [[level.split("=")[1] for level in folder.split("/")] for folder in files if files[folder] > 1]
+        files = self._scan(self.path, dict(self.read().dtypes)).select(*self.layout, "_metadata.file_path").distinct()
+        values = files.groupBy(*self.layout).count().where("count > 1").drop("count").collect()
         self.replace_partitions(self.read(Partitions(self.layout, values)), Partitions(self.layout, values))
 
     def _write(self, rows: DataFrame, folders: list[str] | None, progress: Progress | None) -> None:
@@ -151,7 +159,7 @@ class Table:
         before = self._settled()
         after = _State(dict(rows.dtypes), before.streams | dict([progress] if progress else []))
         if before.columns and before.columns != after.columns and folders is not None:
-            others = self._load(self.path, before.columns, sorted(set(self._folders()) - set(folders)))
+            others = self._load(self.path, before.columns, ~_partition_name(self.layout).isin(folders))
             rows, folders = conform(others, rows.schema).union(rows), None
 
         if not before.columns:
@@ -182,7 +190,7 @@ class Table:
             # An append is published by moving its files, so a repeat finds only those that are left.
             Folder(self.spark, staged).move(self._files(staged), Folder(self.spark, self.path))
         else:
-            self._replace(self._laid_out(self._load(staged, state.columns, [""])), state.replaces)
+            self._replace(self._laid_out(self._load(staged, state.columns)), state.replaces)
         self._remember(state := replace(state, staged=None, replaces=None))
         return state
 
@@ -199,9 +207,9 @@ class Table:
         if not self.layout:
             self._save(rows, self.path)
             return
-        folders, written = self._folders() if folders is None else folders, Observation()
+        folders, written = self._occupied(dict(rows.dtypes)) if folders is None else folders, Observation()
         self._save(rows.observe(written, self.partitions_of().alias("values")), self.path, overwrite="dynamic")
-        for emptied in set(folders) - set(Partitions(self.layout, written.get["values"]).among(folders)):
+        for emptied in set(folders) - set(Partitions(self.layout, written.get["values"]).names()):
             nothing = conform(self.spark.range(0), rows.drop(*self.layout).schema)
             self._save(nothing, f"{self.path}/{emptied}", partitioned=False)
 
@@ -209,11 +217,20 @@ class Table:
         writer = rows.write.options(partitionOverwriteMode=overwrite, ignoreNullFields=False)
         writer.save(path, self.file_format, "overwrite", self.layout if partitioned else None)
 
-    def _load(self, path: str, columns: dict[str, str], folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
-        paths = [f"{path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=path) if paths else self.spark.range(0)
-        return conform(rows, schema)
+    def _load(self, path: str, columns: dict[str, str], condition: Column | None = None) -> DataFrame:
+        return self._scan(path, columns, condition).select(*columns)
+
+    def _scan(self, path: str, columns: dict[str, str], condition: Column | None = None) -> DataFrame:
+        # The range is declared because an empty table has no folder from which Spark could learn of it.
+        declared = columns | ({SYMBOL_RANGE: "int"} if self.symbol_ranges else {})
+        schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in declared.items()))
+        rows = self.spark.read.load(path, self.file_format, schema)
+        return rows if condition is None else rows.where(condition)
+
+    def _occupied(self, columns: dict[str, str], condition: Column | None = None) -> list[str]:
+        """The names of the partitions that hold rows and meet `condition`."""
+        values = self._scan(self.path, columns, condition).select(*self.layout).distinct().collect()
+        return sorted(Partitions(self.layout, values).names())
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = self._laid_out(rows)
@@ -231,9 +248,5 @@ class Table:
             for name in self.layout
         }
 
-    def _folders(self) -> list[str]:
-        pattern = "/".join(f"{name}=*" for name in self.layout)
-        return Folder(self.spark, self.path).names(pattern) if pattern else [""]
-
     def _files(self, path: str) -> list[str]:
         return Folder(self.spark, path).names("/".join([*(f"{name}=*" for name in self.layout), "part-*"]))

@@ -1,5 +1,6 @@
 """Stored tables, merges into them and scratch space."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -56,6 +57,18 @@ def test_appends_add_up_and_earlier_reads_stay_as_they_were(table, rows):
     assert earlier.count() == 2
 
 
+def test_spark_finds_and_prunes_the_partitions(table, rows, monkeypatch, capsys):
+    table.overwrite(rows(("a", 1, 1), ("b", 2, 2), ("c", None, 3)))
+    monkeypatch.setattr(Folder, "names", lambda *_: pytest.fail("the table's folders were listed by hand"))
+    # Made up for the test: a broken file, which fails any read of its partition.
+    Path(table.path, "year=2", "part-broken.parquet").write_text("no Parquet")
+    table.replace_partitions(rows(("d", 1, 4)), years(1))
+    chosen = table.read(years(1, None, 9))
+    chosen.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*year", capsys.readouterr().out)
+    assert set(bag(chosen)) == {("d", 1, 4), ("c", None, 3)} and not bag(table.read(years()))
+
+
 def test_a_replaced_partition_without_new_rows_is_empty(table, rows):
     table.overwrite(rows(("a", 1, 1), ("b", 2, 2), ("c", None, 3), ("d", 4, 4)))
     table.replace_partitions(rows(("e", 1, 5)), years(1, 2, None))
