@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from payoutlake.operators.skew import HotKeys
 
+# A sieve has at most so many rows of two numbers, however many keys it stands for.
+_SIEVE_WORDS = 1 << 19
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of any kind in which null matches null. The key columns are those of `left`."""
@@ -21,6 +24,24 @@ def split_by_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tu
     return join_null_safe(rows, keys, key, "left_semi"), join_null_safe(rows, keys, key, "left_anti")
 
 
+def split_by_sieve(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `others`, null matching null, and those whose key certainly doesn't.
+
+    `rows` aren't shuffled: they are tested against a Bloom filter of bounded size, for which the key must have the same
+    types on both sides. The more keys `others` has, the more rows without a match end up in the first part.
+    """
+    digest = F.xxhash64(*key)
+
+    def bit(shift: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(digest, shift), 64).cast("int"))
+
+    word, bits = F.pmod(digest, _SIEVE_WORDS), bit(32).bitwiseOR(bit(40))
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, key: Sequence[str], hot: HotKeys | None, spread_by: str, how: str = "inner"
 ) -> DataFrame:

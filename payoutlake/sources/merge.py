@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from payoutlake.operators.joins import join_null_safe
+from payoutlake.operators.joins import join_null_safe, split_by_sieve
 from payoutlake.sources.scratch import materialise_measured
 from payoutlake.sources.table import Partitions, Progress, Table, conform
 
@@ -45,7 +45,8 @@ def upsert(
 
     def combine(stored: DataFrame, staged: DataFrame) -> DataFrame:
         join = join_null_safe if nulls_match else DataFrame.join
-        return staged.unionByName(join(stored, staged.select(*key), list(key), "left_anti"))
+        challenged, others = split_by_sieve(stored, staged, key)
+        return staged.unionByName(join(challenged, staged.select(*key), list(key), "left_anti")).unionByName(others)
 
     merge_into(table, updates, combine, progress)
 
