@@ -3,11 +3,12 @@
 The catalog tables are external ones over the warehouse's folders. No row is copied, and a query sees the current rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Column as CatalogColumn
 
 from payoutlake.layers.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from payoutlake.sources.folder import Folder
@@ -32,26 +33,47 @@ def publish(warehouse: Warehouse, schema: str) -> None:
 def data_dictionary(spark: SparkSession, schema: str) -> DataFrame:
     """One row per column of the five published tables: what the catalog says of it, and its counts of values."""
 
-    def describe(name: str) -> DataFrame:
+    def describe(name: str) -> Iterator[DataFrame]:
         table = _name(f"{schema}.{name}")
         columns = [column for column in spark.catalog.listColumns(table) if column.name != SYMBOL_RANGE]
-        is_stamp = {column.name: column.name in (SILVER_STAMP, GOLD_STAMP) for column in columns}
-        entries = (
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column.name).alias("column_name"),
-                F.lit(column.dataType).alias("data_type"),
-                F.lit(column.isPartition).alias("is_partition"),
-                F.lit(column.description).cast("string").alias("description"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(column.name)).alias("null_count"),
-                F.when(F.lit(not is_stamp[column.name]), F.count_distinct(column.name)).alias("distinct_count"),
-            )
-            for column in columns
-        )
-        return spark.table(table).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+        for kind in dict.fromkeys(column.dataType for column in columns):
+            yield _entries(name, spark.table(table), [column for column in columns if column.dataType == kind])
+
+    return reduce(DataFrame.unionByName, (entries for name in TABLE_DESCRIPTIONS for entries in describe(name)))
+
 
-    return reduce(DataFrame.unionByName, map(describe, TABLE_DESCRIPTIONS))
+def _entries(name: str, rows: DataFrame, columns: Sequence[CatalogColumn]) -> DataFrame:
+    """The dictionary's rows for `columns` of one type.
+
+    Their values are stacked into one column. Distinct counts side by side would make a whole row of every value.
+    """
+    facts = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType).alias("data_type"),
+            F.lit(column.isPartition).alias("is_partition"),
+            F.lit(column.description).cast("string").alias("description"),
+        )
+        for column in columns
+    )
+    values = rows.select(F.posexplode(F.array(*(column.name for column in columns))).alias("position", "value"))
+    occurrences = values.groupBy("position", "value").count()
+    counts = occurrences.groupBy("position").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    # An aggregate without a key has a row even for an empty table.
+    by_position = counts.agg(F.map_from_entries(F.collect_list(F.struct("position", F.struct("*")))).alias("counts"))
+    entries = by_position.select("counts", F.posexplode(F.array(*facts)).alias("position", "facts"))
+    own = F.try_element_at("counts", F.col("position"))
+    is_stamp = F.col("facts.column_name").isin(SILVER_STAMP, GOLD_STAMP)
+    return entries.select(
+        "facts.*",
+        *(F.zeroifnull(own[figure]).alias(figure) for figure in ("row_count", "null_count")),
+        F.when(~is_stamp, F.zeroifnull(own["distinct_count"])).alias("distinct_count"),
+    )
 
 
 def _register(table: Table, name: str, description: str, comments: Mapping[str, str]) -> None:

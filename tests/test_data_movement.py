@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from payoutlake.layers.silver import KEY, build_silver
+from payoutlake.plans.refresh import refresh
+from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
 from tests.rows import at, bag, landed, record
@@ -71,3 +73,11 @@ def test_a_full_sieve_changes_no_result(spark, warehouse, monkeypatch):
     upsert(warehouse.silver, build_silver(landed(spark, *updates)), KEY)
     by_kind = bag(warehouse.silver.read().select(F.isnull("symbol").alias("unnamed"), "dividend_adj"))
     assert by_kind == Counter({(False, 0.25): 150, (False, 9): 250, (True, 0.25): 1, (True, 9): 1})
+
+
+def test_the_dictionary_copies_no_whole_rows_and_lists_the_columns_of_empty_tables(spark, warehouse, capsys):
+    refresh(landed(spark), warehouse, catalog_schema="vacant")
+    dictionary = data_dictionary(spark, "vacant")
+    dictionary.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert bag(dictionary, "row_count", "null_count", "distinct_count") == {(0, 0, 0): 66, (0, 0, None): 4}
