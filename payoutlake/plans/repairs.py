@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.layers.bronze import build_bronze, missing_rows, without_sources
 from payoutlake.layers.silver import KEY, best_first, build_silver, clean_and_cast, enrich
-from payoutlake.operators.joins import join_null_safe, split_by_match
+from payoutlake.operators.joins import join_null_safe, split_by_sieve
 from payoutlake.operators.ranking import best_per_key
 from payoutlake.plans.refresh import gold_rows, stamped
 from payoutlake.sources.merge import merge_into, stage
@@ -32,10 +32,12 @@ def merge_late_rows(delivery: DataFrame, silver: Table, progress: Progress | Non
     """
 
     def compete(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        challenged, others = split_by_match(stored, delivered, KEY)
+        challenged, others = split_by_sieve(stored, delivered, KEY)
         return best_per_key(challenged.unionByName(delivered), KEY, [*best_first(), SILVER_STAMP]).unionByName(others)
 
-    return merge_into(silver, stamped(build_silver(delivery), SILVER_STAMP), compete, progress)
+    # The competition also settles the repeats within the delivery, so only a new table needs them settled beforehand.
+    records = enrich(clean_and_cast(delivery)) if silver.exists() else build_silver(delivery)
+    return merge_into(silver, stamped(records, SILVER_STAMP), compete, progress)
 
 
 def replay_years(bronze: DataFrame, silver: Table, first_year: int, last_year: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.layers.silver import KEY, build_silver
 from payoutlake.plans.refresh import refresh
+from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
@@ -81,3 +82,11 @@ def test_the_dictionary_copies_no_whole_rows_and_lists_the_columns_of_empty_tabl
     dictionary.explain()
     assert "Expand" not in capsys.readouterr().out
     assert bag(dictionary, "row_count", "null_count", "distinct_count") == {(0, 0, 0): 66, (0, 0, None): 4}
+
+
+def test_late_rows_compete_only_with_the_stored_rows_that_they_may_replace(spark, warehouse, writes):
+    merge_late_rows(landed(spark, *HISTORY), warehouse.silver)
+    delivery = landed(spark, RESTATED, RESTATED, record("S7", amount="3"), *[record(None, amount="5")] * 2)
+    (taken,) = writes(merge_late_rows, delivery, warehouse.silver)
+    assert shuffled(taken) < 20
+    assert bag(warehouse.silver.read(), "dividend_adj") == {(0.25,): 199, (9,): 1, (5,): 1}
