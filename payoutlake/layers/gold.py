@@ -17,10 +17,12 @@ from payoutlake.layers.silver import KEY, unflagged
 
 ROLLING_YIELD = "decimal(20,6)"
 
+SERIES_ORDER = ("ex_date", "_ingested_at")
+
 
 def payment_series() -> WindowSpec:
     """A symbol's rows by ex-date, null first. Only null keys can repeat; their ingest times then decide."""
-    return Window.partitionBy("symbol").orderBy("ex_date", "_ingested_at")
+    return Window.partitionBy("symbol").orderBy(*SERIES_ORDER)
 
 
 def yield_history(silver: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from payoutlake.layers.bronze import REQUIRED, build_bronze, new_batches, without_sources
-from payoutlake.layers.gold import dividend_growth, payout_calendar, yield_history
+from payoutlake.layers.gold import SERIES_ORDER, dividend_growth, payout_calendar, yield_history
 from payoutlake.layers.silver import KEY, build_silver, changed_since_watermark, high_watermark, unflagged
 from payoutlake.operators.checks import check_not_null
 from payoutlake.parallel import side_by_side
@@ -105,13 +105,14 @@ def load_silver(bronze: DataFrame, silver: Table, full_refresh: bool = False, st
 def load_gold(warehouse: Warehouse, today: date | None = None, tables: Collection[str] = GOLD_TABLES) -> None:
     """Replace gold tables by what the stored silver gives, written in symbol and ex-date order."""
     # Ranges of symbols serve the windows and the order of the files alike, so one shuffle does for both.
-    silver = unflagged(warehouse.silver.read()).drop(*_UNUSED_IN_GOLD).repartitionByRange("symbol")
+    ranged = unflagged(warehouse.silver.read()).drop(*_UNUSED_IN_GOLD, SILVER_STAMP).repartitionByRange("symbol")
+    silver = ranged.sortWithinPartitions("symbol", *SERIES_ORDER)
 
     def load(name: str) -> None:
         warehouse.table(name).overwrite(gold_rows(name, silver, today))
 
     if len(tables) > 1:
-        # The tables share that shuffle. Its lineage stays, so what a lost executor held is computed again.
+        # The tables share that shuffle and sort. The lineage stays, so what a lost executor held is computed again.
         with session_settings(warehouse.spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
             silver.persist().count()
     try:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payoutlake.layers.silver import KEY, build_silver
-from payoutlake.plans.refresh import refresh
+from payoutlake.plans.refresh import load_gold, load_silver, refresh
 from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
@@ -90,3 +90,9 @@ def test_late_rows_compete_only_with_the_stored_rows_that_they_may_replace(spark
     (taken,) = writes(merge_late_rows, delivery, warehouse.silver)
     assert shuffled(taken) < 20
     assert bag(warehouse.silver.read(), "dividend_adj") == {(0.25,): 199, (9,): 1, (5,): 1}
+
+
+def test_the_gold_tables_share_one_sort_for_their_windows(spark, warehouse, writes):
+    load_silver(landed(spark, *HISTORY), warehouse.silver)
+    names = [{name for name, _, _ in taken} for taken in writes(load_gold, warehouse)]
+    assert [used & {"Window", "Sort", "Exchange"} for used in names] == [{"Window"}] * 3
