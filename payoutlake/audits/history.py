@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.functions.dates import utc_midnight
 from payoutlake.functions.quality import quality_flag
-from payoutlake.layers.silver import KEY, RANKING, STATED, best_first, build_silver, clean_and_cast
+from payoutlake.layers.silver import KEY, RANKING, STATED, best_first, clean_and_cast
 from payoutlake.operators.ranking import best_per_key
 from payoutlake.operators.sequences import collapse_runs
 from payoutlake.operators.skew import find_hot_keys
@@ -104,13 +104,16 @@ def drift(silver: DataFrame, landed: DataFrame) -> DataFrame:
 
     The `finding` is 'missing', 'doubled', 'orphaned' (no landed row backs it) or 'outdated' (it says something else).
     """
-    content = F.struct(*STATED)
-    stored = silver.select(*KEY, content.alias("stored"))
-    rebuilt = build_silver(landed).select(*KEY, content.alias("rebuilt"))
-    sides = stored.unionByName(rebuilt, allowMissingColumns=True)
-    paired = sides.groupBy(*KEY).agg(
-        F.count("stored").alias("stored_rows"), F.max("stored").alias("stored"), F.max("rebuilt").alias("rebuilt")
+    stored = silver.select(*KEY, F.struct(*STATED).alias("stored"))
+    # The greatest of these is the record that a rebuild keeps, so one shuffle both rebuilds and pairs.
+    delivered = clean_and_cast(landed).select(*KEY, F.struct(*RANKING).alias("record"))
+    sides = stored.unionByName(delivered, allowMissingColumns=True)
+    best = sides.groupBy(*KEY).agg(
+        F.count("stored").alias("stored_rows"), F.max("stored").alias("stored"), F.max("record").alias("record")
     )
+    record = F.col("record")
+    content = F.struct(*(record[name].alias(name) for name in STATED))
+    paired = best.withColumn("rebuilt", F.when(record.isNotNull(), content))
     finding = (
         F.when(F.col("stored_rows") == 0, "missing")
         .when(F.col("stored_rows") > 1, "doubled")

@@ -5,13 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from payoutlake.audits.history import drift
 from payoutlake.layers.silver import KEY, build_silver
 from payoutlake.plans.refresh import load_gold, load_silver, refresh
 from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
-from tests.rows import at, bag, landed, record
+from tests.rows import at, bag, landed, record, typed
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -96,3 +97,11 @@ def test_the_gold_tables_share_one_sort_for_their_windows(spark, warehouse, writ
     load_silver(landed(spark, *HISTORY), warehouse.silver)
     names = [{name for name, _, _ in taken} for taken in writes(load_gold, warehouse)]
     assert [used & {"Window", "Sort", "Exchange"} for used in names] == [{"Window"}] * 3
+
+
+def test_drift_rebuilds_and_compares_in_one_shuffle(spark):
+    silver = typed(spark, record("S7"), record("SAME"), record("ALONE"), record(None), record(None))
+    found = drift(silver, landed(spark, record("S7"), RESTATED, record("SAME"), record("NEW"), record(None)))
+    assert [name for name, _, _ in steps(found)].count("Exchange") == 1
+    expected = [("S7", "outdated", 9), ("ALONE", "orphaned", None), ("NEW", "missing", 0.25), (None, "doubled", 0.25)]
+    assert bag(found, "symbol", "finding", "rebuilt_dividend_adj") == Counter(expected)
