@@ -173,7 +173,9 @@ class Table:
             name = f"staged-{uuid.uuid4().hex}"
             staging = Folder(self.spark, f"{self.state_path}/{name}")
             staging.create()
-            self._save(self._arranged(rows), f"{self.state_path}/{name}", partitioned=folders == [])
+            # A replacement is arranged as it is published. Otherwise a task would there sort whole staged files.
+            is_append = folders == []
+            self._save(self._arranged(rows) if is_append else rows, f"{self.state_path}/{name}", partitioned=is_append)
             self._remember(replace(after, staged=name, replaces=folders))
             self._settled()
             staging.release()
@@ -190,7 +192,7 @@ class Table:
             # An append is published by moving its files, so a repeat finds only those that are left.
             Folder(self.spark, staged).move(self._files(staged), Folder(self.spark, self.path))
         else:
-            self._replace(self._laid_out(self._load(staged, state.columns)), state.replaces)
+            self._replace(self._arranged(self._load(staged, state.columns)), state.replaces)
         self._remember(state := replace(state, staged=None, replaces=None))
         return state
 

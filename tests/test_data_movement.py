@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payoutlake.audits.history import drift
 from payoutlake.layers.silver import KEY, build_silver
-from payoutlake.plans.refresh import load_gold, load_silver, refresh
+from payoutlake.plans.refresh import load_bronze, load_gold, load_silver, refresh
 from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
@@ -105,3 +105,15 @@ def test_drift_rebuilds_and_compares_in_one_shuffle(spark):
     assert [name for name, _, _ in steps(found)].count("Exchange") == 1
     expected = [("S7", "outdated", 9), ("ALONE", "orphaned", None), ("NEW", "missing", 0.25), (None, "doubled", 0.25)]
     assert bag(found, "symbol", "finding", "rebuilt_dividend_adj") == Counter(expected)
+
+
+def test_a_rewritten_table_is_published_from_tasks_that_spark_can_size(spark, warehouse, monkeypatch, capsys):
+    def explained(table, rows, folders, publish=Table._replace):
+        rows.explain()
+        publish(table, rows, folders)
+
+    load_bronze(landed(spark, *HISTORY).drop("yield"), warehouse.bronze)
+    monkeypatch.setattr(Table, "_replace", explained)
+    load_bronze(landed(spark, RESTATED), warehouse.bronze)
+    assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
+    assert bag(warehouse.bronze.read(), "yield") == {(None,): 200, ("0.01",): 1}
