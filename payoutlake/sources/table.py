@@ -217,6 +217,8 @@ class Table:
 
     def _save(self, rows: DataFrame, path: str, partitioned: bool = True, overwrite: str = "static") -> None:
         writer = rows.write.options(partitionOverwriteMode=overwrite, ignoreNullFields=False)
+        if self.file_format == "parquet":
+            writer = writer.option("compression", "zstd")
         writer.save(path, self.file_format, "overwrite", self.layout if partitioned else None)
 
     def _load(self, path: str, columns: dict[str, str], condition: Column | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
-from tests.rows import at, bag, landed, record, typed
+from tests.rows import at, bag, files, landed, record, typed
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -117,3 +118,9 @@ def test_a_rewritten_table_is_published_from_tasks_that_spark_can_size(spark, wa
     load_bronze(landed(spark, RESTATED), warehouse.bronze)
     assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
     assert bag(warehouse.bronze.read(), "yield") == {(None,): 200, ("0.01",): 1}
+
+
+def test_merged_tables_are_compressed_with_zstandard(spark, warehouse):
+    for delivery in (HISTORY, [RESTATED]):
+        upsert(warehouse.silver, build_silver(landed(spark, *delivery)), KEY)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files(warehouse.silver)} == {"ZSTD"}
