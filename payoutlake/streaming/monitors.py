@@ -69,26 +69,32 @@ def confirm_across_sources(
     """Keep the earliest time at which both `sources` had reported a dividend's amount at most `within` apart.
 
     Joining the two streams would pair every redelivery with every other. Instead time is cut into slots of the
-    length of `within`. A slot's earliest match involves the first report of one source in it, and the other's first
-    report in it or last report in the slot before. So four times per slot are all the state there is.
+    length of `within`. The earliest match of the first source's reports in a slot involves the first or last of them,
+    and the other's last report in the slot before or first in the same or the next. So five times per slot are all the
+    state there is. Only the second source is copied to the neighbouring slots, so name the busier one first.
     """
     table, dividend = warehouse.table(SOURCE_CONFIRMATIONS), [*KEY, "dividend_raw"]
-    stamp, source = F.col("_ingested_at"), F.col("_source")
+    stamp, source, ahead = F.col("_ingested_at"), F.col("_source"), F.col("ahead")
     reports = clean_and_cast(landed.where(source.isin(*sources))).dropna(subset=[*dividend, "_ingested_at"])
-    doubled = reports.withColumn("ahead", F.explode(F.lit([0, 1])))
-    slot = (time_slot(stamp, int(within.total_seconds())) + F.col("ahead")).alias("slot")
-
-    def first_in_slot(name: str) -> Column:
-        return F.min(F.when((source == name) & (F.col("ahead") == 0), stamp))
-
-    def answered(earlier: str, later: str) -> Column:
-        answer = first_in_slot(later)
-        last_before = F.max(F.when((source == earlier) & (F.col("ahead") == 1), stamp))
-        is_prompt = F.unix_micros(answer) - F.unix_micros(last_before) <= within // timedelta(microseconds=1)
-        return F.when((first_in_slot(earlier) <= answer) | is_prompt, answer)
-
-    earliest = F.least(answered(*sources), answered(*reversed(sources)))
-    matches = doubled.groupBy(*dividend, slot).agg(earliest.alias("confirmed_at")).where("confirmed_at is not null")
+    # Few reports share a slot, so a task that summed up its own files would hold nearly all of their rows. The task's
+    # number keeps the copies of a hot dividend apart until they are summed up.
+    dealt = reports.select(*dividend, stamp, source).repartition(*dividend, F.spark_partition_id())
+    copied = dealt.withColumn("ahead", F.explode(F.when(source == sources[1], F.lit([-1, 0, 1])).otherwise(F.lit([0]))))
+    slot = (time_slot(stamp, int(within.total_seconds())) + ahead).alias("slot")
+
+    def answered(report: Column, answer: Column) -> Column:
+        delay = F.unix_micros(answer) - F.unix_micros(report)
+        return F.when(delay.between(0, within // timedelta(microseconds=1)), answer)
+
+    own = F.when((source == sources[0]) & (ahead == 0), stamp)
+    before, beside, after = (F.when((source == sources[1]) & (ahead == slots), stamp) for slots in (1, 0, -1))
+    earliest = F.least(
+        answered(F.max(before), F.min(own)),
+        answered(F.min(beside), F.min(own)),
+        answered(F.min(own), F.min(beside)),
+        answered(F.max(own), F.min(after)),
+    )
+    matches = copied.groupBy(*dividend, slot).agg(earliest.alias("confirmed_at")).where("confirmed_at is not null")
 
     def first_matches(rows: DataFrame) -> DataFrame:
         confirmed = rows.groupBy(*dividend).agg(F.min("confirmed_at").alias("confirmed_at"))

@@ -13,6 +13,7 @@ from payoutlake.plans.repairs import merge_late_rows
 from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
+from payoutlake.streaming.monitors import confirm_across_sources
 from tests.rows import at, bag, files, landed, record, typed
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -124,3 +125,12 @@ def test_merged_tables_are_compressed_with_zstandard(spark, warehouse):
     for delivery in (HISTORY, [RESTATED]):
         upsert(warehouse.silver, build_silver(landed(spark, *delivery)), KEY)
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files(warehouse.silver)} == {"ZSTD"}
+
+
+def test_confirmations_keep_one_slot_for_a_report_of_the_busier_source(spark, warehouse):
+    hours = {"S1": -24, "S2": 0, "S3": 24, "S4": 25, "S5": -25}
+    backups = [record(symbol, _source="backup_api", _ingested_at=at(hours=late)) for symbol, late in hours.items()]
+    matches = confirm_across_sources(landed(spark, *HISTORY, *backups), warehouse).rows
+    held = [metrics.apply("numOutputRows").value() for name, _, metrics in steps(matches) if "Aggregate" in name]
+    assert max(held) <= len(HISTORY) + 3 * len(backups)
+    assert set(bag(matches, "symbol", "confirmed_at")) == {("S1", at()), ("S2", at()), ("S3", at(hours=24))}
