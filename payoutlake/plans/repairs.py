@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payoutlake.layers.bronze import build_bronze, missing_rows, without_sources
-from payoutlake.layers.silver import KEY, best_first, build_silver, clean_and_cast, enrich
+from payoutlake.layers.silver import KEY, best_first, build_silver, clean_and_cast, enrich, unflagged
 from payoutlake.operators.joins import join_null_safe, split_by_sieve
 from payoutlake.operators.ranking import best_per_key
 from payoutlake.plans.refresh import gold_rows, stamped
@@ -84,8 +84,9 @@ def refresh_changed_symbols(warehouse: Warehouse, name: str, merged: Partitions
     table, suspects = warehouse.table(name), merged and merged.by(SYMBOL_RANGE)
     changed, ranges = stage(table, changed_symbols(warehouse.silver.read(suspects), table.read(suspects)))
     kept = join_null_safe(table.read(ranges), changed, ["symbol"], "left_anti")
-    rebuilt = gold_rows(name, join_null_safe(warehouse.silver.read(ranges), changed, ["symbol"], "left_semi"))
-    table.replace_partitions(kept.unionByName(rebuilt).repartitionByRange("symbol"), ranges)
+    records = join_null_safe(unflagged(warehouse.silver.read(ranges)), changed, ["symbol"], "left_semi")
+    # One shuffle serves the windows and the files of the recomputed rows. Those carried over need none.
+    table.replace_partitions(kept.unionByName(gold_rows(name, records.repartitionByRange("symbol"))), ranges)
 
 
 def changed_symbols(silver: DataFrame, gold: DataFrame) -> DataFrame:

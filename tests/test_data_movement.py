@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from payoutlake.audits.history import drift
 from payoutlake.layers.silver import KEY, build_silver
 from payoutlake.plans.refresh import load_bronze, load_gold, load_silver, refresh
-from payoutlake.plans.repairs import merge_late_rows
+from payoutlake.plans.repairs import merge_late_rows, refresh_changed_symbols
+from payoutlake.session import session_settings
 from payoutlake.sources.catalog import data_dictionary
 from payoutlake.sources.merge import upsert
 from payoutlake.sources.table import Table
+from payoutlake.sources.warehouse import DIVIDEND_GROWTH
 from payoutlake.streaming.monitors import confirm_across_sources
 from tests.rows import at, bag, files, landed, record, typed
 
@@ -134,3 +136,13 @@ def test_confirmations_keep_one_slot_for_a_report_of_the_busier_source(spark, wa
     held = [metrics.apply("numOutputRows").value() for name, _, metrics in steps(matches) if "Aggregate" in name]
     assert max(held) <= len(HISTORY) + 3 * len(backups)
     assert set(bag(matches, "symbol", "confirmed_at")) == {("S1", at()), ("S2", at()), ("S3", at(hours=24))}
+
+
+def test_gold_rows_that_are_carried_over_are_not_dealt_out_again(spark, warehouse, writes):
+    load_silver(landed(spark, *HISTORY), warehouse.silver)
+    load_gold(warehouse, tables=[DIVIDEND_GROWTH])
+    merged = merge_late_rows(landed(spark, RESTATED), warehouse.silver)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        (taken,) = writes(refresh_changed_symbols, warehouse, DIVIDEND_GROWTH, merged)
+    assert shuffled(taken) == 1
+    assert bag(warehouse.table(DIVIDEND_GROWTH).read(), "dividend_adj") == {(0.25,): 199, (9,): 1}
