@@ -11,12 +11,18 @@ from payoutlake.layers.bronze import DECLARED_KEY, batch_ids, new_batches, same_
 from payoutlake.layers.silver import KEY, STATED
 from payoutlake.operators.joins import join_null_safe
 from payoutlake.sources.inputs import RECORD_FIELDS
+from payoutlake.sources.scratch import materialise
 
 
 def key_violations(bronze: DataFrame) -> DataFrame:
-    """The declared keys that several rows share, and whether those rows differ in what they say."""
+    """The declared keys that several rows share, and whether those rows differ in what they say.
+
+    Most keys occur once. They are counted by their hash alone, and only rows whose hash repeats are held and compared.
+    """
+    hashed = bronze.withColumn("_key_hash", F.xxhash64(*DECLARED_KEY))
+    repeated = materialise(hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash"))
     content = [field for field in RECORD_FIELDS if field not in DECLARED_KEY]
-    variants = bronze.groupBy(*DECLARED_KEY, *content).count()
+    variants = hashed.join(repeated, "_key_hash", "left_semi").groupBy(*DECLARED_KEY, *content).count()
     keys = variants.groupBy(*DECLARED_KEY).agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
     return keys.where("row_count > 1").withColumn("conflicting", F.col("variants") > 1)
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from payoutlake.audits.deliveries import key_violations
 from payoutlake.audits.history import drift
 from payoutlake.layers.silver import KEY, build_silver
 from payoutlake.plans.refresh import load_bronze, load_gold, load_silver, refresh
@@ -146,3 +147,12 @@ def test_gold_rows_that_are_carried_over_are_not_dealt_out_again(spark, warehous
         (taken,) = writes(refresh_changed_symbols, warehouse, DIVIDEND_GROWTH, merged)
     assert shuffled(taken) == 1
     assert bag(warehouse.table(DIVIDEND_GROWTH).read(), "dividend_adj") == {(0.25,): 199, (9,): 1}
+
+
+def test_only_rows_with_a_repeated_key_hash_are_compared_in_full(spark):
+    # Hashing skips nulls, so these two keys share their hash.
+    colliding = [record("X", None), record(None, "X")]
+    found = key_violations(landed(spark, *HISTORY, *colliding, record("S7", amount="9"), record(None), record(None)))
+    wide = [metrics for name, text, metrics in steps(found) if "Aggregate" in name and "adjDividend" in text]
+    assert max(metrics.apply("numOutputRows").value() for metrics in wide) <= 6
+    assert bag(found, "symbol", "row_count", "variants") == Counter([("S7", 2, 2), (None, 2, 1)])
