@@ -20,7 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payoutlake.llm.arrays import chain, distinct, owners, packed, portions, runs, unpacked
+from payoutlake.llm.arrays import (
+    chain,
+    lists,
+    owners,
+    packed,
+    portions,
+    row_portions,
+    runs,
+    starts_run,
+    structs,
+    unpacked,
+)
 from payoutlake.llm.bundles import bundled, sent_from, slot_of
 from payoutlake.llm.corpus import (
     KEY,
@@ -43,6 +54,9 @@ _END = np.uint64(1)
 _SIEVE_SLICES = 64
 _MAX_SLICE_BYTES = 1 << 19
 
+# What a block sends a slot and gets back. Its one row with a negative slot is a note to itself, with its `documents`.
+_BUNDLES = "slot long, values binary, documents array<struct<doc_id long, text_hash long, n_tokens long>>, block long"
+
 
 class SuffixTree(NamedTuple):
     """A fitted model.
@@ -78,19 +92,22 @@ def fit_suffix_tree(documents: DataFrame, max_depth: int = 3, min_count: int = 5
         counted = _count_successors(documents, 0, slots)
         words, seen = stored_measured(counted, tokens=F.zeroifnull(F.sum("count")), vocabulary=F.count("*"))
         levels = [words.withColumns({"suffix": F.col("context"), "total": F.lit(seen["tokens"] + 1)})]
+        workspace = scratch_folder(spark)
         for depth in range(1, max_depth + 1):
             frequent = levels[-1].where(F.col("count") >= min_count)
-            counted = _count_successors(documents, depth, slots, _sieve(frequent, seen["tokens"]))
-            levels.append(stored(_extended(counted, frequent, levels[-1], depth)))
+            # Storing the counts frees their shuffle, the largest, before the joins add theirs.
+            with scratch_scope():
+                counted = stored(_count_successors(documents, depth, slots, _sieve(frequent, seen["tokens"])))
+                levels.append(_stored_at([_extended(counted, frequent, levels[-1], depth)], f"{workspace}/{depth}"))
 
         contexts = spark.range(1).selectExpr("id as context", "1d as backoff", "0 as depth")
-        lifts = spark.range(0).selectExpr("id as gram", "1d as lift", "0 as depth")
+        lifts = [spark.range(0).selectExpr("id as gram", "1d as lift", "0 as depth")]
         lift = (F.col("count") - 1) / F.col("total") / (F.col("backoff") * F.col("above") / F.col("total_above"))
         for depth, nodes in enumerate(_pruned([_divergences(level) for level in levels[1:]], min_gain), 1):
             contexts = contexts.union(nodes.select("context", "backoff", F.lit(depth)))
-            lifts = lifts.union(levels[depth].join(nodes, "context").select("gram", lift, F.lit(depth)))
-        tables = {"contexts": contexts, "words": words.select("gram", "count"), "lifts": lifts}
-        return SuffixTree(**{name: _stored_at(rows, f"{folder}/{name}") for name, rows in tables.items()}, **seen)
+            lifts.append(levels[depth].join(nodes, "context").select("gram", lift, F.lit(depth)))
+        tables = {"contexts": [contexts], "words": [words.select("gram", "count")], "lifts": lifts}
+        return SuffixTree(**{name: _stored_at(parts, f"{folder}/{name}") for name, parts in tables.items()}, **seen)
 
 
 def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int = PORTION_BYTES) -> DataFrame:
@@ -104,12 +121,15 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
     """
     rows, count = in_blocks(documents, block_bytes)
     slots = max(-(-count // 2), parts_for(8 * model.tokens, 2 * PORTION_BYTES))
+    # Blocks are cut where the texts lie. The order makes a task that is run again cut the same ones.
+    rows = rows.sortWithinPartitions(*KEY).withColumn("block", F.monotonically_increasing_id())
 
     # A token's probability is the root's, times the backoff of each node before it and the lift of each n-gram that it
-    # ends. A text's score is thus a sum over its n-grams, and only every other length is shuffled at a time.
-    depths, weights = range(model.contexts.agg(F.max("depth")).first()[0] + 1), _weights(model)
-    halves = [(depths[::2], weights), (depths[1::2], weights.drop("base_score", "n_known"))]
-    parts = [stored(_sums(rows, known, half, slots, model.tokens)) for half, known in halves if half]
+    # ends. A text's score is thus a sum over its n-grams, and only one length is shuffled at a time.
+    weights, parts = _weights(model), []
+    for depth in range(model.contexts.agg(F.max("depth")).first()[0] + 1):
+        known = weights.where(F.col("depth") == depth).drop("depth", *(["base_score", "n_known"] if depth else []))
+        parts.append(stored(_sums(rows, known, depth, slots, model.tokens, block_bytes)))
     n_tokens = F.max("n_tokens")
     by_document = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).groupBy(*KEY)
     figures = {
@@ -122,10 +142,13 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
     return with_findings(documents, stored(scores), lambda found: {name: found[name] for name in figures})
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    with session_settings(rows.sparkSession, WHILE_STORING):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _stored_at(parts: list[DataFrame], path: str) -> DataFrame:
+    """The union of `parts` as a written table. They are computed in turn, so their shuffles don't add up."""
+    spark, schema = parts[0].sparkSession, parts[0].schema
+    with session_settings(spark, WHILE_STORING):
+        for rows in parts:
+            rows.toDF(*schema.names).write.parquet(path, mode="append")
+    return spark.read.schema(schema).parquet(path)
 
 
 def _sieve(rows: DataFrame, bits: int) -> Broadcast:
@@ -259,51 +282,59 @@ def _weights(model: SuffixTree) -> DataFrame:
     return words.unionByName(lifts.union(nodes), allowMissingColumns=True).fillna(0, ["base_score", "n_known"])
 
 
-def _sums(rows: DataFrame, weights: DataFrame, depths: range, slots: int, sieve_bits: int) -> DataFrame:
-    """Per document, its `n_tokens` and the sums of the `weights` of its n-grams with a context of one of `depths`."""
-    known = weights.where(F.col("depth").isin(*depths)).drop("depth")
-    blocks, names, sieve = rows.groupBy("block"), known.drop("gram").columns, _sieve(known, sieve_bits)
-    asked = blocks.applyInArrow(lambda block: _ask(block, depths, sieve, slots), "slot long, grams binary, block long")
-    by_slot = asked.groupBy("slot").cogroup(_slotted(known, slots).groupBy("slot"))
-    answers = by_slot.applyInArrow(
-        lambda questions, held: _answer(questions, held, names), "slot long, weights binary, block long"
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: _score(block, answered, depths, sieve, names),
+def _sums(rows: DataFrame, known: DataFrame, depth: int, slots: int, sieve_bits: int, block_bytes: int) -> DataFrame:
+    """Per document, its `n_tokens` and the sums of the `known` weights of its n-grams with a context of `depth`."""
+    names, sieve = known.drop("gram").columns, _sieve(known, sieve_bits)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_portions(batches, "text", block_bytes):
+            yield from _ask(block, depth, sieve, slots).to_batches()
+
+    by_slot = rows.mapInArrow(ask, _BUNDLES).groupBy("slot").cogroup(_slotted(known, slots).groupBy("slot"))
+    answers = by_slot.applyInArrow(lambda questions, held: _answer(questions, held, names), _BUNDLES)
+    return answers.groupBy("block").applyInArrow(
+        lambda answered: _score(answered, names),
         ", ".join([*(f"{name} long" for name in [*KEY, "n_tokens"]), *(f"{name} double" for name in names)]),
     )
 
 
-def _wanted(tokens: np.ndarray, depths: range, sieve: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which an n-gram ends that the model may have, and those n-grams."""
-    positions, wanted = [], []
-    for depth in depths:
-        has_context, contexts = _contexts(tokens, depth)
-        grams = chain(contexts, tokens)
-        positions.append(np.flatnonzero(has_context & _passes(sieve, grams)))
-        wanted.append(grams[positions[-1]])
-    return np.concatenate(positions), np.concatenate(wanted)
+def _ask(block: pa.RecordBatch, depth: int, sieve: Broadcast, slots: int) -> pa.Table:
+    """A block's distinct n-grams that the model may have, and a note by which to add up the answers without its texts.
 
+    For each occurrence, in the order of the hashes, the note has twice its document's number, plus 1 for a new n-gram.
+    """
+    tokens, offsets = _tokens(block["text"])
+    has_context, contexts = _contexts(tokens, depth)
+    grams, lengths = chain(contexts, tokens), np.diff(offsets)
+    at = np.flatnonzero(has_context & _passes(sieve, grams))
+    at = at[np.argsort(grams[at])]
+    grams, kind = grams[at], np.min_scalar_type(2 * len(block))
+    is_new = starts_run(grams)
+    places, grams = owners(lengths).astype(kind)[at] << 1 | is_new, grams[is_new]
 
-def _ask(block: pa.Table, depths: range, sieve: Broadcast, slots: int) -> pa.Table:
-    grams = distinct(_wanted(_tokens(block["text"])[0], depths, sieve)[1])
-    return sent_from(block, "block", bundled(slot_of(grams, slots), grams=grams))
+    note = pa.table({"slot": [~block["block"][0].as_py()], "values": packed(places, np.array([0, len(places)]))})
+    bundles = pa.concat_tables([note, bundled(slot_of(grams, slots), values=grams)])
+    documents = structs(**{name: block[name] for name in KEY}, n_tokens=lengths)
+    listed = lists(documents, np.append(0, np.full(len(bundles), len(block))))
+    return sent_from(block, "block", bundles.append_column("documents", listed)).combine_chunks()
 
 
 def _answer(asked: pa.Table, known: pa.Table, names: list[str]) -> pa.Table:
-    grams, offsets = unpacked(asked["grams"], np.int64)
+    if not len(asked) or asked["slot"][0].as_py() < 0:
+        return asked
+    grams, offsets = unpacked(asked["values"], np.int64)
     numbers, keys = pd.factorize(known["gram"].to_numpy())
     sums = np.column_stack([np.bincount(numbers, known[name].to_numpy(), len(keys) + 1) for name in names])
     weights = packed(sums[pd.Index(keys).get_indexer(grams)].ravel(), offsets * len(names))
-    return pa.table({"slot": asked["slot"], "weights": weights, "block": asked["block"]})
-
-
-def _score(block: pa.Table, answers: pa.Table, depths: range, sieve: Broadcast, names: list[str]) -> pa.Table:
-    tokens, offsets = _tokens(block["text"])
-    at, grams = _wanted(tokens, depths, sieve)
-    # The answers come in the order of the questions, which was that of the hashes.
-    answered = unpacked(answers.sort_by("slot")["weights"], np.float64)[0].reshape(-1, len(names))
-    order, lengths = np.argsort(grams), np.diff(offsets)
-    document, (_, repeats) = owners(lengths)[at[order]], runs(grams[order])
-    sums = [np.bincount(document, np.repeat(weights, repeats), len(block)).astype(float) for weights in answered.T]
-    return pa.table([*(block[name] for name in KEY), lengths, *sums], [*KEY, "n_tokens", *names])
+    return asked.set_column(asked.column_names.index("values"), "values", weights)
+
+
+def _score(bundles: pa.Table, names: list[str]) -> pa.Table:
+    # After the note, the answers come in the order of the questions, which was that of the hashes.
+    bundles = bundles.sort_by("slot")
+    documents = bundles["documents"][0].values
+    places = unpacked(bundles["values"][:1], np.min_scalar_type(2 * len(documents)))[0].astype(np.int64)
+    answered = unpacked(bundles["values"][1:], np.float64)[0].reshape(-1, len(names))
+    document, answer = places >> 1, np.cumsum(places & 1) - 1
+    sums = [np.bincount(document, weights[answer], len(documents)).astype(float) for weights in answered.T]
+    return pa.table([*documents.flatten(), *sums], [*KEY, "n_tokens", *names])

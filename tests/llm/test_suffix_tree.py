@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payoutlake.llm import queries
+from payoutlake.llm.corpus import stored
 from payoutlake.llm.suffix_tree import fit_suffix_tree, score_documents
 from tests.llm.corpora import documents, spaced_words, with_odd_rows
 
@@ -108,6 +110,19 @@ def test_five_occurrences_make_a_context_however_large_the_corpus(spark, monkeyp
         assert scores == pytest.approx(plain.scores(text))
 
 
+def test_scoring_shuffles_no_text(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return stored(rows)
+
+    texts = stored(documents(spark, [(1, "two words"), (2, None)]))
+    model = fit_suffix_tree(texts, max_depth=0)
+    monkeypatch.setattr("payoutlake.llm.suffix_tree.stored", explained)
+    assert sorted(score_documents(texts, model).select("doc_id", "n_known").collect()) == [(1, 3), (2, 1)]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\btext#", columns)]
+
+
 def test_a_model_of_nothing(spark):
     scored = score_documents(documents(spark, [(1, "two words")]), fit_suffix_tree(documents(spark, [])))
     assert scored.collect() == [(1, "two words", 3, 0, 0.0, 0.0)]
