@@ -5,11 +5,12 @@ as do the counts of what follows each context, so both stay distributed: a block
 for the n-grams it has.
 
 Tokens are words, which end at ASCII white space and have A-Z lower-cased, and an end mark after each text. The mark
-also serves as the context of a text's first word. Tokens and n-grams are known by 64-bit hashes.
+also serves as the context of a text's first word. Tokens and n-grams are known by 64-bit hashes. That of an n-gram is
+made from those of its context, which lacks its last token, and of its suffix, which lacks its first.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,11 +24,9 @@ from pyspark.sql import functions as F
 from payoutlake.llm.arrays import (
     chain,
     lists,
-    owners,
     packed,
     portions,
     row_portions,
-    runs,
     starts_run,
     structs,
     unpacked,
@@ -53,6 +52,13 @@ _END = np.uint64(1)
 # A sieve only saves traffic. One that is too small for its n-grams lets more through, which changes no result.
 _SIEVE_SLICES = 64
 _MAX_SLICE_BYTES = 1 << 19
+_SIEVE_BYTES_PER_GRAM = 2
+
+# Hashing a text's n-grams takes some twenty times its size, so a block is hashed in small pieces.
+_PIECE_BYTES = 1 << 19
+
+# A block's counts leave in small batches, because Spark holds on to the last one while the next block is counted.
+_GRAMS_PER_BATCH = 1 << 17
 
 # What a block sends a slot and gets back. Its one row with a negative slot is a note to itself, with its `documents`.
 _BUNDLES = "slot long, values binary, documents array<struct<doc_id long, text_hash long, n_tokens long>>, block long"
@@ -88,25 +94,29 @@ def fit_suffix_tree(documents: DataFrame, max_depth: int = 3, min_count: int = 5
     """
     spark, slots = documents.sparkSession, parts_for(documents.agg(F.sum(text_weight())).first()[0], PORTION_BYTES)
     folder = scratch_folder(spark)
-    with scratch_scope():
-        counted = _count_successors(documents, 0, slots)
+    with scratch_scope(), session_settings(spark, _settings(PORTION_BYTES)):
+        counted = _count_successors(documents, 0, slots).select("gram", "count")
         words, seen = stored_measured(counted, tokens=F.zeroifnull(F.sum("count")), vocabulary=F.count("*"))
-        levels = [words.withColumns({"suffix": F.col("context"), "total": F.lit(seen["tokens"] + 1)})]
-        workspace = scratch_folder(spark)
+        levels = [words.withColumns({"suffix": F.lit(0).cast("long"), "suffix_count": F.lit(seen["tokens"] + 1)})]
+        workspace, candidates = scratch_folder(spark), []
         for depth in range(1, max_depth + 1):
             frequent = levels[-1].where(F.col("count") >= min_count)
-            # Storing the counts frees their shuffle, the largest, before the joins add theirs.
+            sieve = _sieve(frequent)
+            # Storing the counts frees their shuffle, the largest, before the join adds its own.
             with scratch_scope():
-                counted = stored(_count_successors(documents, depth, slots, _sieve(frequent, seen["tokens"])))
-                levels.append(_stored_at([_extended(counted, frequent, levels[-1], depth)], f"{workspace}/{depth}"))
+                counted = stored(_count_successors(documents, depth, slots, sieve))
+                sieve.unpersist()
+                level = _stored_at([_with_suffix_counts(counted, levels[-1])], f"{workspace}/{depth}")
+            levels.append(level.withColumn("above", F.col("suffix_count") - int(depth > 1)))
+            candidates.append(_divergences(levels[-1], frequent))
 
         contexts = spark.range(1).selectExpr("id as context", "1d as backoff", "0 as depth")
         lifts = [spark.range(0).selectExpr("id as gram", "1d as lift", "0 as depth")]
         lift = (F.col("count") - 1) / F.col("total") / (F.col("backoff") * F.col("above") / F.col("total_above"))
-        for depth, nodes in enumerate(_pruned([_divergences(level) for level in levels[1:]], min_gain), 1):
+        for depth, nodes in enumerate(_pruned(candidates, min_gain), 1):
             contexts = contexts.union(nodes.select("context", "backoff", F.lit(depth)))
             lifts.append(levels[depth].join(nodes, "context").select("gram", lift, F.lit(depth)))
-        tables = {"contexts": [contexts], "words": [words.select("gram", "count")], "lifts": lifts}
+        tables = {"contexts": [contexts], "words": [words], "lifts": lifts}
         return SuffixTree(**{name: _stored_at(parts, f"{folder}/{name}") for name, parts in tables.items()}, **seen)
 
 
@@ -129,7 +139,12 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
     weights, parts = _weights(model), []
     for depth in range(model.contexts.agg(F.max("depth")).first()[0] + 1):
         known = weights.where(F.col("depth") == depth).drop("depth", *(["base_score", "n_known"] if depth else []))
-        parts.append(stored(_sums(rows, known, depth, slots, model.tokens, block_bytes)))
+        with session_settings(documents.sparkSession, _settings(block_bytes)):
+            # Nearly every word is known, so a sieve would save nothing on those.
+            sieve = _sieve(known) if depth else None
+            parts.append(stored(_sums(rows, known, depth, slots, sieve, block_bytes)))
+        if sieve:
+            sieve.unpersist()
     n_tokens = F.max("n_tokens")
     by_document = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).groupBy(*KEY)
     figures = {
@@ -142,6 +157,15 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
     return with_findings(documents, stored(scores), lambda found: {name: found[name] for name in figures})
 
 
+def _settings(block_bytes: int) -> dict[str, str]:
+    """Hand a worker one block at a time, of so few rows that 15 bits number them. Hashes need no dictionary."""
+    return {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(min(block_bytes, 1 << 30)),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str((1 << 15) - 1),
+        "parquet.enable.dictionary": "false",
+    }
+
+
 def _stored_at(parts: list[DataFrame], path: str) -> DataFrame:
     """The union of `parts` as a written table. They are computed in turn, so their shuffles don't add up."""
     spark, schema = parts[0].sparkSession, parts[0].schema
@@ -151,19 +175,20 @@ def _stored_at(parts: list[DataFrame], path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _sieve(rows: DataFrame, bits: int) -> Broadcast:
-    """A bitmap of up to about so many `bits` that every `gram` of `rows` passes, and few others unless it is full."""
-    size = min(parts_for(bits, 8 * _SIEVE_SLICES), _MAX_SLICE_BYTES)
+def _sieve(rows: DataFrame) -> Broadcast:
+    """A bitmap that every `gram` of `rows` passes, and few others unless it is full."""
+    size = min(parts_for(_SIEVE_BYTES_PER_GRAM * rows.count(), _SIEVE_SLICES), _MAX_SLICE_BYTES)
 
     def mark(grams: pa.Table) -> pa.Table:
         marks = np.zeros(8 * size, bool)
-        marks[slot_of(grams["gram"].to_numpy().view(np.uint64), _SIEVE_SLICES * len(marks)) % len(marks)] = True
+        marks[slot_of(unpacked(grams["gram"], np.uint64)[0], _SIEVE_SLICES * len(marks)) % len(marks)] = True
         return pa.table({"slot": grams["slot"][:1], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
     bitmap = np.zeros((_SIEVE_SLICES, size), np.uint8)
     slices = _slotted(rows.select("gram"), _SIEVE_SLICES).groupBy("slot")
-    for slot, marks in slices.applyInArrow(mark, "slot long, marks binary").collect():
-        bitmap[slot] = np.frombuffer(marks, np.uint8)
+    with session_settings(rows.sparkSession, WHILE_STORING):
+        for slot, marks in slices.applyInArrow(mark, "slot long, marks binary").collect():
+            bitmap[slot] = np.frombuffer(marks, np.uint8)
     return rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
 
@@ -173,7 +198,21 @@ def _passes(sieve: Broadcast, grams: np.ndarray) -> np.ndarray:
 
 
 def _slotted(rows: DataFrame, slots: int) -> DataFrame:
-    return rows.withColumn("slot", F.shiftright(F.shiftrightunsigned("gram", 32) * slots, 32))
+    """`rows` of numbers, in bundles for the `slot` of their `gram`."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = slot_of(batch["gram"].to_numpy().view(np.uint64), slots)
+            order = np.argsort(slot)
+            records = {name: batch[name].to_numpy()[order] for name in batch.schema.names}
+            yield from bundled(slot[order], **records).to_batches()
+
+    return rows.mapInArrow(deal, ", ".join(["slot long", *(f"{name} binary" for name in rows.columns)]))
+
+
+def _piecewise(function: Callable[[pa.Array], tuple[np.ndarray, ...]], texts: pa.Array) -> list[np.ndarray]:
+    """The arrays that `function` makes of each piece of `texts`, laid end to end."""
+    return [np.concatenate(arrays) for arrays in zip(*map(function, portions(texts, _PIECE_BYTES)), strict=True)]
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,79 +220,108 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets))
 
 
-def _contexts(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each position has a context of `depth` tokens, and the hash of that context."""
-    has_context, contexts = np.ones(len(tokens), bool), np.zeros_like(tokens)
-    for back in range(depth, 0, -1):
-        earlier = np.roll(tokens, back)
-        contexts = chain(contexts, earlier)
-        if back < depth:
-            # A context that has reached the start of its text can't grow.
-            has_context &= earlier != _END
-    return has_context, contexts
+def _ngrams(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each token has a context of `depth` tokens, that context, and the suffix of the n-gram that they make.
+
+    A token alone has the context 0 and stands in for its own suffix.
+    """
+    has_context = np.ones(len(tokens), bool)
+    contexts, suffixes = np.roll(tokens, 1) if depth else np.zeros_like(tokens), tokens
+    for back in range(1, depth):
+        suffixes = chain(contexts, suffixes)
+        contexts = np.roll(suffixes, 1)
+        # A context that has reached the start of its text can't grow.
+        has_context &= np.roll(tokens != _END, back)
+    return has_context, contexts, suffixes
 
 
 def _count_successors(documents: DataFrame, depth: int, slots: int, sieve: Broadcast | None = None) -> DataFrame:
-    """The `count` of each `gram`, a `context` of `depth` followed by a `token`. Only the root keeps counts of one."""
+    """Each `gram` with its `context` of `depth`, its `suffix` and its `count`. Only the root keeps counts of one."""
+
+    def occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        has_context, contexts, suffixes = _ngrams(_tokens(texts)[0], depth)
+        at = np.flatnonzero(has_context & _passes(sieve, contexts) if sieve else has_context)
+        return contexts[at], suffixes[at]
+
+    def counted(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        contexts, suffixes = _piecewise(occurrences, texts)
+        summed = _summed(chain(contexts, suffixes))
+        for start in range(0, len(summed[0]), _GRAMS_PER_BATCH):
+            grams, at, counts = (values[start : start + _GRAMS_PER_BATCH] for values in summed)
+            bundles = bundled(slot_of(grams, slots), context=contexts[at], suffix=suffixes[at], count=counts.copy())
+            yield from bundles.to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in portions(batch["text"], PORTION_BYTES):
-                tokens, _ = _tokens(texts)
-                at, contexts = _contexts(tokens, depth)
-                at = np.flatnonzero(at & _passes(sieve, contexts) if sieve else at)
-                grams, contexts, tokens, counts = _summed(contexts[at], tokens[at], np.ones(len(at), np.int32))
-                bundles = bundled(slot_of(grams, slots), context=contexts, token=tokens, count=counts.astype(np.int32))
-                yield from bundles.to_batches()
+        for block in row_portions(batches, "text", PORTION_BYTES):
+            yield from counted(block["text"])
 
     def add_up(rows: pa.Table) -> pa.Table:
-        types = {"context": np.uint64, "token": np.uint64, "count": np.int32}
-        *hashes, counts = _summed(*(unpacked(rows[name], kind)[0] for name, kind in types.items()))
+        types = {"context": np.uint64, "suffix": np.uint64, "count": np.int32}
+        contexts, suffixes, counts = (unpacked(rows[name], kind)[0] for name, kind in types.items())
+        grams, chosen, counts = _summed(chain(contexts, suffixes), counts)
+        hashes = grams, contexts[chosen], suffixes[chosen]
         totals = pa.table([*(values.view(np.int64) for values in hashes), counts], ["gram", *types])
         return totals.filter(counts > 1) if depth else totals
 
-    partial = documents.select("text").mapInArrow(count, "slot long, context binary, token binary, count binary")
-    return partial.groupBy("slot").applyInArrow(add_up, "gram long, context long, token long, count long")
-
-
-def _summed(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct n-grams in ascending order, with their contexts, last tokens and counts."""
-    grams = chain(contexts, tokens)
-    order = np.argsort(grams)
-    firsts, _ = runs(grams[order])
-    chosen = order[firsts]
-    return grams[chosen], contexts[chosen], tokens[chosen], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    partial = documents.select("text").mapInArrow(count, "slot long, context binary, suffix binary, count binary")
+    return partial.groupBy("slot").applyInArrow(add_up, "gram long, context long, suffix long, count long")
+
+
+def _sorted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and where each came from. This is faster than `np.argsort`."""
+    # Each hash carries its position in place of its lowest bits.
+    low = np.uint64((1 << len(grams).bit_length()) - 1)
+    order = grams & ~low
+    order |= np.arange(len(grams), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    grams = grams[order]
+    if np.all(grams[:-1] <= grams[1:]):
+        return grams, order
+    # Some differ in those bits alone.
+    mended = np.argsort(grams, kind="stable")
+    grams = grams[mended]
+    return grams, order[mended]
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, one position of each, and their summed counts (by default 1)."""
+    grams, order = _sorted(grams)
+    is_new = starts_run(grams)
+    grams = grams[is_new]
+    counts = np.broadcast_to(np.int32(1), len(order)) if counts is None else counts[order].astype(np.int64)
+    counts = np.add.reduceat(counts, np.flatnonzero(is_new), dtype=counts.dtype)
+    return grams, order[is_new], counts
 
 
-def _extended(counted: DataFrame, frequent: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
-    """The `counted` n-grams whose context is `frequent`, with its `total` and its `parent`.
+def _with_suffix_counts(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The `counted` n-grams with the `suffix_count` of their suffix among the `shorter` ones."""
+    return counted.join(shorter.where("count > 1").selectExpr("gram as suffix", "count as suffix_count"), "suffix")
 
-    Each gets its `suffix` among the `shorter` ones, to which the parent gives the probability `above` / `total_above`.
-    """
-    candidates = frequent.selectExpr("gram as context", "suffix as parent", "count as total")
-    repeated = shorter.where("count > 1").withColumn("above", F.col("count") - int(depth > 1))
-    suffixes = repeated.selectExpr("context as parent", "token", "gram as suffix", "above", "total as total_above")
-    return counted.join(candidates, "context").join(suffixes, ["parent", "token"])
 
+def _divergences(level: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The `frequent` contexts of a level with their `total`, their `parent` and its `total_above`, and their `backoff`.
 
-def _divergences(level: DataFrame) -> DataFrame:
-    """The nodes with their `backoff` and `gain`: their total times their Kullback-Leibler divergence from the parent.
+    The parent gives each n-gram of the level the probability `above` / `total_above`. A context's `gain` is its total
+    times its Kullback-Leibler divergence from the parent.
 
     Each occurrence is predicted from the others only, or every sparse context would seem to diverge. A candidate after
     which no token repeats has no row: it predicts just as its parent does, and so do all below it.
     """
     predicted = F.when(F.col("count") > 2, F.col("count"))
-    sums = level.groupBy("context", "parent", "total", "total_above").agg(
+    sums = level.groupBy("context").agg(
         F.sum(F.col("count") - 1).alias("own"),
         F.sum("above").alias("above"),
         F.zeroifnull(F.sum(predicted)).alias("predicted"),
         F.zeroifnull(F.sum(predicted * F.log(F.try_divide(predicted - 2, F.col("above") - 1)))).alias("log_ratio"),
     )
-    total, total_above = sums["total"], sums["total_above"]
+    totals = frequent.selectExpr("gram as context", "suffix as parent", "count as total", "suffix_count as total_above")
+    total, total_above = F.col("total"), F.col("total_above")
     backoff = (1 - sums["own"] / total) / (1 - sums["above"] / total_above)
     scale = F.log((total_above - 1) / (total - 1))
     gain = sums["log_ratio"] + sums["predicted"] * scale + (total - sums["predicted"]) * F.log(backoff)
-    return sums.select("context", "parent", backoff.alias("backoff"), gain.alias("gain"))
+    return sums.join(totals, "context").select(*totals.columns, backoff.alias("backoff"), gain.alias("gain"))
 
 
 def _pruned(levels: list[DataFrame], min_gain: float) -> list[DataFrame]:
@@ -264,12 +332,12 @@ def _pruned(levels: list[DataFrame], min_gain: float) -> list[DataFrame]:
         if worthwhile:
             below = worthwhile[-1].groupBy(F.col("parent").alias("context")).agg(F.sum("worth").alias("below"))
             nodes = nodes.join(below, "context", "left").withColumn("worth", F.col("worth") + F.zeroifnull("below"))
-        worthwhile.append(stored(nodes.where("worth > 0").select("context", "parent", "backoff", "worth")))
+        worthwhile.append(stored(nodes.where("worth > 0").drop("gain", "below")))
     retained = []
     for nodes in reversed(worthwhile):
         if retained:
             nodes = stored(nodes.join(retained[-1].selectExpr("context as parent"), "parent", "left_semi"))
-        retained.append(nodes.select("context", "backoff"))
+        retained.append(nodes.drop("parent", "worth"))
     return retained
 
 
@@ -282,9 +350,11 @@ def _weights(model: SuffixTree) -> DataFrame:
     return words.unionByName(lifts.union(nodes), allowMissingColumns=True).fillna(0, ["base_score", "n_known"])
 
 
-def _sums(rows: DataFrame, known: DataFrame, depth: int, slots: int, sieve_bits: int, block_bytes: int) -> DataFrame:
+def _sums(
+    rows: DataFrame, known: DataFrame, depth: int, slots: int, sieve: Broadcast | None, block_bytes: int
+) -> DataFrame:
     """Per document, its `n_tokens` and the sums of the `known` weights of its n-grams with a context of `depth`."""
-    names, sieve = known.drop("gram").columns, _sieve(known, sieve_bits)
+    names = known.drop("gram").columns
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_portions(batches, "text", block_bytes):
@@ -298,19 +368,23 @@ def _sums(rows: DataFrame, known: DataFrame, depth: int, slots: int, sieve_bits:
     )
 
 
-def _ask(block: pa.RecordBatch, depth: int, sieve: Broadcast, slots: int) -> pa.Table:
+def _ask(block: pa.RecordBatch, depth: int, sieve: Broadcast | None, slots: int) -> pa.Table:
     """A block's distinct n-grams that the model may have, and a note by which to add up the answers without its texts.
 
     For each occurrence, in the order of the hashes, the note has twice its document's number, plus 1 for a new n-gram.
     """
-    tokens, offsets = _tokens(block["text"])
-    has_context, contexts = _contexts(tokens, depth)
-    grams, lengths = chain(contexts, tokens), np.diff(offsets)
-    at = np.flatnonzero(has_context & _passes(sieve, grams))
-    at = at[np.argsort(grams[at])]
-    grams, kind = grams[at], np.min_scalar_type(2 * len(block))
-    is_new = starts_run(grams)
-    places, grams = owners(lengths).astype(kind)[at] << 1 | is_new, grams[is_new]
+
+    def occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, offsets = _tokens(texts)
+        has_context, contexts, suffixes = _ngrams(tokens, depth)
+        grams = chain(contexts, suffixes)
+        at = np.flatnonzero(has_context & _passes(sieve, grams) if sieve else has_context)
+        return grams[at], np.diff(np.searchsorted(at, offsets)), np.diff(offsets)
+
+    grams, passed, lengths = _piecewise(occurrences, block["text"])
+    grams, order = _sorted(grams)
+    is_new, numbers = starts_run(grams), np.arange(len(block), dtype=np.min_scalar_type(2 * len(block)))
+    places, grams = np.repeat(numbers, passed)[order] << 1 | is_new, grams[is_new]
 
     note = pa.table({"slot": [~block["block"][0].as_py()], "values": packed(places, np.array([0, len(places)]))})
     bundles = pa.concat_tables([note, bundled(slot_of(grams, slots), values=grams)])
@@ -323,8 +397,8 @@ def _answer(asked: pa.Table, known: pa.Table, names: list[str]) -> pa.Table:
     if not len(asked) or asked["slot"][0].as_py() < 0:
         return asked
     grams, offsets = unpacked(asked["values"], np.int64)
-    numbers, keys = pd.factorize(known["gram"].to_numpy())
-    sums = np.column_stack([np.bincount(numbers, known[name].to_numpy(), len(keys) + 1) for name in names])
+    numbers, keys = pd.factorize(unpacked(known["gram"], np.int64)[0])
+    sums = np.column_stack([np.bincount(numbers, unpacked(known[name], float)[0], len(keys) + 1) for name in names])
     weights = packed(sums[pd.Index(keys).get_indexer(grams)].ravel(), offsets * len(names))
     return asked.set_column(asked.column_names.index("values"), "values", weights)
 

@@ -1,16 +1,19 @@
 """The suffix tree against the same model built from dictionaries."""
 
+import importlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
-from payoutlake.llm import queries
-from payoutlake.llm.corpus import stored
+from payoutlake.llm import queries, suffix_tree
+from payoutlake.llm.corpus import PORTION_BYTES, stored
 from payoutlake.llm.suffix_tree import fit_suffix_tree, score_documents
 from tests.llm.corpora import documents, spaced_words, with_odd_rows
 
@@ -123,6 +126,43 @@ def test_scoring_shuffles_no_text(spark, monkeypatch, capsys):
     assert shuffled and not [columns for columns in shuffled if re.search(r"\btext#", columns)]
 
 
+def test_a_worker_takes_one_block_at_a_time_and_a_small_multiple_of_its_size(spark, monkeypatch):
+    # Made-up words, nearly two blocks of them in one partition. Hardly a pair repeats, which takes the most memory.
+    words = F.expr("transform(sequence(1, 500), at -> concat('w', hex(4096 + pmod(xxhash64(id, at), 50000))))")
+    text = F.concat_ws(" ", F.lit("red fox"), words)
+    texts = stored(spark.range(5000).select("id", text).toDF("doc_id", "text")).coalesce(1)
+    sizes, peaks = (spark.sparkContext.accumulator([], AddingAccumulatorParam([])) for _ in range(2))
+    map_in_arrow = type(texts).mapInArrow
+
+    def measured(rows, function, schema):
+        def weighed(batch):
+            sizes.add([batch.nbytes])
+            return batch
+
+        def traced(batches):
+            # Arrow would load pandas in the middle of a new worker's first block.
+            importlib.import_module("pandas")
+            tracemalloc.start()
+            yield from function(map(weighed, batches))
+            peaks.add([tracemalloc.get_traced_memory()[1]])
+            tracemalloc.stop()
+
+        return map_in_arrow(rows, traced, schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", measured)
+    scored = score_documents(texts, fit_suffix_tree(texts, max_depth=1))
+    assert scored.agg(F.sum("n_known")).first()[0] == 5000 * 503
+    assert max(peaks.value) < 10 * PORTION_BYTES
+    assert max(sizes.value) < 1.1 * PORTION_BYTES
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_counted_apart():
+    hashes = np.array([2**64 - 1, 3, 2, 2**64 - 2, 3, 2**63, 2, 3], np.uint64)
+    grams, chosen, counts = suffix_tree._summed(hashes)
+    assert grams.tolist() == hashes[chosen].tolist() == [2, 3, 2**63, 2**64 - 2, 2**64 - 1]
+    assert counts.tolist() == [2, 3, 1, 1, 1]
+
+
 def test_a_model_of_nothing(spark):
     scored = score_documents(documents(spark, [(1, "two words")]), fit_suffix_tree(documents(spark, [])))
     assert scored.collect() == [(1, "two words", 3, 0, 0.0, 0.0)]
